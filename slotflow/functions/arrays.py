@@ -7,19 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and hand it to `body`, however often that refers to it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def indices(count: int) -> Column:
     """The array 0, 1, ..., `count` - 1."""
     return F.sequence(F.lit(0), F.lit(count - 1))
 
 
-def constant_array(values: Sequence, depth: int = 1) -> Column:
-    """Lists of numbers, nested `depth` deep, as a constant that is built in a single call."""
-    return F.from_json(F.lit(json.dumps(values)), "array<" * depth + "double" + ">" * depth)
+def constant_matrix(rows: Sequence[Sequence[float]]) -> Column:
+    """Lists of numbers as a constant that is built in a single call."""
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")
 
 
 def array_total(values: Column | str, kind: str = "bigint") -> Column:
@@ -33,34 +28,16 @@ def array_total_or_null(values: Column | str) -> Column:
     return F.when(F.array_max(values).isNotNull(), array_total(values))
 
 
+def array_total_if_complete(values: Column | str) -> Column:
+    """The sum of the elements; null if any of them is null."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+
+
 def count_where(values: Column | str, condition: Callable[[Column], Column]) -> Column:
     """The number of elements that meet `condition`."""
     return F.array_size(F.filter(values, condition))
 
 
-def sorted_values(values: Column | str) -> Column:
-    """The elements that are not null, in ascending order."""
-    return F.sort_array(F.array_compact(values))
-
-
-def median_of_sorted(values: Column) -> Column:
-    """The middle element, or the mean of the middle two; null for an empty array."""
-    size = F.array_size(values)
-    lower = F.get(values, F.shiftright(size - 1, 1)).cast("double")
-    return (lower + F.get(values, F.shiftright(size, 1))) / 2
-
-
-def trimmed_mean(values: Column, share: float) -> Column:
-    """The mean of the non-null elements without the lowest and the highest `share` of them."""
-
-    def middle_mean(ordered: Column) -> Column:
-        dropped = F.round(F.array_size(ordered) * share).cast("int")
-        kept = F.array_size(ordered) - 2 * dropped
-        return F.try_divide(array_total(F.slice(ordered, dropped + 1, kept), "double"), kept)
-
-    return bind(sorted_values(values), middle_mean)
-
-
 def euclidean_distance(left: Column, right: Column) -> Column:
     """The distance between two arrays of doubles of the same length."""
     return F.sqrt(array_total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)), "double"))

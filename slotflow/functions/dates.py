@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotflow.schema import DATE, SLOT_MINUTES, SLOTS_PER_DAY
 
 # Deliveries write their day as d/M/yyyy, with or without leading zeros.
-_DAY_FORM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_DAY_FORM = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _ISO_FORM = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 _DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -23,8 +23,10 @@ def parse_day(text: Column) -> Column:
     A cast is used instead of ``to_date``, whose answer for odd dates depends on the session's
     parser policy and time zone.
     """
-    iso = F.regexp_replace(text, _DAY_FORM, "$3-$2-$1")
-    return F.when(text.rlike(_DAY_FORM) & ~text.endswith("/0000"), iso.try_cast("date"))
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    date = F.concat_ws("-", year, month, day).try_cast("date")
+    return F.when(text.rlike(_DAY_FORM) & ~text.endswith("/0000"), date)
 
 
 def parse_iso_day(text: Column) -> Column:

@@ -4,6 +4,8 @@ They are written as SQL text: one call builds the whole expression, where the Co
 need several hundred calls into the JVM.
 """
 
+import itertools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from slotflow.schema import SLOT_COLUMNS, SLOT_MINUTES, SLOTS_PER_DAY, SLOTS_PER
 
 # Spark generates one method per aggregate. With this many terms it stays short enough for the
 # JVM to compile, which makes a day's total four times faster than a single sum of 96 terms.
-_TERMS_PER_SUM = 8
+_TERMS_PER_AGGREGATE = 12
 
 _CLAMPED = "if({column} < 0, 0, {column})"
 
@@ -20,10 +22,12 @@ def _terms(template: str) -> list[str]:
     return [template.format(column=name, slot=slot) for slot, name in enumerate(SLOT_COLUMNS)]
 
 
+def _chunks(template: str) -> list[tuple[str, ...]]:
+    return list(itertools.batched(_terms(template), _TERMS_PER_AGGREGATE))
+
+
 def _grand_total(template: str) -> Column:
-    terms = _terms(template)
-    chunks = (terms[at : at + _TERMS_PER_SUM] for at in range(0, SLOTS_PER_DAY, _TERMS_PER_SUM))
-    return F.expr(" + ".join(f"sum({' + '.join(chunk)})" for chunk in chunks))
+    return F.expr(" + ".join(f"sum({' + '.join(chunk)})" for chunk in _chunks(template)))
 
 
 def per_slot(template: str) -> Column:
@@ -66,6 +70,21 @@ def slot_maxima() -> Column:
     return per_slot("max({column})")
 
 
+def greatest_count() -> Column:
+    """Aggregate: the greatest count of any slot as sent; null if all counts are missing."""
+    maxima = (f"max(greatest({', '.join(chunk)}))" for chunk in _chunks("{column}"))
+    return F.expr(f"greatest({', '.join(maxima)})")
+
+
+def slots_where(condition: str) -> Column:
+    """Aggregate: in how many slots some row meets a SQL `condition` on ``{column}``.
+
+    Rows are merged as one bit per slot, so the counts themselves are never shuffled.
+    """
+    bits = _chunks(f"if({condition}, shiftleft(1, {{slot}} % {_TERMS_PER_AGGREGATE}), 0)")
+    return F.expr(" + ".join(f"bit_count(bit_or({' | '.join(chunk)}))" for chunk in bits))
+
+
 def counted_volume() -> Column:
     """Aggregate: all vehicles counted, taking fault codes and missing counts as 0."""
     return _grand_total("greatest({column}, 0L)")

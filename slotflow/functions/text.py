@@ -9,6 +9,7 @@ from slotflow.functions.dates import parse_iso_day
 # backtracks nor overflows the stack. A field with broken quoting ends at the next comma.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _INTEGER = r"^[+-]?[0-9]++\z"
+_PLAIN_INTEGERS = r"^(?:[0-9-]++,)*+[0-9-]++\z"
 _DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 # The types that a CSV column can be given, narrowest first, each with its bit in a mask.
@@ -21,12 +22,14 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def csv_fields(line: Column) -> Column:
-    """The unquoted fields of a CSV line, however many it has. Nothing is trimmed."""
+def csv_fields(line: Column, needed: Column | None = None) -> Column:
+    """The unquoted fields of a CSV line, however many it has. Nothing is trimmed.
+
+    If only the first so many fields are `needed`, the rest of the line may be left uncut.
+    """
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    plain_fields = F.split(line, ",", -1 if needed is None else needed + 1)
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(plain_fields)
 
 
 def header_names(header: Column) -> Column:
@@ -44,6 +47,13 @@ def parse_integer(text: Column, kind: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(kind))
 
 
+def parse_integers(texts: Column) -> Column:
+    """`parse_integer` for every element. An array of plain numbers is checked and cast at once."""
+    plain = F.array_join(texts, ",").rlike(_PLAIN_INTEGERS)
+    one_by_one = F.transform(texts, lambda text: parse_integer(text))
+    return F.when(plain, texts.try_cast("array<int>")).otherwise(one_by_one)
+
+
 def fitting_types(text: Column) -> Column:
     """A bit mask of the types that can hold a value. ``bit_and`` combines those of a column."""
 

@@ -1,19 +1,27 @@
-"""Z-order: one sort key under which rows that are close in several columns stay close."""
+"""Z-order: one sort key under which rows that are close in several columns stay close.
+
+The digits that are interleaved are ternary. The curve's top level then cuts every column into
+thirds, so 27 files let a filter on any of three columns skip most of them. Bits would need 64.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+RADIX = 3
+DIGITS = 3
+BUCKETS = RADIX**DIGITS
+
 
-def _spread_bits(number: int, stride: int) -> int:
-    return sum((number >> bit & 1) << bit * stride for bit in range(number.bit_length()))
+def _spread_digits(number: int, stride: int) -> int:
+    return sum(number // RADIX**place % RADIX * RADIX ** (place * stride) for place in range(DIGITS))
 
 
 def _binary_search(column: str, bounds: Sequence[int], outcomes: Sequence[int]) -> str:
     """SQL for the outcome of the first bound that the column does not exceed."""
     if not bounds:
-        return f"{outcomes[0]}L"
+        return str(outcomes[0])
     middle = len(bounds) // 2
     above = _binary_search(column, bounds[middle + 1 :], outcomes[middle + 1 :])
     below = _binary_search(column, bounds[:middle], outcomes[: middle + 1])
@@ -21,14 +29,19 @@ def _binary_search(column: str, bounds: Sequence[int], outcomes: Sequence[int])
 
 
 def z_value(bounds: Mapping[str, Sequence[int]]) -> Column:
-    """Interleave the bits of each column's bucket number. Null falls into the first bucket.
+    """Interleave the digits of each column's bucket number. Null falls into the first bucket.
 
-    `bounds` holds the ascending upper bounds of each column's buckets. With quantiles as bounds,
-    all columns weigh the same, whatever their range and skew.
+    `bounds` holds the ascending upper bounds of all but the last of each column's `BUCKETS`. With
+    quantiles as bounds, all columns weigh the same, whatever their range and skew.
     """
     terms = []
     for offset, (column, limits) in enumerate(reversed(list(bounds.items()))):
         buckets = range(len(limits) + 1)
-        outcomes = [_spread_bits(bucket, len(bounds)) << offset for bucket in buckets]
+        outcomes = [_spread_digits(bucket, len(bounds)) * RADIX**offset for bucket in buckets]
         terms.append(_binary_search(column, limits, outcomes))
-    return F.expr(" | ".join(terms))
+    return F.expr(" + ".join(terms))
+
+
+def z_block(z: Column, columns: int) -> Column:
+    """The top level of a `z_value` of so many `columns`: which third of each a row lies in."""
+    return F.floor(z / RADIX ** (columns * (DIGITS - 1)))

@@ -1,15 +1,26 @@
-"""What is normal for a lane at a time of day, estimated so that spikes and incidents do not count."""
+"""What is normal for a lane at a time of day, estimated without its spikes and incidents."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
 
-from slotflow.functions.arrays import bind, indices, median_of_sorted, sorted_values
 from slotflow.functions.dates import is_weekday
-from slotflow.functions.slots import clock_hour
-from slotflow.operators.days import lane_slots
-from slotflow.operators.quantiles import histogram
-from slotflow.operators.relational import evaluate_once
-from slotflow.schema import DATE, LANE, SLOT, SLOTS_PER_DAY
+from slotflow.operators.matrices import Columns, LaneDays, column_medians, map_lanes
+from slotflow.schema import DATE, SLOT
+
+_ANOMALY = (
+    f"{DATE} date, {SLOT} int, volume int, median_volume double, median_deviation double, "
+    "score double"
+)
+_BASELINE = {
+    "clock_hour": "int",
+    "reading_count": "bigint",
+    "rounds": "int",
+    "kept_count": "bigint",
+    "mean_volume": "double",
+    "stddev_volume": "double",
+}
 
 
 def anomalies(
@@ -18,99 +29,57 @@ def anomalies(
     """The readings more than `limit` median deviations from their lane's median for that slot.
 
     Weekdays and weekends are judged apart. `min_deviation` keeps a slot that is nearly always the
-    same from turning every single vehicle into an anomaly. A lane's days are gathered as arrays
-    and transposed, so both medians are found without shuffling or sorting single readings.
+    same from turning every single vehicle into an anomaly.
     """
 
-    def spread(ordered: Column) -> Column:
-        def around(centre: Column) -> Column:
-            deviations = F.sort_array(F.transform(ordered, lambda value: F.abs(value - centre)))
-            deviation = bind(deviations, median_of_sorted)
-            return F.struct(centre.alias("median_volume"), deviation.alias("median_deviation"))
-
-        return F.when(F.array_size(ordered) >= min_readings, bind(median_of_sorted(ordered), around))
-
-    histories = readings.groupBy(*LANE, is_weekday()).agg(
-        F.collect_list(F.struct(DATE, "volumes")).alias("days")
-    )
-    by_slot = F.transform(
-        indices(SLOTS_PER_DAY), lambda slot: F.transform("days", lambda day: day.volumes[slot])
-    )
-    series = histories.withColumn("dates", F.col("days")[DATE]).select(
-        *LANE, "dates", F.posexplode(by_slot).alias(SLOT, "series")
-    )
-    scale = F.greatest("usual.median_deviation", F.lit(min_deviation))
-    score = (F.col("volume") - F.col("usual.median_volume")) / scale
-    return (
-        evaluate_once(series, usual=bind(sorted_values("series"), spread))
-        .select("*", F.posexplode_outer("series").alias("day", "volume"))
-        .where(F.abs(score) > limit)
-        .select(*LANE, F.get("dates", "day").alias(DATE), SLOT, "volume", "usual.*", score.alias("score"))
-    )
-
+    def outliers(lane: LaneDays) -> Columns:
+        centre = column_medians(lane.volumes)
+        spread = column_medians(np.abs(lane.volumes - centre))
+        scores = (lane.volumes - centre) / np.maximum(spread, min_deviation)
+        well_known = np.isfinite(lane.volumes).sum(axis=0) >= min_readings
+        day, slot = np.nonzero(well_known & (np.abs(scores) > limit))
+        return {
+            DATE: lane.dates[day],
+            SLOT: slot,
+            "volume": lane.volumes[day, slot],
+            "median_volume": centre[slot],
+            "median_deviation": spread[slot],
+            "score": scores[day, slot],
+        }
 
-def _exact(number: Column) -> Column:
-    return number.cast("decimal(38,0)")
+    return map_lanes(readings.withColumn("weekday", is_weekday()), outliers, _ANOMALY, "weekday")
 
 
-def _moments(bins: Column) -> Column:
-    """A histogram's ``n``, ``total``, and ``scatter``: its variance times n squared, an integer."""
+def _clip(values: np.ndarray, sigmas: int, max_passes: int) -> tuple[int, int, float, float]:
+    """The passes that discarded something, and the number, mean and deviation of what is left.
 
-    def add(sums: Column, one: Column) -> Column:
-        weighted = one.frequency * one.volume
-        return F.struct(
-            (sums.n + one.frequency).alias("n"),
-            (sums.total + weighted).alias("total"),
-            (sums.squares + _exact(weighted) * one.volume).alias("squares"),
-        )
-
-    def finish(sums: Column) -> Column:
-        scatter = sums.squares * sums.n - _exact(sums.total) * sums.total
-        return F.struct(sums.n.alias("n"), sums.total.alias("total"), scatter.alias("scatter"))
-
-    nothing = F.expr("struct(0L AS n, 0L AS total, CAST(0 AS decimal(38,0)) AS squares)")
-    return F.aggregate(bins, nothing, add, finish)
+    Both sides of the comparison are multiplied by the count, which keeps it in exact integers.
+    """
+    fits_64_bits = values.max() ** 2 * len(values) < 2**62
+    kept = values.astype(np.int64).astype(np.int64 if fits_64_bits else object)
+    for passes in range(max_passes + 1):
+        count, total = len(kept), int(kept.sum())
+        scatter = count * int(kept @ kept) - total**2
+        kept = kept[np.abs(kept * count - total) <= math.isqrt(sigmas**2 * scatter)]
+        if len(kept) == count:
+            break
+    return passes, count, total / count, math.sqrt(scatter) / count
 
 
 def clipped_baselines(readings: DataFrame, sigmas: int = 3, max_passes: int = 10) -> DataFrame:
     """Each lane's mean and deviation per clock hour, after repeatedly discarding outliers.
 
     A pass discards the readings more than `sigmas` standard deviations from the mean of those
-    still kept. All passes run on one small histogram per lane and hour, in exact integers.
+    still kept, until one discards nothing or `max_passes` are done.
     """
 
-    def state(bins: Column, passes: Column) -> Column:
-        return F.struct(bins.alias("bins"), _moments(bins).alias("sums"), passes.alias("passes"))
-
-    def clip(before: Column, done: Column) -> Column:
-        def stays(one: Column) -> Column:
-            offset = one.volume * before.sums.n - before.sums.total
-            return _exact(offset) * offset <= before.sums.scatter * sigmas**2
-
-        def advance(kept: Column) -> Column:
-            shrunk = F.array_size(kept) < F.array_size(before.bins)
-            return F.when(shrunk, state(kept, done + 1)).otherwise(before)
-
-        settled = before.passes < done
-        return F.when(settled, before).otherwise(bind(F.filter(before.bins, stays), advance))
-
-    keys = (*LANE, "clock_hour")
-    values = lane_slots(readings).withColumn("clock_hour", clock_hour(F.col(SLOT)))
-    histograms = (
-        histogram(values, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("frequency").alias("reading_count"),
-            F.collect_list(F.struct("volume", "frequency")).alias("bins"),
-        )
-    )
-    clipped = F.aggregate(indices(max_passes), state(F.col("bins"), F.lit(0)), clip)
-    sums = F.col("clipped.sums")
-    return evaluate_once(histograms, clipped=clipped).select(
-        *keys,
-        "reading_count",
-        F.col("clipped.passes").alias("rounds"),
-        sums.n.alias("kept_count"),
-        (sums.total / sums.n).alias("mean_volume"),
-        (F.sqrt(sums.scatter) / sums.n).alias("stddev_volume"),
-    )
+    def baselines(lane: LaneDays) -> Columns:
+        hours = (column[np.isfinite(column)] for column in lane.by_clock_hour().T)
+        rows = [
+            (hour, len(values), *_clip(values, sigmas, max_passes))
+            for hour, values in enumerate(hours)
+            if len(values)
+        ]
+        return {name: [row[at] for row in rows] for at, name in enumerate(_BASELINE)}
+
+    return map_lanes(readings, baselines, ", ".join(map(" ".join, _BASELINE.items())))

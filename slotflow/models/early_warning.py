@@ -7,61 +7,77 @@ so one pass reduces any number of examples to a small table of weighted ones to
 
 import datetime
 import math
+from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.functions.congestion import STANDARD, Thresholds
-from slotflow.models.typical import TypicalDays, nearby_ratio
-from slotflow.operators.days import explode_slots
+from slotflow.functions.dates import floor_divide
+from slotflow.models.typical import nearby_ratios, network_week, on_dates, typical_week
+from slotflow.operators.matrices import Columns, LaneDays, map_lanes
 from slotflow.schema import DATE, LANE_DAY, SLOT, SLOTS_PER_HOUR
 from slotflow.sources.scratch import materialize
 
 _LAST_TWO_HOURS = {-back: 0.8**back for back in range(2 * SLOTS_PER_HOUR)}
 
+# A feature is how far a volume lies above the threshold, in square roots, which have even noise.
+# It is limited to this margin either way, and takes so many steps: projected, usual, current.
+_MAX_MARGIN = 5
+_GRID = (201, 41, 21)
+
 # Counting noise alone gives about this curve. It serves until the history holds both outcomes.
-_UNTRAINED = {"projected": 3.0, "usual": 0.0, "current": 0.0}
-
-
-def _margin(volume: Column, thresholds: Thresholds, step: float) -> Column:
-    """How far a volume lies above the threshold, in square roots, which have even noise."""
-    margin = F.sqrt(volume) - math.sqrt(thresholds.low + 0.5)
-    return F.rint(F.least(F.greatest(margin, F.lit(-5.0)), F.lit(5.0)) / step) * step
-
-
-def _examples(days: DataFrame, thresholds: Thresholds) -> DataFrame:
-    in_an_hour = F.col(SLOT) + SLOTS_PER_HOUR
-    later, usual = F.get("volumes", in_an_hour), F.get("typical", in_an_hour)
-    return (
-        explode_slots(days, "*")
-        .where(F.col("volume").isNotNull() & later.isNotNull())
-        .select(
-            *LANE_DAY,
-            SLOT,
-            thresholds.congested(later).alias("congested_later"),
-            _margin(usual * nearby_ratio(_LAST_TWO_HOURS), thresholds, 0.05).alias("projected"),
-            _margin(usual, thresholds, 0.25).alias("usual"),
-            _margin(F.col("volume"), thresholds, 0.5).alias("current"),
-        )
-    )
+_UNTRAINED = (3.0, 0.0, 0.0)
+
+
+def _grid_points(volumes: list[np.ndarray], thresholds: Thresholds) -> np.ndarray:
+    margins = np.sqrt(volumes) - math.sqrt(thresholds.low + 0.5)
+    shares = np.clip(margins / _MAX_MARGIN + 1, 0, 2) / 2
+    steps = np.rint(shares * (np.array(_GRID)[:, None] - 1)).astype(int)
+    return np.ravel_multi_index(steps, _GRID)
+
+
+def _features(point: Column) -> list[Column]:
+    """The three margins for which a point of the grid stands."""
+    steps = (floor_divide(point, math.prod(_GRID[at + 1 :])) % size for at, size in enumerate(_GRID))
+    return [(2 * step / (size - 1) - 1) * _MAX_MARGIN for step, size in zip(steps, _GRID)]
+
 
+def _examples(days: LaneDays, week: np.ndarray, thresholds: Thresholds) -> Columns:
+    volumes, typical = days.volumes, on_dates(week, days)
+    day, slot = np.nonzero(np.isfinite(volumes[:, :-SLOTS_PER_HOUR] + volumes[:, SLOTS_PER_HOUR:]))
+    usual = typical[day, slot + SLOTS_PER_HOUR]
+    projected = usual * nearby_ratios(volumes, typical, _LAST_TWO_HOURS)[day, slot]
+    return {
+        DATE: days.dates[day],
+        SLOT: slot,
+        "congested_later": volumes[day, slot + SLOTS_PER_HOUR] > thresholds.low,
+        "point": _grid_points([projected, usual, volumes[day, slot]], thresholds),
+    }
 
-def _fit(examples: DataFrame) -> tuple[float, dict[str, float]]:
+
+def _tally(network: np.ndarray, thresholds: Thresholds, lane: LaneDays) -> Columns:
+    """How many of a lane's examples share each point and outcome."""
+    examples = _examples(lane, typical_week(lane, network), thresholds)
+    cases = examples["point"] * 2 + examples["congested_later"]
+    cases, counts = np.unique(cases, return_counts=True)
+    return {"point": cases // 2, "label": cases % 2, "examples": counts}
+
+
+def _fit(tallies: DataFrame) -> tuple[float, tuple[float, ...]]:
     """The intercept and each feature's coefficient."""
-    counts = examples.groupBy("congested_later", *_UNTRAINED).count()
-    # The grid has at most 2 * 201 * 41 * 21 points. In one fixed order, they give a repeatable fit.
-    grid = materialize(counts.repartition(1).sortWithinPartitions(*counts.columns))
-    if grid.select("congested_later").distinct().count() < 2:
+    counts = tallies.groupBy("label", "point").agg(F.sum("examples").alias("examples"))
+    # The grid bounds this to 2 * 201 * 41 * 21 rows. In one fixed order, they give a repeatable fit.
+    grid = materialize(counts.repartition(1).sortWithinPartitions("label", "point"))
+    if not grid.agg(F.min("label") < F.max("label")).first()[0]:
         return 0.0, _UNTRAINED
-    training = grid.select(
-        F.col("congested_later").cast("double").alias("label"),
-        array_to_vector(F.array(*_UNTRAINED)).alias("features"),
-        "count",
-    )
-    model = LogisticRegression(weightCol="count", regParam=1e-5, maxIter=40, tol=1e-5).fit(training)
-    return model.intercept, dict(zip(_UNTRAINED, model.coefficients.toArray().tolist()))
+    training = grid.withColumn("features", array_to_vector(F.array(*_features(F.col("point")))))
+    regression = LogisticRegression(weightCol="examples", regParam=1e-5, maxIter=40, tol=1e-5)
+    model = regression.fit(training)
+    return model.intercept, tuple(model.coefficients.toArray().tolist())
 
 
 def predict_congestion(
@@ -73,10 +89,19 @@ def predict_congestion(
     reading gives ``congested_later`` and has no part in the probability.
     """
     readings = materialize(readings)
-    history, coming = readings.where(F.col(DATE) < start), readings.where(F.col(DATE) >= start)
-    typical = TypicalDays.learn(history)
-    intercept, coefficients = _fit(_examples(typical.attach(history), thresholds))
-    logit = sum((F.col(name) * weight for name, weight in coefficients.items()), F.lit(intercept))
-    return _examples(typical.attach(coming), thresholds).select(
-        *LANE_DAY, SLOT, "congested_later", (1 / (1 + F.exp(-logit))).alias("probability")
+    history = readings.where(F.col(DATE) < start)
+    network = network_week(history)
+    tally = partial(_tally, network, thresholds)
+    intercept, weights = _fit(map_lanes(history, tally, "point int, label int, examples bigint"))
+
+    def later_examples(lane: LaneDays) -> Columns:
+        earlier = lane.dates < np.datetime64(start)
+        week = typical_week(lane.only(earlier), network)
+        return _examples(lane.only(~earlier), week, thresholds)
+
+    columns = f"{DATE} date, {SLOT} int, congested_later boolean, point int"
+    terms = (feature * weight for feature, weight in zip(_features(F.col("point")), weights))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+    return map_lanes(readings, later_examples, columns).select(
+        *LANE_DAY, SLOT, "congested_later", probability.alias("probability")
     )

@@ -6,11 +6,18 @@ detector shows symptoms that traffic cannot cause, or departs from its usual lev
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import array_total, count_where, indices
-from slotflow.models.typical import TypicalDays, expected_total, shrunk_ratio
+from slotflow.models.typical import (
+    LANE_CAPACITY,
+    expected_where_observed,
+    on_dates,
+    shrunk_ratio,
+    typical_week,
+)
+from slotflow.operators.matrices import Columns, LaneDays, map_lanes
 from slotflow.operators.relational import evaluate_once
 from slotflow.schema import DATE, LANE_DAY, SITE, SLOTS_PER_DAY
 from slotflow.sources.scratch import materialize
@@ -22,46 +29,45 @@ SYMPTOM_WEIGHTS = {
     "dead": 0.97,
     "spiking": 0.9,
     "copied": 0.7,
+    "never_counts": 0.6,
     "off_level": 0.5,
 }
 
-# No lane carries more vehicles than this in a quarter hour.
-_LANE_CAPACITY = 600
-
 # From this volume on, chance hardly ever gives a count of 0 or four equal counts in a row.
 _BUSY = 8
 
 # A symptom that lasts this many slots, which is three hours, has its full strength.
 _LASTING = 12
 
+# A day's fingerprint is its readings times these odd numbers, summed with 64-bit overflow.
+_FINGERPRINT_FACTORS = np.random.default_rng(0).integers(2**63, size=SLOTS_PER_DAY) | 1
 
-def _strength(value: Column, none: float, full: float) -> Column:
-    return F.least(F.greatest((value - none) / (full - none), F.lit(0.0)), F.lit(1.0))
+_EVIDENCE = (
+    f"{DATE} date, observed double, expected double, unusable_slots int, frozen_slots int, "
+    "dead_slots int, spike_slots int, fingerprint bigint"
+)
 
 
-def _day_evidence(readings: DataFrame) -> DataFrame:
-    def at(slot: Column) -> Column:
-        return F.get("volumes", slot)
-
-    def busy(slot: Column) -> Column:
-        return F.greatest(at(slot), F.get("typical", slot)) >= _BUSY
+def _strength(value: Column, none: float, full: float) -> Column:
+    return F.least(F.greatest((value - none) / (full - none), F.lit(0.0)), F.lit(1.0))
 
-    def repeats(slot: Column) -> Column:
-        unchanged = (at(slot) == at(slot - 1)) & (at(slot) == at(slot - 2))
-        return unchanged & (at(slot) == at(slot - 3)) & (at(slot) > 0) & busy(slot)
 
-    slots = indices(SLOTS_PER_DAY)
-    days = TypicalDays.learn(readings.where(F.array_max("volumes") > 0)).attach(readings)
-    return days.select(
-        *LANE_DAY,
-        array_total("volumes").alias("observed"),
-        expected_total("volumes", "typical").alias("expected"),
-        count_where("volumes", lambda volume: volume.isNull()).alias("unusable_slots"),
-        count_where(slots, repeats).alias("frozen_slots"),
-        count_where(slots, lambda slot: (at(slot) == 0) & busy(slot)).alias("dead_slots"),
-        count_where("volumes", lambda volume: volume > _LANE_CAPACITY).alias("spike_slots"),
-        F.xxhash64(F.col("volumes").cast("string")).alias("fingerprint"),
-    )
+def _day_evidence(lane: LaneDays) -> Columns:
+    volumes = lane.volumes
+    typical = on_dates(typical_week(lane.only((volumes > 0).any(axis=1))), lane)
+    busy = np.fmax(volumes, typical) >= _BUSY
+    unchanged = (np.diff(volumes, axis=1) == 0) & (volumes[:, 1:] > 0)
+    fourth_in_a_row = unchanged[:, :-2] & unchanged[:, 1:-1] & unchanged[:, 2:]
+    return {
+        DATE: lane.dates,
+        "observed": np.nansum(volumes, axis=1),
+        "expected": expected_where_observed(volumes, typical).sum(axis=1),
+        "unusable_slots": np.isnan(volumes).sum(axis=1),
+        "frozen_slots": (fourth_in_a_row & busy[:, 3:]).sum(axis=1),
+        "dead_slots": ((volumes == 0) & busy).sum(axis=1),
+        "spike_slots": (volumes > LANE_CAPACITY).sum(axis=1),
+        "fingerprint": np.nan_to_num(volumes, nan=-1).astype(np.int64) @ _FINGERPRINT_FACTORS,
+    }
 
 
 def fault_scores(readings: DataFrame) -> DataFrame:
@@ -69,12 +75,12 @@ def fault_scores(readings: DataFrame) -> DataFrame:
 
     The symptoms are slots that are *unusable* (fault codes or missing), *frozen* on one count,
     *dead* at 0 when the lane is usually busy, or *spiking* beyond a lane's capacity; a day
-    *copied* from another lane of the site; and a day that is *off level*. For that,
-    ``level_ratio`` is the lane's volume over its usual one, divided by the same ratio for the
-    site's other lanes. The score is the chance that at least one symptom means a fault, and
-    ``main_symptom`` names the strongest.
+    *copied* from another lane of the site; a lane that *never counts* anything; and a day that is
+    *off level*. For that, ``level_ratio`` is the lane's volume over its usual one, divided by the
+    same ratio for the site's other lanes. The score is the chance that at least one symptom means
+    a fault, and ``main_symptom`` names the strongest.
     """
-    days = materialize(_day_evidence(materialize(readings)))
+    days = materialize(map_lanes(readings, _day_evidence, _EVIDENCE))
 
     sound = F.col("frozen_slots") + F.col("dead_slots") + F.col("spike_slots") == 0
     own = {name: F.when(sound, F.col(name)).otherwise(0) for name in ("observed", "expected")}
@@ -91,29 +97,33 @@ def fault_scores(readings: DataFrame) -> DataFrame:
     compared = (
         days.join(sites, [SITE, DATE])
         .join(twins, [SITE, DATE, "fingerprint"], "left")
-        .withColumns({"copied": F.col("copied").isNotNull(), "level_ratio": F.round(level_ratio, 4)})
+        .withColumn("copied", F.col("copied").isNotNull())
+        .withColumn("level_ratio", level_ratio)
     )
 
+    nothing_ever = (F.col("observed") == 0) & (F.col("expected") == 0)
+    never_counts = nothing_ever & (F.col("unusable_slots") < SLOTS_PER_DAY / 2)
     strengths = {
         "unusable": _strength(F.col("unusable_slots"), 0, SLOTS_PER_DAY / 2),
         "frozen": _strength(F.col("frozen_slots"), 1, _LASTING / 2),
         "dead": _strength(F.col("dead_slots"), 1, _LASTING),
         "spiking": _strength(F.col("spike_slots"), 0, 2),
         "copied": F.col("copied").cast("double"),
+        "never_counts": never_counts.cast("double"),
         "off_level": _strength(F.abs(F.log("level_ratio")), math.log(1.3), math.log(4)),
     }
     chances = F.array(*(strengths[name] * weight for name, weight in SYMPTOM_WEIGHTS.items()))
     all_harmless = F.aggregate("chances", F.lit(1.0), lambda rest, chance: rest * (1 - chance))
     strongest = F.array_position("chances", F.array_max("chances")).cast("int")
-    symptom = F.when(F.array_max("chances") > 0, F.element_at(F.lit(list(SYMPTOM_WEIGHTS)), strongest))
+    symptom = F.element_at(F.lit(list(SYMPTOM_WEIGHTS)), strongest)
     return evaluate_once(compared, chances=chances).select(
         *LANE_DAY,
         F.round(1 - all_harmless, 6).alias("fault_score"),
-        symptom.alias("main_symptom"),
+        F.when(F.array_max("chances") > 0, symptom).alias("main_symptom"),
         "unusable_slots",
         "frozen_slots",
         "dead_slots",
         "spike_slots",
         "copied",
-        "level_ratio",
+        F.round("level_ratio", 4).alias("level_ratio"),
     )

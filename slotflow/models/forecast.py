@@ -2,19 +2,43 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import array_total, indices
+from slotflow.functions.arrays import array_total_if_complete, indices
+from slotflow.functions.dates import is_weekday
 from slotflow.functions.slots import slots_of_hour
-from slotflow.models.typical import TypicalDays, expected_total, shrunk_ratio
+from slotflow.models.typical import day_ratios, network_week, on_dates, typical_week
+from slotflow.operators.matrices import Columns, LaneDays, map_lanes
 from slotflow.operators.relational import broadcast_calendar
-from slotflow.schema import DATE, HOURS_PER_DAY, LANE, LANE_DAY
+from slotflow.schema import DATE, HOURS_PER_DAY, LANE, LANE_DAY, SLOTS_PER_HOUR
 from slotflow.sources.scratch import materialize
 
 _WEEK = 7
 
 
+def _compare_with_typical(history: DataFrame) -> DataFrame:
+    """Each day's ``ratio`` to its lane's typical one, and its ``age`` among that lane's days.
+
+    The lane's latest day also carries the typical ``hours`` of a weekday and of a weekend day.
+    """
+    network = network_week(history)
+
+    def compare(lane: LaneDays) -> Columns:
+        week = typical_week(lane, network)
+        ages = np.arange(len(lane.dates))[::-1]
+        hours = week.reshape(-1, SLOTS_PER_HOUR).sum(axis=1)
+        return {
+            DATE: lane.dates,
+            "age": ages,
+            "ratio": day_ratios(lane.volumes, on_dates(week, lane)),
+            "hours": [None if age else hours for age in ages],
+        }
+
+    return map_lanes(history, compare, f"{DATE} date, age int, ratio double, hours array<double>")
+
+
 def forecast_hours(readings: DataFrame, start: datetime.date, days: int = _WEEK) -> DataFrame:
     """Per lane and date from `start` on, the 24 ``predicted`` volumes, from earlier readings only.
 
@@ -22,10 +46,8 @@ def forecast_hours(readings: DataFrame, start: datetime.date, days: int = _WEEK)
     times the lane's level: how its last seven days compared with its typical ones, net of what
     the whole network did on those dates. Lanes silent in the week before `start` get none.
     """
-    history = readings.where((F.col(DATE) < start) & F.array_max("volumes").isNotNull())
-    typical = TypicalDays.learn(history)
-    ratio = shrunk_ratio(array_total("volumes"), expected_total("volumes", "typical"))
-    ratios = materialize(typical.attach(history).select(*LANE_DAY, ratio.alias("ratio")))
+    earlier = materialize(readings.where(F.col(DATE) < start))
+    ratios = materialize(_compare_with_typical(earlier.where(F.array_max("volumes").isNotNull())))
 
     # Limiting the ratios keeps a dead or spiking detector from moving the whole network.
     limited = F.least(F.greatest("ratio", F.lit(0.25)), F.lit(2.0))
@@ -33,43 +55,44 @@ def forecast_hours(readings: DataFrame, start: datetime.date, days: int = _WEEK)
     weekday = F.weekday(DATE).alias("weekday")
     seven_weekdays = dates.groupBy(weekday).agg(F.median("date_factor").alias("weekday_factor"))
 
-    age = F.row_number().over(Window.partitionBy(*LANE).orderBy(F.desc(DATE)))
     levels = (
-        ratios.withColumn("age", age)
-        .where(F.col("age") <= _WEEK)
+        ratios.where(F.col("age") < _WEEK)
         .join(broadcast_calendar(dates), DATE)
         .groupBy(*LANE)
-        .agg(F.median(F.col("ratio") / F.col("date_factor")).alias("level"), F.max(DATE).alias("seen"))
-        .where(F.col("seen") >= start - datetime.timedelta(days=_WEEK))
+        .agg(
+            F.median(F.col("ratio") / F.col("date_factor")).alias("level"),
+            F.max("hours").alias("hours"),
+            F.max(DATE).alias("last_seen"),
+        )
+        .where(F.col("last_seen") >= start - datetime.timedelta(days=_WEEK))
     )
 
-    coming = levels.withColumn("ahead", F.explode(indices(days))).withColumn(
-        DATE, F.date_add(F.lit(start), "ahead")
-    )
+    hours = F.slice("hours", F.when(is_weekday(), 1).otherwise(HOURS_PER_DAY + 1), HOURS_PER_DAY)
     scale = F.col("level") * F.coalesce("weekday_factor", F.lit(1.0))
-    predicted = F.transform(
-        indices(HOURS_PER_DAY),
-        lambda hour: F.round(array_total(slots_of_hour("typical", hour), "double") * scale, 3),
-    )
     return (
-        typical.attach(coming.select("*", weekday))
+        levels.withColumn("ahead", F.explode(indices(days)))
+        .withColumn(DATE, F.date_add(F.lit(start), "ahead"))
+        .select("*", weekday)
         .join(F.broadcast(seven_weekdays), "weekday", "left")
-        .select(*LANE_DAY, predicted.alias("predicted"))
+        .select(*LANE_DAY, F.transform(hours, lambda volume: volume * scale).alias("predicted"))
     )
 
 
-def _whole_hour(volumes: str, hour: Column) -> Column:
-    """The volume of a clock hour; null unless all four of its slots have a reading."""
-    return F.aggregate(slots_of_hour(volumes, hour), F.lit(0).cast("bigint"), lambda a, b: a + b)
-
-
 def backtest(readings: DataFrame, start: datetime.date) -> DataFrame:
-    """The week's `forecast_hours` as one row per hour, beside what was really counted."""
-    readings = materialize(readings)
+    """The week's `forecast_hours` as one row per hour, beside what was really counted.
+
+    ``actual_volume`` is null unless all four slots of the hour have a reading.
+    """
+    week = readings.where(F.datediff(DATE, F.lit(start)).between(0, _WEEK - 1))
+    actual = array_total_if_complete(slots_of_hour("volumes", F.col("clock_hour")))
     return (
         forecast_hours(readings, start)
-        .join(readings.where(F.col(DATE) >= start), list(LANE_DAY), "left")
-        .select("*", F.posexplode_outer("predicted").alias("clock_hour", "predicted_volume"))
-        .withColumn("actual_volume", _whole_hour("volumes", F.col("clock_hour")))
-        .select(*LANE_DAY, "clock_hour", "actual_volume", "predicted_volume")
+        .join(week, list(LANE_DAY), "left")
+        .select("*", F.posexplode_outer("predicted").alias("clock_hour", "volume"))
+        .select(
+            *LANE_DAY,
+            "clock_hour",
+            actual.alias("actual_volume"),
+            F.round("volume", 3).alias("predicted_volume"),
+        )
     )

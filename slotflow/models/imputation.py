@@ -1,46 +1,50 @@
 """Estimating the counts that were lost to fault codes and gaps."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-from slotflow.functions.arrays import array_total, indices
-from slotflow.models.typical import TypicalDays, expected_total, nearby_ratio, shrunk_ratio
-from slotflow.schema import DATE, LANE_DAY, SLOT, SLOTS_PER_DAY
-from slotflow.sources.scratch import materialize
+from slotflow.models.typical import day_ratios, nearby_ratios, on_dates, typical_week
+from slotflow.operators.matrices import Columns, LaneDays, map_lanes
+from slotflow.schema import DATE, SLOT, SLOTS_PER_DAY
 
 # How much the readings up to an hour on either side say about a missing slot.
 _NEIGHBOURS = {offset: 0.7 ** abs(offset) for offset in range(-4, 5) if offset}
 
+_ESTIMATE = f"{DATE} date, {SLOT} int, actual_volume int, estimated_volume double"
 
-def impute(readings: DataFrame, *keep: Column | str) -> DataFrame:
-    """One ``estimated_volume`` for every slot without a reading, after the columns `keep`.
+
+def _estimates(lane: LaneDays) -> np.ndarray:
+    typical = on_dates(typical_week(lane), lane)
+    whole_day = day_ratios(lane.volumes, typical)[:, None]
+    return typical * nearby_ratios(lane.volumes, typical, _NEIGHBOURS, whole_day)
+
+
+def _hide(lane: LaneDays, one_in: int) -> LaneDays:
+    day_of_month = (lane.dates - lane.dates.astype("datetime64[M]")).astype(int) + 1
+    hidden = np.add.outer(day_of_month, np.arange(SLOTS_PER_DAY)) % one_in == 0
+    return lane._replace(volumes=np.where(hidden, np.nan, lane.volumes))
+
+
+def impute(readings: DataFrame, hide_one_in: int | None = None) -> DataFrame:
+    """An ``estimated_volume`` for every slot without a reading, on the days that have any.
 
     It is the lane's typical volume for that slot, scaled by how busy the neighbouring slots were.
     Deep inside a gap, where there are none, the rest of that day sets the scale.
-    """
-    day_ratio = shrunk_ratio(array_total("volumes"), expected_total("volumes", "typical"))
-    gaps = F.filter(indices(SLOTS_PER_DAY), lambda slot: F.get("volumes", slot).isNull())
-    estimate = F.get("typical", SLOT) * nearby_ratio(_NEIGHBOURS, F.col("day_ratio"))
-    return (
-        TypicalDays.learn(readings)
-        .attach(readings)
-        .withColumn("day_ratio", day_ratio)
-        .withColumn(SLOT, F.explode(gaps))
-        .select(*LANE_DAY, SLOT, *keep, F.round(estimate, 3).alias("estimated_volume"))
-    )
-
-
-def impute_with_holdout(readings: DataFrame, one_in: int = 48) -> DataFrame:
-    """`impute` for days with any reading, after hiding one slot in `one_in` to measure the error.
-
-    The hidden slots move with the day of the month. Their readings take no part in any estimate,
-    and come back as ``actual_volume``.
-    """
 
-    def unless_hidden(volume: Column, slot: Column) -> Column:
-        return F.when((slot + F.dayofmonth(DATE)) % one_in != 0, volume)
+    To measure the error, one slot in `hide_one_in` can be hidden and estimated too; which ones
+    moves with the day of the month. Their readings take no part in any estimate, and come back
+    as ``actual_volume``.
+    """
 
-    masked = readings.where(F.array_max("volumes").isNotNull()).withColumns(
-        {"actual": F.col("volumes"), "volumes": F.transform("volumes", unless_hidden)}
-    )
-    return impute(materialize(masked), F.get("actual", SLOT).alias("actual_volume"))
+    def fill(lane: LaneDays) -> Columns:
+        lane = lane.only(np.isfinite(lane.volumes).any(axis=1))
+        visible = _hide(lane, hide_one_in) if hide_one_in else lane
+        day, slot = np.nonzero(np.isnan(visible.volumes))
+        return {
+            DATE: lane.dates[day],
+            SLOT: slot,
+            "actual_volume": np.ma.masked_invalid(lane.volumes[day, slot]),
+            "estimated_volume": _estimates(visible)[day, slot].round(3),
+        }
+
+    return map_lanes(readings, fill, _ESTIMATE)

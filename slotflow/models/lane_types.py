@@ -1,39 +1,38 @@
 """Inferring what kind of lane a detector measures from its counts, where the register is silent."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import array_total, indices
-from slotflow.models.typical import TypicalDays
+from slotflow.models.typical import typical_week
+from slotflow.operators.matrices import Columns, LaneDays, map_lanes
 from slotflow.operators.register import current_records
-from slotflow.operators.relational import evaluate_once
-from slotflow.schema import DETECTOR, LANE, SITE, SLOTS_PER_DAY
+from slotflow.schema import DETECTOR, LANE, SITE
 from slotflow.sources.scratch import materialize
 
 _SLOTS_PER_PERIOD = 8
 _TRAINING_ROWS_PER_TASK = 100_000
 
 
-def _features(readings: DataFrame) -> DataFrame:
-    """Per lane: its size, its weekend's size, its number, and each two hours' share of a weekday."""
+def _traits(lane: LaneDays) -> Columns:
+    """A lane's size, its weekend's relative size, and each two hours' share of its weekday."""
+    used = lane.only((lane.volumes > 0).any(axis=1))
+    if not len(used.dates):
+        return {"traits": []}
+    weekday, weekend = typical_week(used)
+    size = weekday.sum() + 1
+    shares = weekday.reshape(-1, _SLOTS_PER_PERIOD).sum(axis=1) / size
+    return {"traits": [[np.log(size), weekend.sum() / size, *shares]]}
 
-    def volume(first: Column | int, slots: int) -> Column:
-        return array_total(F.slice("week", first + 1, slots), "double")
 
-    weekday = F.col("weekday") + 1
-    shares = F.transform(
-        indices(SLOTS_PER_DAY // _SLOTS_PER_PERIOD),
-        lambda period: volume(period * _SLOTS_PER_PERIOD, _SLOTS_PER_PERIOD) / weekday,
-    )
-    sizes = F.array(F.log(weekday), volume(SLOTS_PER_DAY, SLOTS_PER_DAY) / weekday, DETECTOR)
-    lanes = TypicalDays.learn(readings.where(F.array_max("volumes") > 0)).lanes
-    return evaluate_once(lanes, weekday=volume(0, SLOTS_PER_DAY)).select(
-        *LANE, array_to_vector(F.concat(sizes, shares)).alias("features")
-    )
+def _features(readings: DataFrame) -> DataFrame:
+    features = array_to_vector(F.array_append("traits", F.col(DETECTOR).cast("double")))
+    lanes = map_lanes(readings, _traits, "traits array<double>")
+    return lanes.select(*LANE, features.alias("features"))
 
 
 def infer_lane_types(readings: DataFrame, records: DataFrame, holdout_one_in: int = 5) -> DataFrame:

@@ -9,23 +9,19 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.arrays import array_total
 from slotflow.functions.dates import is_weekday
-from slotflow.operators.days import complete_days
+from slotflow.operators.days import day_totals
 from slotflow.operators.relational import broadcast_calendar
-from slotflow.schema import DATE, LANE, LANE_DAY
+from slotflow.schema import DATE, LANE
 from slotflow.sources.scratch import cached, materialize
 
 
-def _day_totals(readings: DataFrame) -> DataFrame:
-    return complete_days(readings).select(*LANE_DAY, array_total("volumes").alias("total"))
-
-
 def adjusted_daily_means(readings: DataFrame, iterations: int = 10) -> DataFrame:
     """Each lane's average daily traffic, as if all lanes had reported on the same dates.
 
     A day's total is modelled as its lane's level times its date's factor, and the two are fitted
     in turn. The totals stay partitioned by lane, so an iteration shuffles only sums per date.
     """
-    totals = materialize(_day_totals(readings)).where(F.col("total") > 0)
+    totals = materialize(day_totals(readings)).where(F.col("total") > 0)
     lane = Window.partitionBy(*LANE)
     level = F.sum("total").over(lane) / F.sum("factor").over(lane)
 
@@ -83,7 +79,7 @@ def level_segments(
         return series.map(lambda totals: _segments(totals, min_days, min_ratio))
 
     histories = (
-        _day_totals(readings.where(is_weekday()))
+        day_totals(readings.where(is_weekday()))
         .groupBy(*LANE)
         .agg(F.sort_array(F.collect_list(F.struct(DATE, "total"))).alias("days"))
         .withColumn("spans", segments("days.total"))

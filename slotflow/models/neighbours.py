@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotflow.operators.matrices import as_matrix
 from slotflow.operators.relational import union_all
 from slotflow.schema import DETECTOR, HOURS_PER_DAY, LANE, SITE
 from slotflow.sources.scratch import materialize
@@ -32,7 +33,7 @@ _MATCH_SCHEMA = (
 
 
 def _points(rows: pa.Table) -> np.ndarray:
-    return rows["profile"].combine_chunks().flatten().to_numpy().reshape(-1, HOURS_PER_DAY)
+    return as_matrix(rows["profile"], HOURS_PER_DAY)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

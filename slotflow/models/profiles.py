@@ -1,24 +1,20 @@
 """The shape of a lane's day: profiles, their clusters, and the main ways in which days differ."""
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import constant_array, euclidean_distance
-from slotflow.functions.slots import clock_hour
-from slotflow.operators.days import complete_days, lane_slots
-from slotflow.operators.quantiles import median, summarize
+from slotflow.functions.arrays import constant_matrix, euclidean_distance
+from slotflow.operators.matrices import Columns, LaneDays, as_matrix, column_medians, map_lanes
 from slotflow.operators.relational import evaluate_once
-from slotflow.schema import HOURS_PER_DAY, LANE, SLOT, SLOTS_PER_DAY
+from slotflow.schema import LANE, SLOT, SLOTS_PER_DAY
 from slotflow.session import run_together
-from slotflow.sources.scratch import materialize
 
 _COMPONENT_SCHEMA = (
     f"component int, {SLOT} int, mean_volume double, loading double, explained_share double"
@@ -34,15 +30,12 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
 
     A lane that lacks an hour, or whose medians are all 0, has none.
     """
-    values = lane_slots(readings).withColumn("clock_hour", clock_hour(F.col(SLOT)))
-    hours = summarize(values, (*LANE, "clock_hour"), median().alias("median"))
-    medians = F.sort_array(F.collect_list(F.struct("clock_hour", "median")))["median"]
-    return (
-        hours.groupBy(*LANE)
-        .agg(medians.alias("medians"), F.sum("median").alias("total"))
-        .where((F.array_size("medians") == HOURS_PER_DAY) & (F.col("total") > 0))
-        .select(*LANE, F.transform("medians", lambda value: value / F.col("total")).alias("profile"))
-    )
+
+    def profile(lane: LaneDays) -> Columns:
+        medians = column_medians(lane.by_clock_hour())
+        return {"profile": [medians / medians.sum()] if medians.sum() > 0 else []}
+
+    return map_lanes(readings, profile, "profile array<double>")
 
 
 def learn_centres(profiles: DataFrame, count: int = 5, restarts: int = 3) -> DataFrame:
@@ -58,13 +51,13 @@ def learn_centres(profiles: DataFrame, count: int = 5, restarts: int = 3) -> Dat
         models = run_together(spark, *(partial(attempt.fit, points) for attempt in attempts))
         best = min(models, key=lambda model: model.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    numbered = F.posexplode(constant_array(centres, depth=2)).alias("cluster_id", "centre")
+    numbered = F.posexplode(constant_matrix(centres)).alias("cluster_id", "centre")
     return spark.range(0, 1, numPartitions=1).select(numbered)
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Each profile's peak hour, and the nearest of the few `learn_centres` with its distance."""
-    points = constant_array([row.centre for row in sorted(centres.collect())], depth=2)
+    points = constant_matrix([row.centre for row in sorted(centres.collect())])
     distances = F.transform(points, lambda centre: euclidean_distance(F.col("profile"), centre))
     nearest = F.array_min("distances")
     return evaluate_once(profiles, distances=distances).select(
@@ -75,32 +68,48 @@ def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's exact sums of the products of any two slots, over its complete days.
+
+    A leading slot that is always 1 makes the number of days and the plain sums part of the matrix.
+    """
+    sums = np.zeros((SLOTS_PER_DAY + 1,) * 2, dtype=object)
+    for batch in batches:
+        days = as_matrix(batch["volumes"])
+        days = np.insert(days[np.isfinite(days).all(axis=1)], 0, 1, axis=1)
+        # Doubles multiply fastest, and are exact below 2**53. Absurd counts take Python's integers.
+        absurd = days.max(axis=1) ** 2 * len(days) >= 2**53
+        ordinary, huge = days[~absurd], days[absurd].astype(np.int64).astype(object)
+        sums += (ordinary.T @ ordinary).astype(np.int64).astype(object) + huge.T @ huge
+    products = pa.array(sums.ravel().tolist(), pa.decimal128(38, 0))
+    yield pa.record_batch({"pair": np.arange(sums.size), "products": products})
+
+
 def principal_components(readings: DataFrame, count: int = 3) -> DataFrame:
     """The first principal components of the complete days, one row per component and slot.
 
     Each is signed so that its largest loading is positive. There are none unless two days differ.
+    The days are read once, and only one matrix of 97 by 97 sums is collected.
     """
-    spark = readings.sparkSession
-    days = materialize(complete_days(readings).select("volumes"))
-    vectors = days.select(array_to_vector("volumes").alias("features"))
-    varied = days.agg(F.min("volumes") != F.max("volumes")).first()[0]
-    if not varied:
-        return spark.createDataFrame([], _COMPONENT_SCHEMA)
-
-    model, means = run_together(
-        spark,
-        lambda: PCA(k=count, inputCol="features").fit(vectors),
-        lambda: vectors.agg(Summarizer.mean(F.col("features"))).first()[0].toArray(),
+    partial_sums = readings.select("volumes").mapInArrow(
+        _sum_products, "pair bigint, products decimal(38,0)"
     )
-    loadings = model.pc.toArray().T
+    totals = sorted(partial_sums.groupBy("pair").agg(F.sum("products")).collect())
+    sums = np.zeros((SLOTS_PER_DAY + 1,) * 2, dtype=object)
+    sums.flat[: len(totals)] = [int(total) for _, total in totals]
+    day_count, slot_totals = sums[0, 0], sums[0, 1:]
+    scatter = (day_count * sums[1:, 1:] - np.outer(slot_totals, slot_totals)).astype(float)
+    if not scatter.any():
+        return readings.sparkSession.createDataFrame([], _COMPONENT_SCHEMA)
+
+    variances, directions = np.linalg.eigh(scatter)
+    variances, loadings = variances[::-1][:count].clip(min=0), directions.T[::-1][:count]
     largest = np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1)
-    table = pd.DataFrame(
-        {
-            "component": np.repeat(np.arange(1, count + 1), SLOTS_PER_DAY),
-            SLOT: np.tile(np.arange(SLOTS_PER_DAY), count),
-            "mean_volume": np.tile(means, count),
-            "loading": (loadings * np.sign(largest)).ravel(),
-            "explained_share": np.repeat(model.explainedVariance.toArray(), SLOTS_PER_DAY),
-        }
-    )
-    return spark.createDataFrame(table, _COMPONENT_SCHEMA)
+    columns = {
+        "component": np.repeat(np.arange(1, count + 1), SLOTS_PER_DAY),
+        SLOT: np.tile(np.arange(SLOTS_PER_DAY), count),
+        "mean_volume": np.tile((slot_totals / day_count).astype(float), count),
+        "loading": (loadings * np.sign(largest)).ravel(),
+        "explained_share": np.repeat(variances / np.trace(scatter), SLOTS_PER_DAY),
+    }
+    return readings.sparkSession.createDataFrame(pa.table(columns), _COMPONENT_SCHEMA)

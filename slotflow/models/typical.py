@@ -1,17 +1,21 @@
-"""Each lane's typical weekday and weekend day, on which the predictive models build."""
+"""A lane's typical weekday and weekend day, on which the predictive models build.
 
-from __future__ import annotations
+A *week* is a matrix of two rows of 96 volumes: a weekday, then a weekend day.
+"""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import array_total, bind, constant_array, indices, trimmed_mean
 from slotflow.functions.dates import is_weekday
-from slotflow.schema import LANE, SLOT, SLOTS_PER_DAY
-from slotflow.sources.scratch import materialize
+from slotflow.operators.days import explode_slots
+from slotflow.operators.matrices import LaneDays
+from slotflow.schema import SLOT, SLOTS_PER_DAY
+
+# No lane carries more vehicles than this in a quarter hour.
+LANE_CAPACITY = 600
 
 # Spikes, incidents, holidays and dead days fall into the tails that are trimmed off.
 _TRIMMED_SHARE = 0.2
@@ -20,92 +24,92 @@ _TRIMMED_SHARE = 0.2
 _PRIOR_VEHICLES = 20
 
 
-def _smoothed(values: Column) -> Column:
-    """Blend each slot with its neighbours, and fill an empty slot from them."""
+def _first_known(preferred: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(preferred), other, preferred)
 
-    def blend(value: Column, slot: Column) -> Column:
-        around = (F.get(values, slot - 1) + F.get(values, slot + 1)) / 2
-        return F.coalesce((value + around) / 2, value, around)
 
-    return F.transform(values, blend)
+def _typical_day(volumes: np.ndarray) -> np.ndarray:
+    """Each slot's trimmed mean, blended with its neighbours'; NaN where nothing is known."""
+    counts = np.isfinite(volumes).sum(axis=0)
+    trimmed, rank = np.rint(counts * _TRIMMED_SHARE), np.arange(len(volumes))[:, None]
+    kept = (rank >= trimmed) & (rank < counts - trimmed)
+    sums = np.sort(volumes, axis=0).sum(axis=0, where=kept)
+    means = sums / np.where(counts, kept.sum(axis=0), np.nan)
+    around = np.pad((means[:-2] + means[2:]) / 2, 1, constant_values=np.nan)
+    return _first_known((means + around) / 2, _first_known(means, around))
 
 
-def _typical_day(days: str) -> Column:
-    def typical_slot(slot: Column) -> Column:
-        return trimmed_mean(F.transform(days, lambda day: day[slot]), _TRIMMED_SHARE)
+def _without_holes(week: np.ndarray) -> np.ndarray:
+    """Fill unknown slots from the other kind of day, else from the nearest slots, else with 0."""
+    week, slots = _first_known(week, week[::-1]), np.arange(SLOTS_PER_DAY)
+    known = np.isfinite(week[0])
+    if not known.any():
+        return np.zeros_like(week)
+    return np.stack([np.interp(slots, slots[known], day[known]) for day in week])
 
-    return bind(F.transform(indices(SLOTS_PER_DAY), typical_slot), _smoothed)
 
+def typical_week(lane: LaneDays, network: np.ndarray | None = None) -> np.ndarray:
+    """The lane's week. Where it has no readings, the `network`'s is scaled to its size."""
+    week = np.stack([_typical_day(lane.volumes[days]) for days in (~lane.weekend, lane.weekend)])
+    if network is not None:
+        size = day_ratios(week.reshape(1, -1), network.reshape(1, -1))
+        week = _first_known(week, network * size)
+    return _without_holes(week)
 
-def expected_total(observed: Column | str, typical: Column | str) -> Column:
-    """The typical volume of just those slots that were observed."""
-    matched = F.zip_with(observed, typical, lambda seen, usual: F.when(seen.isNotNull(), usual))
-    return array_total(matched, "double")
 
+def network_week(readings: DataFrame) -> np.ndarray:
+    """The week of the average lane. Only its 192 numbers are collected."""
+    means = (
+        explode_slots(readings, (~is_weekday()).cast("int").alias("weekend"))
+        .where(F.col("volume") <= LANE_CAPACITY)
+        .groupBy("weekend", SLOT)
+        .agg(F.avg("volume"))
+    )
+    week = np.full((2, SLOTS_PER_DAY), np.nan)
+    for weekend, slot, mean in means.collect():
+        week[weekend, slot] = mean
+    return _without_holes(week)
 
-def shrunk_ratio(observed: Column, expected: Column, prior: Column | float = 1.0) -> Column:
-    """Observed over expected volume, kept near `prior` while there are few vehicles to go by."""
-    return (observed + prior * _PRIOR_VEHICLES) / (expected + _PRIOR_VEHICLES)
 
+def on_dates(week: np.ndarray, lane: LaneDays) -> np.ndarray:
+    """What the week expects on each of the lane's dates, in the shape of its volumes."""
+    return week[lane.weekend.astype(int)]
 
-def nearby_ratio(weights: Mapping[int, float], prior: Column | float = 1.0) -> Column:
-    """`shrunk_ratio` around a row's slot, with `weights` by offset from it.
 
-    The row needs its day's ``volumes`` and ``typical``. Slots without a reading are left out.
-    """
+def expected_where_observed(volumes: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """The typical volumes of just those slots that have a reading, and 0 elsewhere."""
+    return np.where(np.isfinite(volumes), typical, 0)
 
-    def weighted(term: str) -> Column:
-        terms = (
-            f"{weight}D * coalesce({term.format(at=f'{SLOT} + {offset}')}, 0)"
-            for offset, weight in weights.items()
-        )
-        return F.expr(" + ".join(terms))
 
-    observed = weighted("get(volumes, {at})")
-    expected = weighted("nvl2(get(volumes, {at}), get(typical, {at}), NULL)")
-    return shrunk_ratio(observed, expected, prior)
+def shrunk_ratio(observed, expected, prior=1.0):
+    """Observed over expected volume, kept near `prior` while there are few vehicles to go by.
 
+    The arguments may be numbers, numpy arrays or Spark columns.
+    """
+    return (observed + prior * _PRIOR_VEHICLES) / (expected + _PRIOR_VEHICLES)
 
-@dataclass(frozen=True)
-class TypicalDays:
-    """Typical volumes for the 96 slots of a weekday, followed by those of a weekend day.
 
-    Attributes:
-        lanes: each known lane's volumes, in ``week``.
-        network: the volumes of the average lane, which stand in for unknown ones.
-    """
+def day_ratios(volumes: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """The `shrunk_ratio` of each whole day."""
+    expected = expected_where_observed(volumes, typical)
+    return shrunk_ratio(np.nansum(volumes, axis=1), expected.sum(axis=1))
 
-    lanes: DataFrame
-    network: list[float]
-
-    @classmethod
-    def learn(cls, readings: DataFrame) -> TypicalDays:
-        """Take trimmed means per slot. Where a lane has none, scale the network's to its size."""
-        own = materialize(
-            readings.groupBy(*LANE)
-            .agg(
-                F.collect_list(F.when(is_weekday(), F.col("volumes"))).alias("weekdays"),
-                F.collect_list(F.when(~is_weekday(), F.col("volumes"))).alias("weekends"),
-            )
-            .select(*LANE, F.concat(_typical_day("weekdays"), _typical_day("weekends")).alias("week"))
-        )
-        slots = own.select(F.posexplode("week").alias(SLOT, "volume")).dropna()
-        means = dict(slots.groupBy(SLOT).agg(F.round(F.avg("volume"), 6)).collect())
-        network = [
-            means.get(slot, means.get((slot + SLOTS_PER_DAY) % (2 * SLOTS_PER_DAY), 0.0))
-            for slot in range(2 * SLOTS_PER_DAY)
-        ]
-
-        average = constant_array(network)
-        size = shrunk_ratio(array_total("week", "double"), expected_total("week", average))
-        filled = bind(
-            size, lambda scale: F.zip_with("week", average, lambda a, b: F.coalesce(a, b * scale))
+
+def nearby_ratios(
+    volumes: np.ndarray,
+    typical: np.ndarray,
+    weights: Mapping[int, float],
+    prior: np.ndarray | float = 1.0,
+) -> np.ndarray:
+    """The `shrunk_ratio` around every slot of each day, with `weights` by offset from the slot."""
+    reach = max(map(abs, weights))
+
+    def weighted_sum(values: np.ndarray) -> np.ndarray:
+        padded = np.pad(values, ((0, 0), (reach, reach)))
+        return sum(
+            weight * padded[:, reach + offset :][:, :SLOTS_PER_DAY]
+            for offset, weight in weights.items()
         )
-        return cls(own.withColumn("week", filled), network)
-
-    def attach(self, days: DataFrame) -> DataFrame:
-        """Add to rows with a lane and a date the 96 ``typical`` volumes, none of them null."""
-        week = F.coalesce("week", constant_array(self.network))
-        first = F.when(is_weekday(), 1).otherwise(SLOTS_PER_DAY + 1)
-        joined = days.join(self.lanes, list(LANE), "left")
-        return joined.withColumn("typical", F.slice(week, first, SLOTS_PER_DAY)).drop("week")
+
+    expected = expected_where_observed(volumes, typical)
+    return shrunk_ratio(weighted_sum(np.nan_to_num(volumes)), weighted_sum(expected), prior)

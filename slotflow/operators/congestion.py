@@ -1,9 +1,11 @@
 """Reports on congestion. They take `days.cells`, so they agree with the stored flags."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import array_total, count_where
+from slotflow.functions.arrays import count_where
 from slotflow.functions.congestion import STANDARD, Thresholds
 from slotflow.functions.dates import day_name, is_weekday, quarter_date, quarter_slot
 from slotflow.functions.slots import clock_hour, time_label
@@ -70,6 +72,24 @@ def heatmap(cells: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     )
 
 
+def threshold_sweep(
+    cells: DataFrame, limits: Sequence[int] = (25, 50, 75, 100, 150, 200)
+) -> DataFrame:
+    """Per region, the cells that would be flagged with each of the `limits` as the threshold."""
+    outcomes = (
+        F.struct(F.lit(limit).alias("threshold"), _cells_above(limit).alias("flagged_cells"))
+        for limit in limits
+    )
+    return (
+        explode_slots(cells, REGION)
+        .groupBy(REGION)
+        .agg(F.count("volume").alias("measured_cells"), F.array(*outcomes).alias("outcomes"))
+        .where(F.col("measured_cells") > 0)
+        .select(REGION, F.inline("outcomes"), "measured_cells")
+        .withColumn("flagged_share", F.col("flagged_cells") / F.col("measured_cells"))
+    )
+
+
 def episode_volumes() -> tuple[Column, Column]:
     """The aggregates that combine the volumes of congested pieces into those of their episode."""
     return F.sum("total_volume").alias("total_volume"), F.max("peak_volume").alias("peak_volume")
@@ -77,10 +97,7 @@ def episode_volumes() -> tuple[Column, Column]:
 
 def episodes(cells: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Every unbroken run of congested quarter hours of a lane, also across midnight."""
-    congested_days = identified(cells).where(F.array_max("volumes") > thresholds.low)
-    pieces = day_pieces(
-        congested_days, REGION_LANE, lambda volume: F.when(volume > thresholds.low, True)
-    ).withColumns({"total_volume": array_total("volumes"), "peak_volume": F.array_max("volumes")})
+    pieces = day_pieces(identified(cells), REGION_LANE, lambda volumes: volumes > thresholds.low)
     first, last = F.col("first_quarter"), F.col("last_quarter")
     return join_pieces(pieces, REGION_LANE, *episode_volumes()).select(
         *REGION_LANE,

@@ -15,7 +15,9 @@ Afterwards a lane has one row per date, which bounds every per-lane window or li
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotflow.functions.arrays import array_total_if_complete
 from slotflow.functions.slots import per_slot, slot_sums
+from slotflow.operators.relational import evaluate_once
 from slotflow.schema import (
     DATE,
     DETECTOR,
@@ -61,9 +63,10 @@ def readings(rows: DataFrame) -> DataFrame:
     return identified(rows).groupBy(*LANE_DAY).agg(valid_maxima.alias("volumes"))
 
 
-def complete_days(lane_readings: DataFrame) -> DataFrame:
-    """The `readings` of days on which all 96 slots have one."""
-    return lane_readings.where(F.forall("volumes", lambda volume: volume.isNotNull()))
+def day_totals(lane_readings: DataFrame) -> DataFrame:
+    """The ``total`` of every day of `readings` on which all 96 slots have one."""
+    totals = evaluate_once(lane_readings, total=array_total_if_complete("volumes"))
+    return totals.select(*LANE_DAY, "total").where(F.col("total").isNotNull())
 
 
 def explode_slots(days: DataFrame, *keep: Column | str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotflow.functions.arrays import indices
 from slotflow.functions.dates import day_name, is_weekday, year_and_month
 from slotflow.operators.cleaning import with_date
-from slotflow.operators.relational import join_null_safe, number_rows, union_all
+from slotflow.operators.relational import join_null_safe, number_rows
 from slotflow.schema import DATE, LANE, MONTH, REGION, REGION_LANE, SITE, SLOT, SLOTS_PER_DAY
 
 LANE_ATTRIBUTES = ("lane_type", "movement_direction", "description")
@@ -75,22 +75,21 @@ def roster(raw: DataFrame) -> DataFrame:
     return members.fillna(dict(zip(MONTH, UNDATED_MONTH))).distinct()
 
 
-def _active_spans(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LANE).agg(F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
+def _as_inserted(spans: DataFrame, first_id: int) -> DataFrame:
+    marks = {"merge_action": F.lit("inserted"), "previous_id": F.lit(None).cast("bigint")}
+    return number_rows(spans.withColumns(marks), LANE, "detector_id", first_id)
 
 
-def detector_activity(rows: DataFrame) -> DataFrame:
-    """Every lane in the dated rows, with its first and last date and a ``detector_id``."""
-    return number_rows(_active_spans(rows), LANE, "detector_id")
+def merge_detector_activity(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Every lane's first and last date and ``detector_id``, after merging in more dated rows.
 
-
-def merge_detector_activity(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Merge further dated rows into a `detector_activity`, in which no id ever changes.
-
-    ``merge_action`` says whether a lane was 'kept' as it was, 'updated' because the rows hold it
-    too, or 'inserted'. ``previous_id`` is its id before the merge.
+    `stored` is the result of the last merge, if there was one. ``merge_action`` says whether a
+    lane was 'kept' as it was, 'updated' because the rows hold it too, or 'inserted'.
+    ``previous_id`` is its id before the merge, and no id ever changes.
     """
-    spans = _active_spans(rows)
+    spans = rows.groupBy(*LANE).agg(F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
+    if stored is None:
+        return _as_inserted(spans, first_id=0)
     seen = spans.withColumnsRenamed({"first_date": "seen_first", "last_date": "seen_last"})
     known = join_null_safe(stored, seen, LANE, "left").select(
         *LANE,
@@ -101,8 +100,7 @@ def merge_detector_activity(stored: DataFrame, rows: DataFrame) -> DataFrame:
         "detector_id",
     )
     unknown = join_null_safe(spans, stored, LANE, "left_anti")
-    inserted = number_rows(unknown, LANE, "detector_id", _next_id(stored))
-    return union_all(known, inserted.withColumn("merge_action", F.lit("inserted")))
+    return known.unionByName(_as_inserted(unknown, _next_id(stored)))
 
 
 def site_region_periods(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """The health of detectors: how much they deliver, when they fail, and repairs of short gaps."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import count_where
 from slotflow.functions.dates import quarter_date, quarter_slot, year_and_month
-from slotflow.functions.slots import any_slot, slot_maxima, time_label
+from slotflow.functions.slots import greatest_count, slots_where, time_label
 from slotflow.operators.days import identified
-from slotflow.operators.relational import evaluate_once
-from slotflow.operators.runs import day_pieces, join_pieces, run_length, touches_midnight
+from slotflow.operators.runs import day_pieces, join_pieces, run_length
 from slotflow.schema import DATE, LANE, LANE_DAY, SITE, SLOT, SLOTS_PER_DAY
 from slotflow.sources.scratch import materialize
 
@@ -18,20 +17,22 @@ def monthly_completeness(rows: DataFrame) -> DataFrame:
 
     The fact table cannot answer this, because cleaning makes a fault code look like an empty road.
     """
-    maxima = identified(rows).groupBy(*LANE_DAY).agg(slot_maxima().alias("maxima"))
-    days = evaluate_once(
-        maxima,
-        good=count_where("maxima", lambda count: count >= 0),
-        faulty=count_where("maxima", lambda count: count < 0),
-        peak=F.array_max("maxima"),
+    days = (
+        identified(rows)
+        .groupBy(*LANE_DAY)
+        .agg(
+            slots_where("{column} >= 0").alias("good"),
+            slots_where("{column} IS NOT NULL").alias("sent"),
+            greatest_count().alias("peak"),
+        )
     )
     good, complete = F.sum("good"), F.col("good") == SLOTS_PER_DAY
     month_slots = F.max(F.dayofmonth(F.last_day(DATE))) * SLOTS_PER_DAY
     return days.groupBy(*LANE, *year_and_month()).agg(
         F.count("*").alias("reported_days"),
         good.alias("good_slots"),
-        F.sum("faulty").alias("fault_slots"),
-        (F.count("*") * SLOTS_PER_DAY - good - F.sum("faulty")).alias("missing_slots"),
+        (F.sum("sent") - good).alias("fault_slots"),
+        (F.count("*") * SLOTS_PER_DAY - F.sum("sent")).alias("missing_slots"),
         F.count_if(complete).alias("complete_days"),
         F.count_if(complete & (F.col("peak") == 0)).alias("zero_days"),
         (good / month_slots).alias("availability"),
@@ -44,12 +45,8 @@ def outages(rows: DataFrame) -> DataFrame:
     ``site_up_days`` tells a broken detector from a site that was cut off. Each site numbers the
     days on which it was up, so that count is a difference of two numbers and needs no range join.
     """
-    up_days = materialize(
-        identified(rows)
-        .groupBy(*LANE_DAY)
-        .agg(F.bool_or(any_slot("{column} >= 0")).alias("up"))
-        .where("up")
-    )
+    days = identified(rows).groupBy(*LANE_DAY).agg((greatest_count() >= 0).alias("up"))
+    up_days = materialize(days.where("up"))
     site_day_no = F.row_number().over(Window.partitionBy(SITE).orderBy(DATE)).cast("bigint")
     site_days = up_days.select(SITE, DATE).distinct().withColumn("site_day_no", site_day_no)
 
@@ -67,31 +64,24 @@ def outages(rows: DataFrame) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, min_slots: int = 8) -> DataFrame:
     """The runs of at least `min_slots` quarter hours in which a lane repeats one count above 0."""
-    pieces = day_pieces(readings, LANE, lambda volume: F.when(volume > 0, volume))
-    candidates = pieces.where((run_length() >= min_slots) | touches_midnight())
+    pieces = day_pieces(readings, LANE, np.nan_to_num, min_slots)
     first = F.col("first_quarter")
     return (
-        join_pieces(candidates, (*LANE, "mark"))
+        join_pieces(pieces, (*LANE, "opening"))
         .where(run_length() >= min_slots)
         .select(
             *LANE,
             quarter_date(first).alias("start_date"),
             time_label(quarter_slot(first)).alias("start_label"),
             run_length().alias("slot_count"),
-            F.col("mark").alias("volume"),
+            F.col("opening").cast("int").alias("volume"),
         )
     )
 
 
 def fill_short_gaps(readings: DataFrame, max_slots: int = 4) -> DataFrame:
     """A value on the straight line across every gap of up to `max_slots` between two readings."""
-    stretches = day_pieces(readings, LANE, lambda volume: F.when(volume.isNotNull(), True)).select(
-        *LANE,
-        "first_quarter",
-        "last_quarter",
-        F.element_at("volumes", 1).cast("double").alias("opening"),
-        F.element_at("volumes", -1).cast("double").alias("closing"),
-    )
+    stretches = day_pieces(readings, LANE, np.isfinite)
     in_order = Window.partitionBy(*LANE).orderBy("first_quarter")
     gap_slots = F.lead("first_quarter").over(in_order) - F.col("last_quarter") - 1
     gaps = stretches.withColumns(

@@ -17,16 +17,12 @@ from slotflow.operators.days import lane_slots
 from slotflow.schema import LANE, REGION, SLOT
 
 
-def histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``frequency`` of every ``volume`` within each group."""
-    return values.groupBy(*keys, "volume").agg(F.count("*").alias("frequency"))
-
-
 def summarize(values: DataFrame, keys: Sequence[str], *statistics: Column) -> DataFrame:
-    """Aggregate each group's histogram with `percentile`, `median` or other `statistics`."""
+    """Count the ``frequency`` of every ``volume`` per group, and aggregate that histogram."""
     ascending = Window.partitionBy(*keys).orderBy("volume")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cumulative = histogram(values, keys).select(
+    histogram = values.groupBy(*keys, "volume").agg(F.count("*").alias("frequency"))
+    cumulative = histogram.select(
         "*",
         F.sum("frequency").over(ascending).alias("at_or_below"),
         F.sum("frequency").over(whole).alias("group_size"),
@@ -34,20 +30,10 @@ def summarize(values: DataFrame, keys: Sequence[str], *statistics: Column) -> Da
     return cumulative.groupBy(*keys).agg(*statistics)
 
 
-def _least_volume(condition: Column) -> Column:
-    return F.min(F.when(condition, F.col("volume")))
-
-
 def percentile(percent: int) -> Column:
-    """The smallest volume with at least `percent` of the group at or below it, as ``p<percent>``."""
+    """For `summarize`: the smallest volume with at least `percent` of the group at or below it."""
     reached = F.col("at_or_below") * 100 >= F.col("group_size") * percent
-    return _least_volume(reached).alias(f"p{percent}")
-
-
-def median() -> Column:
-    """The middle volume, or the mean of the middle two."""
-    upper = _least_volume(F.col("at_or_below") * 2 > F.col("group_size"))
-    return (percentile(50).cast("double") + upper) / 2
+    return F.min(F.when(reached, F.col("volume"))).alias(f"p{percent}")
 
 
 def lane_percentiles(readings: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:

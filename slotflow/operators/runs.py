@@ -4,16 +4,19 @@ Runs are first found inside each day's array, without any shuffle. Only those pi
 per day instead of 96 slots, are then sorted per lane to join them across midnight.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.functions.arrays import indices
 from slotflow.functions.dates import quarter_of_slot, quarter_slot
-from slotflow.operators.relational import evaluate_once
+from slotflow.operators.matrices import as_matrix
 from slotflow.schema import DATE, SLOTS_PER_DAY
 
+_PIECE = ("first_quarter", "last_quarter", "opening", "closing", "total_volume", "peak_volume")
+
 
 def run_length() -> Column:
     """The number of quarter hours in a run or piece."""
@@ -26,31 +29,53 @@ def touches_midnight() -> Column:
     return starts_day | (quarter_slot(F.col("last_quarter")) == SLOTS_PER_DAY - 1)
 
 
-def day_pieces(days: DataFrame, keys: Sequence[str], mark: Callable[[Column], Column]) -> DataFrame:
-    """The runs within each day: neighbouring slots whose volumes have the same non-null `mark`.
-
-    Returns the `keys`, ``mark``, ``first_quarter``, ``last_quarter`` and the piece's ``volumes``.
+def _find_pieces(
+    days: pa.RecordBatch, mark: Callable[[np.ndarray], np.ndarray], min_slots: int
+) -> pa.RecordBatch:
+    volumes = as_matrix(days["volumes"])
+    marks = mark(volumes)
+    inside = marks != 0
+    borders = np.diff(marks, axis=1, prepend=0, append=0) != 0
+    day, first = np.nonzero(inside & borders[:, :-1])
+    _, last = np.nonzero(inside & borders[:, 1:])
+
+    counted, starts = np.where(inside, volumes, 0).ravel(), day * SLOTS_PER_DAY + first
+    midnight = days["midnight"].to_numpy()[day]
+    figures = (
+        midnight + first,
+        midnight + last,
+        volumes[day, first],
+        volumes[day, last],
+        np.add.reduceat(counted, starts),
+        np.maximum.reduceat(counted, starts),
+    )
+    wanted = (last - first + 1 >= min_slots) | (first == 0) | (last == SLOTS_PER_DAY - 1)
+    pieces = days.drop_columns(["midnight", "volumes"]).take(day[wanted])
+    for name, values in zip(_PIECE, figures):
+        pieces = pieces.append_column(name, pa.array(values[wanted].astype(np.int64)))
+    return pieces
+
+
+def day_pieces(
+    days: DataFrame,
+    keys: Sequence[str],
+    mark: Callable[[np.ndarray], np.ndarray],
+    min_slots: int = 1,
+) -> DataFrame:
+    """The runs within each day: neighbouring slots to which `mark` gives one value other than 0.
+
+    `mark` maps a matrix of volumes, NaN where there is none, to a matrix of marks. A piece has the
+    `keys`, its ``first_quarter`` and ``last_quarter``, its ``opening`` and ``closing`` volume, its
+    ``total_volume`` and its ``peak_volume``. Pieces that cannot be part of a run of `min_slots`
+    are left out.
     """
 
-    def mark_at(slot: Column) -> Column:
-        return mark(F.get("volumes", slot))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_find_pieces(batch, mark, min_slots) for batch in batches)
 
-    def changes(slot: Column) -> Column:
-        return ~mark_at(slot).eqNullSafe(mark_at(slot - 1))
-
-    start, stop = F.col("start"), F.get("cuts", F.col("cut") + 1)
-    return (
-        evaluate_once(days, cuts=F.filter(indices(SLOTS_PER_DAY + 1), changes))
-        .select("*", F.posexplode("cuts").alias("cut", "start"))
-        .where(mark_at(start).isNotNull())
-        .select(
-            *keys,
-            mark_at(start).alias("mark"),
-            quarter_of_slot(DATE, start).alias("first_quarter"),
-            quarter_of_slot(DATE, stop - 1).alias("last_quarter"),
-            F.slice("volumes", start + 1, stop - start).alias("volumes"),
-        )
-    )
+    columns = ", ".join([days.select(*keys).schema.toDDL(), *(f"{name} bigint" for name in _PIECE)])
+    midnight = quarter_of_slot(DATE, F.lit(0)).alias("midnight")
+    return days.select(*keys, midnight, "volumes").mapInArrow(find, columns)
 
 
 def join_pieces(pieces: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

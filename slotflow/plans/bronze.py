@@ -4,10 +4,12 @@ The unit of a load is the day. A load replaces every date that it holds and touc
 it can be repeated safely, but it must hold the whole of each of those days.
 """
 
+import datetime
 import hashlib
 import logging
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,12 @@ from slotflow.errors import CheckFailedError
 from slotflow.functions.dates import raw_table_name
 from slotflow.functions.slots import total_volume
 from slotflow.operators import deliveries
-from slotflow.operators.cleaning import conform, dated, undated
+from slotflow.operators.cleaning import conform, dated, undated, with_date
 from slotflow.operators.days import arrange_by_date
+from slotflow.operators.relational import broadcast_if_small
 from slotflow.schema import DATE, DAY_TEXT, REGION
 from slotflow.session import run_together
-from slotflow.sources.csv_files import file_headers, read_lines
+from slotflow.sources.csv_files import file_headers, read_lines, write_files
 from slotflow.sources.partitions import Partition, partitions_of, sql_literal
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import BAD_DATES, BAD_LINES, CHECKED_DELIVERIES, RAW, Table
@@ -33,19 +36,39 @@ FILE_COLUMNS = ("file_id", "source_file")
 DEFAULT_REGION_COUNT = 2
 
 
+class Load(NamedTuple):
+    """What a load did: the dates that it replaced or added, and how many rows went where."""
+
+    dates: set[Partition]
+    accepted: int
+    quarantined: int
+
+
 def _refuse_any(rejected: DataFrame, *shown: str) -> None:
     example = rejected.select(*shown, "reason").first()
     if example:
-        raise CheckFailedError(f"{rejected.count()} rows are unusable, such as {example.asDict()}")
+        raise CheckFailedError(f"the load has unusable rows, such as {example.asDict()}")
+
+
+def _rows_per_date(rows: DataFrame) -> dict[datetime.date | None, int]:
+    return dict(rows.groupBy(DATE).count().collect())
+
 
+def _summarize(load_id: str, accepted: dict[datetime.date, int], quarantined: int) -> Load:
+    load = Load({(date,) for date in accepted}, sum(accepted.values()), quarantined)
+    log.info("load %s: %d rows accepted, %d quarantined", load_id, load.accepted, quarantined)
+    return load
 
-def _quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> int:
-    own = [(load_id,)]
-    labelled = rejected.withColumn("load_id", F.lit(load_id)).hint("rebalance")
-    warehouse.replace_partitions(table, labelled, covering=own)
-    count = warehouse.read(table, own).count()
-    log.info("load %s put %d rows into %s", load_id, count, table.name)
-    return count
+
+def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> None:
+    """Store what a load rejected, in place of what any earlier run of that load rejected."""
+    warehouse.drop_partitions(table, [(load_id,)])
+    warehouse.append(table, rejected.withColumn("load_id", F.lit(load_id)).hint("rebalance"))
+
+
+def quarantine_undated(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
+    """Store the load's raw rows that lack a real day."""
+    quarantine(warehouse, BAD_DATES, undated(raw), load_id)
 
 
 def require_dates(raw: DataFrame) -> None:
@@ -53,15 +76,8 @@ def require_dates(raw: DataFrame) -> None:
     _refuse_any(undated(raw), DAY_TEXT)
 
 
-def quarantine_undated(warehouse: Warehouse, raw: DataFrame, load_id: str) -> int:
-    """Store the load's rows without a real day, in place of its earlier ones, and count them."""
-    return _quarantine(warehouse, BAD_DATES, undated(raw), load_id)
-
-
-def load_rows(
-    warehouse: Warehouse, raw: DataFrame, load_id: str, strict: bool = False
-) -> set[Partition]:
-    """Land raw rows as one load, and return the dates that it replaced or added.
+def load_rows(warehouse: Warehouse, raw: DataFrame, load_id: str, strict: bool = False) -> Load:
+    """Land raw rows as one load.
 
     Rows without a real day are quarantined under `load_id`. With `strict` they stop the load
     instead, before anything is written.
@@ -69,43 +85,66 @@ def load_rows(
     raw = conform(raw)
     if strict:
         require_dates(raw)
-    rows = dated(raw)
-    dates, _, _ = run_together(
+    counts, _, _ = run_together(
         warehouse.spark,
-        lambda: partitions_of(rows, DATE),
-        lambda: warehouse.replace_partitions(RAW, arrange_by_date(rows)),
+        lambda: _rows_per_date(with_date(raw)),
+        lambda: warehouse.replace_partitions(RAW, arrange_by_date(dated(raw))),
         lambda: quarantine_undated(warehouse, raw, load_id),
     )
-    return dates
+    quarantined = counts.pop(None, 0)
+    return _summarize(load_id, counts, quarantined)
 
 
 def numbered_loads(reloads: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     """The rows and the load id of each ``load_no`` in turn, oldest first."""
-    for (number,) in reloads.select("load_no").distinct().orderBy("load_no").toLocalIterator():
+    for (number,) in sorted(partitions_of(reloads, "load_no")):
         yield reloads.where(F.col("load_no") == number), f"reload-{number}"
 
 
-def ingest_csv(warehouse: Warehouse, path: str, strict: bool = False) -> set[Partition]:
-    """Land a CSV file, or all files below a folder, as one load; return the dates that it holds.
+def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide the lines of files into those that are accepted, laid out, and those rejected."""
+    layouts = broadcast_if_small(deliveries.file_layouts(file_headers(lines)))
+    laid_out = deliveries.laid_out(lines, layouts, "source_file")
+    return deliveries.accepted_lines(laid_out), deliveries.rejected_lines(laid_out, *FILE_COLUMNS)
+
+
+def raw_rows(accepted: DataFrame) -> DataFrame:
+    """The accepted lines of `sort_lines` as the raw table stores them."""
+    return arrange_by_date(deliveries.typed_rows(accepted, *FILE_COLUMNS, DATE))
+
+
+def load_id_of(path: str) -> str:
+    """The id under which a load of files is quarantined, which is the same on every rerun."""
+    return "files-" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+
+
+def ingest_csv(warehouse: Warehouse, path: str, strict: bool = False) -> Load:
+    """Land a CSV file, or all files below a folder, as one load.
 
     Lines of a file that lacks required columns, and lines without a real day, are quarantined.
     With `strict` they stop the load instead, before anything is written.
     """
-    lines = read_lines(warehouse.spark, path)
-    layouts = deliveries.file_layouts(file_headers(lines))
-    split = deliveries.split_lines(lines, layouts, "source_file")
-    rows = deliveries.accepted_rows(split, *FILE_COLUMNS)
-    rejected = deliveries.rejected_lines(split, layouts, *FILE_COLUMNS)
+    accepted, rejected = sort_lines(read_lines(warehouse.spark, path))
     if strict:
         _refuse_any(rejected, "source_file")
-    load_id = "files-" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
-    dates, _, _ = run_together(
+    load_id = load_id_of(path)
+
+    def set_aside() -> int:
+        quarantine(warehouse, BAD_LINES, rejected, load_id)
+        return warehouse.read(BAD_LINES, [(load_id,)]).agg(F.sum("copies")).first()[0] or 0
+
+    counts, _, quarantined = run_together(
         warehouse.spark,
-        lambda: partitions_of(deliveries.accepted_lines(split), DATE),
-        lambda: warehouse.replace_partitions(RAW, arrange_by_date(rows)),
-        lambda: _quarantine(warehouse, BAD_LINES, rejected, load_id),
+        lambda: _rows_per_date(accepted),
+        lambda: warehouse.replace_partitions(RAW, raw_rows(accepted)),
+        set_aside,
     )
-    return dates
+    return _summarize(load_id, counts, quarantined)
+
+
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write archived deliveries into a new landing folder, from which they can be loaded again."""
+    write_files(deliveries.archived_files(archive), folder)
 
 
 def ingest_latest(warehouse: Warehouse, delivery_log: DataFrame, archive: DataFrame) -> DataFrame:
@@ -115,8 +154,8 @@ def ingest_latest(warehouse: Warehouse, delivery_log: DataFrame, archive: DataFr
     """
     latest = deliveries.latest_deliveries(delivery_log)
     headers = deliveries.archive_headers(archive).join(latest, "file_id", "left_semi")
-    split = deliveries.split_lines(archive, deliveries.file_layouts(headers))
-    warehouse.overwrite(RAW, arrange_by_date(deliveries.accepted_rows(split, "file_id")))
+    lines = deliveries.laid_out(archive, broadcast_if_small(deliveries.file_layouts(headers)))
+    warehouse.overwrite(RAW, arrange_by_date(deliveries.accepted_rows(lines, "file_id")))
 
     stored = (
         warehouse.read(RAW)

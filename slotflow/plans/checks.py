@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.errors import CheckFailedError
+from slotflow.functions.congestion import STANDARD, Thresholds
 from slotflow.operators.quality import quality_report, reconcile_layers
 from slotflow.operators.relational import union_all
 from slotflow.plans.bronze import DEFAULT_REGION_COUNT
@@ -22,6 +23,8 @@ from slotflow.tables import (
     Table,
 )
 
+_FAILURES_NAMED = 20
+
 _COUNT_CHECKS = """
     SELECT :name AS table_name, check_name, expected, actual, actual = expected AS passed
     FROM (
@@ -35,8 +38,8 @@ _COUNT_CHECKS = """
 
 
 def enforce(report: DataFrame, strict: bool = True) -> DataFrame:
-    """Return the report. If `strict`, raise `CheckFailedError` instead when a check in it failed."""
-    if strict and (failures := report.where("NOT passed").drop("passed").collect()):
+    """Return the report. If `strict`, raise `CheckFailedError` instead when a check failed."""
+    if strict and (failures := report.where("NOT passed").drop("passed").take(_FAILURES_NAMED)):
         raise CheckFailedError("; ".join(str(failure.asDict()) for failure in failures))
     return report
 
@@ -65,8 +68,8 @@ def inspect_counts(
 ) -> DataFrame:
     """Whether a raw table or day view has the expected numbers of rows and of distinct regions."""
     warehouse.require(RAW.named(name))
-    values = {"name": name, "qualified": warehouse.qualified(name), "rows": rows, "regions": regions}
-    return warehouse.spark.sql(_COUNT_CHECKS, values)
+    table = {"name": name, "qualified": warehouse.qualified(name)}
+    return warehouse.spark.sql(_COUNT_CHECKS, {**table, "rows": rows, "regions": regions})
 
 
 def rebuild_silver(
@@ -83,7 +86,10 @@ def rebuild_silver(
 
 
 def rebuild_gold(
-    warehouse: Warehouse, fact_table: str = FACT.name, strict: bool = True
+    warehouse: Warehouse,
+    fact_table: str = FACT.name,
+    strict: bool = True,
+    thresholds: Thresholds = STANDARD,
 ) -> DataFrame:
     """Drop the Gold tables, build them from nothing and inspect them.
 
@@ -91,7 +97,7 @@ def rebuild_gold(
     """
     warehouse.require(FACT.named(fact_table))
     warehouse.drop(*GOLD)
-    build_gold(warehouse, fact_table)
+    build_gold(warehouse, fact_table, thresholds)
     return enforce(inspect_tables(warehouse, *GOLD), strict)
 
 

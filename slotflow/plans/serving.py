@@ -1,21 +1,20 @@
-"""Serving the stored star schema: pruned lookups, analysts' SQL and a layout for selective reads."""
+"""Serving the stored star schema: pruned lookups, analysts' SQL and a layout that skips files."""
 
 import datetime
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.functions.zorder import z_value
+from slotflow.functions.zorder import BUCKETS, RADIX, z_block, z_value
 from slotflow.operators.cleaning import label_facts
-from slotflow.schema import DATE, DETECTOR, REGION, REGION_LANE_DAY, SITE, SLOT
+from slotflow.schema import DATE, DETECTOR, LANE, LANE_DAY, REGION, SITE, SLOT, SLOTS_PER_DAY
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import FACT, SILVER
 
 ZORDERED_FACT = FACT.named("traffic_silver_fact_zordered")
 
 _CLUSTERED = {"site": SITE, "detector": DETECTOR, "hour": SLOT}
-_BUCKETS_PER_COLUMN = 64
+_BLOCKS = RADIX ** len(_CLUSTERED)
 
 # Facts are added up per detector and day before they meet a dimension, so the joins see a 96th
 # of the rows. Every key is matched with <=>, and a site together with its region, so that no fact
@@ -67,33 +66,35 @@ def largest_region(warehouse: Warehouse, first: datetime.date, last: datetime.da
     return sizes.agg(F.min_by(REGION, F.struct(-F.col("count"), REGION))).first()[0]
 
 
-def zorder_facts(
-    warehouse: Warehouse, files_per_date: int = 64, max_rows_per_file: int = 4_000_000
-) -> None:
+def _size_and_bounds(facts: DataFrame) -> tuple[int, dict[str, list[int]]]:
+    """The number of facts, and the bounds that cut each clustered column into even buckets."""
+    shares = [bucket / BUCKETS for bucket in range(1, BUCKETS)]
+    quantiles = (F.percentile_approx(column, shares) for column in LANE)
+    size, *lane_bounds = facts.groupBy(*LANE_DAY).count().agg(F.sum("count"), *quantiles).first()
+    bounds = {column: found or [] for column, found in zip(LANE, lane_bounds)}
+    return size or 0, {**bounds, SLOT: [round(share * SLOTS_PER_DAY) - 1 for share in shares]}
+
+
+def zorder_facts(warehouse: Warehouse, rows_per_file: int = 4_000_000) -> None:
     """Copy the facts into `ZORDERED_FACT`, in Z-order of site, detector and slot within each date.
 
     Every file then spans a narrow range of all three columns, and a filter on any one of them
-    skips most files by their statistics. That takes several files along each column, so a date of
-    typical size is cut into `files_per_date`, or into more if they would exceed their size.
+    skips most files by their statistics. A date gets one file for each of the curve's 27 top-level
+    blocks, and more once those would exceed about `rows_per_file`.
     """
-    facts = warehouse.read(FACT).select(*REGION_LANE_DAY, SLOT, "volume")
-    total, typical = facts.groupBy(DATE).count().agg(F.sum("count"), F.median("count")).first()
-    rows_per_file = min(max_rows_per_file, math.ceil((typical or 1) / files_per_date))
-    tasks = max(warehouse.spark.sparkContext.defaultParallelism, (total or 0) // max_rows_per_file)
-
-    columns = list(_CLUSTERED.values())
-    shares = [bucket / _BUCKETS_PER_COLUMN for bucket in range(1, _BUCKETS_PER_COLUMN)]
-    quantiles = facts.approxQuantile(columns, shares, relativeError=0.002)
-    bounds = {column: list(map(int, found)) for column, found in zip(columns, quantiles)}
-
-    # Ids and labels follow from the keys, so they are made again rather than shuffled. The input
-    # split breaks ties, which lets the copies of one hot key spread over several tasks.
+    facts = warehouse.read(FACT).select(REGION, *LANE_DAY, SLOT, "volume")
+    size, bounds = _size_and_bounds(facts)
+    tasks = max(2 * _BLOCKS, size // rows_per_file)
+
+    # With the block first, a task that reaches into the next block is at other dates there, so no
+    # file spans two. The input split lets the copies of one hot key spread over several tasks.
+    # Ids and labels follow from the keys, so they are made again rather than shuffled.
     ordered = (
         facts.withColumns({"z": z_value(bounds), "split": F.spark_partition_id()})
-        .repartitionByRange(tasks, DATE, "z", "split")
-        .sortWithinPartitions(DATE, "z")
+        .repartitionByRange(tasks, z_block(F.col("z"), len(bounds)), DATE, "z", "split")
+        .sortWithinPartitions(DATE, "z", *bounds)
     )
-    warehouse.overwrite(ZORDERED_FACT.with_file_size(rows_per_file), label_facts(ordered))
+    warehouse.overwrite(ZORDERED_FACT, label_facts(ordered))
 
 
 def file_ranges(facts: DataFrame) -> DataFrame:

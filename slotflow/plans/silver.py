@@ -11,7 +11,7 @@ from slotflow.operators.days import arrange_by_date
 from slotflow.plans.bronze import quarantine_undated, require_dates
 from slotflow.schema import DATE
 from slotflow.session import run_together
-from slotflow.sources.partitions import Partition, months_of
+from slotflow.sources.partitions import Partition, dates_in, months_of
 from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import (
@@ -62,11 +62,11 @@ def write_dimensions(warehouse: Warehouse, dates: DataFrame) -> None:
     with_facts = members.where(F.col("year") != dimensions.UNDATED_MONTH[0])
 
     def write_detectors() -> None:
-        if warehouse.exists(DIM_DETECTOR):
-            merged = dimensions.synchronize_detectors(warehouse.read(DIM_DETECTOR), with_facts)
-            warehouse.rewrite(DIM_DETECTOR, merged)
-        else:
+        known = warehouse.read_for_update(DIM_DETECTOR)
+        if known is None:
             warehouse.overwrite(DIM_DETECTOR, dimensions.detectors(with_facts))
+        else:
+            warehouse.overwrite(DIM_DETECTOR, dimensions.synchronize_detectors(known, with_facts))
 
     run_together(
         warehouse.spark,
@@ -84,7 +84,7 @@ def refresh_silver(warehouse: Warehouse, dates: Collection[Partition]) -> None:
         warehouse.replace_partitions(FACT, facts(arrange_by_date(warehouse.read(RAW, dates))))
 
     def refresh_dimensions() -> None:
-        rows = warehouse.read_months(RAW, months_of(dates))
+        rows = warehouse.read(RAW, dates_in(months_of(dates)))
         warehouse.replace_partitions(ROSTER, dimensions.roster(rows))
         write_dimensions(warehouse, warehouse.partition_values(RAW))
 
@@ -106,9 +106,7 @@ def merge_detectors(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
     Returns every lane with what the merge did to it. Merging the same rows again changes nothing.
     """
-    if not warehouse.exists(DETECTOR_ACTIVITY):
-        warehouse.overwrite(DETECTOR_ACTIVITY, dimensions.detector_activity(rows.where("false")))
-    stored = warehouse.read(DETECTOR_ACTIVITY)
-    merged = materialize(dimensions.merge_detector_activity(stored, rows))
-    warehouse.overwrite(DETECTOR_ACTIVITY, merged.select(*stored.columns))
+    known = warehouse.read_for_update(DETECTOR_ACTIVITY)
+    merged = materialize(dimensions.merge_detector_activity(known, rows))
+    warehouse.overwrite(DETECTOR_ACTIVITY, merged.drop("merge_action", "previous_id"))
     return merged

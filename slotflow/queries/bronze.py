@@ -5,43 +5,29 @@ from pyspark.sql import functions as F
 
 from slotflow.operators import deliveries, quality
 from slotflow.operators.cleaning import pack_slots
-from slotflow.plans import bronze
+from slotflow.plans import bronze, checks
 from slotflow.queries import sql_terms as sql
-from slotflow.schema import DATE, DAY_TEXT, DETECTOR, OPTIONAL_TYPES, REGION, SITE
-from slotflow.sources.csv_files import restore_files
+from slotflow.queries.inputs import (
+    PACKED_ROW,
+    dated_counts,
+    first_load,
+    landed_rows,
+    restored_deliveries,
+)
+from slotflow.schema import DATE, OPTIONAL_TYPES, REGION
 from slotflow.sources.datasets import COUNTS, DELIVERY_LINES, DELIVERY_LOG, RELOADS
-from slotflow.sources.scratch import new_folder
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import BAD_DATES, CHECKED_DELIVERIES, RAW
 
-_PACKED_ROW = (SITE, DAY_TEXT, DETECTOR, "volumes", REGION)
-
-
-def restored_deliveries(spark: SparkSession, data_dir: str) -> str:
-    """A new landing folder that holds the archived deliveries as CSV files."""
-    folder = new_folder(spark, "landing")
-    restore_files(DELIVERY_LINES.read(spark, data_dir), folder)
-    return folder
-
-
-def landed_rows(warehouse: Warehouse) -> DataFrame:
-    """The raw table as loaded from files, with each row's counts packed into text."""
-    return pack_slots(warehouse.read(RAW)).select("file_id", *_PACKED_ROW, DATE)
-
-
-def as_first_load(raw: DataFrame) -> DataFrame:
-    """Raw rows with the empty ``load_no`` that tells them from the reloads that follow."""
-    return raw.withColumn("load_no", F.lit(None).cast("int"))
-
 
 def bronze_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all delivered CSV files as one load, and return the raw table."""
     warehouse = Warehouse.scratch(spark)
-    bronze.ingest_csv(warehouse, restored_deliveries(spark, data_dir))
+    bronze.ingest_csv(warehouse, restored_deliveries(warehouse, data_dir))
     return landed_rows(warehouse)
 
 
-LANDED_ROWS_SQL = f"""
+BRONZE_INGEST_CSV_SQL = f"""
 WITH {sql.CSV_ROWS}
 SELECT file_id, nb_scats_site, qt_interval_count, nb_detector, {sql.packed("counts")} AS volumes,
        nm_region, date
@@ -76,10 +62,10 @@ FROM csv_files LEFT JOIN files USING (file_id)
 def bronze_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts, apply each reload as a write of its own, and return the raw table."""
     warehouse = Warehouse.scratch(spark)
-    bronze.load_rows(warehouse, as_first_load(COUNTS.read(spark, data_dir)), "initial")
+    bronze.load_rows(warehouse, first_load(spark, data_dir), "initial")
     for rows, load_id in bronze.numbered_loads(RELOADS.read(spark, data_dir)):
         bronze.load_rows(warehouse, rows, load_id)
-    return pack_slots(warehouse.read(RAW)).select(DATE, "load_no", *_PACKED_ROW, *OPTIONAL_TYPES)
+    return pack_slots(warehouse.read(RAW)).select(DATE, "load_no", *PACKED_ROW, *OPTIONAL_TYPES)
 
 
 BRONZE_REPLACE_DAYS_SQL = f"""
@@ -173,11 +159,28 @@ GROUP BY date
 """
 
 
+def raw_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the counts, and check in SQL that the raw table has all rows and regions sent."""
+    warehouse = Warehouse.scratch(spark)
+    load = bronze.load_rows(warehouse, COUNTS.read(spark, data_dir), "initial")
+    regions = dated_counts(spark, data_dir).agg(F.count_distinct(REGION)).first()[0]
+    return checks.inspect_counts(warehouse, RAW.name, load.accepted, regions)
+
+
+RAW_COUNT_CHECKS_SQL = f"""
+WITH {sql.DATED}, sent(check_name, expected) AS (
+    SELECT 'row_count', count(*) FROM dated
+    UNION ALL SELECT 'region_count', count(DISTINCT nm_region) FROM dated
+)
+SELECT 'raw_traffic' AS table_name, *, expected AS actual, true AS passed FROM sent
+"""
+
+
 def bad_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts, and return the rows that were set aside for their date, with the reason."""
     warehouse = Warehouse.scratch(spark)
     bronze.load_rows(warehouse, COUNTS.read(spark, data_dir), "initial")
-    return pack_slots(warehouse.read(BAD_DATES)).select(*_PACKED_ROW, *OPTIONAL_TYPES, "reason")
+    return pack_slots(warehouse.read(BAD_DATES)).select(*PACKED_ROW, *OPTIONAL_TYPES, "reason")
 
 
 BAD_DATE_QUARANTINE_SQL = rf"""

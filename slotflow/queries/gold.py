@@ -11,8 +11,14 @@ from slotflow.plans import backfill, checks, layers
 from slotflow.plans.bronze import numbered_loads
 from slotflow.plans.gold import build_gold
 from slotflow.queries import sql_terms as sql
-from slotflow.queries.bronze import as_first_load, restored_deliveries
-from slotflow.queries.inputs import count_cells, dated_counts, stored, warehouse_with_facts
+from slotflow.queries.inputs import (
+    count_cells,
+    dated_counts,
+    first_load,
+    restored_deliveries,
+    stored,
+    warehouse_with_facts,
+)
 from slotflow.schema import DATE, MONTH, REGION
 from slotflow.sources.datasets import COUNTS, RELOADS
 from slotflow.sources.warehouse import Warehouse
@@ -158,7 +164,7 @@ FROM (
 def csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers from the delivered CSV files, and return the table by region."""
     warehouse = Warehouse.scratch(spark)
-    layers.build_from_csv(warehouse, restored_deliveries(spark, data_dir))
+    layers.build_from_csv(warehouse, restored_deliveries(warehouse, data_dir))
     return warehouse.read(REGION_HOURLY)
 
 
@@ -171,7 +177,7 @@ SELECT nm_region, date, time_label, sum(volume)::BIGINT AS hourly_volume FROM fa
 def incremental_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers, carry each reload through them, and return the monthly table."""
     warehouse = Warehouse.scratch(spark)
-    layers.load_days(warehouse, as_first_load(COUNTS.read(spark, data_dir)), "initial")
+    layers.load_days(warehouse, first_load(spark, data_dir), "initial")
     for rows, load_id in numbered_loads(RELOADS.read(spark, data_dir)):
         layers.load_days(warehouse, rows, load_id)
     return warehouse.read(REGION_MONTHLY)

@@ -1,14 +1,19 @@
-"""The starting points that several queries share."""
+"""The first and last steps that several queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotflow.operators import days
-from slotflow.operators.cleaning import dated
+from slotflow.operators.cleaning import dated, pack_slots
+from slotflow.plans.bronze import restore_files
 from slotflow.plans.silver import build_facts
-from slotflow.sources.datasets import COUNTS
+from slotflow.schema import DATE, DAY_TEXT, DETECTOR, RAW_SCHEMA, REGION, SITE
+from slotflow.sources.datasets import COUNTS, DELIVERY_LINES
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import RAW, Table
 
+PACKED_ROW = (SITE, DAY_TEXT, DETECTOR, "volumes", REGION)
+
 
 def dated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw counts that name a real day."""
@@ -25,6 +30,27 @@ def count_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.readings(dated_counts(spark, data_dir))
 
 
+def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw counts with the empty ``load_no`` that tells them from the reloads that follow."""
+    return COUNTS.read(spark, data_dir).withColumn("load_no", F.lit(None).cast("int"))
+
+
+def restored_deliveries(warehouse: Warehouse, data_dir: str) -> str:
+    """A landing folder within a scratch warehouse, holding the archived deliveries as CSV files."""
+    folder = f"{warehouse.location}/landing-files"
+    restore_files(DELIVERY_LINES.read(warehouse.spark, data_dir), folder)
+    return folder
+
+
+def landed_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows that files have brought into the raw table, with their counts packed into text."""
+    if warehouse.exists(RAW):
+        rows = warehouse.read(RAW)
+    else:
+        rows = warehouse.spark.createDataFrame([], f"file_id bigint, {RAW_SCHEMA}, {DATE} date")
+    return pack_slots(rows).select("file_id", *PACKED_ROW, DATE)
+
+
 def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse in which the counts, read where they lie, are the raw table."""
     warehouse = Warehouse.scratch(spark)

@@ -96,7 +96,7 @@ def lane_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the lost counts, and for some hidden ones by which to measure them."""
-    return imputation.impute_with_holdout(count_readings(spark, data_dir))
+    return imputation.impute(count_readings(spark, data_dir), hide_one_in=48)
 
 
 def faulty_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,14 +39,12 @@ SELECT nb_scats_site, date, nb_detector, nm_region, hour, sent AS volume FROM fa
 """
 
 
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star schema from the raw counts, and return the fact table."""
-    warehouse = warehouse_with_raw(spark, data_dir)
-    silver.build_silver(warehouse)
-    return warehouse.read(FACT)
+def silver_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned facts with their labels and ids, in one pass and without storing them."""
+    return cleaning.facts(dated_counts(spark, data_dir))
 
 
-SILVER_BUILD_SQL = f"""
+SILVER_FACT_SQL = f"""
 WITH {sql.FACTS}
 SELECT nb_scats_site, date, nb_detector, nm_region, volume, hour, time_label,
        {sql.FACT_ID} AS fact_id
@@ -54,6 +52,16 @@ FROM facts
 """
 
 
+def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema from the raw counts, and return the fact table."""
+    warehouse = warehouse_with_raw(spark, data_dir)
+    silver.build_silver(warehouse)
+    return warehouse.read(FACT)
+
+
+SILVER_BUILD_SQL = SILVER_FACT_SQL
+
+
 def silver_build_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema from nothing, and report whether each table exists and has rows."""
     return checks.rebuild_silver(warehouse_with_raw(spark, data_dir), strict=False).drop("missing")
@@ -115,6 +123,12 @@ FROM (SELECT DISTINCT nb_scats_site, nb_detector FROM dated)
 """
 
 
+def dim_detector_unstable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the detector dimension with ids that are only unique, which saves a sort."""
+    lanes = dimensions.detectors(dated_counts(spark, data_dir), stable_ids=False)
+    return stored(DIM_DETECTOR, lanes)
+
+
 def dim_detector_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the detector dimension, and fill its attributes from the lane register."""
     warehouse = Warehouse.scratch(spark)

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,8 +18,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles longer methods, and expressions over 96 columns can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows reach a writer in date order, which Spark cannot see through the unpivot. Without this
+    # it would sort all 96 rows of every day once more.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -29,11 +29,16 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, of which `settings` may override any."""
-    builder = SparkSession.builder.appName("slotflow")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Start or join a session, with the recommended settings wherever nothing else is set.
+
+    So `settings`, ``spark-submit --conf`` and the cluster's defaults all take precedence.
+    """
+    builder = SparkSession.builder.appName("slotflow").config("spark.ui.enabled", "false")
+    builder = builder.config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.errors import MissingTableError, SchemaChangeError
-from slotflow.sources.partitions import (
-    Partition,
-    dates_in,
-    in_partitions,
-    partitions_of,
-    sql_literal,
-)
+from slotflow.sources.partitions import Partition, in_partitions, partitions_of, sql_literal
 from slotflow.sources.scratch import materialize, new_folder
 from slotflow.tables import Table
 
@@ -36,6 +30,8 @@ _FORMAT_OPTIONS = {
     },
 }
 
+_scratch_databases: list[str] = []
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
@@ -45,14 +41,27 @@ def _typed_columns(rows: DataFrame) -> set[str]:
     return {f"{name.lower()} {kind}" for name, kind in rows.dtypes}
 
 
+def _option_list(options: dict[str, str]) -> str:
+    return ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+
+
+def _layout(table: Table) -> str:
+    return f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+
+
+def _successor(table: Table) -> Table:
+    """Where the next version of a table is built while the present one stays readable."""
+    return table.named(f"{table.name}__next")
+
+
 class Warehouse:
-    """The tables of one database in the session's catalog.
+    """The tables of one database in the session's catalog. A table has one writer at a time.
 
     Args:
         spark: the session whose catalog holds the tables.
         database: the database's name. It is created if it is missing.
         location: the folder of a new database; by default the catalog chooses.
-        table_format: the data source in which new tables are stored.
+        table_format: the file format in which new tables are stored.
     """
 
     def __init__(
@@ -67,12 +76,14 @@ class Warehouse:
         self.table_format = table_format
         place = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{place}")
-        self.location = location or spark.catalog.getDatabase(database).locationUri
+        self.location = spark.catalog.getDatabase(database).locationUri
 
     @staticmethod
     def scratch(spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return Warehouse(spark, f"slotflow_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        """A new, empty warehouse in the cluster's shared folder. See also `scratch_scope`."""
+        warehouse = Warehouse(spark, f"slotflow_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        _scratch_databases.append(warehouse.database)
+        return warehouse
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds one of this warehouse's tables or views."""
@@ -85,7 +96,7 @@ class Warehouse:
     def require(self, table: Table) -> None:
         """Raise `MissingTableError` unless the table exists."""
         if not self.exists(table):
-            raise MissingTableError(f"there is no table {table.name} in {self.location}")
+            raise MissingTableError(f"there is no table {table.name} in {self.database}")
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table as it is now, or only the given values of its leading partition columns."""
@@ -100,9 +111,9 @@ class Warehouse:
             rows = rows.selectExpr(*map(_quoted, (*table.columns, *others)))
         return rows
 
-    def read_months(self, table: Table, months: Collection[Partition]) -> DataFrame:
-        """The given (year, month) of a table that is partitioned by date."""
-        return self.read(table, dates_in(months))
+    def read_for_update(self, table: Table) -> DataFrame | None:
+        """The table from which its writer derives the next version; None if there never was one."""
+        return self.read(table) if self._settle(table) else None
 
     def partition_values(self, table: Table) -> DataFrame:
         """The values of the table's first partition column, from the catalog alone."""
@@ -113,22 +124,33 @@ class Warehouse:
         return listing.select(value.cast(kind).alias(column)).distinct()
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table, and its schema too unless the table's is fixed."""
-        if table.fixed_schema and self.exists(table):
-            self._require_same_columns(table, rows)
-        self.drop(table)
-        self._create(table, rows)
-        self._insert(table, rows, overwrite=False)
+        """Replace the whole table, and its schema too unless the table's is fixed.
 
-    def rewrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole table with rows that are computed from it."""
-        self.overwrite(table, materialize(rows))
+        The old version gives way only once the new one is complete. So a failed write loses
+        nothing, and the rows may be computed from the table itself.
+        """
+        if not self._settle(table):
+            self._build(table, rows)
+            return
+        if table.fixed_schema:
+            self._require_same_columns(table, rows)
+        self._drop(_successor(table))
+        self._build(_successor(table), rows)
+        self._drop(table)
+        self._settle(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, which is created if it is missing."""
-        self._prepare(table, rows)
+        self.prepare(table, rows)
         self._insert(table, rows, overwrite=False)
 
+    def prepare(self, table: Table, rows: DataFrame) -> None:
+        """Make sure that the table exists and can take such rows, without writing any."""
+        if self._settle(table):
+            self._require_same_columns(table, rows)
+        else:
+            self._create(table, rows)
+
     def replace_partitions(
         self, table: Table, rows: DataFrame, covering: Collection[Partition] = ()
     ) -> None:
@@ -137,19 +159,29 @@ class Warehouse:
         Partitions listed in `covering` are replaced even if no row lies in them, so they end up
         empty. Doing this twice gives the same table as doing it once.
         """
-        if self._prepare(table, rows):
-            self._require_replaceable(table)
+        self.prepare(table, rows)
+        self._require_replaceable(table)
         if covering:
             rows = materialize(rows)
-            for emptied in set(covering) - partitions_of(rows, *table.partition_by):
-                self._drop_partition(table, emptied)
+            self.drop_partitions(table, set(covering) - partitions_of(rows, *table.partition_by))
         self._insert(table, rows, overwrite=True)
 
+    def drop_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Drop those of the table's partitions that exist."""
+
+        def clause(partition: Partition) -> str:
+            values = zip(table.partition_by, map(sql_literal, partition))
+            return f"PARTITION ({', '.join(map(' = '.join, values))})"
+
+        if partitions and self.exists(table):
+            clauses = ", ".join(map(clause, partitions))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} DROP IF EXISTS {clauses}")
+
     def drop(self, *tables: Table) -> None:
         """Drop those of the tables that exist."""
         for table in tables:
-            if self.exists(table):
-                self.spark.sql(f"DROP TABLE {self.qualified(table.name)}")
+            self._drop(_successor(table))
+            self._drop(table)
 
     def link(self, name: str, path: str) -> None:
         """Make Parquet files readable under a name, without copying or owning them."""
@@ -166,25 +198,36 @@ class Warehouse:
             query = f"SELECT * FROM {self.qualified(table.name)}"
             self.create_view(table.name, query, temporary=True)
 
-    def _prepare(self, table: Table, rows: DataFrame) -> bool:
-        """Make sure that the table can take the rows, and tell whether it was there before."""
-        existed = self.exists(table)
-        if existed:
-            self._require_same_columns(table, rows)
-        else:
-            self._create(table, rows)
-        return existed
+    def _settle(self, table: Table) -> bool:
+        """Tell whether the table exists, after putting a complete successor in its place.
+
+        A table is dropped only when its successor is complete, so a successor that is found
+        alone is the table, even if the job that built it stopped before renaming it.
+        """
+        if self.exists(table):
+            return True
+        if not self.exists(_successor(table)):
+            return False
+        old_name, new_name = self.qualified(_successor(table).name), self.qualified(table.name)
+        self.spark.sql(f"ALTER TABLE {old_name} RENAME TO {new_name}")
+        return True
+
+    def _build(self, table: Table, rows: DataFrame) -> None:
+        self._create(table, rows)
+        try:
+            self._insert(table, rows, overwrite=False)
+        except Exception:
+            self._drop(table)
+            raise
 
     def _create(self, table: Table, rows: DataFrame) -> None:
         columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in rows.dtypes)
         options = _DYNAMIC_OVERWRITE | _FORMAT_OPTIONS.get(self.table_format, {})
         if table.rows_per_file:
             options["maxRecordsPerFile"] = str(table.rows_per_file)
-        settings = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE {self.qualified(table.name)} ({columns}) "
-            f"USING {self.table_format} OPTIONS ({settings}) {layout}"
+            f"USING {self.table_format} OPTIONS ({_option_list(options)}) {_layout(table)}"
         )
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
@@ -194,10 +237,8 @@ class Warehouse:
         in_order.write.insertInto(name, overwrite=overwrite)
         log.info("wrote %s.%s", self.database, table.name)
 
-    def _drop_partition(self, table: Table, partition: Partition) -> None:
-        values = zip(table.partition_by, map(sql_literal, partition))
-        spec = ", ".join(f"{column} = {value}" for column, value in values)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} DROP IF EXISTS PARTITION ({spec})")
+    def _drop(self, table: Table) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
 
     def _require_same_columns(self, table: Table, rows: DataFrame) -> None:
         stored = _typed_columns(self.spark.table(self.qualified(table.name)))
@@ -211,44 +252,17 @@ class Warehouse:
     def _require_replaceable(self, table: Table) -> None:
         """Refuse a table made elsewhere in which an overwrite would wipe all other partitions."""
         described = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(table.name)}").first()[0]
-        layout = f"PARTITIONED BY ({', '.join(table.partition_by)})"
-        if layout not in described or "'partitionOverwriteMode' = 'dynamic'" not in described:
-            raise SchemaChangeError(
-                f"{table.name} must be {layout} with the table option "
-                "partitionOverwriteMode=dynamic before partitions can be replaced"
-            )
-
-
-class FolderWarehouse(Warehouse):
-    """A warehouse for sessions without a metastore, whose catalog forgets all tables on exit.
-
-    Every table is a subfolder of `location`, and is entered into the catalog on first use.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet") -> None:
-        database = f"slotflow_{uuid.uuid4().hex}"
-        super().__init__(spark, database, new_folder(spark, "catalog"), table_format)
-        self.location = location.rstrip("/")
-
-    def exists(self, table: Table) -> bool:
-        if super().exists(table):
-            return True
-        try:
-            stored = self.spark.read.format(self.table_format).load(self._folder(table))
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return False
-            raise
-        streamed = stored.columns[-1] == "batch_id" and "batch_id" not in table.partition_by
-        self._create(table.per_batch() if streamed else table, stored)
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(table.name))
-        return True
-
-    def _folder(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
-
-    def _create(self, table: Table, rows: DataFrame) -> None:
-        super()._create(table, rows)
-        folder = sql_literal(self._folder(table))
-        self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} SET LOCATION {folder}")
+        for clause in (_layout(table), _option_list(_DYNAMIC_OVERWRITE)):
+            if clause.lower() not in described.lower():
+                raise SchemaChangeError(f"{table.name} needs {clause} to have partitions replaced")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving a ``with`` block, drop every `Warehouse.scratch` that was made during it."""
+    earlier = len(_scratch_databases)
+    try:
+        yield
+    finally:
+        while len(_scratch_databases) > earlier:
+            spark.sql(f"DROP DATABASE IF EXISTS {_quoted(_scratch_databases.pop())} CASCADE")

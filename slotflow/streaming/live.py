@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slotflow.functions.congestion import STANDARD, Thresholds
-from slotflow.functions.dates import quarter_date
+from slotflow.functions.dates import floor_divide, quarter_date
 from slotflow.operators import feed
 from slotflow.operators.cleaning import label_facts
 from slotflow.operators.congestion import episode_volumes
+from slotflow.operators.days import identified
 from slotflow.operators.register import LABELS
 from slotflow.operators.runs import join_pieces, touches_midnight
 from slotflow.schema import DATE, LANE, REGION
@@ -49,6 +50,8 @@ STATUS = Table("live_detector_status")
 STATUS_MESSAGES = Table("live_status_messages", partition_by=_HOUR)
 STATUS_TALLIES = Table("live_status_tallies", partition_by=("generation",))
 
+SILENCES = Table("live_silence_alerts")
+
 DEVIATIONS = Table("live_deviations", partition_by=_HOUR)
 DEVIATION_MESSAGES = Table("live_deviation_messages", partition_by=_HOUR)
 BASELINES = Table("lane_slot_baselines", partition_by=("clock_hour",))
@@ -199,6 +202,31 @@ def track_status(warehouse: Warehouse, stream: DataFrame) -> DataStreamWriter:
     return each_batch(feed.placed(stream), warehouse, "track_status", update)
 
 
+def report_silence(
+    warehouse: Warehouse, stream: DataFrame, silence: str = "1 hour", disorder: str = "30 minutes"
+) -> DataStreamWriter:
+    """Append an alert to `SILENCES` whenever nothing has come from a detector for `silence`.
+
+    The alert describes the spell of contact that ended, to the minute. Time is that of arrival,
+    which no sender's clock can disturb, and the stream may be out of order by `disorder`. The
+    state is one open spell per detector.
+    """
+    minute = F.timestamp_seconds(floor_divide(F.unix_seconds("received_at"), 60) * 60)
+    ended_spells = (
+        identified(stream)
+        .withColumn("heard_at", minute)
+        .withWatermark("heard_at", disorder)
+        .groupBy(*LANE, F.session_window("heard_at", silence))
+        .agg(F.min("heard_at").alias("first_heard"), F.max("heard_at").alias("last_heard"))
+        .drop("session_window")
+    )
+
+    def alert(spells: DataFrame, batch_id: int) -> None:
+        append_batch(warehouse, SILENCES, spells.hint("rebalance"), batch_id)
+
+    return each_batch(ended_spells, warehouse, "report_silence", alert).outputMode("append")
+
+
 def store_baselines(warehouse: Warehouse, readings: DataFrame) -> None:
     """Store what is usual for each lane and slot, by hour so that a batch reads only its own."""
     warehouse.overwrite(BASELINES, feed.slot_baselines(readings).hint("rebalance", "clock_hour"))

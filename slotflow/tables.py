@@ -29,10 +29,6 @@ class Table:
         """The same kind of table under another name."""
         return replace(self, name=name)
 
-    def with_file_size(self, rows_per_file: int) -> Table:
-        """The same table, written in files of at most so many rows."""
-        return replace(self, rows_per_file=rows_per_file)
-
     def per_batch(self) -> Table:
         """The layout for streams that append: every micro-batch owns its partitions."""
         return replace(self, partition_by=(*self.partition_by, "batch_id"))
