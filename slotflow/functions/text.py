@@ -16,6 +16,11 @@ _DECIMAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 
+def quoted_name(identifier: str) -> str:
+    """The name of a column or table as SQL reads it, whatever characters it has."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = field.substr(F.lit(2), F.length(field) - 2)

@@ -29,8 +29,8 @@ _LAST_TWO_HOURS = {-back: 0.8**back for back in range(2 * SLOTS_PER_HOUR)}
 _MAX_MARGIN = 5
 _GRID = (201, 41, 21)
 
-# Counting noise alone gives about this curve. It serves until the history holds both outcomes.
-_UNTRAINED = (3.0, 0.0, 0.0)
+# Until the history holds both outcomes, the model expects that little changes within the hour.
+_UNTRAINED = (0.0, 0.0, 2.0)
 
 
 def _grid_points(volumes: list[np.ndarray], thresholds: Thresholds) -> np.ndarray:

@@ -7,6 +7,7 @@ detector shows symptoms that traffic cannot cause, or departs from its usual lev
 import math
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ SYMPTOM_WEIGHTS = {
     "off_level": 0.5,
 }
 
-# From this volume on, chance hardly ever gives a count of 0 or four equal counts in a row.
+# From this volume on, chance hardly ever gives so many zeros or repeats of a count in a row.
 _BUSY = 8
+_BEYOND_CHANCE = 5
 
 # A symptom that lasts this many slots, which is three hours, has its full strength.
 _LASTING = 12
@@ -52,19 +54,25 @@ def _strength(value: Column, none: float, full: float) -> Column:
     return F.least(F.greatest((value - none) / (full - none), F.lit(0.0)), F.lit(1.0))
 
 
+def _slots_in_runs(marked: np.ndarray) -> np.ndarray:
+    """Per day, the number of marked slots that lie in runs which are too long for chance."""
+    starts = sliding_window_view(marked, _BEYOND_CHANCE, axis=1).all(axis=2)
+    padded = np.pad(starts, [(0, 0), (_BEYOND_CHANCE - 1,) * 2])
+    return sliding_window_view(padded, _BEYOND_CHANCE, axis=1).any(axis=2).sum(axis=1)
+
+
 def _day_evidence(lane: LaneDays) -> Columns:
     volumes = lane.volumes
     typical = on_dates(typical_week(lane.only((volumes > 0).any(axis=1))), lane)
     busy = np.fmax(volumes, typical) >= _BUSY
     unchanged = (np.diff(volumes, axis=1) == 0) & (volumes[:, 1:] > 0)
-    fourth_in_a_row = unchanged[:, :-2] & unchanged[:, 1:-1] & unchanged[:, 2:]
     return {
         DATE: lane.dates,
         "observed": np.nansum(volumes, axis=1),
         "expected": expected_where_observed(volumes, typical).sum(axis=1),
         "unusable_slots": np.isnan(volumes).sum(axis=1),
-        "frozen_slots": (fourth_in_a_row & busy[:, 3:]).sum(axis=1),
-        "dead_slots": ((volumes == 0) & busy).sum(axis=1),
+        "frozen_slots": _slots_in_runs(unchanged & busy[:, 1:]),
+        "dead_slots": _slots_in_runs((volumes == 0) & busy),
         "spike_slots": (volumes > LANE_CAPACITY).sum(axis=1),
         "fingerprint": np.nan_to_num(volumes, nan=-1).astype(np.int64) @ _FINGERPRINT_FACTORS,
     }
@@ -105,8 +113,8 @@ def fault_scores(readings: DataFrame) -> DataFrame:
     never_counts = nothing_ever & (F.col("unusable_slots") < SLOTS_PER_DAY / 2)
     strengths = {
         "unusable": _strength(F.col("unusable_slots"), 0, SLOTS_PER_DAY / 2),
-        "frozen": _strength(F.col("frozen_slots"), 1, _LASTING / 2),
-        "dead": _strength(F.col("dead_slots"), 1, _LASTING),
+        "frozen": _strength(F.col("frozen_slots"), _BEYOND_CHANCE - 1, _LASTING),
+        "dead": _strength(F.col("dead_slots"), 0, _LASTING),
         "spiking": _strength(F.col("spike_slots"), 0, 2),
         "copied": F.col("copied").cast("double"),
         "never_counts": never_counts.cast("double"),

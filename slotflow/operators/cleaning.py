@@ -3,10 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotflow.errors import CheckFailedError
 from slotflow.functions.dates import day_problem, parse_day
 from slotflow.functions.slots import clamp, clamped_slots, packed_slots, slot_array, time_label
-from slotflow.functions.text import parse_integer
-from slotflow.schema import DATE, DAY_TEXT, DETECTOR, RAW_TYPES, REGION, SITE, SLOT, SLOT_COLUMNS
+from slotflow.functions.text import parse_integer, quoted_name
+from slotflow.schema import (
+    DATE,
+    DAY_TEXT,
+    DETECTOR,
+    ORIGIN_TYPES,
+    RAW_TYPES,
+    REGION,
+    REQUIRED_TYPES,
+    SITE,
+    SLOT,
+    SLOT_COLUMNS,
+)
 
 
 def conform(raw: DataFrame) -> DataFrame:
@@ -15,6 +27,8 @@ def conform(raw: DataFrame) -> DataFrame:
     A value that does not fit becomes null, as it does when a CSV file is loaded.
     """
     found = {name.lower(): (name, kind) for name, kind in raw.dtypes}
+    if missing := [name for name in REQUIRED_TYPES if name not in found]:
+        raise CheckFailedError(f"the raw rows lack the columns {', '.join(missing)}")
     changes = {}
     for name, kind in RAW_TYPES.items():
         if name in found and found[name] != (name, kind):
@@ -25,6 +39,24 @@ def conform(raw: DataFrame) -> DataFrame:
     return raw.withColumns(changes) if changes else raw
 
 
+def as_stored(rows: DataFrame) -> DataFrame:
+    """Dated raw rows of any source in the raw table's one set of columns.
+
+    Optional columns that a source lacks are null. Those that the schema does not declare are kept
+    by name in the map ``extra_columns``, so a new column never changes the table.
+    """
+    stored = RAW_TYPES | ORIGIN_TYPES | {"extra_columns": "map<string,string>", DATE: "date"}
+    present = rows.columns
+    if extras := [name for name in present if name not in stored]:
+        values = F.array(*(F.col(quoted_name(name)).cast("string") for name in extras))
+        names = F.lit([name.lower() for name in extras])
+        rows = rows.withColumn("extra_columns", F.map_from_arrays(names, values))
+        present = rows.columns
+    return rows.selectExpr(
+        *(name if name in present else f"NULL::{kind} AS {name}" for name, kind in stored.items())
+    )
+
+
 def with_date(raw: DataFrame) -> DataFrame:
     """Add ``date``, which is null where the day is unreadable. A stored date is kept as it is."""
     if (DATE, "date") in raw.dtypes:

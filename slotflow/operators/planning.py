@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotflow.functions.arrays import array_total_if_complete
 from slotflow.functions.dates import is_weekday, year_and_month
 from slotflow.functions.slots import clock_hour
 from slotflow.operators.days import day_totals, explode_slots
 from slotflow.operators.register import with_labels_as_of
+from slotflow.operators.relational import evaluate_once
 from slotflow.schema import DATE, HOURS_PER_DAY, LANE, LANE_DAY, MONTH, SITE, SLOT, SLOTS_PER_HOUR
 
 # The two opposite directions of each axis through a junction.
@@ -48,8 +50,8 @@ def design_hours(readings: DataFrame, rank: int = 30) -> DataFrame:
 
 def _volume_during(hours: range) -> Column:
     """The volume of some clock hours of a day; null unless all their slots have a reading."""
-    slots = range(hours.start * SLOTS_PER_HOUR, hours.stop * SLOTS_PER_HOUR)
-    return sum((F.col("volumes")[slot] for slot in slots), F.lit(0).cast("bigint"))
+    slots = F.slice("volumes", hours.start * SLOTS_PER_HOUR + 1, len(hours) * SLOTS_PER_HOUR)
+    return array_total_if_complete(slots)
 
 
 def tidal_flow(readings: DataFrame, records: DataFrame) -> DataFrame:
@@ -59,8 +61,8 @@ def tidal_flow(readings: DataFrame, records: DataFrame) -> DataFrame:
     for each peak. Lanes count by the direction that the register gave them on each date, and only
     axes that carry traffic both ways are listed.
     """
-    peaks = (_volume_during(hours).alias(peak) for peak, hours in PEAKS.items())
-    days = readings.where(is_weekday()).select(*LANE_DAY, *peaks).dropna()
+    peaks = {peak: _volume_during(hours) for peak, hours in PEAKS.items()}
+    days = evaluate_once(readings.where(is_weekday()), **peaks).select(*LANE_DAY, *peaks).dropna()
     direction = F.col("movement_direction")
     axis = F.coalesce(*(F.when(direction.isin(*ways), name) for name, ways in AXES.items()))
     forward = direction.isin([way for way, _ in AXES.values()])

@@ -18,7 +18,7 @@ from slotflow.errors import CheckFailedError
 from slotflow.functions.dates import raw_table_name
 from slotflow.functions.slots import total_volume
 from slotflow.operators import deliveries
-from slotflow.operators.cleaning import conform, dated, undated, with_date
+from slotflow.operators.cleaning import as_stored, conform, dated, undated, with_date
 from slotflow.operators.days import arrange_by_date
 from slotflow.operators.relational import broadcast_if_small
 from slotflow.schema import DATE, DAY_TEXT, REGION
@@ -88,7 +88,7 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, load_id: str, strict: bool =
     counts, _, _ = run_together(
         warehouse.spark,
         lambda: _rows_per_date(with_date(raw)),
-        lambda: warehouse.replace_partitions(RAW, arrange_by_date(dated(raw))),
+        lambda: warehouse.replace_partitions(RAW, as_stored(arrange_by_date(dated(raw)))),
         lambda: quarantine_undated(warehouse, raw, load_id),
     )
     quarantined = counts.pop(None, 0)
@@ -110,7 +110,7 @@ def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def raw_rows(accepted: DataFrame) -> DataFrame:
     """The accepted lines of `sort_lines` as the raw table stores them."""
-    return arrange_by_date(deliveries.typed_rows(accepted, *FILE_COLUMNS, DATE))
+    return as_stored(arrange_by_date(deliveries.typed_rows(accepted, *FILE_COLUMNS, DATE)))
 
 
 def load_id_of(path: str) -> str:
@@ -155,7 +155,8 @@ def ingest_latest(warehouse: Warehouse, delivery_log: DataFrame, archive: DataFr
     latest = deliveries.latest_deliveries(delivery_log)
     headers = deliveries.archive_headers(archive).join(latest, "file_id", "left_semi")
     lines = deliveries.laid_out(archive, broadcast_if_small(deliveries.file_layouts(headers)))
-    warehouse.overwrite(RAW, arrange_by_date(deliveries.accepted_rows(lines, "file_id")))
+    rows = deliveries.typed_rows(deliveries.accepted_lines(lines), "file_id", DATE)
+    warehouse.overwrite(RAW, as_stored(arrange_by_date(rows)))
 
     stored = (
         warehouse.read(RAW)

@@ -7,13 +7,7 @@ from slotflow.operators import deliveries, quality
 from slotflow.operators.cleaning import pack_slots
 from slotflow.plans import bronze, checks
 from slotflow.queries import sql_terms as sql
-from slotflow.queries.inputs import (
-    PACKED_ROW,
-    dated_counts,
-    first_load,
-    landed_rows,
-    restored_deliveries,
-)
+from slotflow.queries.inputs import PACKED_ROW, dated_counts, landed_rows, restored_deliveries
 from slotflow.schema import DATE, OPTIONAL_TYPES, REGION
 from slotflow.sources.datasets import COUNTS, DELIVERY_LINES, DELIVERY_LOG, RELOADS
 from slotflow.sources.warehouse import Warehouse
@@ -62,7 +56,7 @@ FROM csv_files LEFT JOIN files USING (file_id)
 def bronze_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts, apply each reload as a write of its own, and return the raw table."""
     warehouse = Warehouse.scratch(spark)
-    bronze.load_rows(warehouse, first_load(spark, data_dir), "initial")
+    bronze.load_rows(warehouse, COUNTS.read(spark, data_dir), "initial")
     for rows, load_id in bronze.numbered_loads(RELOADS.read(spark, data_dir)):
         bronze.load_rows(warehouse, rows, load_id)
     return pack_slots(warehouse.read(RAW)).select(DATE, "load_no", *PACKED_ROW, *OPTIONAL_TYPES)

@@ -14,7 +14,6 @@ from slotflow.queries import sql_terms as sql
 from slotflow.queries.inputs import (
     count_cells,
     dated_counts,
-    first_load,
     restored_deliveries,
     stored,
     warehouse_with_facts,
@@ -177,7 +176,7 @@ SELECT nm_region, date, time_label, sum(volume)::BIGINT AS hourly_volume FROM fa
 def incremental_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers, carry each reload through them, and return the monthly table."""
     warehouse = Warehouse.scratch(spark)
-    layers.load_days(warehouse, first_load(spark, data_dir), "initial")
+    layers.load_days(warehouse, COUNTS.read(spark, data_dir), "initial")
     for rows, load_id in numbered_loads(RELOADS.read(spark, data_dir)):
         layers.load_days(warehouse, rows, load_id)
     return warehouse.read(REGION_MONTHLY)

@@ -178,14 +178,18 @@ def lane_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.lane_correlations(count_readings(spark, data_dir))
 
 
+# Shifting a lane leaves its correlations as they are, and keeps huge counts from being rounded.
 LANE_PAIR_CORRELATION_SQL = f"""
-WITH {sql.READINGS}
+WITH {sql.READINGS}, lanes AS (
+    SELECT *, volume - min(volume) OVER (PARTITION BY nb_scats_site, nb_detector) AS shifted
+    FROM readings
+)
 SELECT nb_scats_site, a.nb_detector AS detector_a, b.nb_detector AS detector_b,
        count(*) AS shared_slots,
        count(*) FILTER (a.volume = b.volume AND a.volume > 0) AS equal_slots,
        CASE WHEN min(a.volume) < max(a.volume) AND min(b.volume) < max(b.volume)
-           THEN corr(a.volume, b.volume) END AS correlation
-FROM readings a JOIN readings b USING (nb_scats_site, date, hour)
+           THEN corr(a.shifted, b.shifted) END AS correlation
+FROM lanes a JOIN lanes b USING (nb_scats_site, date, hour)
 WHERE a.nb_detector < b.nb_detector GROUP BY ALL HAVING shared_slots >= 96
 """
 

@@ -1,7 +1,6 @@
 """The first and last steps that several queries share."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotflow.operators import days
 from slotflow.operators.cleaning import dated, pack_slots
@@ -30,11 +29,6 @@ def count_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.readings(dated_counts(spark, data_dir))
 
 
-def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw counts with the empty ``load_no`` that tells them from the reloads that follow."""
-    return COUNTS.read(spark, data_dir).withColumn("load_no", F.lit(None).cast("int"))
-
-
 def restored_deliveries(warehouse: Warehouse, data_dir: str) -> str:
     """A landing folder within a scratch warehouse, holding the archived deliveries as CSV files."""
     folder = f"{warehouse.location}/landing-files"

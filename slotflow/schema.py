@@ -41,6 +41,9 @@ REQUIRED_TYPES = {
 OPTIONAL_TYPES = {"ct_alarms": "int", "ds_remark": "string"}
 RAW_TYPES = REQUIRED_TYPES | OPTIONAL_TYPES
 
+# Where a stored raw row came from. Each is null unless the row's kind of source has it.
+ORIGIN_TYPES = {"load_no": "int", "file_id": "bigint", "source_file": "string"}
+
 RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
 RELOAD_SCHEMA = f"load_no int, {RAW_SCHEMA}"
 DELIVERY_LOG_SCHEMA = (

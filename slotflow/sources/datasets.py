@@ -42,3 +42,4 @@ DELIVERY_LOG = Dataset("csv_files", schema.DELIVERY_LOG_SCHEMA)
 DELIVERY_LINES = Dataset("csv_lines", schema.DELIVERY_LINE_SCHEMA)
 FEED = Dataset("live_readings", schema.FEED_SCHEMA)
 REGISTER = Dataset("lane_records", schema.REGISTER_SCHEMA)
+ALL = (COUNTS, RELOADS, DELIVERY_LOG, DELIVERY_LINES, FEED, REGISTER)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.errors import MissingTableError, SchemaChangeError
+from slotflow.functions.text import quoted_name
 from slotflow.sources.partitions import Partition, in_partitions, partitions_of, sql_literal
 from slotflow.sources.scratch import materialize, new_folder
 from slotflow.tables import Table
@@ -33,10 +34,6 @@ _FORMAT_OPTIONS = {
 _scratch_databases: list[str] = []
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _typed_columns(rows: DataFrame) -> set[str]:
     return {f"{name.lower()} {kind}" for name, kind in rows.dtypes}
 
@@ -75,7 +72,7 @@ class Warehouse:
         self.database = database
         self.table_format = table_format
         place = f" LOCATION {sql_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{place}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}{place}")
         self.location = spark.catalog.getDatabase(database).locationUri
 
     @staticmethod
@@ -87,7 +84,7 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds one of this warehouse's tables or views."""
-        return f"{_quoted(self.database)}.{_quoted(name)}"
+        return f"{quoted_name(self.database)}.{quoted_name(name)}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read by name."""
@@ -108,7 +105,7 @@ class Warehouse:
         stored = rows.columns
         if table.columns and set(table.columns) <= set(stored):
             others = (name for name in stored if name not in table.columns)
-            rows = rows.selectExpr(*map(_quoted, (*table.columns, *others)))
+            rows = rows.selectExpr(*map(quoted_name, (*table.columns, *others)))
         return rows
 
     def read_for_update(self, table: Table) -> DataFrame | None:
@@ -185,11 +182,11 @@ class Warehouse:
 
     def link(self, name: str, path: str) -> None:
         """Make Parquet files readable under a name, without copying or owning them."""
-        self.create_view(name, f"SELECT * FROM parquet.{_quoted(path)}")
+        self.create_view(name, f"SELECT * FROM parquet.{quoted_name(path)}")
 
     def create_view(self, name: str, query: str, temporary: bool = False) -> None:
         """Name a query, either in the database or, without a prefix, for this session only."""
-        view = f"TEMPORARY VIEW {_quoted(name)}" if temporary else f"VIEW {self.qualified(name)}"
+        view = f"TEMPORARY VIEW {quoted_name(name)}" if temporary else f"VIEW {self.qualified(name)}"
         self.spark.sql(f"CREATE OR REPLACE {view} AS {query}")
 
     def expose(self, *tables: Table) -> None:
@@ -221,7 +218,7 @@ class Warehouse:
             raise
 
     def _create(self, table: Table, rows: DataFrame) -> None:
-        columns = ", ".join(f"{_quoted(name)} {kind}" for name, kind in rows.dtypes)
+        columns = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes)
         options = _DYNAMIC_OVERWRITE | _FORMAT_OPTIONS.get(self.table_format, {})
         if table.rows_per_file:
             options["maxRecordsPerFile"] = str(table.rows_per_file)
@@ -233,7 +230,7 @@ class Warehouse:
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         name = self.qualified(table.name)
         rows.sparkSession.catalog.refreshTable(name)
-        in_order = rows.selectExpr(*map(_quoted, self.spark.table(name).columns))
+        in_order = rows.selectExpr(*map(quoted_name, self.spark.table(name).columns))
         in_order.write.insertInto(name, overwrite=overwrite)
         log.info("wrote %s.%s", self.database, table.name)
 
@@ -265,4 +262,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_scratch_databases) > earlier:
-            spark.sql(f"DROP DATABASE IF EXISTS {_quoted(_scratch_databases.pop())} CASCADE")
+            spark.sql(f"DROP DATABASE IF EXISTS {quoted_name(_scratch_databases.pop())} CASCADE")
