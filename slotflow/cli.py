@@ -63,10 +63,11 @@ def _bronze(options: Options) -> None:
     warehouse = _warehouse(options)
     if options.infer:
         rows = read_inferred(warehouse.spark, options.path)
-        _report(bronze.load_rows(warehouse, rows, bronze.load_id_of(options.path), options.strict))
+        load = bronze.load_rows(warehouse, rows, bronze.load_id_of(options.path), options.strict)
     else:
-        _report(bronze.ingest_csv(warehouse, options.path, options.strict))
-    bronze.publish_days(warehouse)
+        load = bronze.ingest_csv(warehouse, options.path, options.strict)
+    bronze.publish_days(warehouse, only=load.dates)
+    _report(load)
 
 
 def _silver(options: Options) -> None:

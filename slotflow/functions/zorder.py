@@ -15,7 +15,8 @@ BUCKETS = RADIX**DIGITS
 
 
 def _spread_digits(number: int, stride: int) -> int:
-    return sum(number // RADIX**place % RADIX * RADIX ** (place * stride) for place in range(DIGITS))
+    units = (RADIX**place for place in range(DIGITS))
+    return sum(number // unit % RADIX * unit**stride for unit in units)
 
 
 def _binary_search(column: str, bounds: Sequence[int], outcomes: Sequence[int]) -> str:

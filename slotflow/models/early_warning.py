@@ -42,7 +42,8 @@ def _grid_points(volumes: list[np.ndarray], thresholds: Thresholds) -> np.ndarra
 
 def _features(point: Column) -> list[Column]:
     """The three margins for which a point of the grid stands."""
-    steps = (floor_divide(point, math.prod(_GRID[at + 1 :])) % size for at, size in enumerate(_GRID))
+    strides = (math.prod(_GRID[at + 1 :]) for at in range(len(_GRID)))
+    steps = (floor_divide(point, stride) % size for stride, size in zip(strides, _GRID))
     return [(2 * step / (size - 1) - 1) * _MAX_MARGIN for step, size in zip(steps, _GRID)]
 
 
@@ -70,7 +71,7 @@ def _tally(network: np.ndarray, thresholds: Thresholds, lane: LaneDays) -> Colum
 def _fit(tallies: DataFrame) -> tuple[float, tuple[float, ...]]:
     """The intercept and each feature's coefficient."""
     counts = tallies.groupBy("label", "point").agg(F.sum("examples").alias("examples"))
-    # The grid bounds this to 2 * 201 * 41 * 21 rows. In one fixed order, they give a repeatable fit.
+    # The grid bounds this to 2 * 201 * 41 * 21 rows. A fixed order makes the fit repeatable.
     grid = materialize(counts.repartition(1).sortWithinPartitions("label", "point"))
     if not grid.agg(F.min("label") < F.max("label")).first()[0]:
         return 0.0, _UNTRAINED

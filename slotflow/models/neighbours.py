@@ -55,7 +55,8 @@ def _route(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 in_reach = farther <= 2 * apart * rows["radius"].to_numpy()[:, None]
                 in_reach[index, cell] = False
                 index, cell = np.nonzero(in_reach)
-            yield from rows.take(index).append_column("cell", pa.array(cell, pa.int32())).to_batches()
+            routed = rows.take(index).append_column("cell", pa.array(cell, pa.int32()))
+            yield from routed.to_batches()
 
 
 def _match_block(count: int, seekers: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -109,7 +110,8 @@ def _search(seekers: DataFrame, candidates: DataFrame, count: int, block_rows: i
             .groupBy("cell", "seeker", "candidate")
         )
 
-    sizes = blocks_per_cell(seekers, "seeker").join(blocks_per_cell(candidates, "candidate"), "cell")
+    offered = blocks_per_cell(candidates, "candidate")
+    sizes = blocks_per_cell(seekers, "seeker").join(offered, "cell")
     blocks = in_blocks(seekers, "seeker", "candidate").cogroup(
         in_blocks(candidates, "candidate", "seeker")
     )

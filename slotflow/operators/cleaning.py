@@ -40,7 +40,7 @@ def conform(raw: DataFrame) -> DataFrame:
 
 
 def as_stored(rows: DataFrame) -> DataFrame:
-    """Dated raw rows of any source in the raw table's one set of columns.
+    """Raw rows of any source in the raw table's one set of columns.
 
     Optional columns that a source lacks are null. Those that the schema does not declare are kept
     by name in the map ``extra_columns``, so a new column never changes the table.

@@ -139,7 +139,7 @@ def daily_lane_sketches(cells: DataFrame, thresholds: Thresholds = STANDARD) ->
 
 
 def congested_lane_counts(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct congested lanes per region and day, month and 'all', from daily sketches."""
+    """Estimated congested lanes per region and day, month and 'all', from the daily sketches."""
     day = F.col(DATE).cast("string")
     periods = F.array(day, F.substring(day, 1, 7), F.lit("all"))
     return (

@@ -41,7 +41,8 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
     band = tile["band"].to_numpy()[first_row]
     own_pairs = np.outer(band == tile["band_a"][0].as_py(), band == tile["band_b"][0].as_py())
     a, b = np.nonzero(np.triu(own_pairs, 1))
-    columns = {SITE: pa.repeat(tile[SITE][0], len(a)), "detector_a": lanes[a], "detector_b": lanes[b]}
+    site = pa.repeat(tile[SITE][0], len(a))
+    columns = {SITE: site, "detector_a": lanes[a], "detector_b": lanes[b]}
     for name, matrix in zip(_SUMS, matrices):
         columns[name] = pa.array(map(int, matrix[a, b]), pa.decimal128(38, 0))
     return pa.table(columns)
@@ -73,7 +74,8 @@ def lane_correlations(
     tile = F.struct(SITE, "span", "band_a", "band_b").alias("tile")
     totals = (
         days.join(partners, [SITE, "span"])
-        .withColumns({"band_a": F.least("band", "partner"), "band_b": F.greatest("band", "partner")})
+        .withColumn("band_a", F.least("band", "partner"))
+        .withColumn("band_b", F.greatest("band", "partner"))
         .groupBy(tile)
         .applyInArrow(_tile_sums, _TILE_SCHEMA)
         .groupBy(SITE, "detector_a", "detector_b")

@@ -28,6 +28,7 @@ from slotflow.schema import (
     REGION_LANE_DAY,
     SITE,
     SLOT,
+    SLOTS_PER_HOUR,
 )
 
 
@@ -42,9 +43,18 @@ def cells(rows: DataFrame) -> DataFrame:
 
 
 def cells_from_facts(facts: DataFrame) -> DataFrame:
-    """The same as `cells`, from facts. Each task folds its facts into days before the shuffle."""
-    folded = per_slot(f"sum(volume) FILTER (WHERE {SLOT} = {{slot}})")
-    return facts.groupBy(*REGION_LANE_DAY).agg(folded.alias("volumes"))
+    """The same as `cells`, from facts.
+
+    Before the shuffle, each task folds its facts into stretches of three hours. Folding them into
+    whole days at once would test every fact against all 96 slots.
+    """
+    width = 3 * SLOTS_PER_HOUR
+    sums = (F.sum(F.when(F.col(SLOT) % width == at, F.col("volume"))) for at in range(width))
+    stretches = facts.groupBy(*REGION_LANE_DAY, F.floor(F.col(SLOT) / width).alias("stretch")).agg(
+        F.array(*sums).alias("sums")
+    )
+    day = per_slot(f"max(sums[{{slot}} % {width}]) FILTER (WHERE stretch = {{slot}} div {width})")
+    return stretches.groupBy(*REGION_LANE_DAY).agg(day.alias("volumes"))
 
 
 def region_days(lane_cells: DataFrame) -> DataFrame:

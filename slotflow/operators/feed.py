@@ -72,7 +72,7 @@ def current(messages: DataFrame) -> DataFrame:
 
 
 def region_windows(messages: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """Per region and quarter hour of `current` messages: lanes heard, volume and lanes congested."""
+    """Per region and quarter hour of `current` messages: volume, and lanes heard and congested."""
     window_start = quarter_start(F.col("quarter")).alias("window_start")
     return messages.groupBy(REGION, window_start, DATE, "clock_hour").agg(
         F.count("*").alias("detector_count"),
@@ -81,7 +81,9 @@ def region_windows(messages: DataFrame, thresholds: Thresholds = STANDARD) -> Da
     )
 
 
-def alerts(congested: DataFrame, records: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+def alerts(
+    congested: DataFrame, records: DataFrame, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """Grade congested `placed` messages, and label them by the register as of their date."""
     labels = with_labels_as_of(congested.select(*LANE_DAY).distinct(), records)
     graded = congested.withColumn("congestion_level", thresholds.level(F.col("volume")))

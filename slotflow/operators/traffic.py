@@ -186,7 +186,7 @@ def site_peak_hours(rows: DataFrame) -> DataFrame:
 
 
 def site_lane_imbalance(rows: DataFrame) -> DataFrame:
-    """Per site and month with two or more used lanes, the busiest lane and how much it stands out."""
+    """Per site and month with two or more used lanes, the busiest and how much it stands out."""
     lanes = (
         identified(rows)
         .groupBy(*LANE, *year_and_month())
@@ -209,7 +209,7 @@ def site_daily_trend(rows: DataFrame) -> DataFrame:
     site_days = (
         _totals(rows.where(F.col(SITE).isNotNull()), SITE, DATE)
         .where(F.col("measured_facts") > 0)
-        .select(SITE, DATE, F.col("total_volume").alias("day_volume"), F.unix_date(DATE).alias("day"))
+        .selectExpr(SITE, DATE, "total_volume AS day_volume", f"unix_date({DATE}) AS day")
     )
     by_day = Window.partitionBy(SITE).orderBy("day")
     week = by_day.rangeBetween(-6, 0)

@@ -7,7 +7,7 @@ it can be repeated safely, but it must hold the whole of each of those days.
 import datetime
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -68,7 +68,7 @@ def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id:
 
 def quarantine_undated(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
     """Store the load's raw rows that lack a real day."""
-    quarantine(warehouse, BAD_DATES, undated(raw), load_id)
+    quarantine(warehouse, BAD_DATES, undated(as_stored(raw)), load_id)
 
 
 def require_dates(raw: DataFrame) -> None:
@@ -197,11 +197,16 @@ def ingest_checked(warehouse: Warehouse, delivery_log: DataFrame, archive: DataF
     )
 
 
-def publish_days(warehouse: Warehouse, table: Table = RAW, temporary: bool = False) -> None:
+def publish_days(
+    warehouse: Warehouse,
+    table: Table = RAW,
+    only: Collection[Partition] | None = None,
+    temporary: bool = False,
+) -> None:
     """Make each stored day readable as ``raw_traffic_yyyy_MM_dd``, a view of its partition.
 
-    `table` is the raw table or that of the checked deliveries. With `temporary`, the views
-    belong to this session and need no database prefix.
+    `table` is the raw table or that of the checked deliveries, and `only` names some of its days.
+    With `temporary`, the views belong to this session and need no database prefix.
     """
     column = table.partition_by[0]
     name = raw_table_name(F.col(column)) if column == DATE else F.col(column)
@@ -210,5 +215,6 @@ def publish_days(warehouse: Warehouse, table: Table = RAW, temporary: bool = Fal
     views = (
         partial(warehouse.create_view, view, source + sql_literal(day), temporary)
         for view, day in days
+        if only is None or (day,) in only
     )
     run_together(warehouse.spark, *views)

@@ -30,7 +30,7 @@ FROM accepted
 
 
 def bronze_ingest_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each file under its first day, and check its rows and regions against those declared."""
+    """Store each file under its first day, and check it against the rows and regions declared."""
     warehouse = Warehouse.scratch(spark)
     log, archive = DELIVERY_LOG.read(spark, data_dir), DELIVERY_LINES.read(spark, data_dir)
     report = bronze.ingest_checked(warehouse, log, archive)

@@ -207,13 +207,14 @@ SELECT nm_region, {sql.YEAR_MONTH}, lane_type, movement_direction,
        sum(volume)::BIGINT AS total_volume, count(volume) AS measured_facts
 FROM facts f
 ASOF LEFT JOIN records r
-    ON f.nb_scats_site = r.nb_scats_site AND f.nb_detector = r.nb_detector AND f.date >= r.valid_from
+    ON f.nb_scats_site = r.nb_scats_site AND f.nb_detector = r.nb_detector
+    AND f.date >= r.valid_from
 GROUP BY ALL
 """
 
 
 def detector_volume_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lane's exact volume percentiles, to judge how well the congestion threshold suits it."""
+    """Each lane's exact volume percentiles, to see how well the congestion threshold suits it."""
     return quantiles.lane_percentiles(count_readings(spark, data_dir))
 
 
@@ -231,13 +232,14 @@ FROM lanes
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume quantiles per region and clock hour. An estimate would do, but these come out exact."""
+    """Volume quantiles per region and clock hour. An estimate would do, but these are exact."""
     return quantiles.region_hour_quantiles(dated_counts(spark, data_dir))
 
 
 APPROX_VOLUME_QUANTILES_SQL = f"""
 WITH {sql.FACTS}, hours AS (
-    SELECT nm_region, hour // 4 AS clock_hour, count(*) AS n, list(volume ORDER BY volume) AS ordered
+    SELECT nm_region, hour // 4 AS clock_hour, count(*) AS n,
+           list(volume ORDER BY volume) AS ordered
     FROM facts WHERE volume IS NOT NULL GROUP BY ALL
 )
 SELECT nm_region, clock_hour, n AS measured_facts, ordered[(n * 50 + 99) // 100] AS p50,

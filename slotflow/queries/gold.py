@@ -85,7 +85,8 @@ FROM cells
 def _monthly_summary(warehouse: Warehouse, table: Table) -> DataFrame:
     monthly = table == REGION_MONTHLY
     flagged = F.count_if("congestion_flag") if table == CONGESTION_FLAGS else F.lit(None)
-    keys = (F.lit(table.name).alias("table_name"), REGION, *(MONTH if monthly else year_and_month()))
+    month = MONTH if monthly else year_and_month()
+    keys = (F.lit(table.name).alias("table_name"), REGION, *month)
     return (
         warehouse.read(table)
         .groupBy(*keys)
@@ -118,7 +119,7 @@ FROM months
 
 
 def gold_build_checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the reporting tables, and report whether each exists with rows and all its columns."""
+    """Rebuild the reporting tables, and report whether each exists with rows and all columns."""
     report = checks.rebuild_gold(warehouse_with_facts(spark, data_dir), strict=False)
     counted = report.withColumn("missing", F.array_size("missing"))
     return counted.withColumnRenamed("missing", "missing_columns")

@@ -151,7 +151,7 @@ LEFT JOIN latest USING (nb_scats_site, nb_detector)
 def dim_detector_upsert(
     spark: SparkSession, data_dir: str, second_load: datetime.date = datetime.date(2025, 1, 1)
 ) -> DataFrame:
-    """Store the detectors seen before `second_load`, then merge in the rest without changing ids."""
+    """Store the detectors seen before `second_load`, then merge in the rest, changing no id."""
     warehouse, rows = Warehouse.scratch(spark), dated_counts(spark, data_dir)
     silver.merge_detectors(warehouse, rows.where(F.col(DATE) < second_load))
     return silver.merge_detectors(warehouse, rows.where(F.col(DATE) >= second_load))

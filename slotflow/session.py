@@ -1,4 +1,4 @@
-"""Starting a Spark session for these jobs, and running independent jobs side by side on it."""
+"""Setting up a Spark session for these jobs, and running independent jobs side by side on it."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -7,38 +7,49 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs faster or tidier.
+# No result depends on these settings; they only make the jobs faster.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused into one method, an aggregate of 96 columns occupies the JVM's compiler for a minute,
+    # while all other code waits its turn. Wide operators are better off in many small methods.
+    "spark.sql.codegen.maxFields": "64",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A shuffled row is usually a whole day that becomes 96 rows afterwards, so a task should
     # receive fewer bytes than Spark assumes.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # The JVM never compiles longer methods, and expressions over 96 columns can exceed this.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Split a hot join key even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows reach a writer in date order, which Spark cannot see through the unpivot. Without this
     # it would sort all 96 rows of every day once more.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
+# These can only be given to a session as it starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 MAX_CONCURRENT_JOBS = 8
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session those of the recommended settings that nobody has set, and return it."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session, with the recommended settings wherever nothing else is set.
-
-    So `settings`, ``spark-submit --conf`` and the cluster's defaults all take precedence.
-    """
-    builder = SparkSession.builder.appName("slotflow").config("spark.ui.enabled", "false")
-    builder = builder.config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    """Start or join a `tuned` session. `settings` take precedence over all others."""
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("slotflow").config(map=options)
+    return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -186,7 +186,7 @@ class Warehouse:
 
     def create_view(self, name: str, query: str, temporary: bool = False) -> None:
         """Name a query, either in the database or, without a prefix, for this session only."""
-        view = f"TEMPORARY VIEW {quoted_name(name)}" if temporary else f"VIEW {self.qualified(name)}"
+        view = f"TEMP VIEW {quoted_name(name)}" if temporary else f"VIEW {self.qualified(name)}"
         self.spark.sql(f"CREATE OR REPLACE {view} AS {query}")
 
     def expose(self, *tables: Table) -> None:

@@ -124,7 +124,7 @@ def monitor_regions(
 def raise_alerts(
     warehouse: Warehouse, stream: DataFrame, records: DataFrame, thresholds: Thresholds = STANDARD
 ) -> DataStreamWriter:
-    """Append one graded alert per congested message to `ALERTS`, labelled from the lane register."""
+    """Append one graded alert per congested message to `ALERTS`, labelled from the register."""
 
     def alert(congested: DataFrame, batch_id: int) -> None:
         hours = partitions_of(congested, *_HOUR)
@@ -160,8 +160,9 @@ def track_episodes(
         )
         start = quarter_date(F.col("first_quarter"))
         reached = F.sequence(start, quarter_date(F.col("last_quarter") + 1))
-        reaching = overnight.withColumn(DATE, F.explode(reached)).where(in_partitions([DATE], touched))
-        days_after = {(date + datetime.timedelta(days=1),) for (date,) in touched if date < date.max}
+        spanned = overnight.withColumn(DATE, F.explode(reached))
+        reaching = spanned.where(in_partitions([DATE], touched))
+        days_after = {(date + datetime.timedelta(1),) for (date,) in touched if date < date.max}
         affected = touched | days_after | partitions_of(reaching, start)
 
         daytime = pieces.unionByName(pieces_on(affected - touched)).where(~touches_midnight())

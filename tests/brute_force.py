@@ -93,7 +93,8 @@ def adjusted_means(lanes: dict[Lane, Days]) -> dict[Lane, tuple[int, float, floa
         levels = {lane: sum(t.values()) / sum(map(factors.get, t)) for lane, t in used.items()}
         for date in factors:
             present = [lane for lane in used if date in used[lane]]
-            factors[date] = sum(used[lane][date] for lane in present) / sum(map(levels.get, present))
+            total = sum(used[lane][date] for lane in present)
+            factors[date] = total / sum(map(levels.get, present))
     scale = statistics.mean(factors.values())
     return {
         lane: (len(days), statistics.mean(days.values()), levels[lane] * scale)

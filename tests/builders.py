@@ -130,14 +130,14 @@ class Crash(Exception):
     """Stands for the loss of the whole job."""
 
 
-def crash_after_writing(warehouse: Warehouse, table: Table) -> None:
-    """Make the next write to the table take effect, and then end the job before it can go on."""
+def crash_after_writing(warehouse: Warehouse, table: Table | None = None) -> None:
+    """Let the next write to the table, or to any table, take effect, and then end the job."""
     insert = warehouse._insert
 
     def insert_and_crash(target: Table, rows: DataFrame, overwrite: bool) -> None:
         insert(target, rows, overwrite)
-        if target.name.removesuffix("__next") == table.name:
+        if table is None or target.name.removesuffix("__next") == table.name:
             warehouse._insert = insert
-            raise Crash(f"crashed after writing {table.name}")
+            raise Crash(f"crashed after writing {target.name}")
 
     warehouse._insert = insert_and_crash

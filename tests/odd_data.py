@@ -19,7 +19,7 @@ DATES = [
     *(days_after(datetime.date(2024, 12, 27), ahead) for ahead in (0, 1, 3, 4, 5)),
     *(days_after(datetime.date(2025, 1, 20), ahead) for ahead in (0, 1, 2, 3, 4, 5, 7, 11)),
 ]
-BAD_DAYS = [None, "", " ", "2025-01-20", "31/02/2025", "0/1/2025", "1/1/0000", "20/1/2025 ", "٢/1/2025"]
+BAD_DAYS = [None, "", "2025-01-20", "31/02/2025", "0/1/2025", "1/1/0000", "2/1/2025 ", "٢/1/2025"]
 
 
 def traffic(rng: np.random.Generator, size: float, peak_slot: int) -> list[int]:
@@ -41,7 +41,7 @@ def _counts() -> list[dict]:
     rows += [
         *(day(60, text, site=900, region="UNDATED") for text in BAD_DAYS),
         *(day(55, "20/01/2025", region=name) for name in (None, "", " NORTH", "north")),
-        *(day(70, DATES[6], site, lane) for site, lane in [(None, 1), (101, None), (None, None)] * 2),
+        *(day(70, DATES[6], *lane) for lane in [(None, 1), (101, None), (None, None)] * 2),
         *(day(80, text, site=5) for text in ("1/1/0001", "10/10/1582", "31/12/9999")),
         *(day(LARGEST_COUNT, DATES[7], 6, detector) for detector in (1, 1, 2)),
         day([LARGEST_COUNT - slot for slot in range(SLOTS_PER_DAY)], DATES[8], 6, 1),

@@ -37,7 +37,8 @@ def test_a_landed_day_has_its_name_rows_and_regions(warehouse, tmp_path, rows):
 def test_each_file_is_read_by_its_own_header(warehouse, tmp_path):
     write_csv(tmp_path / "counts_1.csv", csv_lines([day({0: 1, 95: -2})]), line_end="\r\n")
     backwards = ["weather", *reversed(RAW_TYPES)]
-    write_csv(tmp_path / "deep" / "counts_2.csv", csv_lines([day({0: 3}, weather="wet")], backwards))
+    lines = csv_lines([day({0: 3}, weather="wet")], backwards)
+    write_csv(tmp_path / "deep" / "counts_2.csv", lines)
     bronze.ingest_csv(warehouse, str(tmp_path))
     assert tuples(warehouse.read(RAW), "file_id", "v00", "v95", "ds_remark", "extra_columns") == [
         (1, 1, -2, None, {}),
@@ -46,7 +47,7 @@ def test_each_file_is_read_by_its_own_header(warehouse, tmp_path):
 
 
 def test_a_large_file_is_read_by_many_tasks(spark, warehouse, tmp_path):
-    path = write_csv(tmp_path / "counts.csv", csv_lines(day(site, site=site) for site in range(300)))
+    path = write_csv(tmp_path / "counts.csv", csv_lines(day(n, site=n) for n in range(300)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         assert read_lines(spark, path).select("block_start").distinct().count() > 4
         load = bronze.ingest_csv(warehouse, path)
@@ -55,7 +56,8 @@ def test_a_large_file_is_read_by_many_tasks(spark, warehouse, tmp_path):
 
 
 def test_a_rerun_replaces_its_dates_and_its_quarantine(warehouse, tmp_path):
-    bronze.ingest_csv(warehouse, write_csv(tmp_path / "a.csv", csv_lines([day(1), day(1, TUESDAY)])))
+    two_days = csv_lines([day(1), day(1, TUESDAY)])
+    bronze.ingest_csv(warehouse, write_csv(tmp_path / "a.csv", two_days))
     monday = data_files(warehouse, RAW, f"date={MONDAY}")
     for lines in (csv_lines([day(2, TUESDAY), day(2, "soon")]), csv_lines([day(3, TUESDAY)])):
         bronze.ingest_csv(warehouse, write_csv(tmp_path / "b.csv", lines))

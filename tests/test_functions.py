@@ -23,7 +23,7 @@ def evaluate(spark, expression, values, kind="string"):
 
 def test_days_parse_as_in_the_gregorian_calendar(spark):
     numbers = ["0", "1", "02", "4", "10", "12", "13", "28", "29", "30", "31", "32", "001", "", "+1"]
-    years = ["0000", "0001", "1582", "1900", "2000", "2024", "2025", "9999", "25", "2025\n", "12025"]
+    years = [*"0000 0001 1582 1900 2000 2024 2025 9999 25 12025".split(), "2025\n"]
     texts = [None, *map("/".join, itertools.product(numbers, numbers, years))]
     assert evaluate(spark, dates.parse_day, texts) == list(map(brute_force.real_day, texts))
 

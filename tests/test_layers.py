@@ -1,6 +1,7 @@
 """Jobs over stored layers: rebuilds, daily refreshes, backfills, checks and layouts."""
 
 import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from slotflow.functions.congestion import Thresholds
 from slotflow.operators.cleaning import dated
 from slotflow.plans import backfill, bronze, checks, gold, layers, serving, silver
 from slotflow.schema import REGISTER_SCHEMA
+from slotflow.session import run_together
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import (
     CONGESTION_FLAGS,
@@ -47,7 +49,8 @@ HISTORY = [
 
 def contents(warehouse):
     """The rows of all Silver and Gold tables, without the ids that depend on the order of loads."""
-    return {table: tuples(warehouse.read(table).drop("detector_id")) for table in SILVER + GOLD}
+    reads = (partial(tuples, warehouse.read(table).drop("detector_id")) for table in SILVER + GOLD)
+    return dict(zip(SILVER + GOLD, run_together(warehouse.spark, *reads)))
 
 
 def built_from(spark, rows):
@@ -191,7 +194,7 @@ def test_a_lookup_opens_no_file_of_another_date(spark, warehouse):
 
 
 def test_z_order_keeps_the_facts_and_lets_any_filter_skip_most_files(spark, warehouse):
-    lanes = [(site, detector) for site in range(12) for detector in range(1, 7)] + [(None, None)] * 2
+    lanes = [(site, lane) for site in range(12) for lane in range(1, 7)] + [(None, None)] * 2
     rows = [day(3, date, *lane) for lane in lanes for date in (MONDAY, TUESDAY, NEW_YEARS_EVE)]
     silver.build_facts(warehouse, dated(frame(spark, rows)))
     serving.zorder_facts(warehouse)

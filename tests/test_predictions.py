@@ -64,7 +64,8 @@ def test_the_forecast_beats_each_lanes_hourly_mean(spark, folders):
                 means[*lane, hour] = statistics.fmean(volumes)
     rows = models.detector_volume_forecast(spark, folders["medium"]).dropna()
     rows = [row for row in tuples(rows.drop("date")) if row[:3] in means]
-    assert mean_error(row[3:] for row in rows) <= 0.8 * mean_error((r[3], means[r[:3]]) for r in rows)
+    ours = mean_error(row[3:] for row in rows)
+    assert ours <= 0.8 * mean_error((row[3], means[row[:3]]) for row in rows)
 
 
 def test_an_early_warning_depends_on_nothing_after_its_slot(spark):

@@ -30,7 +30,8 @@ def test_null_keys_match_each_other(spark):
 
 def test_only_a_side_that_measures_small_is_broadcast(spark):
     def joined(max_bytes):
-        return spark.range(1000).join(relational.broadcast_if_small(spark.range(50), max_bytes), "id")
+        side = relational.broadcast_if_small(spark.range(50), max_bytes)
+        return spark.range(1000).join(side, "id")
 
     assert "BroadcastHashJoin" in physical_plan(joined(10_000))
     assert "Broadcast" not in physical_plan(joined(100))

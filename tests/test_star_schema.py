@@ -16,7 +16,8 @@ MAY_DAY = datetime.date(2025, 5, 1)
 
 def test_fault_codes_become_zero_and_missing_counts_stay(spark):
     raw = frame(spark, [day({0: -3, 2: 7}, ct_alarms=-1)])
-    assert tuples(cleaning.clean_negatives(raw), "v00", "v01", "v02", "ct_alarms") == [(0, None, 7, -1)]
+    cleaned = cleaning.clean_negatives(raw)
+    assert tuples(cleaned, "v00", "v01", "v02", "ct_alarms") == [(0, None, 7, -1)]
     facts = tuples(cleaning.facts(dated(raw)), "hour", "volume")
     assert facts == [(0, 0), (1, None), (2, 7), *((slot, None) for slot in range(3, 96))]
 
@@ -29,7 +30,8 @@ def test_the_fact_id_is_a_digest_of_the_key(spark):
 
 def test_a_null_key_part_is_left_out_of_the_fact_id(spark):
     facts = cleaning.facts(dated(frame(spark, [day(date=MAY_DAY, detector=None)])))
-    assert facts.where("hour = 3").first().fact_id == hashlib.sha256(b"100-2025-05-01-3").hexdigest()
+    digest = hashlib.sha256(b"100-2025-05-01-3").hexdigest()
+    assert tuples(facts.where("hour = 3"), "fact_id") == [(digest,)]
 
 
 def test_inferred_types_are_conformed_to_the_declared_ones(spark):
@@ -54,14 +56,15 @@ def test_cells_add_repeats_and_readings_do_not(spark):
 
 def test_congestion_is_judged_on_the_sum_of_repeats(spark):
     flags = gold.congestion_flags(days.cells(dated(frame(spark, [day({0: 40})] * 2))))
-    assert tuples(flags, "time_label", "hourly_volume", "congestion_flag", "congestion_level")[:2] == [
+    assert tuples(flags, *flags.columns[-4:])[:2] == [
         ("00:00", 80, True, "Medium"),
         ("00:15", None, False, "Normal"),
     ]
 
 
 def test_a_month_without_any_count_has_no_volume(spark):
-    raw = frame(spark, [day(None, "1/5/2025"), day(-1, "1/6/2025"), day(2, "1/6/2025", region=None)])
+    june = [day(-1, "1/6/2025"), day(2, "1/6/2025", region=None)]
+    raw = frame(spark, [day(None, "1/5/2025"), *june])
     assert tuples(gold.region_monthly(dated(raw))) == [
         (None, 2025, 6, 192),
         ("NORTH", 2025, 5, None),

@@ -57,7 +57,11 @@ def test_clipped_baselines_match_brute_force(spark, folder, lanes):
 
 @pytest.mark.parametrize(
     ("values", "passes", "kept"),
-    [([0] * 9 + [7], 0, 10), ([0] * 10 + [7], 1, 10), ([0] * 12 + [5**n for n in range(13)], 10, 15)],
+    [
+        ([0] * 9 + [7], 0, 10),
+        ([0] * 10 + [7], 1, 10),
+        ([0] * 12 + [5**n for n in range(13)], 10, 15),
+    ],
     ids=["exactly three deviations", "just beyond", "out of passes"],
 )
 def test_where_clipping_stops(spark, values, passes, kept):
@@ -143,7 +147,8 @@ def test_a_few_distinct_profiles_get_a_cluster_each(spark):
 def assert_near(rows, shapes, slack):
     found = by_key(rows, 3)
     for lane, shape in shapes.items():
-        true = sorted(math.dist(shape, shapes[other]) for other in shapes if other[0] != lane[0])[:5]
+        candidates = (shapes[other] for other in shapes if other[0] != lane[0])
+        true = sorted(math.dist(shape, candidate) for candidate in candidates)[:5]
         matches = [found.pop((*lane, rank + 1)) for rank in range(len(true))]
         others, distances = [match[:2] for match in matches], [match[2] for match in matches]
         assert len(set(others)) == len(true) and lane[0] not in dict(others)

@@ -74,7 +74,7 @@ REPLAYS = {
 
 
 class Stream:
-    """A job with a landing folder. Each `send` is one run of it, from its stored state alone."""
+    """A job with a landing folder. Every run starts from its stored state alone."""
 
     def __init__(self, warehouse, job, dataset, *arguments):
         self.warehouse, self.job, self.arguments = warehouse, job, arguments
@@ -82,8 +82,11 @@ class Stream:
 
     def send(self, *rows):
         deliver(self.folder, rows, self.columns)
+        self.run()
+
+    def run(self):
         source = stream_parquet(self.warehouse.spark, str(self.folder), self.columns)
-        return drain(self.job(self.warehouse, source, *self.arguments))
+        drain(self.job(self.warehouse, source, *self.arguments))
 
 
 def run_case(spark, folders, job):
@@ -100,11 +103,11 @@ def run_case(spark, folders, job):
     rows = random.Random(6).sample(odd_data.DATASETS[dataset], len(odd_data.DATASETS[dataset]))
     stream = Stream(warehouse, job, dataset, *arguments)
     stream.send(*rows[0::3])
-    crash_after_writing(warehouse, next(iter(tables.values())))
-    with pytest.raises(StreamingQueryException, match="crashed after writing"):
-        stream.send(*rows[1::3])
-    stream.send()
-    stream.send(*rows[2::3])
+    for arriving, written in [(rows[1::3], next(iter(tables.values()))), (rows[2::3], None)]:
+        crash_after_writing(warehouse, written)
+        with pytest.raises(StreamingQueryException, match="crashed after writing"):
+            stream.send(*arriving)
+        stream.run()
 
     for query, table in tables.items():
         statement = defining_sql(query)
@@ -114,7 +117,7 @@ def run_case(spark, folders, job):
 
 
 @pytest.mark.parametrize("case", REPLAYS, ids=lambda job: job.__name__)
-def test_shuffled_batches_and_a_crash_give_the_batch_result(started, case):
+def test_shuffled_batches_and_crashes_give_the_batch_result(started, case):
     started[case].result()
 
 

@@ -11,15 +11,7 @@ from slotflow.sources.exports import export_by_month
 from slotflow.sources.scratch import shared_folder
 from slotflow.sources.warehouse import Warehouse, scratch_scope
 from slotflow.tables import Table
-from tests.builders import (
-    MONDAY,
-    Crash,
-    data_files,
-    days_after,
-    folder_of,
-    frame,
-    tuples,
-)
+from tests.builders import MONDAY, Crash, data_files, days_after, folder_of, tuples
 
 PLAIN = Table("plain")
 FIXED = Table("fixed", fixed_schema=True)
@@ -135,7 +127,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_export_keeps_odd_text_and_replaces_the_last_one(spark, tmp_path, file_format):
     def export(date):
         names = [None, "", " padded ", 'a,"b"', "two\nlines"]
-        rows = frame(spark, [{"name": name, "date": date} for name in names], "name string, date date")
+        rows = spark.createDataFrame([(name, date) for name in names], "name string, date date")
         assert tuples(export_by_month(rows, str(tmp_path), "names", file_format)) == tuples(rows)
 
     export(MONDAY)
