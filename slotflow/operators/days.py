@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.arrays import array_total_if_complete
 from slotflow.functions.slots import per_slot, slot_sums
-from slotflow.operators.relational import evaluate_once
+from slotflow.operators.relational import broadcast_calendar, evaluate_once
 from slotflow.schema import (
     DATE,
     DETECTOR,
@@ -31,6 +31,9 @@ from slotflow.schema import (
     SLOTS_PER_HOUR,
 )
 
+# With so many shuffle partitions, dates seldom share one, and can be packed into even tasks.
+_MIN_DATE_PARTITIONS = 256
+
 
 def sum_slots(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group of dated raw rows, each slot's clamped sum in ``volumes``."""
@@ -91,11 +94,28 @@ def lane_slots(days: DataFrame, *keep: Column | str) -> DataFrame:
     return slots.where(F.col("volume").isNotNull())
 
 
-def arrange_by_date(days: DataFrame) -> DataFrame:
+def arrange_by_date(days: DataFrame, *split_by: str) -> DataFrame:
     """Lay out rows for a table that is partitioned by date, before they are expanded.
 
     A rebalance gives a small date one file and splits a large one over many tasks. The order
     within a file lets a filter on region or site skip row groups.
     """
     order = [key for key in REGION_LANE if key in days.columns]
-    return days.hint("rebalance", DATE).sortWithinPartitions(DATE, *order)
+    configured = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    balanced = days.hint("rebalance", max(configured, _MIN_DATE_PARTITIONS), DATE, *split_by)
+    return balanced.sortWithinPartitions(DATE, *order)
+
+
+def spread_by_date(rows: DataFrame, min_rows_per_piece: int = 10_000) -> DataFrame:
+    """`arrange_by_date` for raw rows, with outsized dates cut into pieces of the usual size.
+
+    A rebalance goes by compressed bytes, and so overlooks a date that is full of copies of one
+    row. Here rows are counted instead, and copies are told apart by the split they were read from.
+    """
+    sizes = rows.groupBy(DATE).count()
+    usual = sizes.agg(F.greatest(F.median("count"), F.lit(min_rows_per_piece))).scalar()
+    count = F.greatest(F.floor(F.col("count") / usual), F.lit(1))
+    pieces = sizes.select(DATE, count.alias("pieces"))
+    piece = F.pmod(F.hash(SITE).cast("bigint") + F.spark_partition_id(), "pieces")
+    salted = rows.join(broadcast_calendar(pieces), DATE).withColumn("piece", piece)
+    return arrange_by_date(salted, "piece").drop("piece", "pieces")

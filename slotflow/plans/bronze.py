@@ -19,7 +19,7 @@ from slotflow.functions.dates import raw_table_name
 from slotflow.functions.slots import total_volume
 from slotflow.operators import deliveries
 from slotflow.operators.cleaning import as_stored, conform, dated, undated, with_date
-from slotflow.operators.days import arrange_by_date
+from slotflow.operators.days import arrange_by_date, spread_by_date
 from slotflow.operators.relational import broadcast_if_small
 from slotflow.schema import DATE, DAY_TEXT, REGION
 from slotflow.session import run_together
@@ -88,7 +88,7 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, load_id: str, strict: bool =
     counts, _, _ = run_together(
         warehouse.spark,
         lambda: _rows_per_date(with_date(raw)),
-        lambda: warehouse.replace_partitions(RAW, as_stored(arrange_by_date(dated(raw)))),
+        lambda: warehouse.replace_partitions(RAW, as_stored(spread_by_date(dated(raw)))),
         lambda: quarantine_undated(warehouse, raw, load_id),
     )
     quarantined = counts.pop(None, 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotflow.operators import dimensions, register
 from slotflow.operators.cleaning import conform, dated, facts
-from slotflow.operators.days import arrange_by_date
+from slotflow.operators.days import spread_by_date
 from slotflow.plans.bronze import quarantine_undated, require_dates
 from slotflow.schema import DATE
 from slotflow.session import run_together
@@ -28,7 +28,7 @@ from slotflow.tables import (
 
 def build_facts(warehouse: Warehouse, rows: DataFrame) -> None:
     """Overwrite the fact table from dated raw rows. They are shuffled before they are unpivoted."""
-    warehouse.overwrite(FACT, facts(arrange_by_date(rows)))
+    warehouse.overwrite(FACT, facts(spread_by_date(rows)))
 
 
 def build_silver(warehouse: Warehouse, raw_table: str = RAW.name, strict: bool = False) -> None:
@@ -81,7 +81,7 @@ def refresh_silver(warehouse: Warehouse, dates: Collection[Partition]) -> None:
     """Replace the facts of the given dates from the raw table, and keep the dimensions in step."""
 
     def refresh_facts() -> None:
-        warehouse.replace_partitions(FACT, facts(arrange_by_date(warehouse.read(RAW, dates))))
+        warehouse.replace_partitions(FACT, facts(spread_by_date(warehouse.read(RAW, dates))))
 
     def refresh_dimensions() -> None:
         rows = warehouse.read(RAW, dates_in(months_of(dates)))
