@@ -23,7 +23,6 @@ from slotflow.schema import (
     DETECTOR,
     LANE,
     LANE_DAY,
-    REGION,
     REGION_LANE,
     REGION_LANE_DAY,
     SITE,
@@ -60,9 +59,9 @@ def cells_from_facts(facts: DataFrame) -> DataFrame:
     return stretches.groupBy(*REGION_LANE_DAY).agg(day.alias("volumes"))
 
 
-def region_days(lane_cells: DataFrame) -> DataFrame:
-    """Add up `cells` to one row per region and date."""
-    return lane_cells.groupBy(REGION, DATE).agg(per_slot("sum(volumes[{slot}])").alias("volumes"))
+def add_up(days: DataFrame, *keys: str) -> DataFrame:
+    """Per group of days in array form, each slot's sum in ``volumes``."""
+    return days.groupBy(*keys).agg(per_slot("sum(volumes[{slot}])").alias("volumes"))
 
 
 def identified(rows: DataFrame) -> DataFrame:

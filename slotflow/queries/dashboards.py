@@ -8,7 +8,7 @@ from slotflow.queries import sql_terms as sql
 from slotflow.queries.inputs import count_cells, count_readings, dated_counts, stored
 from slotflow.sources.datasets import REGISTER
 from slotflow.sources.exports import export_by_month
-from slotflow.sources.scratch import new_folder
+from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import CONGESTED_LANE_SKETCHES
 
 
@@ -82,7 +82,7 @@ GROUP BY ALL
 def region_hour_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the volumes by region, date and clock hour, and return them as read back."""
     matrix = traffic.region_hour_matrix(dated_counts(spark, data_dir))
-    return export_by_month(matrix, new_folder(spark, "exports"), "region_hour_matrix")
+    return export_by_month(matrix, Warehouse.scratch(spark).location, "region_hour_matrix")
 
 
 _HOUR_SUMS = (f"sum(volume) FILTER (hour // 4 = {h})::BIGINT AS h{h:02d}" for h in range(24))

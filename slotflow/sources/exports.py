@@ -1,8 +1,12 @@
 """Files for dashboard tools that cannot read the warehouse."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotflow.errors import SlotflowError
 from slotflow.schema import DATE
 
 # With these, null, the empty string, padding and line breaks in text all survive a CSV file.
@@ -20,15 +24,31 @@ _FORMAT_OPTIONS = {
 # some other text is declared to mean null.
 _READ_OPTIONS = {"csv": {"nullValue": "\u0000"}}
 
+_EXPORTED_FILE = re.compile(r"/export_month=[^/]+/part-[^/]+$")
+
+
+def _require_nothing_but_an_export(spark: SparkSession, path: str) -> None:
+    try:
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return
+        raise
+    for file in files:
+        if not _EXPORTED_FILE.search(file):
+            raise SlotflowError(f"{path} cannot be replaced: {file} is not part of an export")
+
 
 def export_by_month(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Write dated rows to ``<folder>/<name>/export_month=yyyy-MM`` and return them as read back.
 
-    The export replaces an earlier one of that name entirely, months that it lacks included.
+    The export replaces an earlier one of that name entirely, months that it lacks included. A
+    folder that holds any other files is refused.
     """
     path = f"{folder}/{name}"
+    _require_nothing_but_an_export(rows.sparkSession, path)
     options = _FORMAT_OPTIONS.get(file_format, {})
     monthly = rows.withColumn("export_month", F.substring(F.col(DATE).cast("string"), 1, 7))
     (

@@ -1,7 +1,9 @@
-"""Jobs on the real-time feed. Their results depend neither on the order nor on the batching of it.
+"""Jobs on the real-time feed.
 
-Each job logs the messages that it needs under the clock hour that they are about. A micro-batch
-then recomputes only the hours that it touches, which for a punctual feed is one or two.
+Most of them log the messages that they need under the clock hour that those are about. A
+micro-batch then recomputes only the hours that it touches, which for a punctual feed is one or two,
+and the results depend neither on the order nor on the batching of the feed. `report_silence` is
+about the passing of time itself, and so uses a watermark instead.
 """
 
 import datetime

@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # A local disk lists its folders faster than tasks can be started to do so.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",

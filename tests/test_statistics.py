@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotflow.models import baselines, levels, neighbours, profiles
@@ -172,6 +173,20 @@ def test_an_exact_search_survives_a_huge_site_and_many_copies(spark):
     assert_near(neighbours.similar_lanes(rows, slack=1, block_rows=40).collect(), shapes, slack=1)
 
 
+def test_among_many_lanes_nearly_all_neighbours_are_still_close(spark):
+    rng = np.random.default_rng(7)
+    kinds = rng.dirichlet(np.full(24, 2), 4)
+    points = rng.dirichlet(np.full(4, 0.5), 30_000) @ kinds + rng.normal(0, 0.002, (30_000, 24))
+    lanes = pa.table([np.arange(30_000), np.ones(30_000), list(points)], names=[*LANE, "profile"])
+    found = neighbours.similar_lanes(spark.createDataFrame(lanes, PROFILE_SCHEMA))
+    distances = found.toArrow().sort_by("nb_scats_site")["distance"].to_numpy().reshape(-1, 5)
+
+    checked = rng.choice(len(points), 300)
+    fifth = [np.sort(np.linalg.norm(points - points[lane], axis=1))[5] for lane in checked]
+    assert len(distances) == len(points)
+    assert (distances[checked] <= 1.1 * np.array(fifth)[:, None]).mean() >= 0.97
+
+
 def test_lanes_of_a_lone_site_have_no_stand_ins(spark):
     rows = spark.createDataFrame([(1, n, np.eye(24)[n].tolist()) for n in range(3)], PROFILE_SCHEMA)
     assert neighbours.similar_lanes(rows).isEmpty()

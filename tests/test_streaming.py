@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from slotflow.operators import days, gold
+from slotflow.operators.cleaning import dated
+from slotflow.plans import silver
 from slotflow.queries.catalog import defining_sql
 from slotflow.queries.inputs import count_readings, dated_counts, landed_rows
 from slotflow.sources.datasets import COUNTS, FEED, REGISTER, RELOADS, Dataset, stream_parquet
@@ -35,6 +37,7 @@ from tests.builders import (
     days_after,
     deliver,
     folder_of,
+    frame,
     message,
     readings_of,
     tuples,
@@ -155,6 +158,13 @@ def test_files_are_landed_once_across_a_crash(warehouse, folders, tmp_path):
     assert_matches_sql(landed_rows(warehouse), defining_sql("stream_bronze_ingest"), folders["odd"])
 
 
+def test_a_stream_refuses_facts_that_a_batch_job_built(spark, warehouse):
+    silver.build_facts(warehouse, dated(frame(spark, [day()])))
+    with pytest.raises(StreamingQueryException, match="built by a batch job"):
+        Stream(warehouse, daily.maintain_layers, COUNTS).send(day())
+    assert warehouse.read(FACT).count() == 96 and not warehouse.exists(REGION_HOURLY)
+
+
 def test_late_messages_join_split_and_remove_an_overnight_episode(warehouse):
     def lengths():
         return [slots for (slots,) in tuples(warehouse.read(live.EPISODES), "slot_count")]

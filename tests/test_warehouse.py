@@ -1,6 +1,6 @@
 """Stored tables: overwrites, replaced partitions, and what is left when a write fails."""
 
-from types import SimpleNamespace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from slotflow.errors import MissingTableError, SchemaChangeError, SlotflowError
 from slotflow.sources.exports import export_by_month
-from slotflow.sources.scratch import shared_folder
 from slotflow.sources.warehouse import Warehouse, scratch_scope
 from slotflow.tables import Table
-from tests.builders import MONDAY, Crash, data_files, days_after, folder_of, tuples
+from tests.builders import MONDAY, Crash, data_files, days_after, folder_of, tuples, write_csv
 
 PLAIN = Table("plain")
 FIXED = Table("fixed", fixed_schema=True)
@@ -113,16 +112,6 @@ def test_a_scope_drops_only_the_warehouses_made_within_it(spark, warehouse):
     assert folder_of(warehouse).exists() and not folder_of(inner).exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "/shared/"})) == "/shared"
-    with pytest.raises(SlotflowError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session({}))
-
-
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_an_export_keeps_odd_text_and_replaces_the_last_one(spark, tmp_path, file_format):
     def export(date):
@@ -133,3 +122,10 @@ def test_an_export_keeps_odd_text_and_replaces_the_last_one(spark, tmp_path, fil
     export(MONDAY)
     export(days_after(MONDAY, 31))
     assert [path.name for path in tmp_path.glob("names/export_*")] == ["export_month=2025-02"]
+
+
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    notes = Path(write_csv(tmp_path / "names" / "notes.csv", ["keep"]))
+    with pytest.raises(SlotflowError, match="notes.csv"):
+        export_by_month(spark.createDataFrame([(MONDAY,)], "date date"), str(tmp_path), "names")
+    assert notes.exists()
