@@ -26,6 +26,8 @@ from slotflow.tables import FACT, RAW
 
 Options = argparse.Namespace
 
+_CSV_STREAMS = {"bronze": daily.ingest_files, "files": daily.load_files}
+
 # The streaming jobs that need nothing but a folder of Parquet files, with the schema of those.
 _PARQUET_STREAMS = {
     "silver": (daily.append_distinct_facts, RAW_SCHEMA),
@@ -152,8 +154,8 @@ def _baselines(options: Options) -> None:
 
 
 def _stream_writer(warehouse: Warehouse, options: Options) -> DataStreamWriter:
-    if options.job == "bronze":
-        return daily.ingest_files(warehouse, options.path)
+    if options.job in _CSV_STREAMS:
+        return _CSV_STREAMS[options.job](warehouse, options.path)
     if options.job == "alerts":
         if not options.register:
             raise SlotflowError("alerts are labelled from the lane register; give --register")
@@ -198,7 +200,7 @@ _ARGUMENTS = {
     "path": {"help": "the file or folder"},
     "rows": {"type": int, "help": "the expected number of rows"},
     "name": {"choices": catalog.QUERIES, "metavar": "name", "help": "one of those in 'list'"},
-    "job": {"choices": ["bronze", "alerts", *_PARQUET_STREAMS]},
+    "job": {"choices": [*_CSV_STREAMS, *_PARQUET_STREAMS, "alerts"]},
     "--strict": {"action": "store_true", "help": "fail on bad rows instead of reporting them"},
     "--infer": {"action": "store_true", "help": "infer types; all files must share one header"},
     "--rebuild": {"action": "store_true", "help": "drop the tables first and check them after"},

@@ -88,7 +88,7 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, load_id: str, strict: bool =
     counts, _, _ = run_together(
         warehouse.spark,
         lambda: _rows_per_date(with_date(raw)),
-        lambda: warehouse.replace_partitions(RAW, as_stored(spread_by_date(dated(raw)))),
+        lambda: warehouse.replace_partitions(RAW, spread_by_date(as_stored(dated(raw)))),
         lambda: quarantine_undated(warehouse, raw, load_id),
     )
     quarantined = counts.pop(None, 0)

@@ -36,12 +36,16 @@ def restored_deliveries(warehouse: Warehouse, data_dir: str) -> str:
     return folder
 
 
+def streamed(warehouse: Warehouse, table: Table, columns: str) -> DataFrame:
+    """A table that the first arriving file creates; until then, no rows of the DDL `columns`."""
+    if warehouse.exists(table):
+        return warehouse.read(table)
+    return warehouse.spark.createDataFrame([], columns)
+
+
 def landed_rows(warehouse: Warehouse) -> DataFrame:
     """The rows that files have brought into the raw table, with their counts packed into text."""
-    if warehouse.exists(RAW):
-        rows = warehouse.read(RAW)
-    else:
-        rows = warehouse.spark.createDataFrame([], f"file_id bigint, {RAW_SCHEMA}, {DATE} date")
+    rows = streamed(warehouse, RAW, f"file_id bigint, {RAW_SCHEMA}, {DATE} date")
     return pack_slots(rows).select("file_id", *PACKED_ROW, DATE)
 
 

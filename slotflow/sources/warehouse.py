@@ -31,6 +31,8 @@ _FORMAT_OPTIONS = {
     },
 }
 
+_WRITER = "slotflow.writer"
+
 _scratch_databases: list[str] = []
 
 
@@ -180,6 +182,15 @@ class Warehouse:
             self._drop(_successor(table))
             self._drop(table)
 
+    def claim(self, table: Table, writer: str) -> str:
+        """Record `writer` as the table's one writer unless it has one, and return whose it is."""
+        name = self.qualified(table.name)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if _WRITER not in properties:
+            mark = _option_list({_WRITER: writer})
+            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({mark})")
+        return properties.get(_WRITER, writer)
+
     def link(self, name: str, path: str) -> None:
         """Make Parquet files readable under a name, without copying or owning them."""
         self.create_view(name, f"SELECT * FROM parquet.{quoted_name(path)}")

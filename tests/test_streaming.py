@@ -24,7 +24,6 @@ from slotflow.tables import (
     DIM_SITE,
     DIM_TIME,
     FACT,
-    RAW,
     REGION_HOURLY,
     REGION_MONTHLY,
     Table,
@@ -143,19 +142,27 @@ def test_untimely_messages_are_set_aside_with_their_reason(started, case):
     assert dict(reasons.collect()) == expected
 
 
-def test_files_are_landed_once_across_a_crash(warehouse, folders, tmp_path):
+def test_files_count_once_in_every_layer_across_a_crash(warehouse, folders, tmp_path):
     def send(numbers):
         for number in numbers:
             write_csv(tmp_path / f"counts_{number}.csv", odd_data.FILES[number])
-        drain(daily.ingest_files(warehouse, str(tmp_path)))
+        drain(daily.load_files(warehouse, str(tmp_path)))
 
-    numbers = range(len(odd_data.FILES))
+    numbers, odd = range(len(odd_data.FILES)), folders["odd"]
     send(numbers[0::3])
-    crash_after_writing(warehouse, RAW)
+    crash_after_writing(warehouse, FACT)
     with pytest.raises(StreamingQueryException, match="crashed after writing"):
         send(numbers[1::3])
     send(numbers[2::3])
-    assert_matches_sql(landed_rows(warehouse), defining_sql("stream_bronze_ingest"), folders["odd"])
+    assert_matches_sql(landed_rows(warehouse), defining_sql("stream_bronze_ingest"), odd)
+    assert_matches_sql(warehouse.read(REGION_HOURLY), defining_sql("stream_csv_to_gold"), odd)
+
+
+def test_a_second_stream_cannot_overwrite_the_batches_of_the_first(warehouse):
+    Stream(warehouse, daily.append_distinct_facts, COUNTS).send(day(1), day(1))
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        Stream(warehouse, daily.maintain_layers, COUNTS).run()
+    assert warehouse.read(FACT).count() == 96 and not warehouse.exists(REGION_HOURLY)
 
 
 def test_a_stream_refuses_facts_that_a_batch_job_built(spark, warehouse):
