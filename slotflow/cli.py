@@ -12,14 +12,15 @@ from slotflow.errors import SlotflowError
 from slotflow.functions.congestion import STANDARD, Thresholds
 from slotflow.operators import days, traffic
 from slotflow.operators.cleaning import dated
-from slotflow.plans import backfill, bronze, checks, gold, layers, serving, silver
+from slotflow.plans import bronze, checks, gold, layers, serving, silver
+from slotflow.plans.backfill import Backfill
 from slotflow.queries import catalog
 from slotflow.schema import FEED_SCHEMA, RAW_SCHEMA, REGISTER_SCHEMA, RELOAD_SCHEMA
 from slotflow.session import build_session
 from slotflow.sources.csv_files import read_inferred
 from slotflow.sources.datasets import stream_parquet
 from slotflow.sources.exports import export_by_month
-from slotflow.sources.warehouse import Warehouse, scratch_scope
+from slotflow.sources.warehouse import FORMAT_OPTIONS, Warehouse, scratch_scope
 from slotflow.streaming import daily, live
 from slotflow.streaming.batches import drain
 from slotflow.tables import FACT, RAW
@@ -56,7 +57,8 @@ def _show(report: DataFrame) -> None:
     report.show(50, truncate=False)
 
 
-def _report(load: bronze.Load) -> None:
+def _announce(warehouse: Warehouse, load: bronze.Load) -> None:
+    bronze.publish_days(warehouse, only=load.dates)
     print(f"{load.accepted} rows on {len(load.dates)} dates, {load.quarantined} quarantined")
 
 
@@ -68,8 +70,7 @@ def _bronze(options: Options) -> None:
         load = bronze.load_rows(warehouse, rows, bronze.load_id_of(options.path), options.strict)
     else:
         load = bronze.ingest_csv(warehouse, options.path, options.strict)
-    bronze.publish_days(warehouse, only=load.dates)
-    _report(load)
+    _announce(warehouse, load)
 
 
 def _silver(options: Options) -> None:
@@ -92,21 +93,25 @@ def _gold(options: Options) -> None:
 def _build(options: Options) -> None:
     """land a CSV file or folder, then rebuild Silver and Gold entirely"""
     warehouse = _warehouse(options)
-    _report(layers.build_from_csv(warehouse, options.path, options.strict, options.thresholds))
+    load = layers.build_from_csv(warehouse, options.path, options.strict, options.thresholds)
+    _announce(warehouse, load)
 
 
 def _load(options: Options) -> None:
     """land a CSV file or folder, and bring only its dates up to date in all layers"""
     warehouse = _warehouse(options)
-    _report(layers.load_csv_days(warehouse, options.path, options.strict, options.thresholds))
+    load = layers.load_csv_days(warehouse, options.path, options.strict, options.thresholds)
+    _announce(warehouse, load)
 
 
 def _backfill(options: Options) -> None:
     """load a history of raw rows in Parquet month by month, resuming where it last stopped"""
     warehouse = _warehouse(options)
     history = warehouse.spark.read.parquet(options.path)
-    for step in backfill.backfill(warehouse, history, options.max_steps, options.thresholds):
+    backfill = Backfill(warehouse, history, bronze.load_id_of(options.path), options.thresholds)
+    for step in backfill.run(options.max_steps):
         print(f"finished {step.layer} of {step.year}-{step.month:02d}")
+    bronze.publish_days(warehouse)
 
 
 def _expect(options: Options) -> None:
@@ -240,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--database", default="traffic", help="the database that holds the tables")
     parser.add_argument("--location", help="the folder of the database, if it is new")
-    parser.add_argument("--table-format", default="parquet", help="the file format of new tables")
+    parser.add_argument("--table-format", default="parquet", choices=FORMAT_OPTIONS)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -114,8 +114,8 @@ def raw_rows(accepted: DataFrame) -> DataFrame:
 
 
 def load_id_of(path: str) -> str:
-    """The id under which a load of files is quarantined, which is the same on every rerun."""
-    return "files-" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
+    """An id for the load of a file or folder, which is the same on every rerun."""
+    return "files_" + hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:16]
 
 
 def ingest_csv(warehouse: Warehouse, path: str, strict: bool = False) -> Load:

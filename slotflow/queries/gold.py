@@ -7,7 +7,8 @@ from slotflow.functions.dates import year_and_month
 from slotflow.operators import gold
 from slotflow.operators.days import arrange_by_date, sum_slots
 from slotflow.operators.relational import union_all
-from slotflow.plans import backfill, checks, layers
+from slotflow.plans import checks, layers
+from slotflow.plans.backfill import Backfill
 from slotflow.plans.bronze import numbered_loads
 from slotflow.plans.gold import build_gold
 from slotflow.queries import sql_terms as sql
@@ -192,11 +193,11 @@ SELECT nm_region, {sql.YEAR_MONTH}, sum(volume)::BIGINT AS monthly_volume FROM f
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill in two runs, the first ending before the last month's Gold, and total the layers."""
     warehouse, history = Warehouse.scratch(spark), COUNTS.read(spark, data_dir)
-    for step in backfill.plan_backfill(warehouse, history)[:-1]:
-        backfill.run_step(warehouse, step)
+    first_run = Backfill(warehouse, history, "history")
+    first_run.run(max_steps=len(first_run.pending()) - 1)
 
     reopened = Warehouse(spark, warehouse.database)
-    backfill.backfill(reopened, history)
+    Backfill(reopened, history, "history").run()
 
     figures = {
         "raw_rows": (RAW, F.count("*")),

@@ -21,14 +21,16 @@ log = logging.getLogger(__name__)
 # ``insertInto`` ignores writer options, so replacing by partition is a property of the table.
 _DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
 
+# The formats whose partitions are known to be replaced one at a time, with their options.
 # Fact ids are most of the stored bytes. They never repeat, so a dictionary is wasted on them,
 # and fast zstd halves their hexadecimal text where snappy saves nothing.
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {
         "compression": "zstd",
         "parquet.compression.codec.zstd.level": "1",
         "parquet.enable.dictionary#fact_id": "false",
     },
+    "orc": {"compression": "zstd"},
 }
 
 _WRITER = "slotflow.writer"
@@ -70,6 +72,8 @@ class Warehouse:
         location: str | None = None,
         table_format: str = "parquet",
     ) -> None:
+        if table_format not in FORMAT_OPTIONS:
+            raise ValueError(f"tables can be stored as {' or '.join(FORMAT_OPTIONS)} only")
         self.spark = spark
         self.database = database
         self.table_format = table_format
@@ -230,7 +234,7 @@ class Warehouse:
 
     def _create(self, table: Table, rows: DataFrame) -> None:
         columns = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes)
-        options = _DYNAMIC_OVERWRITE | _FORMAT_OPTIONS.get(self.table_format, {})
+        options = _DYNAMIC_OVERWRITE | FORMAT_OPTIONS[self.table_format]
         if table.rows_per_file:
             options["maxRecordsPerFile"] = str(table.rows_per_file)
         self.spark.sql(

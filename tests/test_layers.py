@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from slotflow.errors import CheckFailedError, MissingTableError
 from slotflow.functions.congestion import Thresholds
 from slotflow.operators.cleaning import dated
-from slotflow.plans import backfill, bronze, checks, gold, layers, serving, silver
+from slotflow.plans import bronze, checks, gold, layers, serving, silver
+from slotflow.plans.backfill import Backfill
 from slotflow.schema import REGISTER_SCHEMA
 from slotflow.session import run_together
 from slotflow.sources.warehouse import Warehouse
@@ -133,17 +134,23 @@ def test_merging_detectors_again_changes_nothing(spark, warehouse):
 @pytest.mark.parametrize("table", [RAW, FACT, REGION_HOURLY], ids=lambda table: table.name)
 def test_a_backfill_resumes_after_a_crash(spark, warehouse, full_build, table):
     history = frame(spark, HISTORY)
-    assert len(backfill.backfill(warehouse, history, max_steps=3)) == 3
+    assert len(Backfill(warehouse, history, "all").run(max_steps=3)) == 3
     december = data_files(warehouse, FACT, f"date={NEW_YEARS_EVE}")
     crash_after_writing(warehouse, table)
     with pytest.raises(Crash):
-        backfill.backfill(warehouse, history)
+        Backfill(warehouse, history, "all").run()
 
     reopened = Warehouse(spark, warehouse.database)
-    assert {step.year for step in backfill.backfill(reopened, history)} == {2025}
+    assert {step.year for step in Backfill(reopened, history, "all").run()} == {2025}
     assert contents(reopened) == full_build
     assert data_files(reopened, FACT, f"date={NEW_YEARS_EVE}") == december != set()
-    assert backfill.backfill(reopened, history) == []
+    assert Backfill(reopened, history, "all").run() == []
+
+
+def test_a_second_history_is_a_backfill_of_its_own(spark, warehouse, full_build):
+    Backfill(warehouse, frame(spark, HISTORY[:-1]), "early").run()
+    Backfill(warehouse, frame(spark, HISTORY[-1:]), "late").run()
+    assert contents(warehouse) == full_build
 
 
 def test_a_failed_layer_stops_the_later_ones(warehouse, tmp_path):

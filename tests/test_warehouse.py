@@ -84,6 +84,11 @@ def test_replacing_a_partition_touches_no_other(spark, warehouse, table_format):
     assert december == data_files(warehouse, MONTHLY, "year=2024") != set()
 
 
+def test_a_format_that_might_overwrite_other_partitions_is_refused(spark, warehouse):
+    with pytest.raises(ValueError, match="parquet or orc"):
+        Warehouse(spark, warehouse.database, table_format="jdbc")
+
+
 def test_covered_partitions_are_emptied(spark, warehouse):
     warehouse.overwrite(MONTHLY, months(spark, *(("old", 2025, month) for month in (1, 2, 3))))
     warehouse.replace_partitions(MONTHLY, months(spark), [(2025, 1), (2025, 2), (2025, 9)])
