@@ -4,6 +4,7 @@ import datetime
 from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from slotflow.errors import CheckFailedError, MissingTableError
@@ -85,6 +86,22 @@ def test_building_again_gives_the_same_tables(spark, full_build):
     assert contents(warehouse) == full_build
 
 
+def test_tasks_that_die_partway_change_no_table(spark, warehouse, full_build, monkeypatch):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor was lost")
+
+    def insert_unreliably(table, rows, overwrite):
+        insert(table, rows.mapInArrow(die_once, rows.schema), overwrite)
+
+    insert = warehouse._insert
+    monkeypatch.setattr(warehouse, "_insert", insert_unreliably)
+    layers.load_days(warehouse, frame(spark, HISTORY), "all")
+    assert contents(warehouse) == full_build
+
+
 def test_layers_can_be_built_from_one_day_and_with_other_thresholds(spark, warehouse):
     bronze.load_rows(warehouse, frame(spark, HISTORY), "all")
     bronze.publish_days(warehouse)
