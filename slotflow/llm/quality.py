@@ -206,7 +206,8 @@ def fit_quality(
     features = FourierFeatures.draw(spreads * np.sqrt(2 * len(STATISTICS)), n_features, seed)
 
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(n_features))
+    # Inverted by eigenvalues: OpenBLAS's threaded LU can deadlock in a process that forked a JVM.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(n_features), hermitian=True)
     coefficients = inverse @ equations[:, -1]
     calibration = _calibrate(examples, features, inverse, coefficients)
     return QualityModel(features, coefficients, *calibration)
