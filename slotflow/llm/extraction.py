@@ -7,7 +7,9 @@ together with those of its siblings that read like a part of it.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -51,20 +53,35 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SIBLING_SHARE = 0.2
 _MIN_SIBLING_SCORE = 10
+_MIN_THREAD_POSTS = 3
 _SHORT_CHARS, _LONG_CHARS = 25, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.7
 
 
+class _Paragraph(NamedTuple):
+    box: int
+    text: str
+    link_chars: int
+
+
 @dataclass(slots=True)
 class _Tally:
-    """What an element and everything inside it amounts to."""
+    """What an element and everything inside it amounts to. `first` numbers its first paragraph."""
 
+    first: int
     chars: int = 0
     link_chars: int = 0
     blocks: int = 0
     headings: int = 0
     points: float = 0.0
 
+    def add(self, inner: Self) -> None:
+        self.first = min(self.first, inner.first)
+        self.chars += inner.chars
+        self.link_chars += inner.link_chars
+        self.blocks += inner.blocks
+        self.headings += inner.headings
+
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
@@ -105,22 +122,19 @@ class _ScoredPage:
     def __init__(self, page: Page):
         self._elements = page.elements
         self._verdicts = [_verdict(element) for element in page.elements]
-        self._tallies = [_Tally() for _ in page.elements]
-        self._paragraphs: list[tuple[int, str]] = []
+        self._paragraphs: list[_Paragraph] = []
         is_noise = self._find_noise()
         for block in page.blocks:
             runs = [(self._elements[at], text) for at, text in block.runs if not is_noise[at]]
             if text := " ".join("".join(text for _, text in runs).split()):
                 linked = " ".join("".join(text for owner, text in runs if owner.in_link).split())
-                self._paragraphs.append((block.box, text))
-                tally = self._tallies[block.box]
-                tally.chars += len(text)
-                tally.link_chars += len(linked)
-                tally.blocks += 1
-                tally.headings += self._elements[block.box].tag in HEADINGS
-        self._sum_upwards()
-        for box, text in self._paragraphs:
-            self._pass_points(box, text)
+                self._paragraphs.append(_Paragraph(block.box, text, len(linked)))
+        self._tallies = self._tally()
+        if posts := self._find_posts():
+            self._paragraphs = [own for own in self._paragraphs if own.box not in posts]
+            self._tallies = self._tally()
+        for paragraph in self._paragraphs:
+            self._pass_points(paragraph.box, paragraph.text)
 
     def _find_noise(self) -> list[bool]:
         """A header is noise outside of content; a form is noise unless it wraps the page."""
@@ -139,13 +153,35 @@ class _ScoredPage:
             )
         return is_noise
 
-    def _sum_upwards(self) -> None:
-        for element, tally in zip(self._elements[:0:-1], self._tallies[:0:-1]):
-            outer = self._tallies[element.parent]
-            outer.chars += tally.chars
-            outer.link_chars += tally.link_chars
-            outer.blocks += tally.blocks
-            outer.headings += tally.headings
+    def _tally(self) -> list[_Tally]:
+        tallies = [_Tally(len(self._paragraphs)) for _ in self._elements]
+        for number, (box, text, link_chars) in enumerate(self._paragraphs):
+            is_heading = self._elements[box].tag in HEADINGS
+            tallies[box].add(_Tally(number, len(text), link_chars, 1, is_heading))
+        for element, tally in zip(self._elements[:0:-1], tallies[:0:-1]):
+            if tally.blocks:
+                tallies[element.parent].add(tally)
+        return tallies
+
+    def _find_posts(self) -> set[int]:
+        """Comments and teasers that have no telling name: siblings that each open with a link."""
+
+        def opens_with_link(tally: _Tally) -> bool:
+            box, text, link_chars = self._paragraphs[tally.first]
+            return self._elements[box].tag not in HEADINGS and len(text) < link_chars + _SHORT_CHARS
+
+        candidates = {
+            at: self._elements[at].parent
+            for at, tally in enumerate(self._tallies)
+            if tally.blocks > 1 and self._paragraphs[tally.first].link_chars
+            if opens_with_link(tally)
+        }
+        siblings = Counter(candidates.values())
+        posts = {at for at, parent in candidates.items() if siblings[parent] >= _MIN_THREAD_POSTS}
+        for at, element in enumerate(self._elements):
+            if element.parent in posts:
+                posts.add(at)
+        return posts
 
     def _container(self, at: int) -> int:
         return self._elements[self._elements[at].parent].box
@@ -187,7 +223,7 @@ class _ScoredPage:
         """Whether a sibling of the best container is a part of the same article."""
         own, other, tally = self._elements[best], self._elements[sibling], self._tallies[sibling]
         if tally.headings == tally.blocks:
-            return sibling < best and tally.link_density < _MENU_LINK_DENSITY
+            return False
         if tally.link_density >= _PROSE_LINK_DENSITY or own.tag in ("article", "main"):
             return False
         kind = (own.tag, own.attributes.get("class"))
@@ -197,6 +233,10 @@ class _ScoredPage:
             return tally.chars >= _LONG_CHARS or not tally.link_chars
         return self._score(sibling) >= max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * self._score(best))
 
+    def _is_title(self, at: int) -> bool:
+        tally = self._tallies[at]
+        return tally.headings == tally.blocks and tally.link_density < _MENU_LINK_DENSITY
+
     def _is_menu(self, at: int) -> bool:
         element, tally = self._elements[at], self._tallies[at]
         is_group = element.tag in ("div", "ol", "section", "table", "ul")
@@ -205,12 +245,18 @@ class _ScoredPage:
     def article(self) -> str:
         """The blocks of the best container and of the siblings that continue it, one on each line."""
         best = self._best_container()
-        outer, kept = self._container(best), [best == 0]
+        siblings = [
+            at
+            for at, element in enumerate(self._elements)
+            if element.box == at > 0 and self._container(at) == self._container(best)
+        ]
+        parts = {best, *(at for at in siblings if self._continues(best, at))}
+        last = max(parts)
+        parts.update(at for at in siblings if at < last and self._is_title(at))
+        kept = [best == 0]
         for at, element in enumerate(self._elements[1:], 1):
-            is_sibling = best and element.box == at and self._container(at) == outer
-            is_part = at == best or kept[element.parent] or (is_sibling and self._continues(best, at))
-            kept.append(is_part and not self._is_menu(at))
-        return "\n".join(text for box, text in self._paragraphs if kept[box])
+            kept.append((at in parts or kept[element.parent]) and not self._is_menu(at))
+        return "\n".join(text for box, text, _ in self._paragraphs if kept[box])
 
 
 def main_text(html: Column | str) -> Column:
@@ -218,7 +264,7 @@ def main_text(html: Column | str) -> Column:
 
     Character references are decoded, and white space within a block, a single ``<br>`` included,
     becomes one blank. A null or empty page, or one that is all noise, gives an empty text. Of two
-    containers with the same score the earlier wins. Time and memory are linear in the page's size,
+    containers with the same score, the first to open wins. Time and memory are linear in the page's size,
     however deeply it nests, and no page is shuffled.
     """
 
