@@ -44,6 +44,9 @@ STATISTICS = (
     "log_words_per_line",
 )
 
+# Repetition is measured within stretches of so many words, since any long text repeats itself.
+_STRETCH_WORDS = 128
+
 # Calibration pools ridge scores within this range and to this many decimals.
 _SCORE_RANGE, _SCORE_DECIMALS = (-1.0, 2.0), 3
 
@@ -56,8 +59,8 @@ def statistics(texts: pa.Array) -> np.ndarray:
     spelt, words = Ragged.from_binary(texts, np.uint8), Words.of(texts)
     n_words, used = words.by_text.lengths, words.by_text.values
 
-    def per_word(values: Ragged, combine: np.ufunc = np.add) -> np.ndarray:
-        return values.reduce(combine, np.int64) / np.maximum(n_words, 1)
+    def per_word(values: Ragged) -> np.ndarray:
+        return values.reduce(np.add, np.int64) / np.maximum(n_words, 1)
 
     kinds = np.full(256, len(_BYTE_KINDS))
     for kind, characters in enumerate(_BYTE_KINDS.values()):
@@ -66,15 +69,18 @@ def statistics(texts: pa.Array) -> np.ndarray:
     lines = [text.splitlines() or [text] for text in as_bytes(texts)]
     word_lengths = pc.utf8_length(words.vocabulary).to_numpy()
     letters = pc.ascii_trim(words.vocabulary, string.punctuation + string.digits)
-    distinct, counts = words.by_text.tally()
+    places = np.arange(len(used)) - np.repeat(words.by_text.offsets[:-1], n_words)
+    cuts = np.append(np.flatnonzero(places % _STRETCH_WORDS == 0), len(used))
+    distinct, counts = Ragged(used, cuts).tally()
+    stretches = np.searchsorted(cuts, words.by_text.offsets)
     is_doubled = used == np.roll(used, 1)
     is_doubled[words.by_text.offsets[:-1][n_words > 0]] = False
     shares = [
         *np.array(by_kind).T[:-1] / np.maximum(spelt.lengths, 1),
         per_word(words.spread(word_lengths <= 3)),
         per_word(words.spread(pc.binary_length(letters).to_numpy() == 0)),
-        distinct.lengths / np.maximum(n_words, 1),
-        per_word(distinct.holding(counts - 1), np.maximum),
+        per_word(Ragged(distinct.lengths, stretches)),
+        per_word(Ragged(distinct.holding(counts - 1).reduce(np.maximum), stretches)),
         per_word(words.by_text.holding(is_doubled)),
         [1 - len(set(own)) / len(own) for own in lines],
     ]
@@ -113,8 +119,12 @@ def isotonic(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge `coefficients` on `features`, and the `chances` of label 1 at some `ridge_scores`."""
+    """Ridge `coefficients` on `features`, and the `chances` of label 1 at some `ridge_scores`.
+
+    A kernel knows nothing far from its examples, so statistics are held within their `limits`.
+    """
 
+    limits: np.ndarray
     features: FourierFeatures
     coefficients: np.ndarray
     ridge_scores: np.ndarray
@@ -125,7 +135,7 @@ class QualityModel:
 
         def compute(texts: pa.Array) -> pa.Array:
             points = statistics(texts)
-            ridge_scores = 0.5 + self.features(points) @ self.coefficients
+            ridge_scores = 0.5 + self.features(points.clip(*self.limits)) @ self.coefficients
             has_words = points[:, STATISTICS.index("log_words")] > 0
             return pa.array(np.interp(ridge_scores, self.ridge_scores, self.chances) * has_words)
 
@@ -201,8 +211,11 @@ def fit_quality(
     examples = examples.select("label", _statistics_column("text").alias("point"))
     examples = materialize(examples.hint("rebalance"))
 
-    spreads = (F.stddev_pop(F.col("point")[i]) for i in range(len(STATISTICS)))
-    spreads = np.array(examples.agg(*(F.greatest(s, F.lit(_MIN_SPREAD)) for s in spreads)).first())
+    values = examples.select(F.posexplode("point")).groupBy("pos")
+    ranges = np.zeros((3, len(STATISTICS)))
+    for at, *found in values.agg(F.stddev_pop("col"), F.min("col"), F.max("col")).collect():
+        ranges[:, at] = found
+    spreads, limits = np.maximum(ranges[0], _MIN_SPREAD), ranges[1:]
     features = FourierFeatures.draw(spreads * np.sqrt(2 * len(STATISTICS)), n_features, seed)
 
     equations = _normal_equations(examples, features)
@@ -210,4 +223,4 @@ def fit_quality(
     inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(n_features), hermitian=True)
     coefficients = inverse @ equations[:, -1]
     calibration = _calibrate(examples, features, inverse, coefficients)
-    return QualityModel(features, coefficients, *calibration)
+    return QualityModel(limits, features, coefficients, *calibration)

@@ -16,7 +16,7 @@ from tests.plans import session_settings
 LAYOUT = Layout(sequence_length=64, batch_sequences=5, file_tokens=100, pad_id=9)
 
 # A text of several megabytes ends a slice, and with it a file. The quote is encoded as the end id.
-ROWS = [*odd_rows(), (15, "far" + " " * 5_000_000 + "apart"), (16, '"é')]
+ROWS = [*odd_rows(), (15, "close " * 200), (15, "far" + " " * 5_000_000 + "apart"), (16, '"é')]
 
 
 def write(spark, rows, folder):
