@@ -1,12 +1,13 @@
 """Scoring toxicity with a weighted lexicon that Aho-Corasick matches in folded text.
 
-A term is a word or phrase; one that ends in ``*`` matches the beginning of a word. A match inside
-an exception phrase does not count. Each term that matches n times gives the evidence
-``(1 + ln n) / sqrt(1 + words / 100)``, and a text's score is ``1 - exp(-Σ weight × evidence)``: the
-chance that at least one of its terms makes it toxic.
+A term is a word or phrase; one that ends in ``*`` matches the beginning of a word. Of matches that
+begin together the longest counts, and none does inside an exception phrase. A term that matches n
+times gives the evidence ``(1 + ln n) / sqrt(1 + words / 100)``, and a text's score is
+``1 - exp(-Σ weight × evidence)``: the chance that at least one of its terms makes it toxic.
 """
 
 import heapq
+import itertools
 import math
 import zlib
 from collections import Counter
@@ -16,12 +17,13 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.llm import folds
 from slotflow.llm.folding import Folder
-from slotflow.llm.texts import map_texts, sliced_rows, slices
+from slotflow.llm.texts import Words, map_texts, sliced_rows, slices
 from slotflow.sources.scratch import materialize
 
 # Common English insults, from which every lexicon starts.
@@ -42,12 +44,15 @@ THRESHOLD = 0.5
 
 _REFERENCE_WORDS = 100
 _STEM_LETTERS = (5, 7)
+_SKETCH_HASHES = 4
 _FOLD_SLICE_BYTES = 256 * 1024
 
-# Fitting charges this much log-likelihood for each unit of weight, so a term that only accompanies
-# stronger ones ends with none.
+# The odds of any word being abusive, and the share of such a word's uses that lie in toxic texts.
+_PRIOR_ODDS = 1e-3
+_ABUSIVE_USES = 0.95
+
+# Fitting charges this much log-likelihood for each unit of weight, which keeps all weights finite.
 _WEIGHT_PENALTY = 0.5
-_MIN_WEIGHT = 0.02
 _FIT_STEPS = 400
 
 
@@ -66,14 +71,14 @@ class _Matcher:
 
     def evidence(self, folded: str) -> dict[int, float]:
         """The evidence of each term that matches a folded text, by the term's number."""
-        matches, excused = [], set()
+        longest, excused = {}, set()
         for end, (number, back, length) in self._automaton.iter(folded) if self._automaton else ():
             span = range(end - back, end - back + length)
             if number is None:
                 excused.update(span)
             else:
-                matches.append((number, span))
-        counts = Counter(number for number, span in matches if not excused.issuperset(span))
+                longest[span.start] = number, span
+        counts = Counter(term for term, span in longest.values() if not excused.issuperset(span))
         scale = math.sqrt(1 + (folded.count(" ") - 1) / _REFERENCE_WORDS)
         return {number: (1 + math.log(count)) / scale for number, count in counts.items()}
 
@@ -109,9 +114,10 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
 
 
 def _distinct_examples(examples: DataFrame) -> DataFrame:
-    """``label`` and folded ``text``, with near copies thinned to one by a min-hash of word triples.
+    """``label`` and folded ``text`` of a bounded sample, with near copies thinned to one.
 
-    Otherwise every word of a toxic text that was posted many times would look toxic.
+    Otherwise every word of a toxic text that was posted many times would look abusive. Texts are
+    taken for copies if two of the least hashes of their word triples are the same.
     """
 
     def fold_and_sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,44 +126,49 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
             folded, signatures = list(_fold(folder, rows["text"])), []
             for words in (text.encode().split(b" ") for text in folded):
                 triples = map(b" ".join, zip(words, words[1:], words[2:]))
-                signatures.append(heapq.nsmallest(2, set(map(zlib.crc32, triples))))
-            columns = [rows["label"], pa.array(folded), pa.array(signatures, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["label", "text", "signature"])
+                least = heapq.nsmallest(_SKETCH_HASHES, set(map(zlib.crc32, triples)))
+                signatures.append([a << 31 ^ b for a, b in itertools.combinations(least, 2)])
+            signed = rows.append_column("signatures", pa.array(signatures, pa.list_(pa.int64())))
+            yield signed.drop_columns("text").append_column("text", pa.array(folded))
 
-    signed = examples.mapInArrow(fold_and_sign, "label int, text string, signature array<long>")
-    copy = F.row_number().over(Window.partitionBy("label", "signature").orderBy("text"))
-    return signed.withColumn("copy", copy).where("copy = 1").select("label", "text")
+    columns = "doc_id long, label int, signatures array<long>, text string"
+    signed = materialize(examples.mapInArrow(fold_and_sign, columns).dropDuplicates(["doc_id"]))
+    marks = signed.select("doc_id", "label", F.explode("signatures").alias("signature"))
+    first = F.min("doc_id").over(Window.partitionBy("label", "signature"))
+    copies = marks.withColumn("first", first).where("doc_id > first").select("doc_id").distinct()
+    return signed.join(F.broadcast(materialize(copies)), "doc_id", "left_anti").select("label", "text")
 
 
-def _candidates(examples: DataFrame, clean_weight: float, max_terms: int) -> list[str]:
-    """Words and stems that are in several toxic texts, and in more toxic than clean ones."""
+def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """Words and stems that are more likely abusive than not, by where they occur, and how likely."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            holders = (Counter(), Counter())
-            for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-                words = set(text.split())
-                holders[label].update(words)
-                for size in _STEM_LETTERS:
-                    holders[label].update({f"{word[:size]}*" for word in words if len(word) >= size})
-            for label, counts in enumerate(holders):
-                if counts:
-                    yield pa.record_batch(
-                        [list(counts), [label] * len(counts), list(counts.values())],
-                        ["term", "label", "texts"],
-                    )
-
-    toxic = F.sum(F.col("label") * F.col("texts"))
-    lead = toxic - clean_weight * (F.sum("texts") - toxic)
+            for label in (0, 1):
+                words = Words.of(batch["text"].filter(pc.equal(batch["label"], label)))
+                uses = np.bincount(words.by_text.tally()[0].values)
+                columns = [words.vocabulary, np.full(len(uses), label), uses]
+                yield pa.record_batch(columns, ["word", "label", "uses"])
+
+    sizes = dict(examples.groupBy("label").agg(F.sum(F.length("text"))).collect())
+    if len(sizes) < 2:
+        return {}
+    by_chance = sizes[1] / (sizes[0] + sizes[1])
+    if_abusive = 1 - (1 - _ABUSIVE_USES) * (1 - by_chance)
+    per_use = F.when(F.col("label") == 1, math.log(if_abusive / by_chance))
+    per_use = per_use.otherwise(math.log(1 - _ABUSIVE_USES))
+    stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in _STEM_LETTERS)
     best = (
-        examples.mapInArrow(count, "term string, label long, texts long")
+        examples.mapInArrow(count, "word string, label long, uses long")
+        .withColumn("term", F.explode(F.array("word", *map(F.expr, stems))))
+        .dropna()
         .groupBy("term")
-        .agg(lead.alias("lead"))
-        .where("lead >= 2")
-        .orderBy(F.desc("lead"), "term")
+        .agg((F.sum(per_use * F.col("uses")) + math.log(_PRIOR_ODDS)).alias("log_odds"))
+        .where("log_odds > 0")
+        .orderBy(F.desc("log_odds"), "term")
         .limit(max_terms)
     )
-    return [row.term for row in best.collect()]
+    return {term: 1 / (1 + math.exp(-log_odds)) for term, log_odds in best.collect()}
 
 
 def _evidence(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> DataFrame:
@@ -170,20 +181,24 @@ def _evidence(examples: DataFrame, terms: list[str], exceptions: Sequence[str])
     return examples.select("label", map_texts("text", compute, "map<int, double>").alias("found"))
 
 
-def _fit_weights(toxic: list[dict[int, float]], clean_evidence: np.ndarray) -> np.ndarray:
+def _fit_weights(
+    beliefs: np.ndarray, toxic: list[dict[int, float]], clean_evidence: np.ndarray
+) -> np.ndarray:
     """The most likely weights, by expectation-maximization.
 
     Each toxic text shares its blame among its terms. Clean texts enter the likelihood only through
-    the sum of each term's evidence, so they need not be at hand.
+    the sum of each term's evidence, so they need not be at hand. The belief in a term counts as that
+    share of a toxic text which holds it alone.
     """
     texts = np.repeat(np.arange(len(toxic)), [len(found) for found in toxic])
     terms = np.array([term for found in toxic for term in found], int)
     evidence = np.array([value for found in toxic for value in found.values()])
-    cost = np.bincount(terms, evidence, len(clean_evidence)) + clean_evidence + _WEIGHT_PENALTY
+    cost = np.bincount(terms, evidence, len(beliefs)) + beliefs + clean_evidence + _WEIGHT_PENALTY
     weights = np.ones(len(cost))
     for _ in range(_FIT_STEPS):
         scores = -np.expm1(-np.bincount(texts, weights[terms] * evidence))
-        weights *= np.bincount(terms, evidence / scores[texts], len(cost)) / cost
+        blame = np.bincount(terms, evidence / scores[texts], len(cost))
+        weights *= (blame - beliefs / np.expm1(-weights)) / cost
     return weights
 
 
@@ -199,25 +214,23 @@ def learn_lexicon(
     """Find terms and weights, in any language, from the documents that `labels` mark with 0 or 1.
 
     It learns from a sample of at most `max_examples` documents of each label, weighted back to the
-    labels' shares, and adds at most `max_terms` terms to the seeds. Each seed term starts out as if
-    one toxic text held it alone. Null labels and ids are ignored, copies of an example count once,
-    and without examples the lexicon is the seeds.
+    labels' shares, and adds at most `max_terms` terms to the seeds. Null labels and ids are ignored,
+    copies of an example count once, and without examples of both labels the terms are the seeds.
     """
     labels = materialize(folds.usable_labels(labels, column))
     sizes = dict(labels.groupBy("label").count().collect())
     clean_weight = max(sizes.get(0, 0), max_examples) / max(sizes.get(1, 0), max_examples)
     clean, toxic = (folds.draw(labels.where(F.col("label") == k), max_examples) for k in (0, 1))
-    examples = materialize(_distinct_examples(folds.with_texts(clean.union(toxic), docs)))
+    examples = _distinct_examples(folds.with_texts(clean.union(toxic), docs))
 
-    learned = _candidates(examples, clean_weight, max_terms)
-    terms = [*learned, *seed_terms]
+    beliefs = _candidates(examples, max_terms) | dict.fromkeys(seed_terms, 1.0)
+    terms = list(beliefs)
     evidence = _evidence(examples, terms, exceptions)
     in_clean = evidence.where("label = 0").select(F.explode("found")).groupBy("key").sum("value")
     clean_evidence = np.zeros(len(terms))
     for term, total in in_clean.collect():
         clean_evidence[term] = clean_weight * total
     in_toxic = [row.found for row in evidence.where("label = 1").collect()]
-    in_toxic += [{seed: 1.0} for seed in range(len(learned), len(terms))]
 
-    weights = _fit_weights(in_toxic, clean_evidence).tolist()
-    return Lexicon({t: w for t, w in zip(terms, weights) if w >= _MIN_WEIGHT}, exceptions)
+    weights = _fit_weights(np.array(list(beliefs.values())), in_toxic, clean_evidence).tolist()
+    return Lexicon(dict(zip(terms, weights)), exceptions)

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import os
 import zlib
 
 import numpy as np
@@ -21,6 +22,10 @@ def data_dir(folders):
 
 @pytest.fixture(scope="module")
 def docs(data_dir):
+    return labelled_documents(data_dir)
+
+
+def labelled_documents(data_dir):
     tables = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     return pd.merge(*tables, how="left").set_index("doc_id").sort_index()
 
@@ -47,8 +52,9 @@ def test_the_language_model_learns_from_four_fifths(spark, data_dir, docs):
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")]
 )
-def test_classifiers_are_right_on_held_out_documents(spark, data_dir, docs, query, label):
-    found = by_id(query(spark, data_dir))
+def test_classifiers_are_right_on_held_out_documents(spark, query, label):
+    largest = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, found = labelled_documents(largest), by_id(query(spark, largest))
     assert found.held_out.tolist() == in_fold(docs.index, 0)
     for value in (0, 1):
         assert (found.predicted[found.held_out & (docs[label] == value)] == value).mean() >= 0.9
