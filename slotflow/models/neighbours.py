@@ -1,15 +1,15 @@
 """For every lane, the lanes of other sites with the most similar profile.
 
-This is a nearest-neighbour join over a Voronoi partition (Lu, Shen, Chen and Ooi, VLDB 2012).
-About sqrt(N) of the profiles serve as pivots, and each profile belongs to its nearest pivot's
-*cell*. A lane first searches its own cell, which gives it a radius, and then every other cell
-whose border is within that radius, shrunk by a *slack*. The number of cells is not capped.
+The search is a forest of random partition trees. A tree rotates the profiles and halves every axis
+again and again; the order of its leaves is a Z-order. Cut into *cells* of equally many lanes, that
+order keeps most close profiles together however they cluster. Lanes are compared exactly within
+their cell of each tree, so one pass costs the same for every lane at every size.
 
-Spark brings seekers and candidates together in blocks of a fixed size, however crowded a cell is,
-and a task returns only the best few per seeker.
+There is one rule for stopping: passes with new trees are added until a sample of lanes, whose true
+neighbours are known by comparison with all lanes, has found nearly as close ones.
 """
 
-import math
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,14 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.operators.matrices import as_matrix
-from slotflow.operators.relational import union_all
+from slotflow.operators.relational import broadcast_if_small, number_rows, union_all
 from slotflow.schema import DETECTOR, HOURS_PER_DAY, LANE, SITE
 from slotflow.sources.scratch import materialize
 
-# Bounds the pivots that every task receives (6 MB) and the per-cell sizes that are broadcast.
-MAX_CELLS = 32_768
+# A neighbour is good if it is at most this many times as far as the true last one.
+TOLERANCE = 1.1
+
+SAMPLED_LANES = 256
+TREES_PER_PASS = 6
+
+# Cells grow from pass to pass, so that the search ends with an exact one at worst.
+_CELL_GROWTH = 1.5
 
-_ROUTED_AT_ONCE = 256
 _MATCH_SCHEMA = (
     f"{SITE} bigint, {DETECTOR} int, neighbour_site bigint, neighbour_detector int, distance double"
 )
@@ -41,22 +46,20 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(norms - 2 * left @ right.T, 0)
 
 
-def _route(pivots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``cell``: each row's own or, for rows with a ``radius``, every other one in reach."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROUTED_AT_ONCE):
-            rows = pa.table(batch.slice(start, _ROUTED_AT_ONCE))
-            squared = _squared_distances(_points(rows), pivots)
-            index, cell = np.arange(rows.num_rows), squared.argmin(axis=1)
-            if "radius" in rows.column_names:
-                # The border with a cell lies at this difference over twice the pivots' distance.
-                farther = squared - squared[index, cell, None]
-                apart = np.sqrt(_squared_distances(pivots[cell], pivots) + 1e-15)
-                in_reach = farther <= 2 * apart * rows["radius"].to_numpy()[:, None]
-                in_reach[index, cell] = False
-                index, cell = np.nonzero(in_reach)
-            routed = rows.take(index).append_column("cell", pa.array(cell, pa.int32()))
-            yield from routed.to_batches()
+def _leaves(
+    sample: np.ndarray, trees: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each row once per ``tree``, with its ``leaf``: the side that it takes at every halving."""
+    centre = np.median(sample, axis=0)
+    scale = np.median(np.linalg.norm(sample - centre, axis=1)) / np.sqrt(HOURS_PER_DAY) or 1.0
+    for batch, tree in ((batch, tree) for batch in batches for tree in trees):
+        random = np.random.default_rng(tree)
+        rotation = np.linalg.qr(random.standard_normal((HOURS_PER_DAY, HOURS_PER_DAY))).Q
+        along = (_points(batch) - centre) @ rotation / scale + random.normal(0, 0.2, HOURS_PER_DAY)
+        places = ((np.arctan(along) / np.pi + 0.5) * 0xFFFF).astype(">u2")
+        sides = np.unpackbits(places[:, :, None].view(np.uint8), axis=2).swapaxes(1, 2)
+        leaves = pa.array(map(bytes, np.packbits(sides.reshape(len(batch), -1), axis=1)), pa.binary())
+        yield batch.append_column("tree", pa.repeat(tree, len(batch))).append_column("leaf", leaves)
 
 
 def _match_block(count: int, seekers: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -78,19 +81,11 @@ def _match_block(count: int, seekers: pa.Table, candidates: pa.Table) -> pa.Tabl
     )
 
 
-def _first(rows: DataFrame, count: int, per: tuple[str, ...], *order: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
 def _nearest(matches: DataFrame, count: int) -> DataFrame:
-    return _first(matches, count, LANE, "distance", "neighbour_site", "neighbour_detector")
-
-
-def _without_surplus_copies(lanes: DataFrame, count: int) -> DataFrame:
-    """Of lanes with equal profiles, enough that `count` remain whichever site is excluded."""
-    per_site = _first(lanes, count, ("profile", SITE), DETECTOR)
-    return _first(per_site, 2 * count, ("profile",), *LANE).drop("place")
+    """Each lane's `count` nearest distinct matches. Spark prunes to those before the shuffle too."""
+    in_order = Window.partitionBy(*LANE).orderBy("distance", "neighbour_site", "neighbour_detector")
+    ranked = matches.withColumn("neighbour_rank", F.dense_rank().over(in_order))
+    return materialize(ranked.where(F.col("neighbour_rank") <= count).distinct())
 
 
 def _search(seekers: DataFrame, candidates: DataFrame, count: int, block_rows: int) -> DataFrame:
@@ -105,58 +100,67 @@ def _search(seekers: DataFrame, candidates: DataFrame, count: int, block_rows: i
         # Aliases give each side columns of its own, which a cogroup insists on.
         own_columns = (F.col(name).alias(name) for name in ("cell", *LANE, "profile"))
         return (
-            rows.join(F.broadcast(sizes), "cell")
+            rows.join(sizes, "cell")
             .select(*own_columns, own_block.alias(side), every_other_block.alias(other))
             .groupBy("cell", "seeker", "candidate")
         )
 
     offered = blocks_per_cell(candidates, "candidate")
-    sizes = blocks_per_cell(seekers, "seeker").join(offered, "cell")
+    sizes = broadcast_if_small(blocks_per_cell(seekers, "seeker").join(offered, "cell"))
     blocks = in_blocks(seekers, "seeker", "candidate").cogroup(
         in_blocks(candidates, "candidate", "seeker")
     )
     return blocks.applyInArrow(lambda left, right: _match_block(count, left, right), _MATCH_SCHEMA)
 
 
-def _routed(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    schema = f"{rows.schema.toNullable().toDDL()}, cell int"
-    return materialize(rows.mapInArrow(partial(_route, pivots), schema))
-
+def _in_cells(profiles: DataFrame, sample: np.ndarray, trees: range, cell_rows: float) -> DataFrame:
+    columns = f"{profiles.schema.toNullable().toDDL()}, tree long, leaf binary"
+    placed = profiles.mapInArrow(partial(_leaves, sample, trees), columns)
+    # The hash mixes the sites among equal profiles.
+    mixed = placed.withColumn("mix", F.xxhash64("tree", *LANE))
+    numbered = number_rows(mixed, ("tree", "leaf", "mix"), "position")
+    return numbered.withColumn("cell", F.floor((F.col("position") + 0.5) / cell_rows))
 
-def _slack_for(lane_count: int) -> float:
-    """A slack under which a lane visits about five cells, whatever the number of lanes.
 
-    The denser profiles lie, the more cells a radius grazes and the less there is to gain in them.
-    """
-    return min(max(1.1 * (lane_count / 2_000) ** 0.25, 1.1), 4)
+def _good_share(found: DataFrame, truth: DataFrame) -> float:
+    """The share of good neighbours among those found for the sampled lanes."""
+    limits = truth.groupBy(*LANE).agg((F.max("distance") * TOLERANCE).alias("limit"))
+    judged = found.join(F.broadcast(limits), list(LANE))
+    share = judged.agg(F.avg((F.col("distance") <= F.col("limit")).cast("int"))).first()[0]
+    return 1.0 if share is None else share
 
 
 def similar_lanes(
-    profiles: DataFrame, count: int = 5, slack: float | None = None, block_rows: int = 2_000
+    profiles: DataFrame,
+    count: int = 5,
+    good_share: float = 0.98,
+    cell_rows: int = 400,
+    block_rows: int = 2_000,
 ) -> DataFrame:
-    """The `count` nearest profiles of other sites for every lane, ranked by their true distance.
+    """`count` near profiles of other sites for every lane, ranked by their true distance.
 
-    Every neighbour lies within `slack` times the distance of the true last one, so a `slack` of 1
-    makes the search exact. By default it is 1.1 for up to 2,000 lanes. For more it grows, up to 4,
-    while nearly all neighbours still lie within 1.1. `block_rows` only divides the work.
+    About `good_share` of them or more are within `TOLERANCE` of the true last one. A lane gets fewer
+    only if there are no more. `cell_rows` is the size of the first cells; `block_rows` only
+    divides the work.
     """
-    profiles = materialize(profiles)
-    lane_count = profiles.count()
-    slack = slack or _slack_for(lane_count)
-    cell_count = min(MAX_CELLS, math.isqrt(lane_count) + 1)
-    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(cell_count)
-    pivots = np.array([row.profile for row in drawn.collect()])
-
-    at_home = _routed(profiles, pivots)
-    candidates = materialize(_without_surplus_copies(at_home, count))
-    close = materialize(_nearest(_search(at_home, candidates, count, block_rows), count))
-
-    radii = close.where(F.col("place") == count).select(*LANE, "distance")
-    radius = F.coalesce(F.col("distance") / slack, F.lit(math.inf)).alias("radius")
-    visiting = _routed(
-        profiles.join(radii, list(LANE), "left").select(*LANE, "profile", radius), pivots
-    )
-    matches = union_all(close, _search(visiting, candidates, count, block_rows))
-    return _nearest(matches, count).selectExpr(
-        *LANE, "place AS neighbour_rank", "neighbour_site", "neighbour_detector", "distance"
-    )
+    profiles = materialize(profiles.select(*LANE, "profile"))
+    lane_count, drawn = profiles.count(), F.xxhash64(*LANE)
+    all_lanes = profiles.withColumn("cell", F.lit(-1))
+    sample = materialize(all_lanes.orderBy(drawn).limit(SAMPLED_LANES))
+    truth = _nearest(_search(sample, all_lanes, count, block_rows), count)
+
+    # Of these, enough belong to another site for every lane, even one whose cells hold no such.
+    place = F.row_number().over(Window.partitionBy(SITE).orderBy(drawn))
+    few_per_site = all_lanes.withColumn("place", place).where(F.col("place") <= count)
+    reserve = materialize(few_per_site.orderBy(drawn).limit(2 * count))
+    found = _search(all_lanes, reserve, count, block_rows) if lane_count else truth
+
+    for number in itertools.count() if lane_count else ():
+        cells_per_tree = -(-lane_count // (cell_rows * _CELL_GROWTH**number))
+        first_tree = number * TREES_PER_PASS
+        trees = range(first_tree, first_tree + (TREES_PER_PASS if cells_per_tree > 1 else 1))
+        cells = _in_cells(profiles, _points(sample.toArrow()), trees, lane_count / cells_per_tree)
+        found = _nearest(union_all(found, _search(cells, cells, count, block_rows)), count)
+        if cells_per_tree == 1 or _good_share(found, truth) >= good_share:
+            break
+    return found.select(*LANE, "neighbour_rank", "neighbour_site", "neighbour_detector", "distance")

@@ -170,20 +170,33 @@ def test_an_exact_search_survives_a_huge_site_and_many_copies(spark):
     shapes |= {(n // 10, n): points[0] for n in range(100, 200)}
     shapes |= {(n, 1): points[n] for n in range(200, 300)}
     rows = spark.createDataFrame([(*lane, shape) for lane, shape in shapes.items()], PROFILE_SCHEMA)
-    assert_near(neighbours.similar_lanes(rows, slack=1, block_rows=40).collect(), shapes, slack=1)
+    assert_near(neighbours.similar_lanes(rows, block_rows=40).collect(), shapes, slack=1)
+    rough = neighbours.similar_lanes(rows, good_share=0, cell_rows=2)
+    assert rough.select(*LANE, "neighbour_site", "neighbour_detector").distinct().count() == 5 * 300
 
 
-def test_among_many_lanes_nearly_all_neighbours_are_still_close(spark):
+@pytest.mark.parametrize("count", [2_000, 60_000])
+@pytest.mark.parametrize("clustered", [True, False])
+def test_at_any_size_few_comparisons_find_close_neighbours(spark, monkeypatch, count, clustered):
     rng = np.random.default_rng(7)
-    kinds = rng.dirichlet(np.full(24, 2), 4)
-    points = rng.dirichlet(np.full(4, 0.5), 30_000) @ kinds + rng.normal(0, 0.002, (30_000, 24))
-    lanes = pa.table([np.arange(30_000), np.ones(30_000), list(points)], names=[*LANE, "profile"])
+    points = rng.dirichlet(np.full(24, 2), count)
+    if clustered:
+        points = rng.dirichlet(np.full(4, 0.5), count) @ points[:4] + rng.normal(0, 0.002, (count, 24))
+    compared, in_cells = [], neighbours._in_cells
+
+    def counted_cells(*arguments):
+        cells = in_cells(*arguments)
+        compared.append(cells.groupBy("cell").count().selectExpr("sum(count * count)").first()[0])
+        return cells
+
+    monkeypatch.setattr(neighbours, "_in_cells", counted_cells)
+    lanes = pa.table([np.arange(count), np.ones(count), list(points)], names=[*LANE, "profile"])
     found = neighbours.similar_lanes(spark.createDataFrame(lanes, PROFILE_SCHEMA))
     distances = found.toArrow().sort_by("nb_scats_site")["distance"].to_numpy().reshape(-1, 5)
 
     checked = rng.choice(len(points), 300)
     fifth = [np.sort(np.linalg.norm(points - points[lane], axis=1))[5] for lane in checked]
-    assert len(distances) == len(points)
+    assert len(distances) == len(points) and sum(compared) <= 2_400 * count
     assert (distances[checked] <= 1.1 * np.array(fifth)[:, None]).mean() >= 0.97
 
 
