@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.arrays import array_total_if_complete
 from slotflow.functions.dates import is_weekday, year_and_month
-from slotflow.functions.slots import clock_hour
-from slotflow.operators.days import day_totals, explode_slots
+from slotflow.operators.days import day_totals
 from slotflow.operators.register import with_labels_as_of
 from slotflow.operators.relational import evaluate_once
-from slotflow.schema import DATE, HOURS_PER_DAY, LANE, LANE_DAY, MONTH, SITE, SLOT, SLOTS_PER_HOUR
+from slotflow.schema import (
+    DATE,
+    HOURS_PER_DAY,
+    LANE,
+    LANE_DAY,
+    MONTH,
+    SITE,
+    SLOTS_PER_DAY,
+    SLOTS_PER_HOUR,
+)
 
 # The two opposite directions of each axis through a junction.
 AXES = {"north-south": ("northbound", "southbound"), "east-west": ("eastbound", "westbound")}
@@ -22,27 +30,45 @@ def design_hours(readings: DataFrame, rank: int = 30) -> DataFrame:
     """Per site and year, the volume of its `rank`-th busiest clock hour.
 
     Junctions are sized for that hour rather than for the very busiest, which are rare events.
-    ``k_factor`` is its share of the site's mean day. Sites with fewer measured hours get no row.
+    An hour counts only if all lanes that reported on its date have all four of its slots;
+    ``coverage`` is the share of such hours on those dates. The mean day adds up the means of the 24
+    clock hours, so gaps at some times of day do not tilt it, and is null if one was never measured.
+    ``k_factor`` is the design hour's share of it. Sites with fewer than `rank` hours get no row.
     """
+    by_hour = [f"hour_{hour}" for hour in range(HOURS_PER_DAY)]
+    slots = (range(start, start + SLOTS_PER_HOUR) for start in range(0, SLOTS_PER_DAY, SLOTS_PER_HOUR))
+    volumes = (" + ".join(f"bigint(volumes[{slot}])" for slot in own) for own in slots)
+    complete = (F.when(F.count(name) == F.count("*"), F.sum(name)) for name in by_hour)
     hours = (
-        explode_slots(readings, SITE, DATE)
-        .where(F.col("volume").isNotNull())
-        .groupBy(SITE, DATE, clock_hour(F.col(SLOT)))
-        .agg(F.sum("volume").alias("volume"))
+        evaluate_once(readings, is_active=F.array_max("volumes").isNotNull())
+        .where("is_active")
+        .selectExpr(SITE, DATE, *map("{} AS {}".format, volumes, by_hour))
+        .groupBy(SITE, DATE)
+        .agg(F.array(*complete).alias("volumes"))
         .withColumn("year", F.year(DATE))
+        .repartition(SITE, "year")
+        .select(SITE, "year", F.posexplode_outer("volumes").alias("clock_hour", "volume"))
     )
     place = F.row_number().over(Window.partitionBy(SITE, "year").orderBy(F.desc("volume")))
-    design = F.max(F.when(F.col("place") == rank, F.col("volume")))
-    mean_day = F.avg("volume") * HOURS_PER_DAY
+    mean_day = F.when(F.count("mean") == HOURS_PER_DAY, F.sum("mean"))
     return (
         hours.withColumn("place", place)
+        .groupBy(SITE, "year", "clock_hour")
+        .agg(
+            F.count("*").alias("days"),
+            F.count("volume").alias("measured"),
+            F.avg("volume").alias("mean"),
+            F.max("volume").alias("busiest"),
+            F.max(F.when(F.col("place") == rank, F.col("volume"))).alias("design"),
+        )
         .groupBy(SITE, "year")
         .agg(
-            F.count("*").alias("measured_hours"),
-            F.max("volume").alias("busiest_volume"),
-            design.alias("design_volume"),
+            F.sum("measured").alias("measured_hours"),
+            (F.sum("measured") / F.sum("days")).alias("coverage"),
+            F.max("busiest").alias("busiest_volume"),
+            F.max("design").alias("design_volume"),
             mean_day.alias("mean_day_volume"),
-            F.try_divide(design, mean_day).alias("k_factor"),
+            F.try_divide(F.max("design"), mean_day).alias("k_factor"),
         )
         .where(F.col("measured_hours") >= rank)
     )

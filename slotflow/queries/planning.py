@@ -14,16 +14,25 @@ def site_design_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SITE_DESIGN_HOUR_SQL = f"""
-WITH {sql.READINGS}, hours AS (
-    SELECT nb_scats_site, date, sum(volume)::BIGINT AS volume
-    FROM readings GROUP BY nb_scats_site, date, hour // 4
+WITH {sql.READINGS}, days AS (
+    SELECT nb_scats_site, date, count(DISTINCT nb_detector) AS lanes,
+           count(*) OVER (PARTITION BY nb_scats_site, year(date)) AS days_of_year
+    FROM readings GROUP BY nb_scats_site, date
+), hours AS (
+    SELECT nb_scats_site, date, days_of_year, hour // 4 AS clock_hour, sum(volume)::BIGINT AS volume
+    FROM readings JOIN days USING (nb_scats_site, date)
+    GROUP BY ALL HAVING count(*) = 4 * max(lanes)
+), weighted AS (
+    SELECT *, volume / count(*) OVER (PARTITION BY nb_scats_site, year(date), clock_hour) AS share
+    FROM hours
 )
 SELECT *, design_volume / nullif(mean_day_volume, 0) AS k_factor
 FROM (
     SELECT nb_scats_site, year(date)::INT AS year, count(*) AS measured_hours,
-           max(volume) AS busiest_volume, list(volume ORDER BY volume DESC)[30] AS design_volume,
-           avg(volume) * 24 AS mean_day_volume
-    FROM hours GROUP BY ALL HAVING measured_hours >= 30
+           count(*) / max(days_of_year) / 24 AS coverage, max(volume) AS busiest_volume,
+           list(volume ORDER BY volume DESC)[30] AS design_volume,
+           CASE WHEN count(DISTINCT clock_hour) = 24 THEN sum(share) END AS mean_day_volume
+    FROM weighted GROUP BY ALL HAVING measured_hours >= 30
 )
 """
 
