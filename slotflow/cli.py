@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. A job that stops on purpose exits with status 1."""
 
 import argparse
+import datetime
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -9,10 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from slotflow.errors import SlotflowError
-from slotflow.functions.congestion import STANDARD, Thresholds
+from slotflow.functions.congestion import Thresholds
 from slotflow.operators import days, traffic
 from slotflow.operators.cleaning import dated
-from slotflow.plans import bronze, checks, gold, layers, serving, silver
+from slotflow.plans import (
+    bronze,
+    checks,
+    compaction,
+    gold,
+    layers,
+    replay,
+    retention,
+    serving,
+    silver,
+)
 from slotflow.plans.backfill import Backfill
 from slotflow.queries import catalog
 from slotflow.schema import FEED_SCHEMA, RAW_SCHEMA, REGISTER_SCHEMA, RELOAD_SCHEMA
@@ -21,7 +32,7 @@ from slotflow.sources.csv_files import read_inferred
 from slotflow.sources.datasets import stream_parquet
 from slotflow.sources.exports import export_by_month
 from slotflow.sources.warehouse import FORMAT_OPTIONS, Warehouse, scratch_scope
-from slotflow.streaming import daily, live
+from slotflow.streaming import closing, daily, live
 from slotflow.streaming.batches import drain
 from slotflow.tables import FACT, RAW
 
@@ -31,10 +42,11 @@ _CSV_STREAMS = {"bronze": daily.ingest_files, "files": daily.load_files}
 
 # The streaming jobs that need nothing but a folder of Parquet files, with the schema of those.
 _PARQUET_STREAMS = {
+    "all-facts": (daily.append_facts, RAW_SCHEMA),
     "silver": (daily.append_distinct_facts, RAW_SCHEMA),
     "layers": (daily.maintain_layers, RAW_SCHEMA),
     "reloads": (daily.apply_reloads, RELOAD_SCHEMA),
-    "closed-days": (daily.publish_closed_days, RAW_SCHEMA),
+    "closed-days": (closing.publish_closed_days, RAW_SCHEMA),
     "facts": (live.upsert_facts, FEED_SCHEMA),
     "monitor": (live.monitor_regions, FEED_SCHEMA),
     "episodes": (live.track_episodes, FEED_SCHEMA),
@@ -77,6 +89,8 @@ def _silver(options: Options) -> None:
     """build the fact table and the four dimensions from a raw table"""
     if options.rebuild:
         _show(checks.rebuild_silver(_warehouse(options), options.raw_table))
+    elif options.changed:
+        layers.update_silver(_warehouse(options))
     else:
         silver.build_silver(_warehouse(options), options.raw_table)
 
@@ -86,6 +100,8 @@ def _gold(options: Options) -> None:
     warehouse = _warehouse(options)
     if options.rebuild:
         _show(checks.rebuild_gold(warehouse, options.fact_table, thresholds=options.thresholds))
+    elif options.changed:
+        layers.update_gold(warehouse)
     else:
         gold.build_gold(warehouse, options.fact_table, options.thresholds)
 
@@ -142,8 +158,24 @@ def _enrich(options: Options) -> None:
 
 
 def _zorder(options: Options) -> None:
-    """copy the fact table in Z-order of site, detector and slot"""
-    serving.zorder_facts(_warehouse(options))
+    """rewrite some or all dates of the fact table in Z-order of site, detector and slot"""
+    serving.zorder_facts(_warehouse(options), options.dates and {(day,) for day in options.dates})
+
+
+def _compact(options: Options) -> None:
+    """merge the small files that a stream's batches have left in a table"""
+    merged = compaction.compact(_warehouse(options), options.table, options.rows_per_file)
+    print(f"{merged} dates merged")
+
+
+def _replay(options: Options) -> None:
+    """carry quarantined rows whose day is merely written in another form into all layers"""
+    print(f"{replay.replay_quarantine(_warehouse(options))} rows recovered")
+
+
+def _expire(options: Options) -> None:
+    """drop the lane-level data before a date for good, keeping the reports by region"""
+    retention.expire_before(_warehouse(options), options.cutoff)
 
 
 def _export(options: Options) -> None:
@@ -206,12 +238,17 @@ _ARGUMENTS = {
     "rows": {"type": int, "help": "the expected number of rows"},
     "name": {"choices": catalog.QUERIES, "metavar": "name", "help": "one of those in 'list'"},
     "job": {"choices": [*_CSV_STREAMS, *_PARQUET_STREAMS, "alerts"]},
+    "cutoff": {"type": datetime.date.fromisoformat, "help": "the first date to keep"},
+    "--dates": {"type": datetime.date.fromisoformat, "nargs": "+", "help": "by default all"},
+    "--table": {"default": FACT.name},
+    "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE},
     "--strict": {"action": "store_true", "help": "fail on bad rows instead of reporting them"},
     "--infer": {"action": "store_true", "help": "infer types; all files must share one header"},
     "--rebuild": {"action": "store_true", "help": "drop the tables first and check them after"},
+    "--changed": {"action": "store_true", "help": "only the dates that the layer before changed"},
     "--raw-table": {"default": RAW.name, "help": "the raw table, or one day of it"},
     "--fact-table": {"default": FACT.name},
-    "--thresholds": {"type": _thresholds, "default": STANDARD, "metavar": "LOW,MEDIUM,HIGH"},
+    "--thresholds": {"type": _thresholds, "metavar": "LOW,MEDIUM,HIGH"},
     "--regions": {"type": int, "default": bronze.DEFAULT_REGION_COUNT},
     "--max-steps": {"type": int, "help": "stop after so many steps"},
     "--file-format": {"default": "csv"},
@@ -222,8 +259,8 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Callable[[Options], None], str]] = {
     "bronze": (_bronze, "path --strict --infer"),
-    "silver": (_silver, "--raw-table --rebuild"),
-    "gold": (_gold, "--fact-table --rebuild --thresholds"),
+    "silver": (_silver, "--raw-table --rebuild --changed"),
+    "gold": (_gold, "--fact-table --rebuild --changed --thresholds"),
     "build": (_build, "path --strict --thresholds"),
     "load": (_load, "path --strict --thresholds"),
     "backfill": (_backfill, "path --max-steps --thresholds"),
@@ -231,7 +268,10 @@ _COMMANDS: dict[str, tuple[Callable[[Options], None], str]] = {
     "quality": (_quality, "--raw-table --strict"),
     "reconcile": (_reconcile, ""),
     "enrich": (_enrich, "path"),
-    "zorder": (_zorder, ""),
+    "zorder": (_zorder, "--dates"),
+    "compact": (_compact, "--table --rows-per-file"),
+    "replay": (_replay, ""),
+    "expire": (_expire, "cutoff"),
     "export": (_export, "path --file-format"),
     "baselines": (_baselines, ""),
     "stream": (_stream, "job path --register --every"),
@@ -244,7 +284,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("slotflow", description="Spark jobs for road detector counts")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--database", default="traffic", help="the database that holds the tables")
-    parser.add_argument("--location", help="the folder of the database, if it is new")
+    parser.add_argument("--location", help="the folder that holds the tables")
     parser.add_argument("--table-format", default="parquet", choices=FORMAT_OPTIONS)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():

@@ -4,6 +4,8 @@ A *quarter* is the number of a quarter hour counted from 1970-01-01 00:00 UTC. N
 quarter hours differ by 1 even across midnight, which is what runs and gaps are measured in.
 """
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,21 @@ def day_problem(text: Column) -> Column:
     )
 
 
+def expiry(first_day: datetime.date) -> Column:
+    """'expired' if the row's date lies before `first_day`; else null."""
+    return F.when(F.unix_date(DATE) < (first_day - datetime.date(1970, 1, 1)).days, "expired")
+
+
+def recover_day(text: Column) -> Column:
+    """The date of a day written as ``yyyy-MM-dd``, ``d.M.yyyy`` or ``d/M/yyyy 00:00``; else null.
+
+    These forms leave no doubt. A date with the month first does, and so is not among them.
+    """
+    dotted = F.when(~text.contains("/"), F.translate(text, ".", "/"))
+    at_midnight = F.regexp_extract(text, r"\A(.*) 00:00\z", 1)
+    return F.coalesce(parse_iso_day(text), parse_day(dotted), parse_day(at_midnight))
+
+
 def raw_table_name(date: Column) -> Column:
     """The name under which a day's raw rows are read: ``raw_traffic_yyyy_MM_dd``."""
     return F.concat(F.lit("raw_traffic_"), F.translate(date.cast("string"), "-", "_"))

@@ -5,22 +5,17 @@ detector shows symptoms that traffic cannot cause, or departs from its usual lev
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.models.typical import (
-    LANE_CAPACITY,
-    expected_where_observed,
-    on_dates,
-    shrunk_ratio,
-    typical_week,
-)
+from slotflow.models.typical import expected_where_observed, on_dates, shrunk_ratio, typical_week
 from slotflow.operators.matrices import Columns, LaneDays, map_lanes
 from slotflow.operators.relational import evaluate_once
-from slotflow.schema import DATE, LANE_DAY, SITE, SLOTS_PER_DAY
+from slotflow.schema import DATE, LANE, LANE_DAY, SITE, SLOTS_PER_DAY
 from slotflow.sources.scratch import materialize
 
 # How surely each symptom, at its full strength, means that the detector is at fault.
@@ -34,6 +29,9 @@ SYMPTOM_WEIGHTS = {
     "off_level": 0.5,
 }
 
+# No lane carries more vehicles than this in a quarter hour, so a greater count is a symptom.
+LANE_CAPACITY = 600
+
 # From this volume on, chance hardly ever gives so many zeros or repeats of a count in a row.
 _BUSY = 8
 _BEYOND_CHANCE = 5
@@ -135,3 +133,33 @@ def fault_scores(readings: DataFrame) -> DataFrame:
         "copied",
         F.round("level_ratio", 4).alias("level_ratio"),
     )
+
+
+def visit_yield(
+    scores: DataFrame, entries: DataFrame, cutoffs: Sequence[float] = (0.1, 0.3, 0.5, 0.7, 0.9)
+) -> DataFrame:
+    """What visiting every day whose score reaches a ``cutoff`` would have found, by the crews' log.
+
+    Only scored days with a verdict count, and of several verdicts the last one entered. A day
+    without an entry is unknown rather than sound. ``precision`` is the share of the flagged days
+    that were faulty, and ``recall`` the share of the faulty days that were flagged.
+    """
+    verdicts = (
+        entries.where(F.col("faulty").isNotNull())
+        .groupBy(*LANE, F.col("count_date").alias(DATE))
+        .agg(F.max_by("faulty", "entry_id").alias("faulty"))
+    )
+    flagged = F.col("fault_score") >= F.col("cutoff")
+    confirmed = F.count_if(flagged & F.col("faulty"))
+    return (
+        scores.join(verdicts, list(LANE_DAY))
+        .select("fault_score", "faulty", F.explode(F.lit(list(cutoffs))).alias("cutoff"))
+        .groupBy("cutoff")
+        .agg(
+            F.count("*").alias("judged_days"),
+            F.count_if(flagged).alias("flagged_days"),
+            confirmed.alias("confirmed_days"),
+            F.try_divide(confirmed, F.count_if(flagged)).alias("precision"),
+            F.try_divide(confirmed, F.count_if("faulty")).alias("recall"),
+        )
+    )

@@ -6,7 +6,7 @@ A *week* is a matrix of two rows of 96 volumes: a weekday, then a weekend day.
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.functions.dates import is_weekday
@@ -14,12 +14,12 @@ from slotflow.operators.days import explode_slots
 from slotflow.operators.matrices import LaneDays
 from slotflow.schema import SLOT, SLOTS_PER_DAY
 
-# No lane carries more vehicles than this in a quarter hour.
-LANE_CAPACITY = 600
-
 # Spikes, incidents, holidays and dead days fall into the tails that are trimmed off.
 _TRIMMED_SHARE = 0.2
 
+# Lanes differ far more than one lane's days do, so only their spikes and dead days are trimmed.
+_NETWORK_TRIMMED_SHARE = 0.02
+
 # A ratio of counts is drawn towards its prior as if so many more vehicles had confirmed that.
 _PRIOR_VEHICLES = 20
 
@@ -58,12 +58,22 @@ def typical_week(lane: LaneDays, network: np.ndarray | None = None) -> np.ndarra
 
 
 def network_week(readings: DataFrame) -> np.ndarray:
-    """The week of the average lane. Only its 192 numbers are collected."""
+    """The week of the average lane: each slot's trimmed mean over all readings.
+
+    It is exact, from a histogram of the volumes. Only its 192 numbers are collected.
+    """
+    slot = Window.partitionBy("weekend", SLOT)
+    total, upper = F.sum("count").over(slot), F.sum("count").over(slot.orderBy("volume"))
+    lower = F.greatest(upper - F.col("count"), total * _NETWORK_TRIMMED_SHARE)
+    kept = F.least(upper, total * (1 - _NETWORK_TRIMMED_SHARE)) - lower
     means = (
         explode_slots(readings, (~is_weekday()).cast("int").alias("weekend"))
-        .where(F.col("volume") <= LANE_CAPACITY)
+        .where(F.col("volume").isNotNull())
+        .groupBy("weekend", SLOT, "volume")
+        .count()
+        .withColumn("kept", F.greatest(kept, F.lit(0)))
         .groupBy("weekend", SLOT)
-        .agg(F.avg("volume"))
+        .agg(F.sum(F.col("volume") * F.col("kept")) / F.sum("kept"))
     )
     week = np.full((2, SLOTS_PER_DAY), np.nan)
     for weekend, slot, mean in means.collect():

@@ -1,10 +1,12 @@
 """From raw rows to facts: types, dates, fault codes and the unpivot into quarter hours."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.errors import CheckFailedError
-from slotflow.functions.dates import day_problem, parse_day
+from slotflow.functions.dates import day_problem, expiry, parse_day
 from slotflow.functions.slots import clamp, clamped_slots, packed_slots, slot_array, time_label
 from slotflow.functions.text import parse_integer, quoted_name
 from slotflow.schema import (
@@ -69,10 +71,16 @@ def dated(raw: DataFrame) -> DataFrame:
     return with_date(raw).where(F.col(DATE).isNotNull())
 
 
-def undated(raw: DataFrame) -> DataFrame:
-    """The raw rows that `dated` leaves out, with the ``reason``."""
-    reason = day_problem(F.col(DAY_TEXT))
-    return raw.drop(DATE).withColumn("reason", reason).where(F.col("reason").isNotNull())
+def since(rows: DataFrame, first_day: datetime.date) -> DataFrame:
+    """The dated rows of `first_day` and later."""
+    return rows if first_day == datetime.date.min else rows.where(expiry(first_day).isNull())
+
+
+def refused(raw: DataFrame, first_day: datetime.date = datetime.date.min) -> DataFrame:
+    """The raw rows that `dated` and `since` leave out, with the ``reason``."""
+    undated = F.coalesce(day_problem(F.col(DAY_TEXT)), F.lit("missing"))
+    reason = F.when(F.col(DATE).isNull(), undated).otherwise(expiry(first_day))
+    return with_date(raw).withColumn("reason", reason).where(F.col("reason").isNotNull()).drop(DATE)
 
 
 def clean_negatives(raw: DataFrame) -> DataFrame:

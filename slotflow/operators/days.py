@@ -29,6 +29,7 @@ from slotflow.schema import (
     SLOT,
     SLOTS_PER_HOUR,
 )
+from slotflow.tables import BUCKET
 
 # With so many shuffle partitions, dates seldom share one, and can be packed into even tasks.
 _MIN_DATE_PARTITIONS = 256
@@ -44,11 +45,22 @@ def cells(rows: DataFrame) -> DataFrame:
     return sum_slots(rows, *REGION_LANE_DAY)
 
 
-def cells_from_facts(facts: DataFrame) -> DataFrame:
-    """The same as `cells`, from facts.
+def lane_bucket(buckets: int) -> Column:
+    """Which of so many even shares of all lanes a row's lane is in. Even a large site is spread."""
+    return F.pmod(F.hash(*LANE), F.lit(buckets)) if buckets > 1 else F.lit(0)
+
+
+def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    """Add the `lane_bucket`, and bring the rows of each date and bucket together."""
+    return rows.withColumn(BUCKET, lane_bucket(buckets)).repartition(DATE, BUCKET)
+
+
+def cells_from_facts(facts: DataFrame, buckets: int = 1) -> DataFrame:
+    """The same as `cells`, from facts, and already placed as `in_buckets` would.
 
     Before the shuffle, each task folds its facts into stretches of three hours. Folding them into
-    whole days at once would test every fact against all 96 slots.
+    whole days at once would test every fact against all 96 slots. The second shuffle serves both
+    the joining of the stretches and the write.
     """
     width = 3 * SLOTS_PER_HOUR
     sums = (F.sum(F.when(F.col(SLOT) % width == at, F.col("volume"))) for at in range(width))
@@ -56,7 +68,8 @@ def cells_from_facts(facts: DataFrame) -> DataFrame:
         F.array(*sums).alias("sums")
     )
     day = per_slot(f"max(sums[{{slot}} % {width}]) FILTER (WHERE stretch = {{slot}} div {width})")
-    return stretches.groupBy(*REGION_LANE_DAY).agg(day.alias("volumes"))
+    placed = in_buckets(stretches, buckets)
+    return placed.groupBy(*REGION_LANE_DAY, BUCKET).agg(day.alias("volumes")).drop(BUCKET)
 
 
 def add_up(days: DataFrame, *keys: str) -> DataFrame:
@@ -105,13 +118,16 @@ def arrange_by_date(days: DataFrame, *split_by: str) -> DataFrame:
     return balanced.sortWithinPartitions(DATE, *order)
 
 
-def spread_by_date(rows: DataFrame, min_rows_per_piece: int = 10_000) -> DataFrame:
+def spread_by_date(
+    rows: DataFrame, min_rows_per_piece: int = 10_000, sizes: DataFrame | None = None
+) -> DataFrame:
     """`arrange_by_date` for raw rows, with outsized dates cut into pieces of the usual size.
 
     A rebalance goes by compressed bytes, and so overlooks a date that is full of copies of one
     row. Here rows are counted instead, and copies are told apart by the split they were read from.
+    `sizes` is the ``count`` of each date, where that is known or cheaper to take from elsewhere.
     """
-    sizes = rows.groupBy(DATE).count()
+    sizes = rows.groupBy(DATE).count() if sizes is None else sizes
     usual = sizes.agg(F.greatest(F.median("count"), F.lit(min_rows_per_piece))).scalar()
     count = F.greatest(F.floor(F.col("count") / usual), F.lit(1))
     pieces = sizes.select(DATE, count.alias("pieces"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotflow.functions.arrays import indices
 from slotflow.functions.dates import day_name, is_weekday, year_and_month
 from slotflow.operators.cleaning import with_date
-from slotflow.operators.relational import join_null_safe, number_rows
+from slotflow.operators.relational import join_null_safe, number_rows, union_all
 from slotflow.schema import DATE, LANE, MONTH, REGION, REGION_LANE, SITE, SLOT, SLOTS_PER_DAY
 
 LANE_ATTRIBUTES = ("lane_type", "movement_direction", "description")
@@ -56,17 +56,18 @@ def detectors(rows: DataFrame, stable_ids: bool = True, first_id: int = 0) -> Da
     return numbered.withColumns(dict.fromkeys(LANE_ATTRIBUTES, F.lit(None).cast("string")))
 
 
-def _next_id(dimension: DataFrame) -> int:
-    highest = dimension.agg(F.max("detector_id")).first()[0]
-    return 0 if highest is None else highest + 1
+def unknown_lanes(dimension: DataFrame, rows: DataFrame) -> DataFrame:
+    """The lanes of the rows that the detector dimension lacks."""
+    return join_null_safe(rows.select(*LANE).distinct(), dimension, LANE, "left_anti")
 
 
-def synchronize_detectors(dimension: DataFrame, rows: DataFrame) -> DataFrame:
-    """The dimension for exactly the lanes in the rows. Known lanes keep id and attributes."""
-    lanes = rows.select(*LANE).distinct()
-    kept = join_null_safe(dimension, lanes, LANE, "left_semi")
-    unknown = join_null_safe(lanes, dimension, LANE, "left_anti")
-    return kept.unionByName(detectors(unknown, first_id=_next_id(dimension)))
+def synchronize_detectors(dimension: DataFrame, rows: DataFrame, first_id: int) -> DataFrame:
+    """The dimension for exactly the lanes in the rows.
+
+    Known lanes keep id and attributes, and new ones are numbered from `first_id`.
+    """
+    kept = join_null_safe(dimension, rows.select(*LANE).distinct(), LANE, "left_semi")
+    return kept.unionByName(detectors(unknown_lanes(dimension, rows), first_id=first_id))
 
 
 def roster(raw: DataFrame) -> DataFrame:
@@ -75,32 +76,18 @@ def roster(raw: DataFrame) -> DataFrame:
     return members.fillna(dict(zip(MONTH, UNDATED_MONTH))).distinct()
 
 
-def _as_inserted(spans: DataFrame, first_id: int) -> DataFrame:
-    marks = {"merge_action": F.lit("inserted"), "previous_id": F.lit(None).cast("bigint")}
-    return number_rows(spans.withColumns(marks), LANE, "detector_id", first_id)
-
-
-def merge_detector_activity(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Every lane's first and last date and ``detector_id``, after merging in more dated rows.
+def activity(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each lane's first and last date over dated rows and an `earlier` result.
 
-    `stored` is the result of the last merge, if there was one. ``merge_action`` says whether a
-    lane was 'kept' as it was, 'updated' because the rows hold it too, or 'inserted'.
-    ``previous_id`` is its id before the merge, and no id ever changes.
+    ``reported`` says whether the lane is in the rows.
     """
-    spans = rows.groupBy(*LANE).agg(F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"))
-    if stored is None:
-        return _as_inserted(spans, first_id=0)
-    seen = spans.withColumnsRenamed({"first_date": "seen_first", "last_date": "seen_last"})
-    known = join_null_safe(stored, seen, LANE, "left").select(
-        *LANE,
-        F.least("first_date", "seen_first").alias("first_date"),
-        F.greatest("last_date", "seen_last").alias("last_date"),
-        F.when(F.col("seen_first").isNull(), "kept").otherwise("updated").alias("merge_action"),
-        F.col("detector_id").alias("previous_id"),
-        "detector_id",
+    spans = rows.selectExpr(*LANE, "date AS first_date", "date AS last_date", "true AS reported")
+    spans = spans if earlier is None else union_all(spans, earlier)
+    return spans.groupBy(*LANE).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        (F.count("reported") > 0).alias("reported"),
     )
-    unknown = join_null_safe(spans, stored, LANE, "left_anti")
-    return known.unionByName(_as_inserted(unknown, _next_id(stored)))
 
 
 def site_region_periods(rows: DataFrame) -> DataFrame:

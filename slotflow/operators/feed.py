@@ -22,7 +22,7 @@ from slotflow.functions.slots import clamp, clock_hour
 from slotflow.operators import days
 from slotflow.operators.congestion import episode_volumes
 from slotflow.operators.register import with_labels_as_of
-from slotflow.operators.relational import broadcast_calendar
+from slotflow.operators.relational import broadcast_calendar, broadcast_if_small
 from slotflow.operators.runs import join_pieces, run_length
 from slotflow.schema import DATE, DETECTOR, LANE, LANE_DAY, REGION, SITE, SLOT, SLOTS_PER_HOUR
 
@@ -85,21 +85,24 @@ def alerts(
     congested: DataFrame, records: DataFrame, thresholds: Thresholds = STANDARD
 ) -> DataFrame:
     """Grade congested `placed` messages, and label them by the register as of their date."""
-    labels = with_labels_as_of(congested.select(*LANE_DAY).distinct(), records)
+    lane_days = congested.select(*LANE_DAY).distinct()
+    own_records = records.join(broadcast_if_small(lane_days.select(*LANE)), list(LANE), "left_semi")
+    labels = with_labels_as_of(lane_days, own_records)
     graded = congested.withColumn("congestion_level", thresholds.level(F.col("volume")))
     return graded.join(labels, list(LANE_DAY)).drop("quarter", SLOT)
 
 
 def congested_pieces(messages: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
-    """The runs of congested `current` messages within each lane's day."""
+    """The runs of congested `current` messages within each lane's clock hour."""
     quarters = messages.where(thresholds.congested(F.col("volume"))).selectExpr(
         *LANE_DAY,
+        "clock_hour",
         "quarter AS first_quarter",
         "quarter AS last_quarter",
         "volume AS total_volume",
         "volume AS peak_volume",
     )
-    return join_pieces(quarters, LANE_DAY, *episode_volumes())
+    return join_pieces(quarters, (*LANE_DAY, "clock_hour"), *episode_volumes())
 
 
 def sustained_episodes(runs: DataFrame, min_slots: int = SLOTS_PER_HOUR) -> DataFrame:

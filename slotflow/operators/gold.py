@@ -7,7 +7,7 @@ from slotflow.functions.congestion import STANDARD, Thresholds
 from slotflow.functions.dates import year_and_month
 from slotflow.functions.slots import time_label, total_volume
 from slotflow.operators.days import explode_slots
-from slotflow.schema import DATE, REGION, REGION_LANE_DAY, SLOT
+from slotflow.schema import DATE, REGION, REGION_LANE_DAY, SLOT, SLOT_MINUTES
 
 
 def _labelled_slots(days: DataFrame, *keys: str) -> DataFrame:
@@ -26,6 +26,13 @@ def detector_hourly(cells: DataFrame) -> DataFrame:
     return _labelled_slots(cells, *REGION_LANE_DAY)
 
 
+def as_facts(hourly: DataFrame) -> DataFrame:
+    """Stored `detector_hourly` rows with the slot number and ``volume`` of a fact."""
+    hour, minute = (F.substring("time_label", start, 2).cast("int") for start in (1, 4))
+    slot = ((hour * 60 + minute) / SLOT_MINUTES).cast("int")
+    return hourly.select(*REGION_LANE_DAY, slot.alias(SLOT), F.col("hourly_volume").alias("volume"))
+
+
 def region_monthly(rows: DataFrame) -> DataFrame:
     """The volume of every region and month, straight from dated raw rows; null if unmeasured."""
     return rows.groupBy(REGION, *year_and_month()).agg(total_volume().alias("monthly_volume"))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotflow.functions.dates import quarter_of_slot, quarter_slot
+from slotflow.functions.dates import quarter_of_slot
 from slotflow.operators.matrices import as_matrix
 from slotflow.schema import DATE, SLOTS_PER_DAY
 
@@ -23,12 +23,6 @@ def run_length() -> Column:
     return F.col("last_quarter") - F.col("first_quarter") + 1
 
 
-def touches_midnight() -> Column:
-    """Whether a piece starts or ends with its day, so that it may be part of a longer run."""
-    starts_day = quarter_slot(F.col("first_quarter")) == 0
-    return starts_day | (quarter_slot(F.col("last_quarter")) == SLOTS_PER_DAY - 1)
-
-
 def _find_pieces(
     days: pa.RecordBatch, mark: Callable[[np.ndarray], np.ndarray], min_slots: int
 ) -> pa.RecordBatch:

@@ -4,7 +4,6 @@ The unit of a load is the day. A load replaces every date that it holds and touc
 it can be repeated safely, but it must hold the whole of each of those days.
 """
 
-import datetime
 import hashlib
 import logging
 from collections.abc import Collection, Iterator
@@ -18,13 +17,17 @@ from slotflow.errors import CheckFailedError
 from slotflow.functions.dates import raw_table_name
 from slotflow.functions.slots import total_volume
 from slotflow.operators import deliveries
-from slotflow.operators.cleaning import as_stored, conform, dated, undated, with_date
-from slotflow.operators.days import arrange_by_date, spread_by_date
+from slotflow.operators.cleaning import as_stored, conform, dated, refused, since, with_date
+from slotflow.operators.days import spread_by_date
 from slotflow.operators.relational import broadcast_if_small
+from slotflow.plans.handover import mark_due
+from slotflow.plans.retention import first_kept_day
 from slotflow.schema import DATE, DAY_TEXT, REGION
 from slotflow.session import run_together
+from slotflow.sources.appends import replace_days
 from slotflow.sources.csv_files import file_headers, read_lines, write_files
 from slotflow.sources.partitions import Partition, partitions_of, sql_literal
+from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import BAD_DATES, BAD_LINES, CHECKED_DELIVERIES, RAW, Table
 
@@ -50,49 +53,60 @@ def _refuse_any(rejected: DataFrame, *shown: str) -> None:
         raise CheckFailedError(f"the load has unusable rows, such as {example.asDict()}")
 
 
-def _rows_per_date(rows: DataFrame) -> dict[datetime.date | None, int]:
-    return dict(rows.groupBy(DATE).count().collect())
-
-
-def _summarize(load_id: str, accepted: dict[datetime.date, int], quarantined: int) -> Load:
+def _summarize(load_id: str, sizes: DataFrame, quarantined: int) -> Load:
+    accepted = dict(sizes.collect())
     load = Load({(date,) for date in accepted}, sum(accepted.values()), quarantined)
-    log.info("load %s: %d rows accepted, %d quarantined", load_id, load.accepted, quarantined)
+    log.info("load %s: %d rows to accept, %d to quarantine", load_id, load.accepted, quarantined)
     return load
 
 
+def _land(warehouse: Warehouse, rows: DataFrame, load: Load) -> None:
+    mark_due(warehouse, "silver", load.dates)
+    replace_days(warehouse, RAW, rows, load.dates)
+
+
 def quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, load_id: str) -> None:
     """Store what a load rejected, in place of what any earlier run of that load rejected."""
     warehouse.drop_partitions(table, [(load_id,)])
     warehouse.append(table, rejected.withColumn("load_id", F.lit(load_id)).hint("rebalance"))
 
 
-def quarantine_undated(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
-    """Store the load's raw rows that lack a real day."""
-    quarantine(warehouse, BAD_DATES, undated(as_stored(raw)), load_id)
+def admitted(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The raw rows with a real day that has not expired."""
+    return since(dated(raw), first_kept_day(warehouse))
 
 
-def require_dates(raw: DataFrame) -> None:
-    """Raise `CheckFailedError` if any raw row lacks a real day."""
-    _refuse_any(undated(raw), DAY_TEXT)
+def quarantine_rest(warehouse: Warehouse, raw: DataFrame, load_id: str) -> None:
+    """Store the load's raw rows that are not `admitted`, with the reason."""
+    rest = refused(as_stored(with_date(raw)), first_kept_day(warehouse))
+    quarantine(warehouse, BAD_DATES, rest, load_id)
+
+
+def require_dates(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Raise `CheckFailedError` if any raw row is not `admitted`."""
+    _refuse_any(refused(raw, first_kept_day(warehouse)), DAY_TEXT)
 
 
 def load_rows(warehouse: Warehouse, raw: DataFrame, load_id: str, strict: bool = False) -> Load:
-    """Land raw rows as one load.
+    """Land raw rows as one load. No rows write nothing.
 
-    Rows without a real day are quarantined under `load_id`. With `strict` they stop the load
-    instead, before anything is written.
+    Rows whose day is not real or has expired are quarantined under `load_id`. With `strict` they
+    stop the load instead, before anything is written.
     """
     raw = conform(raw)
     if strict:
-        require_dates(raw)
-    counts, _, _ = run_together(
-        warehouse.spark,
-        lambda: _rows_per_date(with_date(raw)),
-        lambda: warehouse.replace_partitions(RAW, spread_by_date(as_stored(dated(raw)))),
-        lambda: quarantine_undated(warehouse, raw, load_id),
-    )
-    quarantined = counts.pop(None, 0)
-    return _summarize(load_id, counts, quarantined)
+        require_dates(warehouse, raw)
+    counts = materialize(with_date(raw).groupBy(DATE).count())
+    sizes = admitted(warehouse, counts)
+    load = _summarize(load_id, sizes, sum(count for _, count in counts.subtract(sizes).collect()))
+    if load.accepted or load.quarantined:
+        rows = spread_by_date(as_stored(admitted(warehouse, raw)), sizes=sizes)
+        run_together(
+            warehouse.spark,
+            lambda: _land(warehouse, rows, load),
+            lambda: quarantine_rest(warehouse, raw, load_id),
+        )
+    return load
 
 
 def numbered_loads(reloads: DataFrame) -> Iterator[tuple[DataFrame, str]]:
@@ -101,16 +115,23 @@ def numbered_loads(reloads: DataFrame) -> Iterator[tuple[DataFrame, str]]:
         yield reloads.where(F.col("load_no") == number), f"reload-{number}"
 
 
-def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide the lines of files into those that are accepted, laid out, and those rejected."""
-    layouts = broadcast_if_small(deliveries.file_layouts(file_headers(lines)))
-    laid_out = deliveries.laid_out(lines, layouts, "source_file")
-    return deliveries.accepted_lines(laid_out), deliveries.rejected_lines(laid_out, *FILE_COLUMNS)
+class Delivery(NamedTuple):
+    """The lines of some files: raw `rows` as they are stored, their `sizes` by date, and the rest."""
+
+    rows: DataFrame
+    sizes: DataFrame
+    rejected: DataFrame
 
 
-def raw_rows(accepted: DataFrame) -> DataFrame:
-    """The accepted lines of `sort_lines` as the raw table stores them."""
-    return as_stored(arrange_by_date(deliveries.typed_rows(accepted, *FILE_COLUMNS, DATE)))
+def sort_lines(warehouse: Warehouse, lines: DataFrame) -> Delivery:
+    """Divide the lines of files into those that are accepted and those that are not."""
+    layouts = broadcast_if_small(deliveries.file_layouts(file_headers(lines)))
+    laid_out, first_day = deliveries.laid_out(lines, layouts, "source_file"), first_kept_day(warehouse)
+    tallies = materialize(deliveries.line_tallies(laid_out, first_day, *FILE_COLUMNS))
+    sizes = tallies.where(F.col("reason").isNull()).select(DATE, F.col("copies").alias("count"))
+    accepted = since(deliveries.accepted_lines(laid_out), first_day)
+    rows = spread_by_date(deliveries.typed_rows(accepted, *FILE_COLUMNS, DATE), sizes=sizes)
+    return Delivery(as_stored(rows), sizes, tallies.where(F.col("reason").isNotNull()).drop(DATE))
 
 
 def load_id_of(path: str) -> str:
@@ -119,27 +140,23 @@ def load_id_of(path: str) -> str:
 
 
 def ingest_csv(warehouse: Warehouse, path: str, strict: bool = False) -> Load:
-    """Land a CSV file, or all files below a folder, as one load.
+    """Land a CSV file, or all files below a folder, as one load. No data lines write nothing.
 
-    Lines of a file that lacks required columns, and lines without a real day, are quarantined.
-    With `strict` they stop the load instead, before anything is written.
+    Lines of a file that lacks required columns, and lines whose day is not real or has expired, are
+    quarantined. With `strict` they stop the load instead, before anything is written.
     """
-    accepted, rejected = sort_lines(read_lines(warehouse.spark, path))
+    rows, sizes, rejected = sort_lines(warehouse, read_lines(warehouse.spark, path))
     if strict:
         _refuse_any(rejected, "source_file")
     load_id = load_id_of(path)
-
-    def set_aside() -> int:
-        quarantine(warehouse, BAD_LINES, rejected, load_id)
-        return warehouse.read(BAD_LINES, [(load_id,)]).agg(F.sum("copies")).first()[0] or 0
-
-    counts, _, quarantined = run_together(
-        warehouse.spark,
-        lambda: _rows_per_date(accepted),
-        lambda: warehouse.replace_partitions(RAW, raw_rows(accepted)),
-        set_aside,
-    )
-    return _summarize(load_id, counts, quarantined)
+    load = _summarize(load_id, sizes, rejected.agg(F.sum("copies")).first()[0] or 0)
+    if load.accepted or load.quarantined:
+        run_together(
+            warehouse.spark,
+            lambda: _land(warehouse, rows, load),
+            lambda: quarantine(warehouse, BAD_LINES, rejected, load_id),
+        )
+    return load
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -155,8 +172,9 @@ def ingest_latest(warehouse: Warehouse, delivery_log: DataFrame, archive: DataFr
     latest = deliveries.latest_deliveries(delivery_log)
     headers = deliveries.archive_headers(archive).join(latest, "file_id", "left_semi")
     lines = deliveries.laid_out(archive, broadcast_if_small(deliveries.file_layouts(headers)))
-    rows = deliveries.typed_rows(deliveries.accepted_lines(lines), "file_id", DATE)
-    warehouse.overwrite(RAW, as_stored(arrange_by_date(rows)))
+    accepted = since(deliveries.accepted_lines(lines), first_kept_day(warehouse))
+    rows = deliveries.typed_rows(accepted, "file_id", DATE)
+    warehouse.overwrite(RAW, as_stored(spread_by_date(rows, sizes=accepted.groupBy(DATE).count())))
 
     stored = (
         warehouse.read(RAW)
@@ -176,8 +194,7 @@ def ingest_checked(warehouse: Warehouse, delivery_log: DataFrame, archive: DataF
     Returns one row per logged file. Its ``status`` is 'skipped' if the file has no such day,
     'passed' if the stored rows and regions are as many as declared, and else 'failed'.
     """
-    rows = deliveries.rows_under_first_date(archive)
-    warehouse.overwrite(CHECKED_DELIVERIES, rows.hint("rebalance", "table_name"))
+    warehouse.overwrite(CHECKED_DELIVERIES, deliveries.rows_under_first_date(archive))
 
     stored = (
         warehouse.read(CHECKED_DELIVERIES)
@@ -208,12 +225,13 @@ def publish_days(
     `table` is the raw table or that of the checked deliveries, and `only` names some of its days.
     With `temporary`, the views belong to this session and need no database prefix.
     """
+    if not warehouse.exists(table):
+        return
     column = table.partition_by[0]
     name = raw_table_name(F.col(column)) if column == DATE else F.col(column)
-    source = f"SELECT * FROM {warehouse.qualified(table.name)} WHERE {column} = "
     days = partitions_of(warehouse.partition_values(table), name, column)
     views = (
-        partial(warehouse.create_view, view, source + sql_literal(day), temporary)
+        partial(warehouse.create_view, view, table, f"{column} = {sql_literal(day)}", temporary)
         for view, day in days
         if only is None or (day,) in only
     )

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.errors import CheckFailedError
-from slotflow.functions.congestion import STANDARD, Thresholds
+from slotflow.functions.congestion import Thresholds
+from slotflow.operators.gold import monthly_from_hourly
 from slotflow.operators.quality import quality_report, reconcile_layers
 from slotflow.operators.relational import union_all
 from slotflow.plans.bronze import DEFAULT_REGION_COUNT
-from slotflow.plans.gold import build_gold
+from slotflow.plans.gold import build_gold, stored_thresholds
+from slotflow.plans.retention import expired_rows
 from slotflow.plans.silver import build_silver
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import (
@@ -39,8 +41,11 @@ _COUNT_CHECKS = """
 
 def enforce(report: DataFrame, strict: bool = True) -> DataFrame:
     """Return the report. If `strict`, raise `CheckFailedError` instead when a check failed."""
-    if strict and (failures := report.where("NOT passed").drop("passed").take(_FAILURES_NAMED)):
-        raise CheckFailedError("; ".join(str(failure.asDict()) for failure in failures))
+    failures = report.where("NOT passed").drop("passed")
+    if strict and (total := failures.count()):
+        named = "; ".join(str(failure.asDict()) for failure in failures.take(_FAILURES_NAMED))
+        more = f"; and {total - _FAILURES_NAMED} more" if total > _FAILURES_NAMED else ""
+        raise CheckFailedError(f"{total} failed: {named}{more}")
     return report
 
 
@@ -89,13 +94,16 @@ def rebuild_gold(
     warehouse: Warehouse,
     fact_table: str = FACT.name,
     strict: bool = True,
-    thresholds: Thresholds = STANDARD,
+    thresholds: Thresholds | None = None,
 ) -> DataFrame:
     """Drop the Gold tables, build them from nothing and inspect them.
 
-    Nothing is dropped if the fact table is missing.
+    Nothing is dropped if the fact table is missing, or if they are all that is left of some days.
     """
     warehouse.require(FACT.named(fact_table))
+    if expired_rows(warehouse, REGION_HOURLY) is not None:
+        raise CheckFailedError("dropping the reporting tables would lose the days that have expired")
+    thresholds = thresholds or stored_thresholds(warehouse)
     warehouse.drop(*GOLD)
     build_gold(warehouse, fact_table, thresholds)
     return enforce(inspect_tables(warehouse, *GOLD), strict)
@@ -108,6 +116,15 @@ def report_quality(warehouse: Warehouse, raw: DataFrame, strict: bool = False) -
 
 
 def reconcile(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Compare the totals of dated raw rows with those of the stored facts and reporting tables."""
-    layers = map(warehouse.read, (FACT, REGION_HOURLY, DETECTOR_HOURLY, REGION_MONTHLY))
-    return reconcile_layers(rows, *layers)
+    """Compare the totals of dated raw rows with those of the stored facts and reporting tables.
+
+    What the tables by region hold of expired days is left out.
+    """
+    facts, regions, detectors, months = map(
+        warehouse.read, (FACT, REGION_HOURLY, DETECTOR_HOURLY, REGION_MONTHLY)
+    )
+    if (expired := expired_rows(warehouse, REGION_HOURLY)) is not None:
+        deducted = expired.withColumn("hourly_volume", -F.col("hourly_volume"))
+        regions = regions.unionByName(deducted)
+        months = months.unionByName(monthly_from_hourly(deducted))
+    return reconcile_layers(rows, facts, regions, detectors, months)

@@ -1,21 +1,27 @@
 """Serving the stored star schema: pruned lookups, analysts' SQL and a layout that skips files."""
 
 import datetime
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.functions.zorder import BUCKETS, RADIX, z_block, z_value
 from slotflow.operators.cleaning import label_facts
+from slotflow.operators.relational import broadcast_calendar
 from slotflow.schema import DATE, DETECTOR, LANE, LANE_DAY, REGION, SITE, SLOT, SLOTS_PER_DAY
+from slotflow.sources.appends import finished_partitions, rewrite
+from slotflow.sources.partitions import Partition, months_of
+from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
-from slotflow.tables import FACT, SILVER
-
-ZORDERED_FACT = FACT.named("traffic_silver_fact_zordered")
+from slotflow.tables import FACT, ROSTER, SILVER
 
 _CLUSTERED = {"site": SITE, "detector": DETECTOR, "hour": SLOT}
 _BLOCKS = RADIX ** len(_CLUSTERED)
 
+# A date with fewer facts than two detectors' for each block is not worth cutting up.
+_MIN_FACTS_TO_CUT = 2 * _BLOCKS * SLOTS_PER_DAY
+
 # Facts are added up per detector and day before they meet a dimension, so the joins see a 96th
 # of the rows. Every key is matched with <=>, and a site together with its region, so that no fact
 # is lost or multiplied.
@@ -66,35 +72,46 @@ def largest_region(warehouse: Warehouse, first: datetime.date, last: datetime.da
     return sizes.agg(F.min_by(REGION, F.struct(-F.col("count"), REGION))).first()[0]
 
 
-def _size_and_bounds(facts: DataFrame) -> tuple[int, dict[str, list[int]]]:
-    """The number of facts, and the bounds that cut each clustered column into even buckets."""
+def _bounds(lanes: DataFrame) -> dict[str, list[int]]:
+    """The bounds that cut each clustered column into buckets of equally many lanes."""
     shares = [bucket / BUCKETS for bucket in range(1, BUCKETS)]
     quantiles = (F.percentile_approx(column, shares) for column in LANE)
-    size, *lane_bounds = facts.groupBy(*LANE_DAY).count().agg(F.sum("count"), *quantiles).first()
-    bounds = {column: found or [] for column, found in zip(LANE, lane_bounds)}
-    return size or 0, {**bounds, SLOT: [round(share * SLOTS_PER_DAY) - 1 for share in shares]}
+    found = lanes.select(*LANE).distinct().agg(*quantiles).first()
+    bounds = {column: limits or [] for column, limits in zip(LANE, found)}
+    return {**bounds, SLOT: [round(share * SLOTS_PER_DAY) - 1 for share in shares]}
 
 
-def zorder_facts(warehouse: Warehouse, rows_per_file: int = 4_000_000) -> None:
-    """Copy the facts into `ZORDERED_FACT`, in Z-order of site, detector and slot within each date.
+def zorder_facts(
+    warehouse: Warehouse, dates: Collection[Partition] | None = None, rows_per_file: int = 4_000_000
+) -> None:
+    """Rewrite some or all dates of the fact table in Z-order of site, detector and slot.
 
     Every file then spans a narrow range of all three columns, and a filter on any one of them
     skips most files by their statistics. A date gets one file for each of the curve's 27 top-level
-    blocks, and more once those would exceed about `rows_per_file`.
+    blocks, and more once those would exceed about `rows_per_file`; a tiny date gets one in all.
+    Other dates are not read. A stop loses nothing, and a later load replaces its dates as usual.
     """
-    facts = warehouse.read(FACT).select(REGION, *LANE_DAY, SLOT, "volume")
-    size, bounds = _size_and_bounds(facts)
-    tasks = max(2 * _BLOCKS, size // rows_per_file)
+    old = finished_partitions(warehouse, FACT, dates)
+    if not old:
+        return
+    facts = warehouse.read(FACT, old).select(REGION, *LANE_DAY, SLOT, "volume")
+    months = months_of([partition[:1] for partition in old])
+    bounds = _bounds(warehouse.read(ROSTER, months) if warehouse.exists(ROSTER) else facts)
+    sizes = materialize(facts.groupBy(DATE).count())
+    tasks = max(2 * _BLOCKS, (sizes.agg(F.sum("count")).first()[0] or 0) // rows_per_file)
 
     # With the block first, a task that reaches into the next block is at other dates there, so no
     # file spans two. The input split lets the copies of one hot key spread over several tasks.
-    # Ids and labels follow from the keys, so they are made again rather than shuffled.
+    # Ids and labels follow from the keys, and making them again is cheaper than shuffling them.
+    is_cut = F.col("count") >= _MIN_FACTS_TO_CUT
+    places = {"z": F.when(is_cut, z_value(bounds)), "split": F.when(is_cut, F.spark_partition_id())}
     ordered = (
-        facts.withColumns({"z": z_value(bounds), "split": F.spark_partition_id()})
+        facts.join(broadcast_calendar(sizes), DATE)
+        .withColumns(places)
         .repartitionByRange(tasks, z_block(F.col("z"), len(bounds)), DATE, "z", "split")
         .sortWithinPartitions(DATE, "z", *bounds)
     )
-    warehouse.overwrite(ZORDERED_FACT, label_facts(ordered))
+    rewrite(warehouse, FACT, old, label_facts(ordered))
 
 
 def file_ranges(facts: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
 """The Silver layer: the cleaned fact table and the four dimensions of the star schema."""
 
+import datetime
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.operators import dimensions, register
-from slotflow.operators.cleaning import conform, dated, facts
+from slotflow.operators.cleaning import conform, facts
 from slotflow.operators.days import spread_by_date
-from slotflow.plans.bronze import quarantine_undated, require_dates
-from slotflow.schema import DATE
+from slotflow.operators.relational import join_null_safe
+from slotflow.plans.bronze import admitted, quarantine_rest, require_dates
+from slotflow.plans.retention import expired_rows, first_kept_day
+from slotflow.schema import DATE, LANE, MONTH
 from slotflow.session import run_together
+from slotflow.sources.appends import replace_days
 from slotflow.sources.partitions import Partition, dates_in, months_of
 from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
@@ -23,6 +27,7 @@ from slotflow.tables import (
     FACT,
     RAW,
     ROSTER,
+    Table,
 )
 
 
@@ -34,46 +39,73 @@ def build_facts(warehouse: Warehouse, rows: DataFrame) -> None:
 def build_silver(warehouse: Warehouse, raw_table: str = RAW.name, strict: bool = False) -> None:
     """Overwrite the fact table and the dimensions from a raw table or view of the warehouse.
 
-    Nothing is written if that table is missing. Its rows without a real day are quarantined,
-    unless Bronze has done so already; with `strict` they stop the build before any write.
+    Nothing is written if that table is missing. Its rows that give no facts are quarantined; with
+    `strict` they stop the build before any write.
     """
     raw = conform(warehouse.read(RAW.named(raw_table)))
     if strict:
-        require_dates(raw)
-    rows = dated(raw)
+        require_dates(warehouse, raw)
+    rows = admitted(warehouse, raw)
 
     def build_dimensions() -> None:
-        warehouse.overwrite(ROSTER, dimensions.roster(raw))
+        warehouse.overwrite(ROSTER, _roster(warehouse, raw))
         write_dimensions(warehouse, rows)
 
-    jobs = [lambda: build_facts(warehouse, rows), build_dimensions]
-    if DATE not in raw.columns:
-        jobs.append(lambda: quarantine_undated(warehouse, raw, f"table-{raw_table}"))
-    run_together(warehouse.spark, *jobs)
+    run_together(
+        warehouse.spark,
+        lambda: build_facts(warehouse, rows),
+        build_dimensions,
+        lambda: quarantine_rest(warehouse, raw, f"table-{raw_table}"),
+    )
+
+
+def _roster(
+    warehouse: Warehouse, raw: DataFrame, months: Collection[Partition] | None = None
+) -> DataFrame:
+    """The roster of whole months of raw rows. A month with expired days loses no member."""
+    members, first_day = dimensions.roster(raw), first_kept_day(warehouse)
+    if first_day == datetime.date.min or not warehouse.exists(ROSTER):
+        return members
+    month_start = F.when(F.col("year") > 0, F.make_date(*MONTH, F.lit(1)))
+    lasting = warehouse.read(ROSTER, months).where(month_start < first_day)
+    return materialize(members.unionByName(lasting).distinct())
+
+
+def _with_facts(members: DataFrame) -> DataFrame:
+    return members.where(F.col("year") != dimensions.UNDATED_MONTH[0])
+
+
+def _next_detector_id(warehouse: Warehouse) -> int:
+    """The first id that no lane has ever had, not even one that has left the dimension."""
+    highest = warehouse.read(DIM_DETECTOR).agg(F.max("detector_id")).first()[0]
+    recorded = warehouse.properties(DIM_DETECTOR).get("next_id", 0)
+    return recorded if highest is None else max(highest + 1, recorded)
 
 
 def write_dimensions(warehouse: Warehouse, dates: DataFrame) -> None:
-    """Make the dimensions match the stored roster and the rows in `dates`.
+    """Make the dimensions match the stored roster, the rows in `dates` and all expired dates.
 
     The roster has one row per lane and month, so this never reads the history of counts. Lanes
     that the detector dimension holds already keep their ids and attributes.
     """
-    members = warehouse.read(ROSTER)
-    with_facts = members.where(F.col("year") != dimensions.UNDATED_MONTH[0])
+    members, times = warehouse.read(ROSTER), dimensions.times(dates)
+    if (expired := expired_rows(warehouse, DIM_TIME)) is not None:
+        times = times.unionByName(expired).distinct()
 
     def write_detectors() -> None:
-        known = warehouse.read_for_update(DIM_DETECTOR)
-        if known is None:
-            warehouse.overwrite(DIM_DETECTOR, dimensions.detectors(with_facts))
-        else:
-            warehouse.overwrite(DIM_DETECTOR, dimensions.synchronize_detectors(known, with_facts))
+        if not warehouse.exists(DIM_DETECTOR):
+            add_detectors(warehouse, _with_facts(members))
+            return
+        known, next_id = warehouse.read(DIM_DETECTOR), _next_detector_id(warehouse)
+        lanes = dimensions.synchronize_detectors(known, _with_facts(members), next_id)
+        warehouse.overwrite(DIM_DETECTOR, lanes, next_id=next_id)
 
     run_together(
         warehouse.spark,
         write_detectors,
         lambda: warehouse.overwrite(DIM_REGION, dimensions.regions(members)),
         lambda: warehouse.overwrite(DIM_SITE, dimensions.sites(members)),
-        lambda: warehouse.overwrite(DIM_TIME, dimensions.times(dates)),
+        lambda: warehouse.overwrite(DIM_TIME, times),
     )
 
 
@@ -81,16 +113,65 @@ def refresh_silver(warehouse: Warehouse, dates: Collection[Partition]) -> None:
     """Replace the facts of the given dates from the raw table, and keep the dimensions in step."""
 
     def refresh_facts() -> None:
-        warehouse.replace_partitions(FACT, facts(spread_by_date(warehouse.read(RAW, dates))))
+        stored = {partition[:1] for partition in warehouse.partitions(RAW, dates)}
+        replace_days(warehouse, FACT, facts(spread_by_date(warehouse.read(RAW, stored))), stored)
 
     def refresh_dimensions() -> None:
-        rows = warehouse.read(RAW, dates_in(months_of(dates)))
-        warehouse.replace_partitions(ROSTER, dimensions.roster(rows))
+        months = months_of(dates)
+        rows = warehouse.read(RAW, dates_in(months))
+        warehouse.replace_partitions(ROSTER, _roster(warehouse, rows, months))
         write_dimensions(warehouse, warehouse.partition_values(RAW))
 
     run_together(warehouse.spark, refresh_facts, refresh_dimensions)
 
 
+def _lacking(
+    warehouse: Warehouse, table: Table, rows: DataFrame, within: Collection[Partition] | None = None
+) -> DataFrame | None:
+    """Those of the rows that the table, or its partitions `within`, lacks; None if it has all."""
+    if not warehouse.exists(table):
+        return rows
+    new = materialize(join_null_safe(rows, warehouse.read(table, within), rows.columns, "left_anti"))
+    return None if new.isEmpty() else new
+
+
+def add_detectors(warehouse: Warehouse, rows: DataFrame) -> int:
+    """Append the rows' new lanes to the detector dimension, and return the first id for those."""
+    if not warehouse.exists(DIM_DETECTOR):
+        warehouse.overwrite(DIM_DETECTOR, dimensions.detectors(rows))
+        return 0
+    first_id = _next_detector_id(warehouse)
+    new = materialize(dimensions.unknown_lanes(warehouse.read(DIM_DETECTOR), rows))
+    if not new.isEmpty():
+        warehouse.append(DIM_DETECTOR, dimensions.detectors(new, first_id=first_id))
+    return first_id
+
+
+def extend_dimensions(warehouse: Warehouse, raw: DataFrame, dates: Collection[Partition]) -> None:
+    """Add what is new in raw rows of the given dates. A dimension that has it all is not written.
+
+    The roster is extended last, so that a stopped run finds the same members new again.
+    """
+
+    def complete(table: Table, rows: DataFrame) -> None:
+        if (new := _lacking(warehouse, table, rows)) is not None:
+            warehouse.append(table, new)
+
+    def add_members() -> None:
+        months = months_of(dates) | {dimensions.UNDATED_MONTH}
+        if (members := _lacking(warehouse, ROSTER, dimensions.roster(raw), months)) is not None:
+            run_together(
+                warehouse.spark,
+                lambda: add_detectors(warehouse, _with_facts(members)),
+                lambda: complete(DIM_REGION, dimensions.regions(members)),
+                lambda: complete(DIM_SITE, dimensions.sites(members)),
+            )
+            warehouse.append(ROSTER, members)
+
+    times = dimensions.times(admitted(warehouse, raw))
+    run_together(warehouse.spark, add_members, lambda: complete(DIM_TIME, times))
+
+
 def enrich_detector_dimension(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Fill the stored detector dimension from the lane register, keeping its rows and ids.
 
@@ -102,11 +183,22 @@ def enrich_detector_dimension(warehouse: Warehouse, records: DataFrame) -> DataF
 
 
 def merge_detectors(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Merge the lanes of dated raw rows into the stored record of when each lane was active.
+    """Merge the lanes of dated raw rows into the detector dimension. No id or attribute changes.
 
-    Returns every lane with what the merge did to it. Merging the same rows again changes nothing.
+    Returns every lane with its first and last date in any merge. ``merge_action`` says whether it
+    was 'inserted', 'updated' because the rows hold it too, or 'kept' as it was; ``previous_id`` is
+    its id before the merge. Merging the same rows again changes nothing.
     """
-    known = warehouse.read_for_update(DETECTOR_ACTIVITY)
-    merged = materialize(dimensions.merge_detector_activity(known, rows))
-    warehouse.overwrite(DETECTOR_ACTIVITY, merged.drop("merge_action", "previous_id"))
-    return merged
+    spans = materialize(dimensions.activity(rows, warehouse.read_if_present(DETECTOR_ACTIVITY)))
+    is_new = F.col("detector_id") >= add_detectors(warehouse, spans.where("reported"))
+    warehouse.overwrite(DETECTOR_ACTIVITY, spans.drop("reported"))
+    action = F.when(is_new, "inserted").when(F.col("reported"), "updated").otherwise("kept")
+    merged = join_null_safe(warehouse.read(DIM_DETECTOR), spans, LANE, "left").select(
+        *LANE,
+        "first_date",
+        "last_date",
+        action.alias("merge_action"),
+        F.when(~is_new, F.col("detector_id")).alias("previous_id"),
+        "detector_id",
+    )
+    return materialize(merged)

@@ -7,7 +7,13 @@ from slotflow.operators import deliveries, quality
 from slotflow.operators.cleaning import pack_slots
 from slotflow.plans import bronze, checks
 from slotflow.queries import sql_terms as sql
-from slotflow.queries.inputs import PACKED_ROW, dated_counts, landed_rows, restored_deliveries
+from slotflow.queries.inputs import (
+    PACKED_ROW,
+    dated_counts,
+    landed_rows,
+    restored_deliveries,
+    stored_rows,
+)
 from slotflow.schema import DATE, OPTIONAL_TYPES, REGION
 from slotflow.sources.datasets import COUNTS, DELIVERY_LINES, DELIVERY_LOG, RELOADS
 from slotflow.sources.warehouse import Warehouse
@@ -59,7 +65,8 @@ def bronze_replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.load_rows(warehouse, COUNTS.read(spark, data_dir), "initial")
     for rows, load_id in bronze.numbered_loads(RELOADS.read(spark, data_dir)):
         bronze.load_rows(warehouse, rows, load_id)
-    return pack_slots(warehouse.read(RAW)).select(DATE, "load_no", *PACKED_ROW, *OPTIONAL_TYPES)
+    rows = pack_slots(stored_rows(warehouse, RAW))
+    return rows.select(DATE, "load_no", *PACKED_ROW, *OPTIONAL_TYPES)
 
 
 BRONZE_REPLACE_DAYS_SQL = f"""
@@ -157,6 +164,7 @@ def raw_count_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts, and check in SQL that the raw table has all rows and regions sent."""
     warehouse = Warehouse.scratch(spark)
     load = bronze.load_rows(warehouse, COUNTS.read(spark, data_dir), "initial")
+    warehouse.prepare(RAW, stored_rows(warehouse, RAW))
     regions = dated_counts(spark, data_dir).agg(F.count_distinct(REGION)).first()[0]
     return checks.inspect_counts(warehouse, RAW.name, load.accepted, regions)
 
@@ -174,7 +182,8 @@ def bad_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counts, and return the rows that were set aside for their date, with the reason."""
     warehouse = Warehouse.scratch(spark)
     bronze.load_rows(warehouse, COUNTS.read(spark, data_dir), "initial")
-    return pack_slots(warehouse.read(BAD_DATES)).select(*PACKED_ROW, *OPTIONAL_TYPES, "reason")
+    rows = pack_slots(stored_rows(warehouse, BAD_DATES))
+    return rows.select(*PACKED_ROW, *OPTIONAL_TYPES, "reason")
 
 
 BAD_DATE_QUARANTINE_SQL = rf"""

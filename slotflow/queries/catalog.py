@@ -5,13 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotflow.queries import bronze, dashboards, gold, health, models, planning, silver, streams
+from slotflow.queries import (
+    bronze,
+    dashboards,
+    gold,
+    health,
+    models,
+    operations,
+    planning,
+    silver,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (bronze, silver, gold, dashboards, planning, health, models, streams)
+    for module in (bronze, silver, gold, dashboards, planning, health, models, streams, operations)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__
     if not name.startswith("_")

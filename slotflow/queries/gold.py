@@ -17,6 +17,8 @@ from slotflow.queries.inputs import (
     dated_counts,
     restored_deliveries,
     stored,
+    stored_rows,
+    totals,
     warehouse_with_facts,
 )
 from slotflow.schema import DATE, MONTH, REGION
@@ -166,7 +168,7 @@ def csv_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers from the delivered CSV files, and return the table by region."""
     warehouse = Warehouse.scratch(spark)
     layers.build_from_csv(warehouse, restored_deliveries(warehouse, data_dir))
-    return warehouse.read(REGION_HOURLY)
+    return stored_rows(warehouse, REGION_HOURLY)
 
 
 CSV_TO_GOLD_RUN_SQL = f"""
@@ -181,7 +183,7 @@ def incremental_day_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.load_days(warehouse, COUNTS.read(spark, data_dir), "initial")
     for rows, load_id in numbered_loads(RELOADS.read(spark, data_dir)):
         layers.load_days(warehouse, rows, load_id)
-    return warehouse.read(REGION_MONTHLY)
+    return stored_rows(warehouse, REGION_MONTHLY)
 
 
 INCREMENTAL_DAY_REFRESH_SQL = f"""
@@ -196,21 +198,15 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     first_run = Backfill(warehouse, history, "history")
     first_run.run(max_steps=len(first_run.pending()) - 1)
 
-    reopened = Warehouse(spark, warehouse.database)
-    Backfill(reopened, history, "history").run()
-
-    figures = {
-        "raw_rows": (RAW, F.count("*")),
-        "fact_rows": (FACT, F.count("*")),
-        "total_volume": (REGION_HOURLY, F.sum("hourly_volume")),
-        "congested_cells": (CONGESTION_FLAGS, F.count_if("congestion_flag")),
-    }
-    per_table = (
-        reopened.read(table).groupBy(DATE, REGION).agg(figure.alias(name))
-        for name, (table, figure) in figures.items()
+    warehouse = warehouse.reopened()
+    Backfill(warehouse, history, "history").run()
+    return totals(
+        (DATE, REGION),
+        raw_rows=(warehouse.read(RAW), F.count("*")),
+        fact_rows=(warehouse.read(FACT), F.count("*")),
+        total_volume=(warehouse.read(REGION_HOURLY), F.sum("hourly_volume")),
+        congested_cells=(warehouse.read(CONGESTION_FLAGS), F.count_if("congestion_flag")),
     )
-    totals = (F.sum(name).alias(name) for name in figures)
-    return union_all(*per_table).groupBy(DATE, REGION).agg(*totals)
 
 
 BACKFILL_RESUME_SQL = f"""

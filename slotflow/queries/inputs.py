@@ -1,15 +1,28 @@
 """The first and last steps that several queries share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from slotflow.operators import days
-from slotflow.operators.cleaning import dated, pack_slots
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from slotflow.operators import days, gold
+from slotflow.operators.cleaning import as_stored, dated, facts, pack_slots, refused
+from slotflow.operators.relational import union_all
 from slotflow.plans.bronze import restore_files
 from slotflow.plans.silver import build_facts
 from slotflow.schema import DATE, DAY_TEXT, DETECTOR, RAW_SCHEMA, REGION, SITE
 from slotflow.sources.datasets import COUNTS, DELIVERY_LINES
 from slotflow.sources.warehouse import Warehouse
-from slotflow.tables import RAW, Table
+from slotflow.tables import (
+    BAD_DATES,
+    CONGESTION_FLAGS,
+    DETECTOR_HOURLY,
+    FACT,
+    RAW,
+    REGION_HOURLY,
+    REGION_MONTHLY,
+    Table,
+)
 
 PACKED_ROW = (SITE, DAY_TEXT, DETECTOR, "volumes", REGION)
 
@@ -36,17 +49,31 @@ def restored_deliveries(warehouse: Warehouse, data_dir: str) -> str:
     return folder
 
 
-def streamed(warehouse: Warehouse, table: Table, columns: str) -> DataFrame:
-    """A table that the first arriving file creates; until then, no rows of the DDL `columns`."""
+def stored_rows(warehouse: Warehouse, table: Table) -> DataFrame:
+    """One of the tables that the first arriving row creates; until then, no rows of its columns."""
     if warehouse.exists(table):
         return warehouse.read(table)
-    return warehouse.spark.createDataFrame([], columns)
+    raw = as_stored(warehouse.spark.createDataFrame([], RAW_SCHEMA))
+    return {
+        RAW: raw,
+        BAD_DATES: refused(raw),
+        FACT: facts(raw),
+        REGION_HOURLY: gold.region_hourly(days.cells(raw)),
+        DETECTOR_HOURLY: gold.detector_hourly(days.cells(raw)),
+        REGION_MONTHLY: gold.region_monthly(raw),
+        CONGESTION_FLAGS: gold.congestion_flags(days.cells(raw)),
+    }[table]
 
 
 def landed_rows(warehouse: Warehouse) -> DataFrame:
     """The rows that files have brought into the raw table, with their counts packed into text."""
-    rows = streamed(warehouse, RAW, f"file_id bigint, {RAW_SCHEMA}, {DATE} date")
-    return pack_slots(rows).select("file_id", *PACKED_ROW, DATE)
+    return pack_slots(stored_rows(warehouse, RAW)).select("file_id", *PACKED_ROW, DATE)
+
+
+def totals(keys: Sequence[str], **figures: tuple[DataFrame, Column]) -> DataFrame:
+    """Aggregates of different tables side by side, with null where a table lacks the keys."""
+    parts = (rows.groupBy(*keys).agg(value.alias(name)) for name, (rows, value) in figures.items())
+    return union_all(*parts).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:

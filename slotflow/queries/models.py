@@ -17,7 +17,7 @@ from slotflow.models import (
 )
 from slotflow.queries import sql_terms as sql
 from slotflow.queries.inputs import count_readings, stored
-from slotflow.sources.datasets import REGISTER
+from slotflow.sources.datasets import MAINTENANCE_LOG, REGISTER
 from slotflow.sources.scratch import materialize
 from slotflow.tables import PROFILE_CENTRES
 
@@ -102,3 +102,9 @@ def missing_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def faulty_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every detector-day, how likely it shows a failing detector rather than odd traffic."""
     return faults.fault_scores(count_readings(spark, data_dir))
+
+
+def fault_visit_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged faults each cutoff of the fault scores finds, and how many visits it wastes."""
+    entries = MAINTENANCE_LOG.read(spark, data_dir)
+    return faults.visit_yield(faulty_day_scores(spark, data_dir), entries)

@@ -266,4 +266,4 @@ def fact_zorder_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts, rewrite them in Z-order, and return the ranges that each new file spans."""
     warehouse = warehouse_with_facts(spark, data_dir)
     serving.zorder_facts(warehouse)
-    return serving.file_ranges(warehouse.read(serving.ZORDERED_FACT))
+    return serving.file_ranges(warehouse.read(FACT))

@@ -46,6 +46,7 @@ ORIGIN_TYPES = {"load_no": "int", "file_id": "bigint", "source_file": "string"}
 
 RAW_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RAW_TYPES.items())
 RELOAD_SCHEMA = f"load_no int, {RAW_SCHEMA}"
+ARRIVAL_SCHEMA = f"batch_no int, received_at timestamp, {RAW_SCHEMA}"
 DELIVERY_LOG_SCHEMA = (
     "file_id bigint, file_name string, received_at timestamp, "
     "declared_rows int, declared_regions int"
@@ -59,3 +60,7 @@ REGISTER_SCHEMA = (
     "record_id bigint, nb_scats_site bigint, nb_detector int, valid_from date, "
     "lane_type string, movement_direction string, description string"
 )
+MAINTENANCE_SCHEMA = (
+    "entry_id bigint, nb_scats_site bigint, nb_detector int, count_date date, faulty boolean, "
+    "note string"
+)

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow import schema
-from slotflow.session import tuned
 
 # A backlog is worked off in micro-batches of about this size; no input is left out.
 BYTES_PER_BATCH = 64 * 1024**3
@@ -19,10 +18,7 @@ def stream_parquet(spark: SparkSession, path: str, columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """An input with a declared schema, so that reading it needs no pass to infer one.
-
-    Every named query starts here, so this is where a session from elsewhere gets `tuned`.
-    """
+    """An input with a declared schema, so that reading it needs no pass to infer one."""
 
     name: str
     columns: str
@@ -33,11 +29,11 @@ class Dataset:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows of the dataset."""
-        return tuned(spark).read.schema(self.columns).parquet(self.path(data_dir))
+        return spark.read.schema(self.columns).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The dataset as a stream. Only a glob lets a stream read a single file too."""
-        return stream_parquet(tuned(spark), f"{data_dir}/{{{self.name}}}.parquet", self.columns)
+        return stream_parquet(spark, f"{data_dir}/{{{self.name}}}.parquet", self.columns)
 
 
 COUNTS = Dataset("detector_counts", schema.RAW_SCHEMA)
@@ -46,4 +42,6 @@ DELIVERY_LOG = Dataset("csv_files", schema.DELIVERY_LOG_SCHEMA)
 DELIVERY_LINES = Dataset("csv_lines", schema.DELIVERY_LINE_SCHEMA)
 FEED = Dataset("live_readings", schema.FEED_SCHEMA)
 REGISTER = Dataset("lane_records", schema.REGISTER_SCHEMA)
-ALL = (COUNTS, RELOADS, DELIVERY_LOG, DELIVERY_LINES, FEED, REGISTER)
+ARRIVALS = Dataset("count_arrivals", schema.ARRIVAL_SCHEMA)
+MAINTENANCE_LOG = Dataset("maintenance_log", schema.MAINTENANCE_SCHEMA)
+ALL = (COUNTS, RELOADS, DELIVERY_LOG, DELIVERY_LINES, FEED, REGISTER, ARRIVALS, MAINTENANCE_LOG)

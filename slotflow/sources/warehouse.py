@@ -1,20 +1,31 @@
-"""A database of named tables, through which the layers hand their results to each other."""
+"""A database of named tables, through which the layers hand their results to each other.
+
+A table is plain files and a short description of them, which is written once they are complete. A
+process whose catalog lacks a table registers it from that description. So the folder alone carries
+the tables from run to run, without a metastore, and files that nothing describes are never read.
+"""
 
 from __future__ import annotations
 
+import datetime
 import logging
+import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.errors import MissingTableError, SchemaChangeError
 from slotflow.functions.text import quoted_name
+from slotflow.sources.notes import Notes
 from slotflow.sources.partitions import Partition, in_partitions, partitions_of, sql_literal
 from slotflow.sources.scratch import materialize, new_folder
-from slotflow.tables import Table
+from slotflow.tables import LAYOUT_DEFAULTS, Table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +44,13 @@ FORMAT_OPTIONS = {
     "orc": {"compression": "zstd"},
 }
 
-_WRITER = "slotflow.writer"
+# The catalog's record of which version of a table it has registered.
+_FOLDER_MARK = "slotflow.folder"
+
+# The property that lists partitions which are stored, but are no longer or not yet in the table.
+_HIDDEN = "hidden_partitions"
+
+_VALUE_PARSERS = {"date": datetime.date.fromisoformat, "string": unquote}
 
 _scratch_databases: list[str] = []
 
@@ -50,19 +67,31 @@ def _layout(table: Table) -> str:
     return f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
 
 
-def _successor(table: Table) -> Table:
-    """Where the next version of a table is built while the present one stays readable."""
-    return table.named(f"{table.name}__next")
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    lacking = set(table.partition_by) - set(rows.columns)
+    defaults = {name: F.lit(value) for name, value in LAYOUT_DEFAULTS.items() if name in lacking}
+    return rows.withColumns(defaults) if defaults else rows
+
+
+def _scratch_warehouse(spark: SparkSession, location: str) -> Warehouse:
+    warehouse = Warehouse(spark, f"slotflow_{uuid.uuid4().hex}", location)
+    _scratch_databases.append(warehouse.database)
+    return warehouse
 
 
 class Warehouse:
-    """The tables of one database in the session's catalog. A table has one writer at a time.
+    """The tables in one folder, as a database of the session's catalog.
+
+    A table has one writer at a time.
 
     Args:
         spark: the session whose catalog holds the tables.
         database: the database's name. It is created if it is missing.
-        location: the folder of a new database; by default the catalog chooses.
+        location: the folder of a database that the catalog lacks; by default the catalog chooses.
         table_format: the file format in which new tables are stored.
+
+    Attributes:
+        notes: what jobs record about the warehouse as a whole.
     """
 
     def __init__(
@@ -80,13 +109,21 @@ class Warehouse:
         place = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(database)}{place}")
         self.location = spark.catalog.getDatabase(database).locationUri
+        self.notes = Notes(spark, f"{self.location}/_notes")
+        self._descriptions = Notes(spark, f"{self.location}/_tables")
+        self._registered: set[tuple[str, str | None]] = set()
+        self._locks = defaultdict(threading.Lock)
 
     @staticmethod
     def scratch(spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder. See also `scratch_scope`."""
-        warehouse = Warehouse(spark, f"slotflow_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
-        _scratch_databases.append(warehouse.database)
-        return warehouse
+        return _scratch_warehouse(spark, new_folder(spark, "warehouse"))
+
+    def reopened(self) -> Warehouse:
+        """This scratch warehouse as a new process would find it, with no table registered."""
+        if self.database not in _scratch_databases:
+            raise ValueError(f"{self.database} is no scratch warehouse")
+        return _scratch_warehouse(self.spark, self.location)
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds one of this warehouse's tables or views."""
@@ -94,29 +131,56 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read by name."""
-        return self.spark.catalog.tableExists(self.qualified(table.name))
+        described = self._describe(table.name) is not None
+        return described or self.spark.catalog.tableExists(self.qualified(table.name))
 
     def require(self, table: Table) -> None:
         """Raise `MissingTableError` unless the table exists."""
         if not self.exists(table):
             raise MissingTableError(f"there is no table {table.name} in {self.database}")
 
-    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The table as it is now, or only the given values of its leading partition columns."""
+    def table(self, name: str) -> Table:
+        """The stored table of this name, with the partition columns that it has."""
+        self.require(Table(name))
+        columns = self.spark.catalog.listColumns(self.qualified(name))
+        return Table(name, partition_by=tuple(own.name for own in columns if own.isPartition))
+
+    def read(
+        self, table: Table, partitions: Collection[Partition] | None = None, layout: bool = False
+    ) -> DataFrame:
+        """The table as it is now, or only the given values of its leading partition columns.
+
+        The columns that only say where a row is stored are left out, unless `layout` is true.
+        """
         self.require(table)
         self.spark.catalog.refreshTable(self.qualified(table.name))
         rows = self.spark.table(self.qualified(table.name))
         if partitions is not None:
             rows = rows.where(in_partitions(table.partition_by, partitions))
-        stored = rows.columns
-        if table.columns and set(table.columns) <= set(stored):
-            others = (name for name in stored if name not in table.columns)
-            rows = rows.selectExpr(*map(quoted_name, (*table.columns, *others)))
-        return rows
-
-    def read_for_update(self, table: Table) -> DataFrame | None:
-        """The table from which its writer derives the next version; None if there never was one."""
-        return self.read(table) if self._settle(table) else None
+        if hidden := self.properties(table).get(_HIDDEN):
+            rows = rows.where(~in_partitions(table.partition_by, hidden))
+        shown = [name for name in rows.columns if layout or name not in LAYOUT_DEFAULTS]
+        if set(table.columns) <= set(shown):
+            shown = [*table.columns, *(name for name in shown if name not in table.columns)]
+        return rows.selectExpr(*map(quoted_name, shown))
+
+    def read_if_present(self, table: Table) -> DataFrame | None:
+        """The table, or None if it has not been built."""
+        return self.read(table) if self.exists(table) else None
+
+    def partitions(self, table: Table, under: Collection[Partition] | None = None) -> set[Partition]:
+        """The table's partitions, or those `under` some values of the first column. No file is read."""
+        if not self.exists(table):
+            return set()
+        name = self.qualified(table.name)
+        kinds = dict(self.spark.table(name).dtypes)
+        hidden = set(map(tuple, self.properties(table).get(_HIDDEN, ())))
+        found = set()
+        for (path,) in self.spark.sql(f"SHOW PARTITIONS {name}").collect():
+            texts = dict(folder.split("=") for folder in path.split("/"))
+            if tuple(texts.values()) not in hidden:
+                found.add(tuple(_VALUE_PARSERS.get(kinds[key], int)(texts[key]) for key in texts))
+        return {partition for partition in found if under is None or partition[:1] in under}
 
     def partition_values(self, table: Table) -> DataFrame:
         """The values of the table's first partition column, from the catalog alone."""
@@ -126,33 +190,63 @@ class Warehouse:
         value = F.regexp_extract("partition", "^[^=]+=([^/]+)", 1)
         return listing.select(value.cast(kind).alias(column)).distinct()
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
+    def folder(self, table: Table) -> str:
+        """Where the files of the present version of one of the warehouse's own tables lie."""
+        self.require(table)
+        return f"{self.location}/{self._describe(table.name)['folder']}"
+
+    def properties(self, table: Table) -> dict[str, Any]:
+        """What writers have stored with the table. It outlasts an overwrite, but not a drop."""
+        return (self._describe(table.name) or {}).get("properties", {})
+
+    def set_properties(self, table: Table, **values: Any) -> None:
+        """Store JSON values with one of the tables that the warehouse has made."""
+        description = self._describe(table.name)
+        if description is None:
+            raise SchemaChangeError(f"{table.name} was not made by this library")
+        description["properties"] |= values
+        self._descriptions.put(table.name, description)
+
+    def overwrite(self, table: Table, rows: DataFrame, **properties: Any) -> None:
         """Replace the whole table, and its schema too unless the table's is fixed.
 
-        The old version gives way only once the new one is complete. So a failed write loses
-        nothing, and the rows may be computed from the table itself.
+        The new version is built in a folder of its own. Only then does it take the old one's place,
+        in one step with the `properties`. So a failed write loses nothing, and the rows may be
+        computed from the table itself.
         """
-        if not self._settle(table):
-            self._build(table, rows)
-            return
-        if table.fixed_schema:
+        rows = _laid_out(table, rows)
+        if table.fixed_schema and self.exists(table):
             self._require_same_columns(table, rows)
-        self._drop(_successor(table))
-        self._build(_successor(table), rows)
-        self._drop(table)
-        self._settle(table)
+        options = _DYNAMIC_OVERWRITE | FORMAT_OPTIONS[self.table_format]
+        if table.rows_per_file:
+            options["maxRecordsPerFile"] = str(table.rows_per_file)
+        description = {
+            "folder": f"{table.name}-{uuid.uuid4().hex}",
+            "columns": ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes),
+            "storage": f"USING {self.table_format} OPTIONS ({_option_list(options)})",
+            "layout": _layout(table),
+            "properties": self.properties(table) | properties | {_HIDDEN: []},
+        }
+
+        def save(rows: DataFrame) -> None:
+            writer = rows.write.format(self.table_format).options(**options)
+            writer.partitionBy(*table.partition_by).save(f"{self.location}/{description['folder']}")
+
+        self._store(table, rows, save)
+        self._descriptions.put(table.name, description)
+        self._drop(table.name)
+        self._register(table.name, description)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, which is created if it is missing."""
-        self.prepare(table, rows)
-        self._insert(table, rows, overwrite=False)
+        """Add rows to the table, which is built from them if it is missing."""
+        self._write(table, rows, overwrite=False)
 
     def prepare(self, table: Table, rows: DataFrame) -> None:
         """Make sure that the table exists and can take such rows, without writing any."""
-        if self._settle(table):
-            self._require_same_columns(table, rows)
+        if self.exists(table):
+            self._require_same_columns(table, _laid_out(table, rows))
         else:
-            self._create(table, rows)
+            self.overwrite(table, rows.limit(0))
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, covering: Collection[Partition] = ()
@@ -162,18 +256,36 @@ class Warehouse:
         Partitions listed in `covering` are replaced even if no row lies in them, so they end up
         empty. Doing this twice gives the same table as doing it once.
         """
-        self.prepare(table, rows)
-        self._require_replaceable(table)
-        if covering:
+        if covering and self.exists(table):
             rows = materialize(rows)
             self.drop_partitions(table, set(covering) - partitions_of(rows, *table.partition_by))
-        self._insert(table, rows, overwrite=True)
+        self._write(table, rows, overwrite=True)
+
+    def exchange_partitions(
+        self, table: Table, old: Collection[Partition], new: Collection[Partition], rows: DataFrame
+    ) -> None:
+        """Put rows that lie in the `new` partitions in place of the `old` ones.
+
+        `read` shows either the old or the new, wherever this stops. The next write clears up.
+        """
+        self.drop_hidden(table)
+        self.set_properties(table, **{_HIDDEN: [list(map(str, values)) for values in new]})
+        self._insert(table, rows, overwrite=False)
+        self.set_properties(table, **{_HIDDEN: [list(map(str, values)) for values in old]})
+        self.drop_hidden(table)
+
+    def drop_hidden(self, table: Table) -> None:
+        """Clear up after an `exchange_partitions` that was stopped."""
+        if hidden := self.properties(table).get(_HIDDEN):
+            self.spark.catalog.recoverPartitions(self.qualified(table.name))
+            self.drop_partitions(table, hidden)
+            self.set_properties(table, **{_HIDDEN: []})
 
     def drop_partitions(self, table: Table, partitions: Collection[Partition]) -> None:
         """Drop those of the table's partitions that exist."""
 
         def clause(partition: Partition) -> str:
-            values = zip(table.partition_by, map(sql_literal, partition))
+            values = zip(table.partition_by, map(sql_literal, partition), strict=True)
             return f"PARTITION ({', '.join(map(' = '.join, values))})"
 
         if partitions and self.exists(table):
@@ -182,75 +294,89 @@ class Warehouse:
 
     def drop(self, *tables: Table) -> None:
         """Drop those of the tables that exist."""
-        for table in tables:
-            self._drop(_successor(table))
-            self._drop(table)
-
-    def claim(self, table: Table, writer: str) -> str:
-        """Record `writer` as the table's one writer unless it has one, and return whose it is."""
-        name = self.qualified(table.name)
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if _WRITER not in properties:
-            mark = _option_list({_WRITER: writer})
-            self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({mark})")
-        return properties.get(_WRITER, writer)
+        for table in filter(self.exists, tables):
+            self._descriptions.put(table.name, None)
+            self._drop(table.name)
 
     def link(self, name: str, path: str) -> None:
-        """Make Parquet files readable under a name, without copying or owning them."""
-        self.create_view(name, f"SELECT * FROM parquet.{quoted_name(path)}")
+        """Let this process read Parquet files under a name, without copying or owning them."""
+        self._create_view(name, f"parquet.{quoted_name(path)}")
 
-    def create_view(self, name: str, query: str, temporary: bool = False) -> None:
-        """Name a query, either in the database or, without a prefix, for this session only."""
-        view = f"TEMP VIEW {quoted_name(name)}" if temporary else f"VIEW {self.qualified(name)}"
-        self.spark.sql(f"CREATE OR REPLACE {view} AS {query}")
+    def create_view(self, name: str, table: Table, condition: str, temporary: bool = False) -> None:
+        """Name some rows of a table, either for good or, without a prefix, for this session only."""
+        self._create_view(name, f"{self.qualified(table.name)} WHERE {condition}", temporary)
+        if not temporary:
+            self._descriptions.put(name, {"view_of": table.name, "condition": condition})
 
     def expose(self, *tables: Table) -> None:
         """Let this session's SQL use the bare names of those of the tables that exist."""
         for table in filter(self.exists, tables):
-            query = f"SELECT * FROM {self.qualified(table.name)}"
-            self.create_view(table.name, query, temporary=True)
-
-    def _settle(self, table: Table) -> bool:
-        """Tell whether the table exists, after putting a complete successor in its place.
-
-        A table is dropped only when its successor is complete, so a successor that is found
-        alone is the table, even if the job that built it stopped before renaming it.
-        """
-        if self.exists(table):
-            return True
-        if not self.exists(_successor(table)):
-            return False
-        old_name, new_name = self.qualified(_successor(table).name), self.qualified(table.name)
-        self.spark.sql(f"ALTER TABLE {old_name} RENAME TO {new_name}")
-        return True
-
-    def _build(self, table: Table, rows: DataFrame) -> None:
-        self._create(table, rows)
-        try:
-            self._insert(table, rows, overwrite=False)
-        except Exception:
-            self._drop(table)
-            raise
-
-    def _create(self, table: Table, rows: DataFrame) -> None:
-        columns = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes)
-        options = _DYNAMIC_OVERWRITE | FORMAT_OPTIONS[self.table_format]
-        if table.rows_per_file:
-            options["maxRecordsPerFile"] = str(table.rows_per_file)
+            self._create_view(table.name, self.qualified(table.name), temporary=True)
+
+    def _describe(self, name: str) -> dict | None:
+        """The description of a table or view, after making the catalog agree with it."""
+        with self._locks[name]:
+            description = self._descriptions.get(name)
+            if description and (name, description.get("folder")) not in self._registered:
+                self._restore(name, description)
+                self._registered.add((name, description.get("folder")))
+            return description
+
+    def _restore(self, name: str, description: dict) -> None:
+        if source := description.get("view_of"):
+            self.require(Table(source))
+            self._create_view(name, f"{self.qualified(source)} WHERE {description['condition']}")
+        elif not self.spark.catalog.tableExists(self.qualified(name)):
+            self._register(name, description)
+        elif description["folder"] not in (statement := self._statement(name)):
+            if _FOLDER_MARK not in statement:
+                raise SchemaChangeError(f"another table has taken the name {name}")
+            self._drop(name)
+            self._register(name, description)
+
+    def _register(self, name: str, description: dict) -> None:
+        """Create a managed table over a folder. Naming that at once would make it an external one."""
+        table, folder = self.qualified(name), description["folder"]
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(table.name)} ({columns}) "
-            f"USING {self.table_format} OPTIONS ({_option_list(options)}) {_layout(table)}"
+            f"CREATE TABLE {table} ({description['columns']}) {description['storage']} "
+            f"{description['layout']} TBLPROPERTIES ({_option_list({_FOLDER_MARK: folder})})"
         )
+        path = sql_literal(f"{self.location}/{folder}")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path}")
+        if description["layout"]:
+            self.spark.catalog.recoverPartitions(table)
+        self._registered.add((name, folder))
+
+    def _create_view(self, name: str, source: str, temporary: bool = False) -> None:
+        view = f"TEMP VIEW {quoted_name(name)}" if temporary else f"VIEW {self.qualified(name)}"
+        self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT * FROM {source}")
+
+    def _write(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+        if not self.exists(table):
+            self.overwrite(table, rows)
+            return
+        rows = _laid_out(table, rows)
+        self._require_same_columns(table, rows)
+        if overwrite:
+            self._require_replaceable(table)
+        self.drop_hidden(table)
+        self._insert(table, rows, overwrite)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         name = self.qualified(table.name)
         rows.sparkSession.catalog.refreshTable(name)
         in_order = rows.selectExpr(*map(quoted_name, self.spark.table(name).columns))
-        in_order.write.insertInto(name, overwrite=overwrite)
+        self._store(table, in_order, lambda rows: rows.write.insertInto(name, overwrite=overwrite))
+
+    def _store(self, table: Table, rows: DataFrame, write: Callable[[DataFrame], None]) -> None:
+        write(rows)
         log.info("wrote %s.%s", self.database, table.name)
 
-    def _drop(self, table: Table) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table.name)}")
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def _statement(self, name: str) -> str:
+        return self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
 
     def _require_same_columns(self, table: Table, rows: DataFrame) -> None:
         stored = _typed_columns(self.spark.table(self.qualified(table.name)))
@@ -263,9 +389,9 @@ class Warehouse:
 
     def _require_replaceable(self, table: Table) -> None:
         """Refuse a table made elsewhere in which an overwrite would wipe all other partitions."""
-        described = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(table.name)}").first()[0]
+        statement = self._statement(table.name).lower()
         for clause in (_layout(table), _option_list(_DYNAMIC_OVERWRITE)):
-            if clause.lower() not in described.lower():
+            if clause.lower() not in statement:
                 raise SchemaChangeError(f"{table.name} needs {clause} to have partitions replaced")
 
 

@@ -19,43 +19,46 @@ from slotflow.operators.cleaning import label_facts
 from slotflow.operators.congestion import episode_volumes
 from slotflow.operators.days import identified
 from slotflow.operators.register import LABELS
-from slotflow.operators.runs import join_pieces, touches_midnight
+from slotflow.operators.runs import join_pieces
 from slotflow.schema import DATE, LANE, REGION
 from slotflow.session import run_together
+from slotflow.sources.appends import append_batch
 from slotflow.sources.partitions import Partition, in_partitions, partitions_of
 from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
-from slotflow.streaming.batches import append_batch, each_batch, unseen
-from slotflow.tables import FACT, Table
+from slotflow.streaming.batches import each_batch, unseen
+from slotflow.tables import BATCH, FACT, Table
 
 _HOUR = (DATE, "clock_hour")
+_HOUR_AND_BATCH = (*_HOUR, BATCH)
+_LAST_ORDINAL = datetime.date.max.toordinal()
 
 LIVE_FACT = Table("traffic_live_fact", (*FACT.columns, "message_id"), _HOUR)
-FACT_MESSAGES = Table("live_fact_messages", partition_by=_HOUR)
-INCOMPLETE_MESSAGES = Table("quarantine_live_messages")
+FACT_MESSAGES = Table("live_fact_messages", partition_by=_HOUR_AND_BATCH)
+INCOMPLETE_MESSAGES = Table("quarantine_live_messages", partition_by=(BATCH,))
 
 MONITOR = Table("live_region_monitor", partition_by=_HOUR)
-MONITOR_MESSAGES = Table("live_monitor_messages", partition_by=_HOUR)
-UNTIMELY_MESSAGES = Table("live_monitor_rejects")
+MONITOR_MESSAGES = Table("live_monitor_messages", partition_by=_HOUR_AND_BATCH)
+UNTIMELY_MESSAGES = Table("live_monitor_rejects", partition_by=(BATCH,))
 
 ALERTS = Table(
     "live_congestion_alerts",
     ("message_id", *LANE, REGION, "interval_start", "volume", "congestion_level", *LABELS),
-    partition_by=_HOUR,
+    partition_by=_HOUR_AND_BATCH,
 )
 
 EPISODES = Table("live_congestion_episodes", partition_by=(DATE,))
-EPISODE_MESSAGES = Table("live_episode_messages", partition_by=_HOUR)
-MIDNIGHT_PIECES = Table("live_episode_midnight_pieces", partition_by=(DATE,))
+EPISODE_MESSAGES = Table("live_episode_messages", partition_by=_HOUR_AND_BATCH)
+EPISODE_PIECES = Table("live_episode_pieces", partition_by=_HOUR)
 
 STATUS = Table("live_detector_status")
-STATUS_MESSAGES = Table("live_status_messages", partition_by=_HOUR)
+STATUS_MESSAGES = Table("live_status_messages", partition_by=_HOUR_AND_BATCH)
 STATUS_TALLIES = Table("live_status_tallies", partition_by=("generation",))
 
-SILENCES = Table("live_silence_alerts")
+SILENCES = Table("live_silence_alerts", partition_by=(BATCH,))
 
 DEVIATIONS = Table("live_deviations", partition_by=_HOUR)
-DEVIATION_MESSAGES = Table("live_deviation_messages", partition_by=_HOUR)
+DEVIATION_MESSAGES = Table("live_deviation_messages", partition_by=_HOUR_AND_BATCH)
 BASELINES = Table("lane_slot_baselines", partition_by=("clock_hour",))
 
 
@@ -137,40 +140,48 @@ def raise_alerts(
     return each_batch(messages, warehouse, "raise_alerts", alert)
 
 
+def _runs_around(warehouse: Warehouse, touched: set[Partition]) -> tuple[DataFrame, set[Partition]]:
+    """The dates on which a run that the `touched` ones bear on can start, with all their runs.
+
+    It reads the neighbouring dates, and further ones only while such a run reaches their edge.
+    """
+
+    def shifted(dates: set[Partition], days: int) -> set[Partition]:
+        ordinals = {date.toordinal() + days for (date,) in dates}
+        return {(datetime.date.fromordinal(min(max(n, 1), _LAST_ORDINAL)),) for n in ordinals}
+
+    first, last = F.col("first_quarter"), F.col("last_quarter")
+    affected = touched | shifted(touched, 1)
+    needed, read = affected | shifted(touched, -1), None
+    while needed != read:
+        read = set(needed)
+        runs = materialize(join_pieces(warehouse.read(EPISODE_PIECES, read), LANE, *episode_volumes()))
+        extents = partitions_of(runs, *map(quarter_date, (first - 1, first, last + 1)))
+        for _, start, after in extents:
+            if any(start <= date <= after for (date,) in touched):
+                affected.add((start,))
+        for before, start, after in extents:
+            if (start,) in affected:
+                needed |= {(before,), (after,)}
+    return runs, affected
+
+
 def track_episodes(
     warehouse: Warehouse, stream: DataFrame, thresholds: Thresholds = STANDARD
 ) -> DataStreamWriter:
     """Keep every episode of an hour or more in `EPISODES`, under the date on which it starts.
 
-    A message can change the episodes that start on its own date, at the midnight after it, or
-    earlier if they reach into that date. The last kind is found from the few pieces that touch
-    a midnight, which are stored apart, so old messages are not read to look for it.
+    A batch reads the messages of its own hours only, and stores their congested stretches. The
+    episodes of the dates around it are then joined anew from such stretches.
     """
 
-    def pieces_on(dates: set[Partition]) -> DataFrame:
-        messages = feed.current(warehouse.read(EPISODE_MESSAGES, dates))
-        return feed.congested_pieces(messages, thresholds)
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        _, hours = _log_current(warehouse, EPISODE_MESSAGES, batch, batch_id)
-        touched = {(date,) for date, _ in hours}
-        pieces = materialize(pieces_on(touched))
-        warehouse.replace_partitions(MIDNIGHT_PIECES, pieces.where(touches_midnight()), touched)
-
-        overnight = materialize(
-            join_pieces(warehouse.read(MIDNIGHT_PIECES), LANE, *episode_volumes())
-        )
-        start = quarter_date(F.col("first_quarter"))
-        reached = F.sequence(start, quarter_date(F.col("last_quarter") + 1))
-        spanned = overnight.withColumn(DATE, F.explode(reached))
-        reaching = spanned.where(in_partitions([DATE], touched))
-        days_after = {(date + datetime.timedelta(1),) for (date,) in touched if date < date.max}
-        affected = touched | days_after | partitions_of(reaching, start)
-
-        daytime = pieces.unionByName(pieces_on(affected - touched)).where(~touches_midnight())
-        episodes = feed.sustained_episodes(daytime.drop(DATE).unionByName(overnight))
-        changed = episodes.where(in_partitions([DATE], affected)).hint("rebalance", DATE)
-        warehouse.replace_partitions(EPISODES, changed, affected)
+        current, hours = _log_current(warehouse, EPISODE_MESSAGES, batch, batch_id)
+        pieces = _by_hour(feed.congested_pieces(current, thresholds))
+        warehouse.replace_partitions(EPISODE_PIECES, pieces, hours)
+        runs, affected = _runs_around(warehouse, {(date,) for date, _ in hours})
+        changed = feed.sustained_episodes(runs).where(in_partitions([DATE], affected))
+        warehouse.replace_partitions(EPISODES, changed.hint("rebalance", DATE), affected)
 
     return each_batch(stream, warehouse, "track_episodes", update)
 
@@ -211,8 +222,9 @@ def report_silence(
     """Append an alert to `SILENCES` whenever nothing has come from a detector for `silence`.
 
     The alert describes the spell of contact that ended, to the minute. Time is that of arrival,
-    which no sender's clock can disturb, and the stream may be out of order by `disorder`. The
-    state is one open spell per detector.
+    which no sender's clock can disturb, and the stream may be out of order by `disorder`. So an
+    alert comes once other detectors' messages show that `silence` and `disorder` have both passed,
+    and none comes if the whole feed stops. The state is one open spell per detector.
     """
     minute = F.timestamp_seconds(floor_divide(F.unix_seconds("received_at"), 60) * 60)
     ended_spells = (

@@ -6,6 +6,13 @@ from dataclasses import dataclass, replace
 
 from slotflow.schema import DATE, DETECTOR, LANE, MONTH, REGION, REGION_LANE_DAY, SITE, SLOT
 
+# Partition columns that only say where a row is stored: with which append it came, and in which
+# share of the lanes it lies. Rows that are written without them get these values.
+BATCH = "batch_id"
+BUCKET = "lane_bucket"
+LOADED = -1
+LAYOUT_DEFAULTS = {BATCH: LOADED, BUCKET: 0}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,13 +36,9 @@ class Table:
         """The same kind of table under another name."""
         return replace(self, name=name)
 
-    def per_batch(self) -> Table:
-        """The layout for streams that append: every micro-batch owns its partitions."""
-        return replace(self, partition_by=(*self.partition_by, "batch_id"))
-
 
 # Bronze: rows as they were delivered.
-RAW = Table("raw_traffic", partition_by=(DATE,))
+RAW = Table("raw_traffic", partition_by=(DATE, BATCH))
 CHECKED_DELIVERIES = Table("raw_deliveries", partition_by=("table_name",))
 BAD_DATES = Table("quarantine_bad_dates", partition_by=("load_id",))
 BAD_LINES = Table("quarantine_csv_lines", partition_by=("load_id",))
@@ -45,7 +48,7 @@ QUALITY_REPORT = Table("quality_report")
 FACT = Table(
     "traffic_silver_fact",
     (SITE, DATE, DETECTOR, REGION, "volume", SLOT, "time_label", "fact_id"),
-    partition_by=(DATE,),
+    partition_by=(DATE, BATCH),
     rows_per_file=8_000_000,
 )
 DIM_REGION = Table("dim_region", (REGION,), fixed_schema=True)
@@ -59,7 +62,7 @@ DIM_DETECTOR = Table(
 SILVER = (FACT, DIM_REGION, DIM_SITE, DIM_TIME, DIM_DETECTOR)
 
 ROSTER = Table("detector_roster", partition_by=MONTH)
-DETECTOR_ACTIVITY = Table("dim_detector_activity", fixed_schema=True)
+DETECTOR_ACTIVITY = Table("detector_activity", fixed_schema=True)
 DETECTOR_HISTORY = Table("dim_detector_history", fixed_schema=True)
 
 # Gold: what the dashboards read.
@@ -71,7 +74,7 @@ REGION_HOURLY = Table(
 DETECTOR_HOURLY = Table(
     "traffic_gold_detector_hourly",
     (*REGION_LANE_DAY, "time_label", "hourly_volume"),
-    partition_by=(DATE,),
+    partition_by=(DATE, BUCKET),
 )
 REGION_MONTHLY = Table(
     "traffic_gold_region_monthly",
@@ -81,7 +84,7 @@ REGION_MONTHLY = Table(
 CONGESTION_FLAGS = Table(
     "traffic_gold_congestion_flags",
     (*DETECTOR_HOURLY.columns, "congestion_flag", "congestion_level"),
-    partition_by=(DATE,),
+    partition_by=(DATE, BUCKET),
 )
 GOLD = (REGION_HOURLY, DETECTOR_HOURLY, REGION_MONTHLY, CONGESTION_FLAGS)
 

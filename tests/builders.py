@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -117,13 +118,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def folder_of(warehouse: Warehouse) -> Path:
-    return Path(unquote(urlparse(warehouse.location).path))
+def folder_of(warehouse: Warehouse, table: Table | None = None) -> Path:
+    return Path(unquote(urlparse(warehouse.folder(table) if table else warehouse.location).path))
 
 
 def data_files(warehouse: Warehouse, table: Table, partition: str = "") -> set[Path]:
     """The files of a table or partition. Their names are unique, so any rewrite changes them."""
-    return set((folder_of(warehouse) / table.name / partition).rglob("part-*"))
+    return set((folder_of(warehouse, table) / partition).rglob("part-*"))
 
 
 class Crash(Exception):
@@ -132,12 +133,12 @@ class Crash(Exception):
 
 def crash_after_writing(warehouse: Warehouse, table: Table | None = None) -> None:
     """Let the next write to the table, or to any table, take effect, and then end the job."""
-    insert = warehouse._insert
+    store = warehouse._store
 
-    def insert_and_crash(target: Table, rows: DataFrame, overwrite: bool) -> None:
-        insert(target, rows, overwrite)
-        if table is None or target.name.removesuffix("__next") == table.name:
-            warehouse._insert = insert
+    def store_and_crash(target: Table, *arguments) -> None:
+        store(target, *arguments)
+        if table is None or target.name == table.name:
+            warehouse._store = store
             raise Crash(f"crashed after writing {target.name}")
 
-    warehouse._insert = insert_and_crash
+    warehouse._store = store_and_crash

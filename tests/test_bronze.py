@@ -1,12 +1,13 @@
 """Landing files and rows in the raw table. The corrupted lines are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotflow.errors import CheckFailedError
-from slotflow.plans import bronze, checks
+from slotflow.plans import bronze, checks, layers
 from slotflow.schema import RAW_TYPES, REQUIRED_TYPES
 from slotflow.sources.csv_files import read_inferred, read_lines
-from slotflow.tables import BAD_DATES, BAD_LINES, RAW
+from slotflow.tables import BAD_DATES, BAD_LINES, FACT, RAW
 from tests.builders import (
     MONDAY,
     csv_lines,
@@ -90,6 +91,24 @@ def test_a_file_without_rows_changes_nothing(warehouse, tmp_path, lines):
     assert data_files(warehouse, RAW) == before
 
 
+@pytest.mark.parametrize("lines", [[], csv_lines([]), ["site,day,lane"]])
+def test_input_without_rows_creates_no_table(spark, warehouse, tmp_path, lines):
+    path = write_csv(tmp_path / "a.csv", lines)
+    assert layers.build_from_csv(warehouse, path, strict=True) == (set(), 0, 0)
+    assert layers.load_days(warehouse, frame(spark, []), "none") == (set(), 0, 0)
+    assert not any(map(warehouse.exists, (RAW, BAD_DATES, BAD_LINES, FACT)))
+
+
+def test_a_date_full_of_copies_is_written_by_several_tasks(spark, warehouse, tmp_path):
+    header, hot, *others = csv_lines(day(date=days_after(MONDAY, n)) for n in range(4))
+    for number in range(8):
+        write_csv(tmp_path / f"{number}.csv", [header, *others, *[hot] * 5_000])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = bronze.sort_lines(warehouse, read_lines(spark, str(tmp_path))).rows
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_024 and max(sizes) <= 20_024
+
+
 def test_a_strict_load_fails_before_any_write(spark, warehouse, tmp_path):
     rows = [day(), day(date="31/2/2025")]
     with pytest.raises(CheckFailedError, match="impossible"):

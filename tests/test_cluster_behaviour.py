@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slotflow.errors import SlotflowError
 from slotflow.operators import days, deliveries
 from slotflow.session import RECOMMENDED_SETTINGS, run_together, tuned
+from slotflow.sources.datasets import COUNTS
 from slotflow.sources.scratch import materialize, shared_folder
 from tests.builders import Crash, tuples
 from tests.plans import session_settings
@@ -64,3 +65,11 @@ def test_a_failed_job_leaves_none_of_its_companions_running(spark):
     with pytest.raises(Crash):
         run_together(spark, fail, lambda: finished.append(time.sleep(0.3)))
     assert finished
+
+
+def test_reading_changes_no_setting(spark, folders):
+    other = spark.newSession()
+    before = other.conf.getAll
+    COUNTS.read(other, folders["small"])
+    COUNTS.stream(other, folders["small"])
+    assert other.conf.getAll == before

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from slotflow.errors import CheckFailedError, MissingTableError
+from slotflow.errors import CheckFailedError, MissingTableError, SlotflowError
 from slotflow.functions.congestion import Thresholds
 from slotflow.operators.cleaning import dated
 from slotflow.plans import bronze, checks, gold, layers, serving, silver
@@ -16,6 +16,7 @@ from slotflow.schema import REGISTER_SCHEMA
 from slotflow.session import run_together
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import (
+    BAD_DATES,
     CONGESTION_FLAGS,
     DIM_DETECTOR,
     DIM_REGION,
@@ -26,6 +27,7 @@ from slotflow.tables import (
     REGION_HOURLY,
     REGION_MONTHLY,
     SILVER,
+    Table,
 )
 from tests.builders import (
     MONDAY,
@@ -93,11 +95,11 @@ def test_tasks_that_die_partway_change_no_table(spark, warehouse, full_build, mo
             if TaskContext.get().attemptNumber() == 0:
                 raise OSError("the executor was lost")
 
-    def insert_unreliably(table, rows, overwrite):
-        insert(table, rows.mapInArrow(die_once, rows.schema), overwrite)
+    def store_unreliably(table, rows, write):
+        store(table, rows.mapInArrow(die_once, rows.schema), write)
 
-    insert = warehouse._insert
-    monkeypatch.setattr(warehouse, "_insert", insert_unreliably)
+    store = warehouse._store
+    monkeypatch.setattr(warehouse, "_store", store_unreliably)
     layers.load_days(warehouse, frame(spark, HISTORY), "all")
     assert contents(warehouse) == full_build
 
@@ -157,11 +159,12 @@ def test_a_backfill_resumes_after_a_crash(spark, warehouse, full_build, table):
     with pytest.raises(Crash):
         Backfill(warehouse, history, "all").run()
 
-    reopened = Warehouse(spark, warehouse.database)
+    reopened = warehouse.reopened()
     assert {step.year for step in Backfill(reopened, history, "all").run()} == {2025}
     assert contents(reopened) == full_build
     assert data_files(reopened, FACT, f"date={NEW_YEARS_EVE}") == december != set()
-    assert Backfill(reopened, history, "all").run() == []
+    finished = Backfill(reopened, history, "all")
+    assert finished.run() == [] and not reopened.exists(finished.staged)
 
 
 def test_a_second_history_is_a_backfill_of_its_own(spark, warehouse, full_build):
@@ -221,16 +224,69 @@ def test_z_order_keeps_the_facts_and_lets_any_filter_skip_most_files(spark, ware
     lanes = [(site, lane) for site in range(12) for lane in range(1, 7)] + [(None, None)] * 2
     rows = [day(3, date, *lane) for lane in lanes for date in (MONDAY, TUESDAY, NEW_YEARS_EVE)]
     silver.build_facts(warehouse, dated(frame(spark, rows)))
+    before = tuples(warehouse.read(FACT))
     serving.zorder_facts(warehouse)
 
-    rewritten = warehouse.read(serving.ZORDERED_FACT)
-    assert tuples(rewritten) == tuples(warehouse.read(FACT))
+    rewritten = warehouse.read(FACT)
+    assert tuples(rewritten) == before
     files = serving.file_ranges(rewritten).toPandas()
     for column, values in {"site": range(12), "detector": range(1, 7), "hour": range(96)}.items():
         low, high = files[f"min_{column}"], files[f"max_{column}"]
         assert max(((low <= value) & (value <= high)).mean() for value in values) < 0.5
 
 
+def test_z_order_rewrites_only_its_dates_and_gives_way_to_a_later_load(spark, warehouse):
+    rows = [day(3, date, site) for site in range(60) for date in (MONDAY, TUESDAY)]
+    layers.load_days(warehouse, frame(spark, [*rows, day(1, NEW_YEARS_EVE)]), "first")
+    tuesday = data_files(warehouse, FACT, f"date={TUESDAY}")
+    serving.zorder_facts(warehouse, {(MONDAY,), (NEW_YEARS_EVE,)})
+
+    assert data_files(warehouse, FACT, f"date={TUESDAY}") == tuesday
+    assert len(data_files(warehouse, FACT, f"date={NEW_YEARS_EVE}")) == 1
+    assert serving.file_ranges(serving.lookup_facts(warehouse, MONDAY, MONDAY, "NORTH")).count() >= 9
+    layers.load_days(warehouse, frame(spark, [day(8)]), "second")
+    assert tuples(serving.lookup_facts(warehouse, MONDAY, MONDAY, "NORTH"), "volume") == [(8,)] * 96
+
+
+def test_thresholds_hold_for_later_loads_until_gold_is_built_anew(spark, warehouse):
+    def levels():
+        return tuples(warehouse.reopened().read(CONGESTION_FLAGS).select("congestion_level").distinct())
+
+    layers.load_days(warehouse, frame(spark, [day(55)]), "first", Thresholds(60, 90, 120))
+    layers.load_days(warehouse.reopened(), frame(spark, [day(55, TUESDAY)]), "second")
+    assert levels() == [("Normal",)]
+    with pytest.raises(SlotflowError, match="low=60"):
+        layers.refresh_days(warehouse.reopened(), {(MONDAY,)}, Thresholds())
+    gold.build_gold(warehouse.reopened(), thresholds=Thresholds())
+    assert levels() == [("Low",)]
+
+
+def test_a_detector_id_is_never_given_out_twice(spark, warehouse):
+    for sites in ([5, 6], [5], [3, 5]):
+        load = bronze.load_rows(warehouse, frame(spark, [day(site=site) for site in sites]), "load")
+        silver.refresh_silver(warehouse, load.dates)
+    merged = silver.merge_detectors(warehouse, dated(frame(spark, [day(site=5), day(site=1)])))
+    assert tuples(merged, "nb_scats_site", "merge_action", "previous_id", "detector_id") == [
+        (1, "inserted", None, 3),
+        (3, "kept", 2, 2),
+        (5, "updated", 0, 0),
+    ]
+    assert tuples(warehouse.read(DIM_DETECTOR), "detector_id") == [(0,), (2,), (3,)]
+
+
+def test_a_raw_table_with_a_date_column_of_its_own_is_quarantined_too(spark, warehouse):
+    raw = frame(spark, [day(), day(date="31/2/2025")]).withColumn("date", F.lit("of delivery"))
+    warehouse.overwrite(Table("sent"), raw)
+    silver.build_silver(warehouse, "sent")
+    assert tuples(warehouse.read(BAD_DATES), "reason") == [("impossible",)]
+    assert warehouse.read(FACT).count() == 96
+
+
+def test_a_failed_check_says_how_many_failures_there_are(spark):
+    with pytest.raises(CheckFailedError, match="25 failed: .*and 5 more"):
+        checks.enforce(spark.range(30).selectExpr("id", "id < 5 AS passed"))
+
+
 def test_the_star_can_be_queried_by_its_bare_names(spark):
     built_from(spark, HISTORY).expose(*SILVER)
     joined = spark.sql("SELECT * FROM traffic_silver_fact JOIN dim_time USING (date, hour)")

@@ -85,3 +85,8 @@ def test_dimensions_read_only_their_own_columns(spark, folders):
     times = dimensions.times(dated_counts(spark, folders["small"]))
     assert "ReadSchema: struct<nm_region:string>" in physical_plan(regions)
     assert "ReadSchema: struct<qt_interval_count:string>" in physical_plan(times)
+
+
+def test_the_aggregate_of_facts_and_its_write_share_a_shuffle(spark, folders):
+    facts = cleaning.facts(dated_counts(spark, folders["small"]))
+    assert steps(physical_plan(days.cells_from_facts(facts, buckets=4))).count("Exchange") == 2

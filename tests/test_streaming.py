@@ -16,7 +16,7 @@ from slotflow.queries.catalog import defining_sql
 from slotflow.queries.inputs import count_readings, dated_counts, landed_rows
 from slotflow.sources.datasets import COUNTS, FEED, REGISTER, RELOADS, Dataset, stream_parquet
 from slotflow.sources.warehouse import Warehouse
-from slotflow.streaming import daily, live
+from slotflow.streaming import closing, daily, live
 from slotflow.streaming.batches import drain
 from slotflow.tables import (
     BAD_DATES,
@@ -165,11 +165,23 @@ def test_a_second_stream_cannot_overwrite_the_batches_of_the_first(warehouse):
     assert warehouse.read(FACT).count() == 96 and not warehouse.exists(REGION_HOURLY)
 
 
-def test_a_stream_refuses_facts_that_a_batch_job_built(spark, warehouse):
+def test_a_stream_adds_to_facts_that_a_batch_job_built(spark, warehouse):
     silver.build_facts(warehouse, dated(frame(spark, [day()])))
-    with pytest.raises(StreamingQueryException, match="built by a batch job"):
-        Stream(warehouse, daily.maintain_layers, COUNTS).send(day())
-    assert warehouse.read(FACT).count() == 96 and not warehouse.exists(REGION_HOURLY)
+    Stream(warehouse, daily.append_facts, COUNTS).send(day())
+    assert warehouse.read(FACT).count() == 2 * 96
+
+
+def test_episodes_are_tracked_without_opening_unrelated_dates(warehouse):
+    def hour(number, start):
+        return [message(number + n, f"{start}:{15 * n:02d}", 60) for n in range(4)]
+
+    stream = Stream(warehouse, live.track_episodes, FEED)
+    stream.send(*hour(0, "2025-01-10 23"), *hour(10, "2025-01-30 23"), *hour(20, "2025-01-31 08"))
+    unrelated = data_files(warehouse, live.EPISODE_PIECES, "date=2025-01-10")
+    for path in unrelated | data_files(warehouse, live.EPISODE_MESSAGES):
+        path.write_bytes(b"made unreadable for the test")
+    stream.send(*hour(30, "2025-01-31 00"))
+    assert unrelated and tuples(warehouse.read(live.EPISODES), "slot_count") == [(4,), (4,), (8,)]
 
 
 def test_late_messages_join_split_and_remove_an_overnight_episode(warehouse):
@@ -202,17 +214,41 @@ def test_a_revision_removes_a_deviation(spark, warehouse):
 
 def test_a_closed_day_is_published_once_and_never_revised(warehouse):
     def published():
-        midnight = warehouse.read(daily.CLOSED_DAYS).where("time_label = '00:00'")
+        midnight = warehouse.read(closing.CLOSED_DAYS).where("time_label = '00:00'")
         return tuples(midnight, "date", "nm_region", "hourly_volume")
 
     tuesday, wednesday, thursday = (days_after(MONDAY, ahead) for ahead in (1, 2, 3))
-    stream = Stream(warehouse, daily.publish_closed_days, COUNTS)
+    stream = Stream(warehouse, closing.publish_closed_days, COUNTS)
     stream.send(day(1), day(10, tuesday), day(7, "31/12/9999"), day(7, "never"))
+    stream.send(day(7, days_after(MONDAY, 365)))
     assert published() == []
-    stream.send(day(2), day(-1, region=None), day(100, wednesday))
+    crash_after_writing(warehouse, closing.CLOSED_DAYS)
+    with pytest.raises(StreamingQueryException, match="crashed after writing"):
+        stream.send(day(2), day(-1, region=None), day(100, wednesday))
+    stream.run()
     assert published() == [(MONDAY, None, 0), (MONDAY, "NORTH", 3)]
     stream.send(day(4), day(4, region="LATE"), day(20, tuesday), day(1, thursday))
     assert published() == [(MONDAY, None, 0), (MONDAY, "NORTH", 3), (tuesday, "NORTH", 30)]
+    assert tuples(warehouse.read(closing.UNPUBLISHED_ROWS), "reason", "v00") == [
+        ("format", 7),
+        *[("future", 7)] * 2,
+        *[("late", 4)] * 2,
+    ]
+
+
+@pytest.mark.parametrize(
+    ("reached", "lanes", "expected"),
+    [
+        (None, {}, None),
+        (None, {-9_000: 2, 1: 100, 2: 90, 366: 1}, 2),
+        (2, {2: 100, 3: 24, 5: 3}, 2),
+        (2, {2: 100, 4: 25}, 4),
+        (2, {2: 100, 40: 100, 41: 100}, 2),
+        (2, {2: 100, 40: 100, 41: 100, 43: 100}, 43),
+    ],
+)
+def test_progress_follows_what_most_lanes_report(reached, lanes, expected):
+    assert closing.day_reached(reached, lanes) == expected
 
 
 def test_a_silent_detector_is_reported_once(warehouse):

@@ -10,7 +10,16 @@ from slotflow.errors import MissingTableError, SchemaChangeError, SlotflowError
 from slotflow.sources.exports import export_by_month
 from slotflow.sources.warehouse import Warehouse, scratch_scope
 from slotflow.tables import Table
-from tests.builders import MONDAY, Crash, data_files, days_after, folder_of, tuples, write_csv
+from tests.builders import (
+    MONDAY,
+    Crash,
+    crash_after_writing,
+    data_files,
+    days_after,
+    folder_of,
+    tuples,
+    write_csv,
+)
 
 PLAIN = Table("plain")
 FIXED = Table("fixed", fixed_schema=True)
@@ -58,19 +67,41 @@ def test_a_failed_overwrite_leaves_things_as_they_were(spark, warehouse):
     assert tuples(warehouse.read(PLAIN)) == [(0,)]
 
 
-def test_an_interrupted_swap_is_completed_by_the_next_writer(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("dropped", [False, True])
+def test_an_interrupted_swap_is_completed_by_the_next_user(spark, warehouse, monkeypatch, dropped):
     warehouse.overwrite(PLAIN, spark.range(1))
     drop = warehouse._drop
 
-    def drop_and_crash(table):
-        drop(table)
-        if table == PLAIN:
-            raise Crash
+    def drop_and_crash(name):
+        if dropped:
+            drop(name)
+        raise Crash
 
     monkeypatch.setattr(warehouse, "_drop", drop_and_crash)
     with pytest.raises(Crash):
         warehouse.overwrite(PLAIN, spark.range(7, 8))
-    assert tuples(Warehouse(spark, warehouse.database).read_for_update(PLAIN)) == [(7,)]
+    assert tuples(Warehouse(spark, warehouse.database).read(PLAIN)) == [(7,)]
+
+
+def test_a_new_catalog_finds_tables_views_and_properties_in_the_folder(spark, warehouse):
+    warehouse.overwrite(MONTHLY, months(spark, ("old", 2024, 12), ("old", 2025, 1)), owner="me")
+    warehouse.create_view("recent", MONTHLY, "year = 2025")
+    warehouse.reopened().replace_partitions(MONTHLY, months(spark, ("new", 2025, 1)))
+    assert tuples(warehouse.reopened().read(Table("recent"))) == [("new", 2025, 1)]
+    warehouse.reopened().drop_partitions(MONTHLY, [(2025, 1)])
+    assert warehouse.reopened().partitions(MONTHLY) == {(2024, 12)}
+    assert warehouse.reopened().properties(MONTHLY)["owner"] == "me"
+    warehouse.reopened().drop(MONTHLY)
+    assert not warehouse.reopened().exists(MONTHLY)
+
+
+def test_a_half_written_table_is_never_found(spark, warehouse):
+    crash_after_writing(warehouse)
+    with pytest.raises(Crash):
+        warehouse.append(PLAIN, spark.range(3))
+    assert list(folder_of(warehouse).rglob("part-*")) and not warehouse.reopened().exists(PLAIN)
+    warehouse.reopened().append(PLAIN, spark.range(1))
+    assert tuples(warehouse.reopened().read(PLAIN)) == [(0,)]
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
