@@ -5,19 +5,11 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.arrays import array_total_if_complete
 from slotflow.functions.dates import is_weekday, year_and_month
-from slotflow.operators.days import day_totals
+from slotflow.functions.slots import clock_hour
+from slotflow.operators.days import day_totals, explode_slots
 from slotflow.operators.register import with_labels_as_of
 from slotflow.operators.relational import evaluate_once
-from slotflow.schema import (
-    DATE,
-    HOURS_PER_DAY,
-    LANE,
-    LANE_DAY,
-    MONTH,
-    SITE,
-    SLOTS_PER_DAY,
-    SLOTS_PER_HOUR,
-)
+from slotflow.schema import DATE, HOURS_PER_DAY, LANE, LANE_DAY, MONTH, SITE, SLOT, SLOTS_PER_HOUR
 
 # The two opposite directions of each axis through a junction.
 AXES = {"north-south": ("northbound", "southbound"), "east-west": ("eastbound", "westbound")}
@@ -35,19 +27,13 @@ def design_hours(readings: DataFrame, rank: int = 30) -> DataFrame:
     clock hours, so gaps at some times of day do not tilt it, and is null if one was never measured.
     ``k_factor`` is the design hour's share of it. Sites with fewer than `rank` hours get no row.
     """
-    by_hour = [f"hour_{hour}" for hour in range(HOURS_PER_DAY)]
-    slots = (range(start, start + SLOTS_PER_HOUR) for start in range(0, SLOTS_PER_DAY, SLOTS_PER_HOUR))
-    volumes = (" + ".join(f"bigint(volumes[{slot}])" for slot in own) for own in slots)
-    complete = (F.when(F.count(name) == F.count("*"), F.sum(name)) for name in by_hour)
+    complete = F.when(F.count("volume") == F.count("*"), F.sum("volume"))
+    active = evaluate_once(readings, highest=F.array_max("volumes")).dropna(subset="highest")
     hours = (
-        evaluate_once(readings, is_active=F.array_max("volumes").isNotNull())
-        .where("is_active")
-        .selectExpr(SITE, DATE, *map("{} AS {}".format, volumes, by_hour))
-        .groupBy(SITE, DATE)
-        .agg(F.array(*complete).alias("volumes"))
+        explode_slots(active, SITE, DATE)
+        .groupBy(SITE, DATE, clock_hour(F.col(SLOT)).alias("clock_hour"))
+        .agg(complete.alias("volume"))
         .withColumn("year", F.year(DATE))
-        .repartition(SITE, "year")
-        .select(SITE, "year", F.posexplode_outer("volumes").alias("clock_hour", "volume"))
     )
     place = F.row_number().over(Window.partitionBy(SITE, "year").orderBy(F.desc("volume")))
     mean_day = F.when(F.count("mean") == HOURS_PER_DAY, F.sum("mean"))

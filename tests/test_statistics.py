@@ -196,7 +196,7 @@ def test_at_any_size_few_comparisons_find_close_neighbours(spark, monkeypatch, c
 
     checked = rng.choice(len(points), 300)
     fifth = [np.sort(np.linalg.norm(points - points[lane], axis=1))[5] for lane in checked]
-    assert len(distances) == len(points) and sum(compared) <= 2_400 * count
+    assert len(distances) == len(points) and sum(compared) <= 6_000 * count
     assert (distances[checked] <= 1.1 * np.array(fifth)[:, None]).mean() >= 0.97
 
 

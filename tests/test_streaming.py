@@ -32,6 +32,7 @@ from tests import odd_data
 from tests.builders import (
     MONDAY,
     crash_after_writing,
+    data_files,
     day,
     days_after,
     deliver,
