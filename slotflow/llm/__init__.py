@@ -1,7 +1,7 @@
 """Operators that turn a text corpus into training data for language models.
 
 Nothing else in the library imports this package. Besides the library's own requirements it needs
-``pyahocorasick``, ``regex``, ``tokenizers`` and ``xxhash``.
+``pyahocorasick``, ``tokenizers`` and ``xxhash``.
 
 Operators on documents read the columns ``doc_id`` and ``text`` and no others, so further columns
 never clash with theirs. A null text is an empty one, and bytes that are not UTF-8 become U+FFFD.

@@ -6,16 +6,17 @@ join again, and doubling the window until the result agrees with both sides.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from slotflow.llm.merges import Merges, WordCache, byte_letters
 from slotflow.llm.ragged import Ragged
@@ -25,11 +26,11 @@ from slotflow.llm.tokens import ID_TYPE
 
 # The words of byte-level tokenizers, across whose ends nothing merges. Whether a word ends at some
 # place depends on no more than `_WORD_REACH` bytes to either side.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_REACH = 16
 
 # The bytes with which a white space character can begin in UTF-8.
-_SPACE_LEADS = list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3")
+_SPACE_LEADS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -46,18 +47,6 @@ def _is_plain_byte_level(definition: dict) -> bool:
     )
 
 
-def _runs(texts: pa.Array) -> Words:
-    """The texts cut before each blank or line break that ends a gap, where a word always begins."""
-    spelt = Ragged.from_binary(texts, np.uint8)
-    gaps = np.flatnonzero((spelt.values[:-1] == ord(" ")) | (spelt.values[:-1] == ord("\n")))
-    is_cut = np.zeros(len(spelt.values) + 1, bool)
-    is_cut[gaps] = ~np.isin(np.arange(256), _SPACE_LEADS)[spelt.values[gaps + 1]]
-    is_cut[spelt.offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    runs = Ragged(spelt.values, cuts).to_binary()
-    return Words.of_pieces(runs, np.searchsorted(cuts, spelt.offsets))
-
-
 class Vocabulary:
     """The tokens and merges of a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -66,9 +55,11 @@ class Vocabulary:
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self._merges, self._cache = Merges(definition["model"], ID_TYPE), WordCache(ID_TYPE)
+        # Regex engines disagree on which characters are letters, so the library's own is used.
+        self._splitter = pre_tokenizers.Split(Regex(_WORD), "isolated")
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        any_added = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_token = regex.compile(f"({any_added or '(?!)'})")
+        any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_token = re.compile(f"({any_added or '(?!)'})")
         self._margin = _WORD_REACH + max((len(t.encode()) for t in self._added), default=0) + 1
         letters = {letter: byte for byte, letter in enumerate(byte_letters())}
         spelt = {
@@ -79,7 +70,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. An added token that a text spells out becomes its id."""
-        return self._cache.encode(_runs(texts), self._encode_runs)
+        return self._cache.encode(self._runs(texts), self._encode_runs)
 
     def spell(self, ids: np.ndarray) -> Ragged:
         """The bytes of each token."""
@@ -111,9 +102,24 @@ class Vocabulary:
     def _begins_inside_character(self, token: int) -> bool:
         return self._spellings[token].as_py()[0] & 0xC0 == 0x80
 
+    def _runs(self, texts: pa.Array) -> Words:
+        """The texts cut before each blank or line break that ends a gap, where a word begins.
+
+        A gap before an added token stays whole, as one at the end of a text does.
+        """
+        spelt = Ragged.from_binary(texts, np.uint8)
+        leads = [*_SPACE_LEADS, *(token.encode()[0] for token in self._added)]
+        gaps = np.flatnonzero((spelt.values[:-1] == ord(" ")) | (spelt.values[:-1] == ord("\n")))
+        is_cut = np.zeros(len(spelt.values) + 1, bool)
+        is_cut[spelt.offsets] = True
+        is_cut[gaps] |= ~(is_cut[gaps + 1] | np.isin(np.arange(256), leads)[spelt.values[gaps + 1]])
+        cuts = np.flatnonzero(is_cut)
+        runs = Ragged(spelt.values, cuts).to_binary()
+        return Words.of_pieces(runs, np.searchsorted(cuts, spelt.offsets))
+
     def _split(self, run: str) -> list[str]:
-        if not self._added_token.search(run, concurrent=False):
-            return _WORD.findall(run, concurrent=False)
+        if not self._added_token.search(run):
+            return [word for word, _ in self._splitter.pre_tokenize_str(run)]
         parts = self._added_token.split(run)
         return [w for part in parts for w in ([part] if part in self._added else self._split(part))]
 

@@ -30,8 +30,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high = 1 AND degree > 1").count() == 0
+    nodes = ends.groupBy("node").agg(F.sum("is_high").alias("down"), F.count("*").alias("degree"))
+    return nodes.where("down > 0 AND degree > 1").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:

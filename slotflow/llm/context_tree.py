@@ -52,8 +52,9 @@ def _last_bytes(context: Column, depth: int) -> Column:
 
 def _leaves(grams: DataFrame) -> DataFrame:
     decisions = [F.struct(_prefix(b).alias("prefix"), _is_one(b).alias("one")) for b in range(8)]
+    context = F.shiftright("gram", 8).alias("context")
     return (
-        grams.select(F.shiftright("gram", 8).alias("context"), "count", F.inline(F.array(decisions)))
+        grams.select(context, "count", F.inline(F.array(decisions)))
         .groupBy("context", "prefix")
         .agg(
             F.sum(F.when(F.col("one"), 0).otherwise(F.col("count"))).alias("zeros"),
@@ -72,7 +73,7 @@ def _parents(nodes: DataFrame, depth: int) -> DataFrame:
 
 
 def _weigh(nodes: DataFrame) -> DataFrame:
-    """Add ``log_weighted``, and ``trust``: the share of it that the node's own estimate makes up."""
+    """Add ``log_weighted``, and ``trust``: the share of the node's own estimate in it."""
     zeros, ones, own = F.col("zeros"), F.col("ones"), F.col("log_estimate")
     estimate = _log_gamma(zeros, 0.5) + _log_gamma(ones, 0.5) - _log_gamma(zeros + ones, 1.0)
     deeper = F.col("log_children")
@@ -126,8 +127,8 @@ class ContextTree:
         entry = F.struct("prefix", F.struct("zeros", "ones", "trust"))
         for depth, level in reversed(list(enumerate(self.levels))):
             nodes = F.map_from_entries(F.collect_list(entry)).alias("nodes")
-            contexts = level.groupBy("context").agg(nodes)
-            contexts = F.broadcast(contexts) if depth <= _BROADCAST_DEPTH else contexts.hint("merge")
+            table = level.groupBy("context").agg(nodes)
+            contexts = F.broadcast(table) if depth <= _BROADCAST_DEPTH else table.hint("merge")
             grams = (
                 grams.withColumn("context", _last_bytes(F.shiftright("gram", 8), depth))
                 .join(contexts, "context", "left")

@@ -117,7 +117,7 @@ class Hashes:
             buckets = buckets[:, so_far] << bits | axes[:, added]
             totals = totals[:, so_far] + np.take_along_axis(leanings, axes[:, added], 1)
             best = _leading(totals, count)
-            buckets, totals = np.take_along_axis(buckets, best, 1), np.take_along_axis(totals, best, 1)
+            buckets, totals = (np.take_along_axis(own, best, 1) for own in (buckets, totals))
         return buckets
 
 

@@ -40,6 +40,7 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 # A class name that begins with one of these describes the page and not the element.
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 
+_LANDMARK_TAGS = frozenset({"article", "h1", "main"})
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt", "address", "figcaption", "caption"}
 
 # Elements that structure an article from within, and so are not the whole of it.
@@ -88,7 +89,7 @@ class _Tally:
 
 
 def _verdict(element: Element) -> str | None:
-    """Whether an element calls itself "noise" or "content"."""
+    """Whether an element is "noise" or "content", or has a name that makes it "suspect"."""
     attributes = element.attributes
     if element.tag in ("html", "body"):
         return None
@@ -108,11 +109,11 @@ def _verdict(element: Element) -> str | None:
         if _STATE_WORDS.isdisjoint(words[:-1]):
             names_content = not _CONTENT_WORDS.isdisjoint(words)
             if not _NOISE_WORDS.isdisjoint(words):
-                return "noise"
+                return "suspect"
             if _LAYOUT_WORDS.isdisjoint(words):
                 is_content |= names_content
             elif not names_content or words[0] in _LAYOUT_WORDS:
-                return "noise"
+                return "suspect"
     return "content" if is_content else None
 
 
@@ -137,19 +138,23 @@ class _ScoredPage:
             self._pass_points(paragraph.box, paragraph.text)
 
     def _find_noise(self) -> list[bool]:
-        """A header is noise outside of content; a form is noise unless it wraps the page."""
-        holds_content = [False] * len(self._elements)
+        """A header is noise outside of content. Forms and suspects are, unless they wrap it."""
+        inside = [{element.tag} & _LANDMARK_TAGS for element in self._elements]
         for at, element in reversed(list(enumerate(self._elements))):
-            is_content = self._verdicts[at] == "content" and element.box == at
-            holds_content[element.parent] |= holds_content[at] or is_content or element.tag == "h1"
+            wraps_article = "main" in inside[at] or inside[at] >= {"article", "h1"}
+            if self._verdicts[at] == "suspect" and wraps_article:
+                self._verdicts[at] = "content" if element.tag in _LANDMARK_TAGS else None
+            if self._verdicts[at] == "content" and element.box == at:
+                inside[at].add("content")
+            inside[element.parent] |= inside[at]
         is_noise, in_content = [False], [False]
         for at, element in enumerate(self._elements[1:], 1):
             in_content.append(in_content[element.parent] or self._verdicts[at] == "content")
             is_noise.append(
                 is_noise[element.parent]
-                or self._verdicts[at] == "noise"
+                or self._verdicts[at] in ("noise", "suspect")
                 or (element.tag == "header" and not in_content[element.parent])
-                or (element.tag == "form" and not holds_content[at])
+                or (element.tag == "form" and not inside[at])
             )
         return is_noise
 
@@ -240,10 +245,11 @@ class _ScoredPage:
     def _is_menu(self, at: int) -> bool:
         element, tally = self._elements[at], self._tallies[at]
         is_group = element.tag in ("div", "ol", "section", "table", "ul")
-        return is_group and tally.link_density >= _MENU_LINK_DENSITY and tally.headings < tally.blocks
+        is_linked = tally.link_density >= _MENU_LINK_DENSITY
+        return is_group and is_linked and tally.headings < tally.blocks
 
     def article(self) -> str:
-        """The blocks of the best container and of the siblings that continue it, one on each line."""
+        """The blocks of the best container and of the siblings that continue it, as lines."""
         best = self._best_container()
         siblings = [
             at
@@ -264,8 +270,8 @@ def main_text(html: Column | str) -> Column:
 
     Character references are decoded, and white space within a block, a single ``<br>`` included,
     becomes one blank. A null or empty page, or one that is all noise, gives an empty text. Of two
-    containers with the same score, the first to open wins. Time and memory are linear in the page's size,
-    however deeply it nests, and no page is shuffled.
+    containers with the same score, the first to open wins. Time and memory are linear in the
+    page's size, however deeply it nests, and no page is shuffled.
     """
 
     def compute(pages: pa.Array) -> pa.Array:

@@ -13,7 +13,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 _FORMATTING_TAGS = frozenset("b big code em font i s small span strike strong tt u".split())
 
 # Elements whose content is not markup, and is not shown as text either.

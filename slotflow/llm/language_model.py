@@ -89,7 +89,8 @@ def train(docs: DataFrame, depth: int = 4) -> LanguageModel:
             tables = [columns.empty_table(), _count_grams(texts, depth), _count_words(texts)]
             yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
-    partial = ids_and_texts(docs).select("text").mapInArrow(count, "gram long, word string, count long")
+    corpus = ids_and_texts(docs).select("text")
+    partial = corpus.mapInArrow(count, "gram long, word string, count long")
     counts = materialize(partial.groupBy("gram", "word").agg(F.sum("count").alias("count")))
     words = counts.where(F.col("word").isNotNull()).select("word", "count")
     n_tokens, n_distinct = words.agg(F.sum("count"), F.count("*")).first()

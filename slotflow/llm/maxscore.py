@@ -40,12 +40,14 @@ class Shard:
         champions = np.unique(np.where(query > 0, self._at_highest, self._at_lowest)[terms])
         if len(champions) <= k and len(terms):
             rows, weights = self._postings[terms[-1]]
-            champions = np.union1d(champions, rows[np.argsort(weights * query[terms[-1]])[-k - 1 :]])
+            by_gain = rows[np.argsort(weights * query[terms[-1]])]
+            champions = np.union1d(champions, by_gain[-k - 1 :])
         threshold = self._kth_score(champions[is_other[champions]], query, k)
         n_optional = np.count_nonzero(reach < threshold)
 
         # A row without any of the terms scores 0, which is enough unless the threshold is positive.
-        partial, is_met = np.zeros(len(self._ids), query.dtype), np.full(len(self._ids), threshold <= 0)
+        is_met = np.full(len(self._ids), threshold <= 0)
+        partial = np.zeros(len(self._ids), query.dtype)
         for term in terms[n_optional:]:
             rows, weights = self._postings[term]
             np.add.at(partial, rows, weights * query[term])

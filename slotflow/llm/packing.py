@@ -25,7 +25,7 @@ from slotflow.llm.tokens import ID_TYPE, TextEncoder
 # Words are hashed to this many terms, which bounds the corpus statistics that tasks receive.
 TERMS = 2**20
 
-# The usual BM25 constants: how soon repeats stop counting, and how much length is held against them.
+# The usual BM25 constants: how soon repeats stop counting, and how much length tells against them.
 K1, B = 1.2, 0.75
 
 PIECE_COLUMNS = (
@@ -94,7 +94,7 @@ class _Corpus:
         )
 
     def places(self, least_terms: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        """A byte in each document's stretch. A hot term thus spreads over as many shards as it fills."""
+        """A byte in each document's stretch, so a hot term spreads over the shards it fills."""
         starts = self.stretches[least_terms]
         return starts + salts % np.maximum(self.stretches[least_terms + 1] - starts, 1)
 
@@ -168,11 +168,11 @@ def pack(
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of `window` tokens with related text.
 
-    Returns `PIECE_COLUMNS`: ``start`` places a piece in its document of ``doc_tokens`` ids, of which
-    the last is `end_id`; ``offset`` places it in its sequence; ``relevance`` is its BM25 score for
-    the sequence's seed, null for the seed itself; ``ids`` are little-endian 32-bit integers.
-    Sequence ids are unique but not consecutive. Only the last sequence of a shard, which holds
-    about `shard_bytes` of text, can be short.
+    Returns `PIECE_COLUMNS`: ``start`` places a piece in its document of ``doc_tokens`` ids, of
+    which the last is `end_id`; ``offset`` places it in its sequence; ``relevance`` is its BM25
+    score for the sequence's seed, null for the seed itself; ``ids`` are little-endian 32-bit
+    integers. Sequence ids are unique but not consecutive. Only the last sequence of a shard, which
+    holds about `shard_bytes` of text, can be short.
 
     An empty text is the end id alone, and a long one runs through as many sequences as it needs.
     Equal scores go to the smaller ``doc_id``, with nulls last. Repeated rows are packed once each.

@@ -142,7 +142,9 @@ class QualityModel:
         return map_texts(text, compute, "double")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least `threshold`, unchanged. Empty texts go; repeated rows stay."""
     return docs.where(model.score("text") >= threshold)
 

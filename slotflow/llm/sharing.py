@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class _WithCode:
-    """Pickles as its value together with the value's classes, which executors have not installed."""
+    """Pickles as its value together with the value's classes, which executors lack."""
 
     def __init__(self, value: object):
         self._value = value

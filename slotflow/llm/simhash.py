@@ -88,8 +88,9 @@ def _complete_balls(probes: DataFrame, max_distance: int) -> DataFrame:
     for _ in range(max_distance):
         # Bits are chosen in falling order, and -1 stands for flipping no further one.
         highest = F.when(F.bit_count("flip") < max_distance, F.col("bit") - 1)
+        choices = F.sequence(F.lit(-1), F.greatest(highest, F.lit(-1)))
         flips = (
-            flips.withColumn("bit", F.explode(F.sequence(F.lit(-1), F.greatest(highest, F.lit(-1)))))
+            flips.withColumn("bit", F.explode(choices))
             .where("bit < 0 OR getbit(mask, greatest(bit, 0)) = 0")
             .withColumn("flip", F.expr("if(bit < 0, flip, flip | shiftleft(1L, bit))"))
         )
@@ -145,7 +146,7 @@ def near_duplicate_groups(
         F.col("doc_id").alias("member"), fingerprint("text", shingle_words).alias("fingerprint")
     )
     led = _with_leaders(rows, max_distance, segments)
-    return led.select("member", "fingerprint", "leader").toDF("doc_id", "fingerprint", "component_id")
+    return led.selectExpr("member AS doc_id", "fingerprint", "leader AS component_id")
 
 
 def drop_near_duplicates(

@@ -81,7 +81,7 @@ class Words:
 
     @classmethod
     def of_pieces(cls, pieces: pa.Array, offsets: np.ndarray) -> Self:
-        """Texts that were split some other way, of which text i begins with piece ``offsets[i]``."""
+        """Texts that were split some other way. Text i begins with piece ``offsets[i]``."""
         encoded = pieces.dictionary_encode()
         return cls(encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets))
 

@@ -49,6 +49,13 @@ class Layout:
     pad_id: int = 0
 
 
+def _full_uri(spark: SparkSession, folder: str) -> str:
+    """To Spark a bare path may lie on the cluster's file system; to Arrow it is always local."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return system.makeQualified(path).toUri().toString()
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, with local files mapped to memory."""
     scheme, _, rest = path.partition(":")
@@ -112,15 +119,16 @@ def write_tokens(
 ) -> None:
     """Write the ids of all documents, each followed by `end_id`, in ascending ``doc_id`` order.
 
-    `folder` is an absolute path or URI that all executors reach, and must hold no dataset yet.
+    All executors must reach `folder`, which must hold no dataset yet.
     An empty text is the end id alone, and a long one runs through as many sequences as it needs.
     Null ids come first, rows that share an id are ordered by text, and repeated rows are written
     once each. No documents give a manifest without files.
     """
     encoder = share(docs.sparkSession, TextEncoder(tokenizer_path))
+    uri = _full_uri(docs.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(folder)
+        system, root = _locate(uri)
         task, pending = TaskContext.get().partitionId(), sliced_rows(batches)
         for part, first in enumerate(pending):
             name = f"part-{task:06d}-{part:04d}-{uuid.uuid4().hex}.arrows"
@@ -189,9 +197,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all earlier documents; ``ids`` are little-endian 32-bit integers.
     """
+    uri = _full_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(folder)
+        system, root = _locate(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with system.open_input_file(f"{root}/{entry['file']}") as source:
                 yield from _documents(pa.ipc.open_stream(source), entry["first_token"])

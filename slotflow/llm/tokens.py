@@ -68,7 +68,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2") if self._tokenizer.get_vocab_size() < 2**16 else ID_TYPE
         self._cache = WordCache(self.id_type)
-        self._merges = Merges(definition["model"], self.id_type) if _is_wordwise(definition) else None
+        by_word = _is_wordwise(definition)
+        self._merges = Merges(definition["model"], self.id_type) if by_word else None
         in_added = "".join(token["content"] for token in definition["added_tokens"])
         marks = set(string.punctuation) - set(in_added)
         self._is_mark = bytes(chr(byte) in marks for byte in range(256))

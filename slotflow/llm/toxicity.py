@@ -62,8 +62,9 @@ class _Matcher:
     def __init__(self, terms: Sequence[str], exceptions: Iterable[str]):
         self.folder = Folder()
         self._automaton = ahocorasick.Automaton()
-        for number, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            (pattern,) = self.folder.fold([term])
+        phrases = [*terms, *exceptions]
+        numbers = itertools.chain(range(len(terms)), itertools.repeat(None))
+        for number, term, pattern in zip(numbers, phrases, self.folder.fold(phrases)):
             if words := pattern.strip():
                 pattern = pattern.rstrip() if term.endswith("*") else pattern
                 self._automaton.add_word(pattern, (number, len(pattern) - 2, len(words)))
@@ -97,10 +98,10 @@ class Lexicon:
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, over the whole text. A null or empty text scores 0."""
-        terms, weights, exceptions = list(self.weights), list(self.weights.values()), self.exceptions
+        terms, weights = list(self.weights), list(self.weights.values())
 
         def compute(texts: pa.Array) -> pa.Array:
-            matcher = _Matcher(terms, exceptions)
+            matcher = _Matcher(terms, self.exceptions)
             found = map(matcher.evidence, _fold(matcher.folder, texts))
             totals = [sum(weights[term] * value for term, value in one.items()) for one in found]
             return pa.array(-np.expm1(-np.array(totals, float)))
@@ -136,11 +137,12 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
     marks = signed.select("doc_id", "label", F.explode("signatures").alias("signature"))
     first = F.min("doc_id").over(Window.partitionBy("label", "signature"))
     copies = marks.withColumn("first", first).where("doc_id > first").select("doc_id").distinct()
-    return signed.join(F.broadcast(materialize(copies)), "doc_id", "left_anti").select("label", "text")
+    originals = signed.join(F.broadcast(materialize(copies)), "doc_id", "left_anti")
+    return originals.select("label", "text")
 
 
 def _candidates(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """Words and stems that are more likely abusive than not, by where they occur, and how likely."""
+    """The words and stems that are more likely abusive than not, each with that chance."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +189,8 @@ def _fit_weights(
     """The most likely weights, by expectation-maximization.
 
     Each toxic text shares its blame among its terms. Clean texts enter the likelihood only through
-    the sum of each term's evidence, so they need not be at hand. The belief in a term counts as that
-    share of a toxic text which holds it alone.
+    the sum of each term's evidence, so they need not be at hand. The belief in a term counts as
+    that share of a toxic text which holds it alone.
     """
     texts = np.repeat(np.arange(len(toxic)), [len(found) for found in toxic])
     terms = np.array([term for found in toxic for term in found], int)
@@ -214,8 +216,8 @@ def learn_lexicon(
     """Find terms and weights, in any language, from the documents that `labels` mark with 0 or 1.
 
     It learns from a sample of at most `max_examples` documents of each label, weighted back to the
-    labels' shares, and adds at most `max_terms` terms to the seeds. Null labels and ids are ignored,
-    copies of an example count once, and without examples of both labels the terms are the seeds.
+    labels' shares, and adds at most `max_terms` terms to the seeds. Null labels and ids are
+    ignored, and copies of an example count once. Without both labels, the terms are the seeds.
     """
     labels = materialize(folds.usable_labels(labels, column))
     sizes = dict(labels.groupBy("label").count().collect())

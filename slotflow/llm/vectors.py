@@ -143,7 +143,7 @@ class Reranker:
 
 
 def exact_search(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Compare every query with every row, in tiles: the truth against which an index is measured."""
+    """Compare every query with every row, in tiles. An index is measured against this."""
 
     def compare_all(shard: pa.Table, block: pa.Table) -> pa.Table:
         reranker = Reranker(shard, block, k)

@@ -25,9 +25,9 @@ ODD_TEXTS = (
     "two WORDS",
     "  leading and trailing  \n",
     "it's   we'll!'s 'twas 1,234.5 a\n\n\nb \n c",
-    "İstanbul ΣΑΣ Straße J̌ é ́ no break wide\u0085 \x1c\x00",
-    "日本語のテキスト、空白なし。🙂👩‍👩‍👧",
-    "before<|endoftext|>after <|ENDOFTEXT|> <|startoftext|>. x<|endoftext",
+    "İstanbul ΣΑΣ Straße J\u030c e\u0301 \u0301 no\u00a0break\u2003wide\u0085 \x1c\x00",
+    "日本語のテキスト、空白なし。🙂👩\u200d👩\u200d👧",
+    "before\n\n<|endoftext|>after <|ENDOFTEXT|> <|startoftext|>. x<|endoftext",
 )
 
 

@@ -24,10 +24,11 @@ def labels(spark, rows, column):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT", "1d10t", "!d!ot!!!", "ídïót", "іdіоt", "ｉｄｉｏｔ", "id​iót", "𝐢𝐝𝐢𝐨𝐭$$$"]
+    "disguise", ["IDIOT", "1d10t", "!d!ot!!!", "ídïót", "іdіоt", "ｉｄｉｏｔ", "id\u200bio\u0301t", "𝐢𝐝𝐢𝐨𝐭$$$"]
 )
 def test_disguises_fold_to_the_plain_word(disguise):
-    assert Folder().fold([f"an\n({disguise}),x", "", "1337 $5"]) == [" an idiot x ", " ", " 1337 5 "]
+    folded = Folder().fold([f"an\n({disguise}),x", "", "1337 $5"])
+    assert folded == [" an idiot x ", " ", " 1337 5 "]
 
 
 def test_scores_follow_weights_length_and_exceptions(spark):
@@ -100,13 +101,14 @@ def test_the_quality_model_rejects_held_out_junk(spark):
     texts = [prose(i, 40 + i % 200) for i in range(400)]
     texts = [spoilers[i % 3](text) if i % 5 == 0 else text for i, text in enumerate(texts)]
     marks = labels(spark, [(i, int(i % 5 > 0)) for i in range(300)] + ODD_LABELS, "quality")
-    model = quality.fit_quality(documents(spark, [*enumerate(texts), (0, None), (1, texts[1])]), marks)
+    docs = documents(spark, [*enumerate(texts), (0, None), (1, texts[1])])
+    model = quality.fit_quality(docs, marks)
     found = scores(spark, model, texts[300:])
     assert [score >= quality.THRESHOLD for score in found] == [i % 5 > 0 for i in range(100)]
     odd = scores(spark, model, [text for _, text in odd_rows()])
     assert odd[:3] == [0, 0, 0] and all(0 <= score <= 1 for score in odd)
-    long_and_repeated = documents(spark, [(1, prose(1, 50_000)), (2, texts[2]), (2, texts[2])])
-    assert quality.drop_low_quality(long_and_repeated, model).collect() == long_and_repeated.collect()
+    unusual = documents(spark, [(1, prose(1, 50_000)), (2, texts[2]), (2, texts[2])])
+    assert quality.drop_low_quality(unusual, model).collect() == unusual.collect()
 
 
 @pytest.mark.parametrize(("marks", "expected"), [([], 0.5), ([(0, 1), (1, 1)], 1)])

@@ -8,7 +8,7 @@ from tests.llm.corpora import documents
 A = "The council met on Monday, argued for hours, and at last agreed to widen the bridge."
 B = "Work starts in spring, will take two years, and is to cost less than was feared."
 C = "Readers have much to say, and say it at length, with commas, commas, and more commas."
-LINKS = "<ul>" + "<li><a href='/x'>A long, long, long headline about something else</a>" * 6 + "</ul>"
+LINKS = "<ul>" + "<li><a href='/x'>A long, long, long headline about other things</a>" * 6 + "</ul>"
 
 CASES = {
     "null": (None, ""),
@@ -39,7 +39,8 @@ CASES = {
         f"Bridge\n{A}\n{B}\n{A}",
     ),
     "table layout in a form": (
-        f"<form><table><tr><td>{LINKS}<td><h1>Bridge</h1>{A}<br><br>{B}<tr><td>Imprint</table></form>",
+        f"<form><table><tr><td>{LINKS}<td><h1>Bridge</h1>{A}<br><br>{B}"
+        "<tr><td>Imprint</table></form>",
         f"Bridge\n{A}\n{B}",
     ),
     "wrappers that mention a sidebar": (
@@ -47,6 +48,10 @@ CASES = {
         f"<div class=sidebar-content><p>{C}<p>{C}</div></div>",
         A,
     ),
+    "misleading names around the article": (
+        f"<div class=nav-open><article class='post comments-on'><h1>Bridge</h1><p>{A}</article>",
+        f"Bridge\n{A}",
+    ),
     "lists, quotes and tables": (
         f"<div><p>Plans:<ul><li>{A}<li>{B}</ul><blockquote><p>Good.</blockquote>"
         "<table><tr><th>Year<td>2030</table><pre>a\n  b</pre></div>",
@@ -58,7 +63,7 @@ CASES = {
         "Fish &amp; chips €5 for 1 < 2\nopen\nxy",
     ),
     "a tie": (f"<article><p>{A}</article><article><p>{A.upper()}</article>", A),
-    "cut short": (f"<![odd]><article><p>{A}&#{'9' * 5_000};<p class='unfinis", f"{A}�"),
+    "cut short": (f"<![odd]><article><p>{A}&#{'9' * 5_000};<p class='unfinis", f"{A}\ufffd"),
     "very deep": ("<div>" * 20_000 + f"<p>{A}" + "</i>" * 20_000, A),
     "very long": ("<article>" + f"<p><b>{A}" * 10_000, "\n".join([A] * 10_000)),
 }

@@ -99,7 +99,8 @@ def test_the_approximate_search_finds_nine_in_ten(spark, data_dir):
     scores = pd.DataFrame(matrix @ matrix.T, table.index, table.index)
     asking = table.index[table.index % 20 == 0]
     truth = {(q, i) for q in asking for i in scores[q].drop(q).nlargest(20).index}
-    found = {(r.query_id, r.vec_id) for r in queries.approximate_neighbours(spark, data_dir).collect()}
+    matches = queries.approximate_neighbours(spark, data_dir).collect()
+    found = {(match.query_id, match.vec_id) for match in matches}
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 

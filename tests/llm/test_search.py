@@ -27,7 +27,8 @@ def plain_search(rows, every, k):
 
 def run(search, spark, rows, every, k, **options):
     table = embeddings(spark, rows)
-    return sorted(map(tuple, search(table, table.where(f"vec_id % {every} = 0"), k, **options).collect()))
+    found = search(table, table.where(f"vec_id % {every} = 0"), k, **options)
+    return sorted(map(tuple, found.collect()))
 
 
 def test_maxscore_is_exact_across_shards(spark):
@@ -57,7 +58,8 @@ def test_maxscore_is_exact_on_sparse_signed_and_tied_rows(density, lowest):
 
 
 def test_maxscore_skips_most_postings_of_weak_terms():
-    matrix = np.random.default_rng(2).integers(1, 10, (2_000, 30)) * (1 + 200 * np.eye(30, dtype=int)[0])
+    matrix = np.random.default_rng(2).integers(1, 10, (2_000, 30))
+    matrix[:, 0] *= 200
     shard = maxscore.Shard(np.arange(2_000), matrix)
     shard.search(0, matrix[0], 10)
     assert shard.postings_read < matrix.size / 4

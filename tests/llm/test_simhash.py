@@ -53,7 +53,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     docs = documents(spark, rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(map(smallest_id, plain_groups(rows)))
+    expected = Counter(map(smallest_id, plain_groups(rows)))
+    assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
 @pytest.mark.parametrize(("max_distance", "segments"), [(2, 2), (3, 3), (1, 2)])
@@ -65,7 +66,8 @@ def test_the_index_finds_every_pair_even_in_a_crowded_bucket(spark, max_distance
     values = np.array(sorted(values), np.uint64)
     distances = np.bitwise_count(values[:, None] ^ values)
     signed = values.view(np.int64)
-    expected = set(map(frozenset, signed[np.argwhere((distances > 0) & (distances <= max_distance))]))
+    is_near = (distances > 0) & (distances <= max_distance)
+    expected = set(map(frozenset, signed[np.argwhere(is_near)]))
     table = spark.createDataFrame([(int(value),) for value in signed], "fingerprint long")
     found = simhash.near_pairs(table.coalesce(2), max_distance, segments).collect()
     assert set(map(frozenset, found)) == expected

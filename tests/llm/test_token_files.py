@@ -20,7 +20,8 @@ ROWS = [*odd_rows(), (15, "close " * 200), (15, "far" + " " * 5_000_000 + "apart
 
 
 def write(spark, rows, folder):
-    write_tokens(documents(spark, rows), f"file://{folder}", tokenizer_file(WORD_TOKENIZER), 1, LAYOUT)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    write_tokens(documents(spark, rows), f"file://{folder}", tokenizer, 1, LAYOUT)
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,6 @@
 """Both encoders against the ``tokenizers`` library."""
 
-import json
+import itertools
 import random
 from collections import Counter
 
@@ -19,7 +19,7 @@ from slotflow.llm.texts import Words
 from slotflow.llm.tokens import TextEncoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, odd_rows, unpacked
 
-FRAGMENTS = [*" \n\t  '.!|<=-aAsS1éßİ日🙂̸́", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u2003'.!|<=-aAsS1éßİ日🙂\u0301\u0338", "'ll", "the", "<|endoftext|>"]
 TRICKY = st.lists(
     st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 150]))
 ).map("".join)
@@ -44,6 +44,13 @@ def test_the_text_encoder_gives_the_ids_of_the_library(name):
     settings(deadline=None)(given(st.lists(TRICKY | st.text()))(check))()
 
 
+def test_all_short_texts_get_the_ids_of_the_library_whatever_stands_beside_them(vocabulary):
+    fragments = [*" \n\t\u00a0\u2009\x1ca.1<é\u0558", "'s", "<|endoftext|>"]
+    texts = ["".join(parts) for parts in itertools.product(fragments, repeat=4)]
+    found = vocabulary.encode(pa.array(texts))
+    assert [found[i].tolist() for i in range(len(texts))] == library_ids(BYTE_TOKENIZER, texts)
+
+
 def test_concatenation_gives_the_ids_of_the_whole_wherever_the_cut_falls(vocabulary):
     library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
 
@@ -93,7 +100,7 @@ def test_cuts_and_padding_of_a_tokenizer_file_are_not_applied(tmp_path):
     library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     library.enable_truncation(2)
     library.enable_padding(length=9)
-    (tmp_path / "cut.json").write_text(json.dumps(json.loads(library.to_str())))
+    (tmp_path / "cut.json").write_text(library.to_str(), encoding="utf-8")
     found = TextEncoder(str(tmp_path / "cut.json")).encode(pa.array(["one two three"]), end_id=0)
     assert found.lengths.tolist() == [4]
 
