@@ -58,7 +58,8 @@ def _leaves(
         along = (_points(batch) - centre) @ rotation / scale + random.normal(0, 0.2, HOURS_PER_DAY)
         places = ((np.arctan(along) / np.pi + 0.5) * 0xFFFF).astype(">u2")
         sides = np.unpackbits(places[:, :, None].view(np.uint8), axis=2).swapaxes(1, 2)
-        leaves = pa.array(map(bytes, np.packbits(sides.reshape(len(batch), -1), axis=1)), pa.binary())
+        paths = np.packbits(sides.reshape(len(batch), -1), axis=1)
+        leaves = pa.array(map(bytes, paths), pa.binary())
         yield batch.append_column("tree", pa.repeat(tree, len(batch))).append_column("leaf", leaves)
 
 
@@ -82,7 +83,7 @@ def _match_block(count: int, seekers: pa.Table, candidates: pa.Table) -> pa.Tabl
 
 
 def _nearest(matches: DataFrame, count: int) -> DataFrame:
-    """Each lane's `count` nearest distinct matches. Spark prunes to those before the shuffle too."""
+    """Each lane's `count` nearest distinct matches. Spark also prunes before the shuffle."""
     in_order = Window.partitionBy(*LANE).orderBy("distance", "neighbour_site", "neighbour_detector")
     ranked = matches.withColumn("neighbour_rank", F.dense_rank().over(in_order))
     return materialize(ranked.where(F.col("neighbour_rank") <= count).distinct())
@@ -139,8 +140,8 @@ def similar_lanes(
 ) -> DataFrame:
     """`count` near profiles of other sites for every lane, ranked by their true distance.
 
-    About `good_share` of them or more are within `TOLERANCE` of the true last one. A lane gets fewer
-    only if there are no more. `cell_rows` is the size of the first cells; `block_rows` only
+    About `good_share` of them or more are within `TOLERANCE` of the true last one. A lane gets
+    fewer only if there are no more. `cell_rows` is the size of the first cells; `block_rows` only
     divides the work.
     """
     profiles = materialize(profiles.select(*LANE, "profile"))

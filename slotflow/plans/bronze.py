@@ -116,7 +116,7 @@ def numbered_loads(reloads: DataFrame) -> Iterator[tuple[DataFrame, str]]:
 
 
 class Delivery(NamedTuple):
-    """The lines of some files: raw `rows` as they are stored, their `sizes` by date, and the rest."""
+    """The lines of some files: raw `rows` to store, their `sizes` by date, and the rest."""
 
     rows: DataFrame
     sizes: DataFrame
@@ -126,7 +126,8 @@ class Delivery(NamedTuple):
 def sort_lines(warehouse: Warehouse, lines: DataFrame) -> Delivery:
     """Divide the lines of files into those that are accepted and those that are not."""
     layouts = broadcast_if_small(deliveries.file_layouts(file_headers(lines)))
-    laid_out, first_day = deliveries.laid_out(lines, layouts, "source_file"), first_kept_day(warehouse)
+    laid_out = deliveries.laid_out(lines, layouts, "source_file")
+    first_day = first_kept_day(warehouse)
     tallies = materialize(deliveries.line_tallies(laid_out, first_day, *FILE_COLUMNS))
     sizes = tallies.where(F.col("reason").isNull()).select(DATE, F.col("copies").alias("count"))
     accepted = since(deliveries.accepted_lines(laid_out), first_day)

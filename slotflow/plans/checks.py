@@ -102,7 +102,7 @@ def rebuild_gold(
     """
     warehouse.require(FACT.named(fact_table))
     if expired_rows(warehouse, REGION_HOURLY) is not None:
-        raise CheckFailedError("dropping the reporting tables would lose the days that have expired")
+        raise CheckFailedError("dropping the reporting tables would lose the expired days")
     thresholds = thresholds or stored_thresholds(warehouse)
     warehouse.drop(*GOLD)
     build_gold(warehouse, fact_table, thresholds)

@@ -13,7 +13,8 @@ from slotflow.sources.warehouse import Warehouse
 
 def due_dates(warehouse: Warehouse, layer: str) -> set[Partition]:
     """The dates for which `layer`, 'silver' or 'gold', is behind the layer before it."""
-    return {(datetime.date.fromisoformat(day),) for day in warehouse.notes.get(f"due_in_{layer}", ())}
+    days = warehouse.notes.get(f"due_in_{layer}", ())
+    return {(datetime.date.fromisoformat(day),) for day in days}
 
 
 def _store(warehouse: Warehouse, layer: str, dates: set[Partition]) -> None:

@@ -1,4 +1,4 @@
-"""Expiring old lane-level data, while the reports by region and the dimensions keep their history."""
+"""Expiring old lane-level data, while the region reports and dimensions keep their history."""
 
 import datetime
 

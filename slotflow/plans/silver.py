@@ -12,7 +12,7 @@ from slotflow.operators.days import spread_by_date
 from slotflow.operators.relational import join_null_safe
 from slotflow.plans.bronze import admitted, quarantine_rest, require_dates
 from slotflow.plans.retention import expired_rows, first_kept_day
-from slotflow.schema import DATE, LANE, MONTH
+from slotflow.schema import LANE, MONTH
 from slotflow.session import run_together
 from slotflow.sources.appends import replace_days
 from slotflow.sources.partitions import Partition, dates_in, months_of
@@ -131,7 +131,8 @@ def _lacking(
     """Those of the rows that the table, or its partitions `within`, lacks; None if it has all."""
     if not warehouse.exists(table):
         return rows
-    new = materialize(join_null_safe(rows, warehouse.read(table, within), rows.columns, "left_anti"))
+    known = warehouse.read(table, within)
+    new = materialize(join_null_safe(rows, known, rows.columns, "left_anti"))
     return None if new.isEmpty() else new
 
 

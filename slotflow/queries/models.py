@@ -105,6 +105,6 @@ def faulty_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fault_visit_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many logged faults each cutoff of the fault scores finds, and how many visits it wastes."""
+    """How many logged faults each cutoff of the fault scores finds, for how many visits."""
     entries = MAINTENANCE_LOG.read(spark, data_dir)
     return faults.visit_yield(faulty_day_scores(spark, data_dir), entries)

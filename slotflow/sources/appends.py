@@ -1,8 +1,8 @@
 """Tables that loads replace day by day, and that streams add to, with the effect of exactly once.
 
 The last partition column of such a table is the `BATCH` that brought a row. A load writes `LOADED`.
-A stream writes the ids of its micro-batches, from 0 up, so a repeated batch overwrites itself. Other
-jobs draw ids below `LOADED`.
+A stream writes the ids of its micro-batches, from 0 up, so a repeated batch overwrites itself.
+Other jobs draw ids below `LOADED`.
 """
 
 from collections.abc import Callable, Collection
@@ -90,10 +90,12 @@ def finished_partitions(
     if table.partition_by[-1:] != (BATCH,):
         raise SlotflowError(f"{table.name} is not stored batch by batch")
     finished = is_finished(warehouse, table)
-    return {partition for partition in warehouse.partitions(table, dates) if finished(partition[-1])}
+    return {own for own in warehouse.partitions(table, dates) if finished(own[-1])}
 
 
-def rewrite(warehouse: Warehouse, table: Table, old: Collection[Partition], rows: DataFrame) -> None:
+def rewrite(
+    warehouse: Warehouse, table: Table, old: Collection[Partition], rows: DataFrame
+) -> None:
     """Store the rows of the `old` partitions anew, as one batch. No stop loses or doubles a row."""
     batch_id = _draw_id(warehouse)
     new = {(*partition[:-1], batch_id) for partition in old}

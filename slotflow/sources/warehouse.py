@@ -168,8 +168,10 @@ class Warehouse:
         """The table, or None if it has not been built."""
         return self.read(table) if self.exists(table) else None
 
-    def partitions(self, table: Table, under: Collection[Partition] | None = None) -> set[Partition]:
-        """The table's partitions, or those `under` some values of the first column. No file is read."""
+    def partitions(
+        self, table: Table, under: Collection[Partition] | None = None
+    ) -> set[Partition]:
+        """The table's partitions, or those `under` some values of the first column."""
         if not self.exists(table):
             return set()
         name = self.qualified(table.name)
@@ -303,7 +305,7 @@ class Warehouse:
         self._create_view(name, f"parquet.{quoted_name(path)}")
 
     def create_view(self, name: str, table: Table, condition: str, temporary: bool = False) -> None:
-        """Name some rows of a table, either for good or, without a prefix, for this session only."""
+        """Name some rows of a table, for good or, without a prefix, for this session only."""
         self._create_view(name, f"{self.qualified(table.name)} WHERE {condition}", temporary)
         if not temporary:
             self._descriptions.put(name, {"view_of": table.name, "condition": condition})
@@ -335,7 +337,7 @@ class Warehouse:
             self._register(name, description)
 
     def _register(self, name: str, description: dict) -> None:
-        """Create a managed table over a folder. Naming that at once would make it an external one."""
+        """Create a managed table over a folder. Naming that at once would make it external."""
         table, folder = self.qualified(name), description["folder"]
         self.spark.sql(
             f"CREATE TABLE {table} ({description['columns']}) {description['storage']} "

@@ -99,10 +99,12 @@ def publish_closed_days(
             lambda: append_batch(warehouse, UNPUBLISHED_ROWS, others, batch_id),
         )
 
-        ages = {own: (own[0] - _EPOCH).days + grace_days for own in warehouse.partitions(OPEN_DAYS)}
-        closing = warehouse.read(OPEN_DAYS, {own[:1] for own in ages if before <= ages[own] < after})
-        volumes = gold.region_hourly(arrange_by_date(add_up(closing, REGION, DATE)))
-        warehouse.replace_partitions(CLOSED_DAYS, volumes)
-        warehouse.drop_partitions(OPEN_DAYS, [own for own in ages if ages[own] < before])
+        waiting = warehouse.partitions(OPEN_DAYS)
+        deadlines = {own: (own[0] - _EPOCH).days + grace_days for own in waiting}
+        closing = {own[:1] for own in waiting if before <= deadlines[own] < after}
+        totals = add_up(warehouse.read(OPEN_DAYS, closing), REGION, DATE)
+        warehouse.replace_partitions(CLOSED_DAYS, gold.region_hourly(arrange_by_date(totals)))
+        # A day's sums go only with the next batch, since a repeat of this one needs them again.
+        warehouse.drop_partitions(OPEN_DAYS, [own for own in waiting if deadlines[own] < before])
 
     return each_batch(raw, warehouse, "closed_days", publish)

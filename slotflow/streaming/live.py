@@ -155,7 +155,8 @@ def _runs_around(warehouse: Warehouse, touched: set[Partition]) -> tuple[DataFra
     needed, read = affected | shifted(touched, -1), None
     while needed != read:
         read = set(needed)
-        runs = materialize(join_pieces(warehouse.read(EPISODE_PIECES, read), LANE, *episode_volumes()))
+        pieces = warehouse.read(EPISODE_PIECES, read)
+        runs = materialize(join_pieces(pieces, LANE, *episode_volumes()))
         extents = partitions_of(runs, *map(quarter_date, (first - 1, first, last + 1)))
         for _, start, after in extents:
             if any(start <= date <= after for (date,) in touched):

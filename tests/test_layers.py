@@ -243,14 +243,16 @@ def test_z_order_rewrites_only_its_dates_and_gives_way_to_a_later_load(spark, wa
 
     assert data_files(warehouse, FACT, f"date={TUESDAY}") == tuesday
     assert len(data_files(warehouse, FACT, f"date={NEW_YEARS_EVE}")) == 1
-    assert serving.file_ranges(serving.lookup_facts(warehouse, MONDAY, MONDAY, "NORTH")).count() >= 9
+    looked_up = serving.lookup_facts(warehouse, MONDAY, MONDAY, "NORTH")
+    assert serving.file_ranges(looked_up).count() >= 9
     layers.load_days(warehouse, frame(spark, [day(8)]), "second")
     assert tuples(serving.lookup_facts(warehouse, MONDAY, MONDAY, "NORTH"), "volume") == [(8,)] * 96
 
 
 def test_thresholds_hold_for_later_loads_until_gold_is_built_anew(spark, warehouse):
     def levels():
-        return tuples(warehouse.reopened().read(CONGESTION_FLAGS).select("congestion_level").distinct())
+        flags = warehouse.reopened().read(CONGESTION_FLAGS)
+        return tuples(flags.select("congestion_level").distinct())
 
     layers.load_days(warehouse, frame(spark, [day(55)]), "first", Thresholds(60, 90, 120))
     layers.load_days(warehouse.reopened(), frame(spark, [day(55, TUESDAY)]), "second")

@@ -39,7 +39,7 @@ def archived(file_id, *rows):
 
 # Per query: its input, the rows expected, and a filter where only some of them are stated.
 CASES = {
-    # Two lanes of 5 make 40 an hour. On Wednesday one of them has a hole in every hour but the last.
+    # Two lanes of 5 make 40 an hour. On Wednesday one has a hole in every hour but the last.
     "site_design_hour": (
         [day(5, date, detector=n) for date in (MONDAY, MONDAY, TUESDAY) for n in (1, 2)]
         + [day(5, WEDNESDAY), day([None, 5, -1, 5] * 23 + [5] * 4, WEDNESDAY, detector=2)]
@@ -91,7 +91,7 @@ CASES = {
     ),
     "feed_delay_profile": (
         {
-            FEED: [message(delay, "2025-01-31 08:00", 1, delay) for delay in (20, 21, 61, 61, 2_000)]
+            FEED: [message(n, "2025-01-31 08:00", 1, n) for n in (20, 21, 61, 61, 2_000)]
             + [message(0, None, 1)]
         },
         [
@@ -202,7 +202,7 @@ CASES = {
     # Lanes 1 and 2 send only fault codes. The crew later changed its mind about lane 2.
     "fault_visit_yield": (
         {
-            COUNTS: [day(-1), day(-1, detector=2), day([3, 4] * 48, detector=3), day(-1, detector=4)],
+            COUNTS: [day(-1, detector=n) for n in (1, 2, 4)] + [day([3, 4] * 48, detector=3)],
             MAINTENANCE_LOG: [
                 lane(n, entry_id=number, count_date=MONDAY, faulty=verdict)
                 for number, (n, verdict) in enumerate(

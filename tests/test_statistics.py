@@ -181,7 +181,8 @@ def test_at_any_size_few_comparisons_find_close_neighbours(spark, monkeypatch, c
     rng = np.random.default_rng(7)
     points = rng.dirichlet(np.full(24, 2), count)
     if clustered:
-        points = rng.dirichlet(np.full(4, 0.5), count) @ points[:4] + rng.normal(0, 0.002, (count, 24))
+        points = rng.dirichlet(np.full(4, 0.5), count) @ points[:4]
+        points += rng.normal(0, 0.002, points.shape)
     compared, in_cells = [], neighbours._in_cells
 
     def counted_cells(*arguments):
