@@ -144,9 +144,8 @@ def similar_lanes(
     fewer only if there are no more. `cell_rows` is the size of the first cells; `block_rows` only
     divides the work.
     """
-    profiles = materialize(profiles.select(*LANE, "profile"))
-    lane_count, drawn = profiles.count(), F.xxhash64(*LANE)
-    all_lanes = profiles.withColumn("cell", F.lit(-1))
+    all_lanes = materialize(profiles.select(*LANE, "profile", F.lit(0).alias("cell")))
+    profiles, lane_count, drawn = all_lanes.drop("cell"), all_lanes.count(), F.xxhash64(*LANE)
     sample = materialize(all_lanes.orderBy(drawn).limit(SAMPLED_LANES))
     truth = _nearest(_search(sample, all_lanes, count, block_rows), count)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime
 import logging
+import re
 import threading
 import uuid
 from collections import defaultdict
@@ -45,7 +46,8 @@ FORMAT_OPTIONS = {
 }
 
 # The catalog's record of which version of a table it has registered.
-_FOLDER_MARK = "slotflow.folder"
+_VERSION_MARK = "slotflow.version"
+_MARKED_VERSION = re.compile(rf"'{_VERSION_MARK}' = '([0-9a-f]+)'")
 
 # The property that lists partitions which are stored, but are no longer or not yet in the table.
 _HIDDEN = "hidden_partitions"
@@ -112,7 +114,7 @@ class Warehouse:
         self.notes = Notes(spark, f"{self.location}/_notes")
         self._descriptions = Notes(spark, f"{self.location}/_tables")
         self._registered: set[tuple[str, str | None]] = set()
-        self._locks = defaultdict(threading.Lock)
+        self._locks = defaultdict(threading.RLock)
 
     @staticmethod
     def scratch(spark: SparkSession) -> Warehouse:
@@ -195,7 +197,7 @@ class Warehouse:
     def folder(self, table: Table) -> str:
         """Where the files of the present version of one of the warehouse's own tables lie."""
         self.require(table)
-        return f"{self.location}/{self._describe(table.name)['folder']}"
+        return self._folder(table.name, self._describe(table.name))
 
     def properties(self, table: Table) -> dict[str, Any]:
         """What writers have stored with the table. It outlasts an overwrite, but not a drop."""
@@ -223,7 +225,7 @@ class Warehouse:
         if table.rows_per_file:
             options["maxRecordsPerFile"] = str(table.rows_per_file)
         description = {
-            "folder": f"{table.name}-{uuid.uuid4().hex}",
+            "version": uuid.uuid4().hex,
             "columns": ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes),
             "storage": f"USING {self.table_format} OPTIONS ({_option_list(options)})",
             "layout": _layout(table),
@@ -232,12 +234,13 @@ class Warehouse:
 
         def save(rows: DataFrame) -> None:
             writer = rows.write.format(self.table_format).options(**options)
-            writer.partitionBy(*table.partition_by).save(f"{self.location}/{description['folder']}")
+            writer.partitionBy(*table.partition_by).save(self._folder(table.name, description))
 
         self._store(table, rows, save)
-        self._descriptions.put(table.name, description)
-        self._drop(table.name)
-        self._register(table.name, description)
+        with self._locks[table.name]:
+            self._descriptions.put(table.name, description)
+            self._drop(table.name)
+            self._register(table.name, description)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, which is built from them if it is missing."""
@@ -319,9 +322,9 @@ class Warehouse:
         """The description of a table or view, after making the catalog agree with it."""
         with self._locks[name]:
             description = self._descriptions.get(name)
-            if description and (name, description.get("folder")) not in self._registered:
+            if description and (name, description.get("version")) not in self._registered:
                 self._restore(name, description)
-                self._registered.add((name, description.get("folder")))
+                self._registered.add((name, description.get("version")))
             return description
 
     def _restore(self, name: str, description: dict) -> None:
@@ -330,24 +333,27 @@ class Warehouse:
             self._create_view(name, f"{self.qualified(source)} WHERE {description['condition']}")
         elif not self.spark.catalog.tableExists(self.qualified(name)):
             self._register(name, description)
-        elif description["folder"] not in (statement := self._statement(name)):
-            if _FOLDER_MARK not in statement:
-                raise SchemaChangeError(f"another table has taken the name {name}")
+        elif not (marked := _MARKED_VERSION.search(self._statement(name))):
+            raise SchemaChangeError(f"another table has taken the name {name}")
+        elif marked[1] != description["version"]:
             self._drop(name)
             self._register(name, description)
 
+    def _folder(self, name: str, description: dict) -> str:
+        return f"{self.location}/{name}-{uuid.UUID(description['version']).hex}"
+
     def _register(self, name: str, description: dict) -> None:
         """Create a managed table over a folder. Naming that at once would make it external."""
-        table, folder = self.qualified(name), description["folder"]
+        table, version = self.qualified(name), description["version"]
         self.spark.sql(
             f"CREATE TABLE {table} ({description['columns']}) {description['storage']} "
-            f"{description['layout']} TBLPROPERTIES ({_option_list({_FOLDER_MARK: folder})})"
+            f"{description['layout']} TBLPROPERTIES ({_option_list({_VERSION_MARK: version})})"
         )
-        path = sql_literal(f"{self.location}/{folder}")
+        path = sql_literal(self._folder(name, description))
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path}")
         if description["layout"]:
             self.spark.catalog.recoverPartitions(table)
-        self._registered.add((name, folder))
+        self._registered.add((name, version))
 
     def _create_view(self, name: str, source: str, temporary: bool = False) -> None:
         view = f"TEMP VIEW {quoted_name(name)}" if temporary else f"VIEW {self.qualified(name)}"

@@ -95,6 +95,13 @@ def test_a_new_catalog_finds_tables_views_and_properties_in_the_folder(spark, wa
     assert not warehouse.reopened().exists(MONTHLY)
 
 
+def test_a_second_warehouse_on_the_same_catalog_keeps_a_table_whose_name_spark_redacts(
+    spark, warehouse
+):
+    warehouse.overwrite(Table("hourly_secrets"), spark.range(1))
+    assert tuples(Warehouse(spark, warehouse.database).read(Table("hourly_secrets"))) == [(0,)]
+
+
 def test_a_half_written_table_is_never_found(spark, warehouse):
     crash_after_writing(warehouse)
     with pytest.raises(Crash):
