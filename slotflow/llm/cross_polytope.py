@@ -27,7 +27,7 @@ from slotflow.llm.vectors import (
     best_matches,
     exact_search,
     matrices,
-    search_tiles,
+    search_cells,
     valid_vectors,
 )
 from slotflow.sources.scratch import materialize
@@ -209,7 +209,7 @@ class Index:
         visits = materialize(_nonzero_vectors(queries).mapInArrow(visit, columns))
         entries = self.rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         entries = entries.withColumn("cell", F.shiftright("bucket", cell_bits))
-        matches = search_tiles(entries, visits, rerank, "double", tile_rows)
+        matches = search_cells(entries, visits, rerank, "double", tile_rows)
         return best_matches(matches, k)
 
 

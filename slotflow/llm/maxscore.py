@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.llm.vectors import best_matches, matrices, search_tiles, valid_vectors
+from slotflow.llm.vectors import best_matches, matrices, search_shards, valid_vectors
 from slotflow.sources.scratch import materialize
 
 _LONG = np.iinfo(np.int64)
@@ -85,8 +85,7 @@ def top_k(
 
     def quantized(side: DataFrame) -> DataFrame:
         integers = F.transform("embedding", lambda x: F.floor(x * scale)).alias("embedding")
-        valid = valid_vectors(side)
-        return materialize(valid.select("vec_id", integers, F.lit(0).alias("cell")))
+        return materialize(valid_vectors(side).select("vec_id", integers))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         matrix, asking = matrices(shard, block)
@@ -102,5 +101,5 @@ def top_k(
                 found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    matches = search_tiles(quantized(rows), quantized(queries), search, "long", shard_rows)
+    matches = search_shards(quantized(rows), quantized(queries), search, "long", shard_rows)
     return best_matches(matches, k)

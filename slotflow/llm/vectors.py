@@ -5,11 +5,12 @@ They return ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: the highest
 with ties going to the smaller id. A query never finds the row with its own id.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from slotflow.operators.relational import broadcast_if_small
@@ -18,6 +19,9 @@ from slotflow.sources.scratch import materialize
 TILE_ROWS = 65_536
 TILE_QUERIES = 8_192
 
+# From the rows and the queries of a tile to their ``query_id``, ``vec_id`` and ``score``.
+TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
+
 _PAIRS_AT_ONCE = 2**20
 _COMPONENTS_AT_ONCE = 2**20
 
@@ -46,40 +50,48 @@ def matrices(*tables: pa.Table | pa.RecordBatch, width: int = 1) -> list[np.ndar
     return result
 
 
-def search_tiles(
-    rows: DataFrame,
-    queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    score_type: str,
-    tile_rows: int = TILE_ROWS,
-    tile_queries: int = TILE_QUERIES,
+def _search_tiles(
+    rows: DataFrame, queries: DataFrame, search: TileSearch, score_type: str, *keys: str
+) -> DataFrame:
+    """Both sides say into how many ``shards`` the rows and ``blocks`` the queries are to be cut."""
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Both sides may stem from one table, whose columns a cogroup could not tell apart.
+        renewed = (F.col(name).alias(name) for name in side.drop("shards", "blocks").columns)
+        own_part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).alias(own)
+        every_part = F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("long") - 1))
+        tiles = side.select(*renewed, own_part, every_part.alias(other))
+        return tiles.groupBy(*keys, "shard", "block")
+
+    pairs = tiled(rows, "shard", "block").cogroup(tiled(queries, "block", "shard"))
+    return pairs.applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
+
+
+def search_shards(
+    rows: DataFrame, queries: DataFrame, search: TileSearch, score_type: str, tile_rows: int
 ) -> DataFrame:
-    """Let `search` see every query together with every row of the same ``cell``, exactly once.
+    """Let `search` see every block of queries together with every shard of about `tile_rows`."""
+    sizes = {"shards": rows.count() / tile_rows, "blocks": queries.count() / TILE_QUERIES}
+    parts = {name: F.lit(max(math.ceil(size), 1)) for name, size in sizes.items()}
+    return _search_tiles(rows.withColumns(parts), queries.withColumns(parts), search, score_type)
+
+
+def search_cells(
+    rows: DataFrame, queries: DataFrame, search: TileSearch, score_type: str, tile_rows: int
+) -> DataFrame:
+    """Like `search_shards`, within each ``cell``.
 
     Both sides of a cell are counted and cut into as many parts as its size calls for, so a tile
-    holds about `tile_rows` rows and `tile_queries` queries at most, however hot the cell is.
+    stays bounded however hot the cell is.
     """
 
     def parts(side: DataFrame, size: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        )
-
-    def renewed(side: DataFrame) -> DataFrame:
-        """Both sides may stem from one table, whose columns a cogroup could not tell apart."""
-        return side.select(*(F.col(name).alias(name) for name in side.columns))
-
-    grid = parts(rows, tile_rows, "shard").join(parts(queries, tile_queries, "block"), "cell")
+    grid = parts(rows, tile_rows, "shards").join(parts(queries, TILE_QUERIES, "blocks"), "cell")
     grid = broadcast_if_small(grid)
-    shards = renewed(spread(rows, "shard", "block")).groupBy("cell", "shard", "block")
-    blocks = renewed(spread(queries, "block", "shard")).groupBy("cell", "shard", "block")
-    columns = f"query_id long, vec_id long, score {score_type}"
-    return shards.cogroup(blocks).applyInArrow(search, columns)
+    sides = rows.join(grid, "cell"), queries.join(grid, "cell")
+    return _search_tiles(*sides, search, score_type, "cell")
 
 
 def best_matches(matches: DataFrame, k: int) -> DataFrame:
@@ -150,8 +162,8 @@ def exact_search(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         reranker.offer(np.arange(len(block)), 0, len(shard))
         return reranker.matches()
 
-    sides = (side.select("vec_id", "embedding", F.lit(0).alias("cell")) for side in (rows, queries))
-    return best_matches(search_tiles(*sides, compare_all, "double"), k)
+    sides = (side.select("vec_id", "embedding") for side in (rows, queries))
+    return best_matches(search_shards(*sides, compare_all, "double", TILE_ROWS), k)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
