@@ -11,10 +11,11 @@ from slotflow.operators.cleaning import conform, facts
 from slotflow.operators.days import spread_by_date
 from slotflow.operators.relational import join_null_safe
 from slotflow.plans.bronze import admitted, quarantine_rest, require_dates
+from slotflow.plans.handover import due_dates, mark_done, mark_due
 from slotflow.plans.retention import expired_rows, first_kept_day
 from slotflow.schema import LANE, MONTH
 from slotflow.session import run_together
-from slotflow.sources.appends import replace_days
+from slotflow.sources.appends import replace_days, require_no_open_batch
 from slotflow.sources.partitions import Partition, dates_in, months_of
 from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
@@ -46,6 +47,8 @@ def build_silver(warehouse: Warehouse, raw_table: str = RAW.name, strict: bool =
     if strict:
         require_dates(warehouse, raw)
     rows = admitted(warehouse, raw)
+    require_no_open_batch(warehouse)
+    mark_due(warehouse, "gold", due_dates(warehouse, "silver"))
 
     def build_dimensions() -> None:
         warehouse.overwrite(ROSTER, _roster(warehouse, raw))
@@ -57,6 +60,7 @@ def build_silver(warehouse: Warehouse, raw_table: str = RAW.name, strict: bool =
         build_dimensions,
         lambda: quarantine_rest(warehouse, raw, f"table-{raw_table}"),
     )
+    mark_done(warehouse, "silver")
 
 
 def _roster(

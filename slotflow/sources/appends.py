@@ -5,7 +5,7 @@ A stream writes the ids of its micro-batches, from 0 up, so a repeated batch ove
 Other jobs draw ids below `LOADED`.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import BATCH, LOADED, Table
 
 _LOWEST_ID = "lowest_batch_id"
-_UNFINISHED_ADDITION = "unfinished_addition"
+_OPEN_BATCH = "open_batch"
 
 
 def _running_stream(warehouse: Warehouse) -> str | None:
@@ -35,19 +35,33 @@ def last_finished(warehouse: Warehouse, stream: str | None = None) -> int:
     return warehouse.notes.get(f"stream-{stream or _running_stream(warehouse)}", LOADED)
 
 
-def mark_finished(warehouse: Warehouse, batch_id: int) -> None:
-    """Record that a micro-batch, or the batch of `begin_addition`, will not be written again."""
-    if batch_id > LOADED:
-        warehouse.notes.put(f"stream-{_running_stream(warehouse)}", batch_id)
-    else:
-        warehouse.notes.put(_UNFINISHED_ADDITION, None)
+def require_no_open_batch(warehouse: Warehouse, own: list | None = None) -> None:
+    """Refuse to change the layers while the repeat of a stopped batch could undo or double that."""
+    if (opened := warehouse.notes.get(_OPEN_BATCH)) not in (None, own):
+        job = f"stream {opened[0]}" if opened[0] else "a replay"
+        raise SlotflowError(f"a batch of {job} is only partly stored; resume its job first")
+
+
+def open_batch(warehouse: Warehouse, batch_id: int) -> list:
+    """Reserve the layers for a batch until `mark_finished`, and return what identifies it."""
+    own = [_running_stream(warehouse), batch_id]
+    require_no_open_batch(warehouse, own)
+    warehouse.notes.put(_OPEN_BATCH, own)
+    return own
 
 
 def begin_addition(warehouse: Warehouse) -> int:
-    """The id under which a batch job adds rows. It stays the same until `mark_finished`."""
-    batch_id = warehouse.notes.get(_UNFINISHED_ADDITION) or _draw_id(warehouse)
-    warehouse.notes.put(_UNFINISHED_ADDITION, batch_id)
-    return batch_id
+    """Open a batch for a job that is no stream, or resume its stopped one, and return the id."""
+    stream, batch_id = warehouse.notes.get(_OPEN_BATCH, (None, None))
+    return open_batch(warehouse, _draw_id(warehouse) if stream or not batch_id else batch_id)[1]
+
+
+def mark_finished(warehouse: Warehouse, batch_id: int) -> None:
+    """Record that a micro-batch, or the batch of `begin_addition`, will not be written again."""
+    if stream := _running_stream(warehouse):
+        warehouse.notes.put(f"stream-{stream}", batch_id)
+    if warehouse.notes.get(_OPEN_BATCH) == [stream, batch_id]:
+        warehouse.notes.put(_OPEN_BATCH, None)
 
 
 def claim(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
@@ -70,18 +84,12 @@ def replace_days(
     warehouse: Warehouse, table: Table, rows: DataFrame, dates: Collection[Partition]
 ) -> None:
     """Make the rows all that the table holds of their `dates`, whichever batches were there."""
+    require_no_open_batch(warehouse)
     warehouse.replace_partitions(table, rows)
     others = [own for own in warehouse.partitions(table, dates) if own[-1] != LOADED]
     warehouse.drop_partitions(table, others)
 
 
-def is_finished(warehouse: Warehouse, table: Table) -> Callable[[int], bool]:
-    """A test of whether a batch of the table is one that no stopped job will write again."""
-    last = last_finished(warehouse, warehouse.properties(table).get("stream"))
-    unfinished = warehouse.notes.get(_UNFINISHED_ADDITION)
-    return lambda batch_id: batch_id <= last and batch_id != unfinished
-
-
 def finished_partitions(
     warehouse: Warehouse, table: Table, dates: Collection[Partition] | None = None
 ) -> set[Partition]:
@@ -89,8 +97,10 @@ def finished_partitions(
     warehouse.require(table)
     if table.partition_by[-1:] != (BATCH,):
         raise SlotflowError(f"{table.name} is not stored batch by batch")
-    finished = is_finished(warehouse, table)
-    return {own for own in warehouse.partitions(table, dates) if finished(own[-1])}
+    last = last_finished(warehouse, warehouse.properties(table).get("stream"))
+    stream, open_id = warehouse.notes.get(_OPEN_BATCH, (None, None))
+    stored = warehouse.partitions(table, dates)
+    return {own for own in stored if own[-1] <= last and (stream or own[-1] != open_id)}
 
 
 def rewrite(
