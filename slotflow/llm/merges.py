@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,14 @@ import pyarrow.compute as pc
 from numpy.typing import DTypeLike
 
 from slotflow.llm.ragged import Ragged
-from slotflow.llm.texts import Words, as_bytes
+from slotflow.llm.texts import Words
 
-MAX_CACHE_BYTES = 192 * 1024**2
+MAX_CACHE_BYTES = 24 * 1024**2
 
-_BYTES_PER_CACHE_ENTRY = 140
+# Encoding a word takes about as long as looking at so many entries of a cache.
+_ENTRIES_PER_ENCODING = 200
+
+_MAX_CHUNKS = 32
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -80,26 +84,31 @@ class Merges:
 class WordCache:
     """The ids of words that were encoded before. It starts afresh when it is full.
 
-    Inside a broadcast value it serves all the tasks that one Python worker runs for a stage.
+    Inside a broadcast value it serves all the tasks that one Python worker runs for a stage. It
+    keeps flat arrays, a fifth the size of a dictionary, and runs through them once for each slice.
     """
 
     def __init__(self, id_type: DTypeLike, max_bytes: int = MAX_CACHE_BYTES):
         self._id_type, self._max_bytes = id_type, max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._chunks: list[pa.RecordBatch] = []
 
     def encode(self, words: Words, encode_new: Callable[[pa.Array], Ragged]) -> Ragged:
         """For each text, the ids of its words in turn."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        keys = as_bytes(words.vocabulary)
-        packed = pa.array(list(map(self._known.get, keys)), pa.large_binary())
-        if packed.null_count:
-            unknown = packed.is_null().to_numpy(zero_copy_only=False)
-            new_words = words.vocabulary.filter(unknown)
-            new_ids = encode_new(new_words).to_binary()
-            self._known.update(zip(keys[unknown], as_bytes(new_ids)))
-            self._bytes += new_words.nbytes + new_ids.nbytes + _BYTES_PER_CACHE_ENTRY * len(new_ids)
-            packed = pc.replace_with_mask(packed, unknown, new_ids)
-        by_word = Ragged.from_binary(packed.take(words.by_text.values), self._id_type)
-        return by_word.joined(words.by_text.offsets)
+        is_worth_a_run = len(words.vocabulary) * _ENTRIES_PER_ENCODING > sum(map(len, self._chunks))
+        look_up = partial(self._look_up, encode_new) if is_worth_a_run else encode_new
+        return look_up(words.vocabulary).take(words.by_text.values).joined(words.by_text.offsets)
+
+    def _look_up(self, encode_new: Callable[[pa.Array], Ragged], words: pa.Array) -> Ragged:
+        if sum(chunk.nbytes for chunk in self._chunks) > self._max_bytes:
+            self._chunks = []
+        schema = pa.schema({"word": words.type, "ids": pa.large_binary()})
+        if len(self._chunks) > _MAX_CHUNKS:
+            self._chunks = [pa.concat_batches(self._chunks)]
+        known = pa.Table.from_batches(self._chunks, schema)
+        places = pc.index_in(known["word"], words)
+        found = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), found)
+        new_ids = encode_new(words.take(new)).to_binary()
+        self._chunks.append(pa.record_batch([words.take(new), new_ids], schema=schema))
+        packed = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return Ragged.from_binary(packed, self._id_type).take(np.argsort(np.append(found, new)))

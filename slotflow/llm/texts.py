@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slotflow.llm.ragged import Ragged
 
 # Work on a slice takes up to about twenty bytes for each byte of text.
-SLICE_BYTES = 4 * 1024**2
+SLICE_BYTES = 2 * 1024**2
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -33,6 +33,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
     for start, end in itertools.pairwise([0, *cuts, len(texts)]):
         yield texts[start:end]
+    # Workers outlive their tasks, and Arrow would hold on to the most that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def sliced_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

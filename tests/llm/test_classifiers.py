@@ -24,7 +24,8 @@ def labels(spark, rows, column):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["IDIOT", "1d10t", "!d!ot!!!", "ídïót", "іdіоt", "ｉｄｉｏｔ", "id\u200bio\u0301t", "𝐢𝐝𝐢𝐨𝐭$$$"]
+    "disguise",
+    ["IDIOT", "1d10t", "!d!ot!!!", "ídïót", "іdіоt", "ｉｄｉｏｔ", "id\u200bio\u0301t", "𝐢𝐝𝐢𝐨𝐭$$$"],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     folded = Folder().fold([f"an\n({disguise}),x", "", "1337 $5"])

@@ -112,7 +112,7 @@ def test_a_full_cache_starts_afresh():
         asked.append(words.to_pylist())
         return Ragged.from_binary(words, np.uint8)
 
-    cache = WordCache(np.uint8, max_bytes=400)
+    cache = WordCache(np.uint8, max_bytes=40)
     for text in ("a b a", "b c", "c"):
         assert cache.encode(Words.of(pa.array([text])), spell)[0].tobytes().decode() == text[::2]
     assert asked == [["a", "b"], ["c"], ["c"]]
