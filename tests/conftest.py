@@ -1,8 +1,9 @@
 """The session, the data folders and the warehouses that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,10 @@ from tests.builders import write_datasets
 # On a few rows, the JVM's optimizing compiler costs far more time than it saves.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+# Tests with these fixtures change the whole process, or run side by side already.
+_EXCLUSIVE = {"capsys", "monkeypatch", "started"}
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -72,3 +77,28 @@ def started(request, spark, folders) -> Iterator[dict]:
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(request.module.run_case, spark, folders, case) for case in cases}
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request, spark, tmp_path_factory) -> None:
+    """Run the module's independent Spark tests at once. Each then reports its own outcome."""
+    fresh = {
+        "warehouse": lambda: Warehouse.scratch(spark),
+        "tmp_path": lambda: tmp_path_factory.mktemp("test"),
+    }
+    with ThreadPoolExecutor(5) as pool:
+        for item in (item for item in request.session.items if item.module is request.module):
+            names = set(inspect.signature(item.function).parameters)
+            if names & {"spark", "warehouse"} and not names & _EXCLUSIVE:
+                given = dict(item.callspec.params) if hasattr(item, "callspec") else {}
+                for name in names - set(given):
+                    given[name] = fresh[name]() if name in fresh else request.getfixturevalue(name)
+                item.stash[_OUTCOME] = pool.submit(item.function, **given)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

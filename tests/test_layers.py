@@ -42,6 +42,8 @@ from tests.builders import (
     write_csv,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 TUESDAY, NEW_YEARS_EVE = days_after(MONDAY, 1), datetime.date(2024, 12, 31)
 HISTORY = [
     day(60, NEW_YEARS_EVE),

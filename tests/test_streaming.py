@@ -45,6 +45,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql, connect
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 class Replay(NamedTuple):
     """A job's input, and the tables that it keeps, each under the query that defines it."""
