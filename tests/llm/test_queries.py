@@ -11,8 +11,12 @@ import pytest
 
 import corpus_pipeline
 from slotflow.llm import queries
+from tests.builders import tuples
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import documents, library_ids, odd_rows
+from tests.llm.test_simhash import plain_groups, smallest_id
+
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
 
 @pytest.fixture(scope="module")
@@ -81,11 +85,10 @@ def test_articles_are_free_of_markup_and_footers(spark, data_dir):
     assert not found.text.str.contains("<|©|track\\(").any()
 
 
-def test_copies_share_a_group(spark, data_dir, docs):
-    found = by_id(queries.near_duplicate_groups(spark, data_dir))
-    assert found.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
-    assert found.groupby(docs.text).component_id.nunique().max() == 1
-    assert found.component_id.nunique() < docs.text.nunique()
+def test_groups_of_copies_equal_those_of_comparing_all_pairs(spark, data_dir, docs):
+    groups = plain_groups(docs.text.items())
+    expected = [(i, f"{own:016x}", smallest_id(group)) for group in groups for i, own in group]
+    assert tuples(queries.near_duplicate_groups(spark, data_dir)) == sorted(expected)
 
 
 def test_the_exact_search_matches_its_sql(spark, data_dir):
