@@ -52,7 +52,10 @@ def lane_bucket(buckets: int) -> Column:
 
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     """Add the `lane_bucket`, and bring the rows of each date and bucket together."""
-    return rows.withColumn(BUCKET, lane_bucket(buckets)).repartition(DATE, BUCKET)
+    # Spark drops a constant from grouping keys but not from a partitioning. A later aggregate
+    # would then shuffle again, and scatter each date over all tasks.
+    keys = (DATE, BUCKET) if buckets > 1 else (DATE,)
+    return rows.withColumn(BUCKET, lane_bucket(buckets)).repartition(*keys)
 
 
 def cells_from_facts(facts: DataFrame, buckets: int = 1) -> DataFrame:

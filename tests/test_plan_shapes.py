@@ -87,6 +87,7 @@ def test_dimensions_read_only_their_own_columns(spark, folders):
     assert "ReadSchema: struct<qt_interval_count:string>" in physical_plan(times)
 
 
-def test_the_aggregate_of_facts_and_its_write_share_a_shuffle(spark, folders):
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_the_aggregate_of_facts_and_its_write_share_a_shuffle(spark, folders, buckets):
     facts = cleaning.facts(dated_counts(spark, folders["small"]))
-    assert steps(physical_plan(days.cells_from_facts(facts, buckets=4))).count("Exchange") == 2
+    assert steps(physical_plan(days.cells_from_facts(facts, buckets))).count("Exchange") == 2
