@@ -26,6 +26,7 @@ from slotflow.llm.vectors import (
     Reranker,
     best_matches,
     exact_search,
+    finite_vectors,
     matrices,
     search_cells,
     valid_vectors,
@@ -141,11 +142,10 @@ class Index:
     @classmethod
     def build(cls, rows: DataFrame, tables: int = 8, bucket_rows: int = 64, seed: int = 0) -> Self:
         """Index every valid vector that is not zero, in buckets of `bucket_rows` on average."""
-        rows = materialize(_nonzero_vectors(rows))
-        norm = F.sqrt(array_total(F.transform("embedding", lambda x: x * x), "double"))
-        count, dimensions, radius = rows.agg(
-            F.count("*"), F.max(F.size("embedding")), F.max(norm)
-        ).first()
+        squares = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * x)
+        norm = F.sqrt(array_total(squares, "double"))
+        sizes = finite_vectors(rows).agg(F.count("*"), F.max(F.size("embedding")), F.max(norm))
+        count, dimensions, radius = sizes.first()
         bits = round(math.log2(max(count / bucket_rows, 2)))
         hashes = Hashes.draw(dimensions or 1, radius or 1.0, tables, bits, seed)
 
@@ -155,7 +155,8 @@ class Index:
                 firsts = np.arange(0, len(buckets) + 1, tables)
                 yield some.append_column("buckets", pa.ListArray.from_arrays(firsts, buckets))
 
-        columns = "vec_id long, embedding array<double>, buckets array<long>"
+        rows = _nonzero_vectors(rows)
+        columns = f"{rows.schema.toDDL()}, buckets array<long>"
         return cls(materialize(rows.mapInArrow(assign, columns)), hashes)
 
     def probes_for(self, queries: DataFrame, k: int, recall: float, max_queries: int = 256) -> int:
@@ -205,8 +206,9 @@ class Index:
                 reranker.offer(asking, start, end)
             return reranker.matches()
 
-        columns = "vec_id long, embedding array<double>, buckets array<long>, cell long"
-        visits = materialize(_nonzero_vectors(queries).mapInArrow(visit, columns))
+        queries = _nonzero_vectors(queries)
+        columns = f"{queries.schema.toDDL()}, buckets array<long>, cell long"
+        visits = materialize(queries.mapInArrow(visit, columns))
         entries = self.rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         entries = entries.withColumn("cell", F.shiftright("bucket", cell_bits))
         matches = search_cells(entries, visits, rerank, "double", tile_rows)

@@ -84,8 +84,8 @@ def top_k(
     """
 
     def quantized(side: DataFrame) -> DataFrame:
-        integers = F.transform("embedding", lambda x: F.floor(x * scale)).alias("embedding")
-        return materialize(valid_vectors(side).select("vec_id", integers))
+        integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+        return materialize(valid_vectors(side).withColumn("embedding", integers))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         matrix, asking = matrices(shard, block)

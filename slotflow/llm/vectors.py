@@ -26,26 +26,32 @@ _PAIRS_AT_ONCE = 2**20
 _COMPONENTS_AT_ONCE = 2**20
 
 
-def valid_vectors(rows: DataFrame) -> DataFrame:
-    """One ``embedding`` of doubles for each ``vec_id``; of several, the one that sorts first.
+def finite_vectors(rows: DataFrame) -> DataFrame:
+    """The rows that have an id, and a vector without null or non-finite components.
 
-    Rows take no part if the id or the vector is null, or a component is null or not finite.
+    Floats stay floats, so that they travel at half the size; other components become doubles.
     """
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = rows.select(F.col("vec_id").cast("long"), embedding)
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & is_finite)
+
+
+def valid_vectors(rows: DataFrame) -> DataFrame:
+    """One of the `finite_vectors` for each ``vec_id``; of several, the one that sorts first."""
+    return finite_vectors(rows).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def matrices(*tables: pa.Table | pa.RecordBatch, width: int = 1) -> list[np.ndarray]:
-    """The vectors of each table as a matrix. All are filled up with zeros to the same width."""
+    """Each table's vectors as a matrix of longs or doubles, filled up with zeros to one width."""
     columns = [pa.chunked_array(table["embedding"]).combine_chunks() for table in tables]
     lengths = [column.value_lengths().to_numpy() for column in columns]
     width = max(own.max(initial=width) for own in lengths)
     result = []
     for column, own in zip(columns, lengths):
         values = column.flatten().to_numpy()
-        result.append(np.zeros((len(column), width), values.dtype))
+        result.append(np.zeros((len(column), width), np.promote_types(values.dtype, np.int64)))
         result[-1][np.arange(width) < own[:, None]] = values
     return result
 

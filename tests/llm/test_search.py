@@ -97,6 +97,14 @@ def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
     assert [row[:3] for row in found] == [row[:3] for row in plain_search(rows, 10, 5)]
 
 
+def test_floats_travel_as_floats_and_are_scored_as_doubles(spark):
+    rows = [(i, np.float32(1e25 * np.array(v)).tolist()) for i, v in random_rows(200, 5)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(2)
+    assert dict(cross_polytope.Index.build(table).rows.dtypes)["embedding"] == "array<float>"
+    found = cross_polytope.nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, recall=1)
+    np.testing.assert_allclose(sorted(found.collect()), plain_search(rows, 10, 5), 1e-12)
+
+
 def test_a_query_gets_all_rows_if_there_are_few(spark):
     rows = random_rows(4, 3)
     found = run(cross_polytope.nearest_neighbours, spark, rows, 2, 20, recall=0.1)
