@@ -118,12 +118,12 @@ class ContextTree:
         return len(self.levels) - 1
 
     def predict(self, grams: DataFrame) -> DataFrame:
-        """For each ``gram``, the ``log10`` probability of its last byte after the others.
+        """Add to each ``gram`` the ``log10`` probability of its last byte after the others.
 
         A node that training never reached gives even odds, as do all nodes below it.
         """
-        chances = [f"chance_{bit}" for bit in range(8)]
-        grams = grams.select("gram", *(F.lit(0.5).alias(name) for name in chances))
+        kept, chances = grams.columns, [f"chance_{bit}" for bit in range(8)]
+        grams = grams.select(*kept, *(F.lit(0.5).alias(name) for name in chances))
         entry = F.struct("prefix", F.struct("zeros", "ones", "trust"))
         for depth, level in reversed(list(enumerate(self.levels))):
             nodes = F.map_from_entries(F.collect_list(entry)).alias("nodes")
@@ -132,6 +132,6 @@ class ContextTree:
             grams = (
                 grams.withColumn("context", _last_bytes(F.shiftright("gram", 8), depth))
                 .join(contexts, "context", "left")
-                .select("gram", *(_mix(bit).alias(name) for bit, name in enumerate(chances)))
+                .select(*kept, *(_mix(bit).alias(name) for bit, name in enumerate(chances)))
             )
-        return grams.select("gram", sum(map(F.log10, chances)).alias("log10"))
+        return grams.select(*kept, sum(map(F.log10, chances)).alias("log10"))

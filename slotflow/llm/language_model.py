@@ -35,6 +35,9 @@ END = "\n"
 _GRAM_SLICE_BYTES = 1024**2
 _BYTES_PER_ROW = 64
 
+# A gram is predicted once for so many of the blocks that ask for it, which bounds their list.
+_BLOCKS_PER_PREDICTION = 4096
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -141,8 +144,11 @@ def score(docs: DataFrame, model: LanguageModel, block_bytes: int = 32 * 1024**2
     blocks = _blocks(ids_and_texts(docs), block_bytes)
     grams = blocks.applyInArrow(ask_grams, "gram long, block long")
     words = blocks.applyInArrow(ask_words, "word string, block long")
+    band = F.floor(F.col("block") / _BLOCKS_PER_PREDICTION)
+    asked = grams.groupBy("gram", band).agg(F.collect_list("block").alias("blocks"))
+    predicted = model.tree.predict(asked.select("gram", "blocks"))
     answers = union_all(
-        grams.join(model.tree.predict(grams.select("gram").distinct()), "gram"),
+        predicted.select("gram", "log10", F.explode("blocks").alias("block")),
         words.join(model.words, "word"),
     )
     scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(score_block, SCORE_COLUMNS)
