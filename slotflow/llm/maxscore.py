@@ -1,10 +1,13 @@
 """Exact top-k search over integer vectors by MaxScore (Turtle and Flood, 1995).
 
 Each component is a term, whose postings are the rows in which it is not zero. Within a shard, a
-query first scores a few promising rows to learn what it takes to make the top k. Its terms with the
-lowest bounds, which together cannot reach that, are non-essential. Only the other terms' postings
-are traversed; the non-essential ones are probed for as long as a candidate can still make it.
+query traverses the postings of its terms by falling bounds, and from time to time scores the
+leading rows in full to learn what it takes to make the top k. The terms that together cannot reach
+that are non-essential: they are only probed, for as long as a candidate can still make it.
+
 Components may be negative: a term's bound is the most that it can add, and never below zero.
+Several terms add no more than the sum of their bounds, nor than their length in the query times the
+row's length. The first limit prunes sparse vectors, and the second dense ones.
 """
 
 import numpy as np
@@ -17,6 +20,18 @@ from slotflow.sources.scratch import materialize
 
 _LONG = np.iinfo(np.int64)
 
+# Limits are floating-point numbers, and are widened by far more than rounding can take from them.
+_ROUNDING_MARGIN = 1 + 1e-9
+
+_LEADERS_PER_MATCH = 16
+_PROBES_AT_ONCE = 4
+
+
+def _postings(column: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
+    """A term's rows and weights. One that most rows hold lists all, and needs no row numbers."""
+    rows = np.flatnonzero(column)
+    return (slice(None), column) if 2 * len(rows) > len(column) else (rows, column[rows])
+
 
 class Shard:
     """An inverted index over some rows, which counts the postings that it traverses or probes."""
@@ -24,9 +39,10 @@ class Shard:
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         self._ids, self._matrix = ids, matrix
         self._columns = np.ascontiguousarray(matrix.T)
-        self._postings = [(np.flatnonzero(column), column[column != 0]) for column in self._columns]
+        self._postings = [_postings(column) for column in self._columns]
         self._highest, self._lowest = matrix.max(axis=0, initial=0), matrix.min(axis=0, initial=0)
-        self._at_highest, self._at_lowest = matrix.argmax(axis=0), matrix.argmin(axis=0)
+        self._lengths = np.linalg.norm(matrix.astype(float), axis=1)
+        self._longest = self._lengths.max(initial=0)
         self.postings_read = 0
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,43 +50,46 @@ class Shard:
         bounds = np.maximum(query * self._highest, query * self._lowest)
         terms = np.flatnonzero(query)
         terms = terms[np.argsort(bounds[terms])]
-        reach = np.cumsum(bounds[terms])
+        lengths = np.sqrt(np.cumsum(query[terms].astype(float) ** 2)) * _ROUNDING_MARGIN
+        sums = np.cumsum(bounds[terms]).astype(float) * _ROUNDING_MARGIN
+        reach = np.minimum(sums, lengths * self._longest)
         is_other = self._ids != query_id
 
-        champions = np.unique(np.where(query > 0, self._at_highest, self._at_lowest)[terms])
-        if len(champions) <= k and len(terms):
-            rows, weights = self._postings[terms[-1]]
-            by_gain = rows[np.argsort(weights * query[terms[-1]])]
-            champions = np.union1d(champions, by_gain[-k - 1 :])
-        threshold = self._kth_score(champions[is_other[champions]], query, k)
-        n_optional = np.count_nonzero(reach < threshold)
+        partial, is_met = np.zeros(len(self._ids), query.dtype), np.zeros(len(self._ids), bool)
+        threshold, n_optional, step = -np.inf, len(terms), 1
+        while n_essential := np.count_nonzero(reach[:n_optional] >= threshold):
+            strongest = terms[n_optional - min(n_essential, step) : n_optional]
+            for term in strongest:
+                rows, weights = self._postings[term]
+                partial[rows] += weights * query[term]
+                is_met[rows] = True
+                self.postings_read += len(weights)
+            n_optional, step = n_optional - len(strongest), 4 * step
+            threshold = max(threshold, self._kth_score(partial, is_met & is_other, query, k))
 
         # A row without any of the terms scores 0, which is enough unless the threshold is positive.
-        is_met = np.full(len(self._ids), threshold <= 0)
-        partial = np.zeros(len(self._ids), query.dtype)
-        for term in terms[n_optional:]:
-            rows, weights = self._postings[term]
-            np.add.at(partial, rows, weights * query[term])
-            is_met[rows] = True
-            self.postings_read += len(rows)
-        candidates = np.flatnonzero(is_met & is_other)
+        candidates = np.flatnonzero(is_other & (is_met | (threshold <= 0)))
         scores = partial[candidates]
-
-        if n_optional:
-            leaders = candidates[np.argpartition(scores, -k)[-k:]]
-            threshold = max(threshold, self._kth_score(leaders, query, k))
-        for term, still_possible in zip(terms[:n_optional][::-1], reach[:n_optional][::-1]):
-            is_competitive = scores + still_possible >= threshold
-            candidates = candidates[is_competitive]
-            scores = scores[is_competitive] + self._columns[term][candidates] * query[term]
-            self.postings_read += len(candidates)
+        for last in range(n_optional - 1, -1, -_PROBES_AT_ONCE):
+            still_possible = np.minimum(reach[last], lengths[last] * self._lengths[candidates])
+            competitive = np.flatnonzero(threshold - scores <= still_possible)
+            candidates, scores = candidates[competitive], scores[competitive]
+            for term in terms[: last + 1][-_PROBES_AT_ONCE:]:
+                scores += self._columns[term][candidates] * query[term]
+                self.postings_read += len(candidates)
         candidates, scores = candidates[scores >= threshold], scores[scores >= threshold]
         best = np.lexsort((self._ids[candidates], -scores))[:k]
         return self._ids[candidates[best]], scores[best]
 
-    def _kth_score(self, rows: np.ndarray, query: np.ndarray, k: int) -> int | float:
-        """A score that at least `k` rows reach."""
-        return np.sort(self._matrix[rows] @ query)[-k] if len(rows) >= k else -np.inf
+    def _kth_score(
+        self, partial: np.ndarray, is_candidate: np.ndarray, query: np.ndarray, k: int
+    ) -> int | float:
+        """A score that at least `k` candidates reach, from those that lead by `partial` score."""
+        leaders, count = np.flatnonzero(is_candidate), _LEADERS_PER_MATCH * k
+        if len(leaders) > count:
+            leaders = leaders[np.argpartition(partial[leaders], -count)[-count:]]
+        self.postings_read += len(leaders) * np.count_nonzero(query)
+        return np.sort(self._matrix[leaders] @ query)[-k] if len(leaders) >= k else -np.inf
 
 
 def top_k(

@@ -67,6 +67,16 @@ def test_maxscore_skips_most_postings_of_weak_terms():
     assert shard.postings_read < matrix.size / 4
 
 
+def test_maxscore_skips_a_third_of_the_postings_even_of_dense_random_vectors():
+    points = np.random.default_rng(3).standard_normal((16_000, 64))
+    matrix = np.floor(1024 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(int)
+    shard = maxscore.Shard(np.arange(len(matrix)), matrix)
+    for query_id, query in enumerate(matrix[:20]):
+        _, scores = shard.search(query_id, query, 10)
+        assert list(scores) == sorted(np.delete(matrix @ query, query_id), reverse=True)[:10]
+    assert shard.postings_read < 20 * matrix.size * 2 / 3
+
+
 def test_the_hadamard_transform_is_that_of_the_matrix():
     matrix = np.array([[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)]) / 4
     columns = np.random.default_rng(0).standard_normal((16, 3))
