@@ -1,28 +1,30 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
-Every step is a partial aggregate and a join, so a node with very many links is never gathered in
-one task. The number of steps grows with the logarithm of a component's size, not its diameter.
+Every step is a partial aggregate and a `look_up`, so a node with very many links is never gathered
+in one task. The number of steps grows with the logarithm of a component's size, not its diameter.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotflow.llm.hot_keys import look_up
 from slotflow.sources.scratch import materialize
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``lowest``: the smallest of the smaller neighbours of one `end`, if it has any."""
+    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return look_up(edges, lowest, end)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
+    return _with_lowest(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours over to the smallest of them."""
-    joined = edges.join(_lowest_neighbours(edges, "high"), "high")
+    joined = _with_lowest(edges, "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -43,5 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high > low"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "root")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.llm.components import connected_components
+from slotflow.llm.hot_keys import look_up
 from slotflow.llm.ragged import Ragged
 from slotflow.llm.texts import as_bytes, map_texts, split_words
 from slotflow.operators.relational import broadcast_if_small
@@ -122,15 +123,16 @@ def near_pairs(fingerprints: DataFrame, max_distance: int = 2, segments: int = 2
     return scanned.unionByName(looked_up).where(distance.between(1, max_distance))
 
 
-def _with_leaders(rows: DataFrame, max_distance: int, segments: int) -> DataFrame:
-    """Add ``leader``: the smallest ``member`` that a row's ``fingerprint`` reaches over links."""
-    rows = materialize(rows)
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("leader")))
+def _classes(rows: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Each ``fingerprint``, its smallest ``member``, and the ``root`` of all that it links to."""
+    classes = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("member")))
     roots = connected_components(near_pairs(classes, max_distance, segments))
     classes = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    classes = classes.withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = classes.groupBy("root").agg(F.min("leader").alias("leader"))
-    return rows.join(classes.drop("leader").join(leaders, "root").drop("root"), "fingerprint")
+    return classes.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(classes: DataFrame) -> DataFrame:
+    return classes.groupBy("root").agg(F.min("member").alias("leader"))
 
 
 def near_duplicate_groups(
@@ -145,7 +147,10 @@ def near_duplicate_groups(
     rows = docs.select(
         F.col("doc_id").alias("member"), fingerprint("text", shingle_words).alias("fingerprint")
     )
-    led = _with_leaders(rows, max_distance, segments)
+    rows = materialize(rows)
+    classes = materialize(_classes(rows, max_distance, segments))
+    leaders = look_up(classes, _leaders(classes), "root").select("fingerprint", "leader")
+    led = look_up(rows, materialize(leaders), "fingerprint")
     return led.selectExpr("member AS doc_id", "fingerprint", "leader AS component_id")
 
 
@@ -163,7 +168,7 @@ def drop_near_duplicates(
     rows = docs.select(
         identity.alias("member"), fingerprint("text", shingle_words).alias("fingerprint")
     )
-    keepers = _with_leaders(rows, max_distance, segments).where("member = leader").select("member")
+    keepers = _leaders(_classes(rows, max_distance, segments)).selectExpr("leader AS member")
     repeat = F.row_number().over(Window.partitionBy("member").orderBy("member"))
     return (
         docs.select(identity.alias("member"), F.struct("*").alias("row"))
