@@ -35,6 +35,7 @@ from slotflow.sources.scratch import materialize
 
 _ROTATIONS = 3
 _VECTORS_AT_ONCE = 256
+_PROBES_AT_ONCE = 2**17
 
 # A cell is 2 to this power of neighbouring buckets in one table.
 _CELL_BITS = 9
@@ -113,8 +114,9 @@ class Hashes:
         for bits, leanings in zip(self.bits, self._leanings(points, table)):
             axes = _leading(leanings, count)
             # The i-th best so far with the j-th best axis has i × j pairs at least as good.
-            ranks = np.outer(np.arange(buckets.shape[1]) + 1, np.arange(axes.shape[1]) + 1)
-            so_far, added = np.nonzero(ranks <= count)
+            partners = np.minimum(count // np.arange(1, buckets.shape[1] + 1), axes.shape[1])
+            so_far = np.repeat(np.arange(len(partners)), partners)
+            added = np.arange(len(so_far)) - (np.cumsum(partners) - partners)[so_far]
             buckets = buckets[:, so_far] << bits | axes[:, added]
             totals = totals[:, so_far] + np.take_along_axis(leanings, axes[:, added], 1)
             best = _leading(totals, count)
@@ -126,10 +128,25 @@ def _nonzero_vectors(rows: DataFrame) -> DataFrame:
     return valid_vectors(rows.where(F.exists("embedding", lambda x: x != 0)))
 
 
-def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few_at_a_time(batches: Iterator[pa.RecordBatch], probes: int = 1) -> Iterator[pa.RecordBatch]:
+    """A larger index takes more `probes` for each vector, so fewer vectors are handled at once."""
+    step = min(max(_PROBES_AT_ONCE // probes, 1), _VECTORS_AT_ONCE)
     for batch in batches:
-        for start in range(0, len(batch), _VECTORS_AT_ONCE):
-            yield batch[start : start + _VECTORS_AT_ONCE]
+        for start in range(0, len(batch), step):
+            yield batch[start : start + step]
+
+
+def _first_hits(sample: DataFrame, hashes: Hashes, probes: int) -> list[int]:
+    """How many probes it takes to meet each ``wanted`` neighbour that `probes` of them meet."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _few_at_a_time(batches, probes):
+            for visited, wanted in zip(hashes.probes(some, probes), some["wanted"].to_pylist()):
+                hits = ((visited == np.c_[buckets]).any(axis=0) for buckets in wanted)
+                needed = [hit.argmax() + 1 for hit in hits if hit.any()]
+                yield pa.record_batch({"needed": pa.array(needed, pa.int64())})
+
+    return sorted(row.needed for row in sample.mapInArrow(measure, "needed long").collect())
 
 
 @dataclass(frozen=True)
@@ -163,21 +180,22 @@ class Index:
         """The fewest probes per table that find the share `recall` of the true `k` best.
 
         It is measured by brute force against all rows, for at most `max_queries` of the queries.
+        Executors list the probes, and only one number for each true neighbour is collected.
         """
         sample = _nonzero_vectors(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries)
         sample = materialize(sample)
         truth = F.broadcast(exact_search(self.rows, sample, k))
-        wanted = self.rows.join(truth, "vec_id").select("query_id", "buckets").collect()
-        if not wanted:
+        by_query = self.rows.join(truth, "vec_id").groupBy(F.col("query_id").alias("vec_id"))
+        wanted = by_query.agg(F.collect_list("buckets").alias("wanted"))
+        tasks = min(sample.sparkSession.sparkContext.defaultParallelism, max_queries)
+        sample = materialize(sample.join(wanted, "vec_id").repartition(tasks))
+        n_wanted = sample.agg(F.sum(F.size("wanted"))).first()[0]
+        if not n_wanted:
             return 1
-        sample = sample.toArrow().sort_by("vec_id")
-        askers = np.searchsorted(sample["vec_id"], [row.query_id for row in wanted])
-        for count in (4**power for power in itertools.count(2)):
-            probes = self.hashes.probes(sample, count)
-            hits = (probes[q] == np.c_[row.buckets] for q, row in zip(askers, wanted))
-            needed = sorted(hit.any(axis=0).argmax() + 1 for hit in hits if hit.any())
-            if len(needed) >= (enough := math.ceil(recall * len(wanted))):
-                return int(needed[enough - 1])
+        enough = math.ceil(recall * n_wanted)
+        for count in (4**power for power in itertools.count(3)):
+            if len(needed := _first_hits(sample, self.hashes, count)) >= enough:
+                return needed[enough - 1]
 
     def search(
         self, queries: DataFrame, k: int, probes: int, tile_rows: int = TILE_ROWS
@@ -187,7 +205,7 @@ class Index:
         cell_bits = min(_CELL_BITS, sum(hashes.bits))
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for some in _few_at_a_time(batches):
+            for some in _few_at_a_time(batches, probes):
                 buckets = np.sort(hashes.probes(some, probes).reshape(len(some), -1))
                 cells = buckets >> cell_bits
                 firsts = np.flatnonzero(np.diff(cells, prepend=-1))

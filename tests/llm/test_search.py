@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotflow.llm import cross_polytope, maxscore, vectors
@@ -83,6 +84,29 @@ def test_the_hadamard_transform_is_that_of_the_matrix():
     np.testing.assert_allclose(cross_polytope.hadamard(columns), matrix @ columns)
 
 
+def test_more_probes_extend_fewer_until_each_bucket_is_visited_once():
+    hashes = cross_polytope.Hashes.draw(dimensions=6, radius=1.0, tables=2, bits=10, seed=0)
+    queries = pa.table({"embedding": [vector for _, vector in random_rows(5, 6)]})
+    every = hashes.probes(queries, 2**10)
+    assert (np.sort(every.reshape(5, -1)) == np.arange(2 * 2**10)).all()
+    for count in (1, 7, 100):
+        assert (hashes.probes(queries, count) == every[:, :, :count]).all()
+
+
+def test_the_fitted_number_of_probes_is_the_least_that_reaches_the_recall(spark):
+    rows = random_rows(1_000, 12)
+    table, truth = embeddings(spark, rows), {(q, v) for q, _, v, _ in plain_search(rows, 50, 10)}
+    queries = table.where("vec_id % 50 = 0")
+    index = cross_polytope.Index.build(table, tables=1, bucket_rows=1)
+
+    def share_found(probes):
+        found = index.search(queries, 10, probes).select("query_id", "vec_id").collect()
+        return len(truth & set(map(tuple, found))) / len(truth)
+
+    probes = index.probes_for(queries, 10, 0.95)
+    assert share_found(probes - 1) < 0.95 <= share_found(probes)
+
+
 @pytest.mark.parametrize("spread", [0.0, 0.5])
 def test_hashing_finds_nine_in_ten_neighbours_in_a_part_of_the_buckets(spark, spread):
     rows = random_rows(3_000, 12, spread)
