@@ -7,6 +7,7 @@ import pytest
 
 from slotflow.operators.cleaning import dated, facts
 from slotflow.plans import silver
+from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import FACT
 from tests.builders import MONDAY, data_files, day, days_after, frame, tuples
 
@@ -19,6 +20,25 @@ def columns_in_files(paths):
     return {name for path in paths for name in pq.read_schema(path).names}
 
 
+class Watched(Warehouse):
+    """A warehouse in a session without the tuning, which notes the tables whose writers sort."""
+
+    OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def __init__(self, other):
+        session = other.spark.newSession()
+        session.conf.unset(self.OPEN_FILES)
+        super().__init__(session, other.database)
+        self.sorts = {}
+
+    def _store(self, table, rows, write):
+        def note_and_write(rows):
+            self.sorts[table.name] = rows.sparkSession.conf.get(self.OPEN_FILES) == "0"
+            write(rows)
+
+        super()._store(table, rows, note_and_write)
+
+
 def test_fact_ids_take_no_room_and_reach_every_reader(spark, warehouse):
     rows = dated(frame(spark, ROWS))
     silver.build_facts(warehouse, rows)
@@ -38,3 +58,14 @@ def test_a_fact_table_with_ids_in_its_files_can_be_continued_and_rebuilt(spark,
     assert tuples(warehouse.read(FACT)) == tuples(rows.union(rows))
     warehouse.reopened().overwrite(FACT, rows)
     assert tuples(warehouse.read(FACT)) == tuples(rows)
+
+
+def test_facts_are_not_sorted_again_and_the_session_stays_as_it_was(warehouse):
+    watched = Watched(warehouse)
+    spark, settings = watched.spark, watched.spark.conf.getAll
+    rows = dated(frame(spark, [day(1, days_after(MONDAY, count)) for count in range(70)]))
+    silver.build_facts(watched, rows)
+    assert spark.table(watched.qualified(FACT.name)).count() == 70 * 96
+    watched.append(FACT, facts(rows.union(rows)).coalesce(1))
+    assert spark.table(watched.qualified(FACT.name)).count() == 3 * 70 * 96
+    assert watched.sorts == {FACT.name: False} and spark.conf.getAll == settings
