@@ -1,14 +1,16 @@
 """What jobs put on disk: the size of tables, intermediate results and the sorts of writers."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from slotflow.operators.cleaning import dated, facts
-from slotflow.plans import silver
+from slotflow.plans import gold, silver
 from slotflow.sources.warehouse import Warehouse
-from slotflow.tables import FACT
+from slotflow.tables import CONGESTION_FLAGS, DETECTOR_HOURLY, FACT
 from tests.builders import MONDAY, data_files, day, days_after, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -21,7 +23,7 @@ def columns_in_files(paths):
 
 
 class Watched(Warehouse):
-    """A warehouse in a session without the tuning, which notes the tables whose writers sort."""
+    """A warehouse in a session without the tuning, which notes how its tables are written."""
 
     OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -29,15 +31,21 @@ class Watched(Warehouse):
         session = other.spark.newSession()
         session.conf.unset(self.OPEN_FILES)
         super().__init__(session, other.database)
-        self.sorts = {}
+        self.sorts, self.sources = {}, {}
 
     def _store(self, table, rows, write):
         def note_and_write(rows):
             self.sorts[table.name] = rows.sparkSession.conf.get(self.OPEN_FILES) == "0"
+            self.sources[table.name] = rows.inputFiles()
             write(rows)
 
         super()._store(table, rows, note_and_write)
 
+    def came_from_staged_files(self, table):
+        """Whether the table's last write read compressed files, all of which are gone by now."""
+        paths = [Path(unquote(urlparse(file).path)) for file in self.sources[table.name]]
+        return bool(paths) and all(".zstd" in path.suffixes and not path.exists() for path in paths)
+
 
 def test_fact_ids_take_no_room_and_reach_every_reader(spark, warehouse):
     rows = dated(frame(spark, ROWS))
@@ -69,3 +77,11 @@ def test_facts_are_not_sorted_again_and_the_session_stays_as_it_was(warehouse):
     watched.append(FACT, facts(rows.union(rows)).coalesce(1))
     assert spark.table(watched.qualified(FACT.name)).count() == 3 * 70 * 96
     assert watched.sorts == {FACT.name: False} and spark.conf.getAll == settings
+
+
+def test_a_gold_build_keeps_its_cells_compressed_and_only_while_it_runs(warehouse):
+    watched = Watched(warehouse)
+    silver.build_facts(watched, dated(frame(watched.spark, ROWS)))
+    gold.build_gold(watched)
+    assert all(map(watched.came_from_staged_files, (DETECTOR_HOURLY, CONGESTION_FLAGS)))
+    assert set(tuples(watched.read(DETECTOR_HOURLY), "hourly_volume")) == {(None,), (0,), (120,)}
