@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotflow.operators.cleaning import dated, facts
-from slotflow.plans import gold, silver
+from slotflow.plans import gold, layers, silver
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import CONGESTION_FLAGS, DETECTOR_HOURLY, FACT
 from tests.builders import MONDAY, data_files, day, days_after, frame, tuples
@@ -85,3 +85,9 @@ def test_a_gold_build_keeps_its_cells_compressed_and_only_while_it_runs(warehous
     gold.build_gold(watched)
     assert all(map(watched.came_from_staged_files, (DETECTOR_HOURLY, CONGESTION_FLAGS)))
     assert set(tuples(watched.read(DETECTOR_HOURLY), "hourly_volume")) == {(None,), (0,), (120,)}
+
+
+def test_a_load_keeps_its_cells_compressed_and_only_while_it_runs(warehouse):
+    watched = Watched(warehouse)
+    layers.load_days(watched, frame(watched.spark, ROWS), "first")
+    assert all(map(watched.came_from_staged_files, (DETECTOR_HOURLY, CONGESTION_FLAGS)))
