@@ -9,9 +9,12 @@ import pytest
 
 from slotflow.operators.cleaning import dated, facts
 from slotflow.plans import gold, layers, silver
+from slotflow.sources.datasets import COUNTS
 from slotflow.sources.warehouse import Warehouse
+from slotflow.streaming import daily
 from slotflow.tables import CONGESTION_FLAGS, DETECTOR_HOURLY, FACT
 from tests.builders import MONDAY, data_files, day, days_after, frame, tuples
+from tests.test_streaming import Stream
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -91,3 +94,10 @@ def test_a_load_keeps_its_cells_compressed_and_only_while_it_runs(warehouse):
     watched = Watched(warehouse)
     layers.load_days(watched, frame(watched.spark, ROWS), "first")
     assert all(map(watched.came_from_staged_files, (DETECTOR_HOURLY, CONGESTION_FLAGS)))
+
+
+def test_a_stream_keeps_its_cells_compressed_and_only_for_the_batch(warehouse):
+    watched = Watched(warehouse)
+    Stream(watched, daily.maintain_layers, COUNTS).send(*ROWS)
+    assert watched.came_from_staged_files(gold.PENDING_CELLS)
+    assert set(tuples(watched.read(DETECTOR_HOURLY), "hourly_volume")) == {(None,), (0,), (120,)}
