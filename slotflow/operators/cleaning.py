@@ -22,6 +22,10 @@ from slotflow.schema import (
     SLOT_COLUMNS,
 )
 
+# In a packed reading, this bit marks a missing count. The slot lies below it and the count above.
+_NO_COUNT = 128
+PACKED_SLOT = f"int(reading & {_NO_COUNT - 1})"
+
 
 def conform(raw: DataFrame) -> DataFrame:
     """Give the raw columns of a table with inferred types their declared names and types.
@@ -136,3 +140,20 @@ def facts(rows: DataFrame) -> DataFrame:
     )
     slots = days.select("*", F.posexplode_outer("volumes").alias(SLOT, "volume"))
     return label_facts(slots, day=F.col("day_key"))
+
+
+def pack_readings(rows: DataFrame) -> DataFrame:
+    """Facts without label and id, and with slot and count in the one number ``reading``.
+
+    The facts of a day then differ in two adjacent bytes, so a shuffle compresses them well.
+    """
+    count = F.coalesce(F.shiftleft(F.col("volume").cast("bigint"), 8), F.lit(_NO_COUNT))
+    packed = rows.withColumn("reading", count + F.col(SLOT))
+    return packed.drop(SLOT, "volume", "time_label", "fact_id")
+
+
+def unpack_readings(rows: DataFrame) -> DataFrame:
+    """The rows of `pack_readings` with their slot and count again."""
+    reading = F.col("reading")
+    count = F.when(reading.bitwiseAND(_NO_COUNT) == 0, F.shiftright(reading, 8)).cast("int")
+    return rows.withColumns({SLOT: F.expr(PACKED_SLOT), "volume": count}).drop("reading")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotflow.operators.cleaning import label_facts, pack_readings, unpack_readings
 from slotflow.operators.relational import broadcast_calendar
 from slotflow.schema import REGION_LANE, SLOT
 from slotflow.sources.appends import finished_partitions, rewrite
@@ -49,12 +50,17 @@ def compact(warehouse: Warehouse, name: str = FACT.name, rows_per_file: int = RO
     old = {partition for partition in finished if partition[:-1] in pieces}
     stored = warehouse.read(table, old)
     order = [column for column in (*REGION_LANE, SLOT) if column in stored.columns]
-    merged = (
-        stored.select("*", period)
+    are_facts = table.partition_by == FACT.partition_by and set(stored.columns) == set(FACT.columns)
+    dealt = (
+        (pack_readings(stored) if are_facts else stored)
+        .select("*", period)
         .join(broadcast_calendar(plan), "period")
         .withColumn("task", task.cast("int"))
         .repartitionById(sum(pieces.values()), "task")
-        .sortWithinPartitions(*keys, "task", *order)
     )
+    merged = unpack_readings(dealt) if are_facts else dealt
+    merged = merged.sortWithinPartitions(*keys, "task", *order)
+    if are_facts:
+        table, merged = FACT.named(name), label_facts(merged)
     rewrite(warehouse, table, old, merged.select(*stored.columns))
     return len(pieces)

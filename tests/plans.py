@@ -1,6 +1,7 @@
 """Looking at how Spark would run a DataFrame."""
 
 import io
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 
@@ -13,6 +14,14 @@ def physical_plan(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The columns that pass through any shuffle. Nothing is printed, so threads may call this."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput(.*)", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}

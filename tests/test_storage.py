@@ -7,13 +7,16 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from slotflow.operators.cleaning import dated, facts
+from slotflow.operators.cleaning import dated, facts, pack_readings, unpack_readings
 from slotflow.plans import gold, layers, silver
+from slotflow.plans.compaction import compact
+from slotflow.schema import REGION_LANE_DAY
 from slotflow.sources.datasets import COUNTS
 from slotflow.sources.warehouse import Warehouse
 from slotflow.streaming import daily
 from slotflow.tables import CONGESTION_FLAGS, DETECTOR_HOURLY, FACT
 from tests.builders import MONDAY, data_files, day, days_after, frame, tuples
+from tests.plans import shuffled_columns
 from tests.test_streaming import Stream
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -34,12 +37,13 @@ class Watched(Warehouse):
         session = other.spark.newSession()
         session.conf.unset(self.OPEN_FILES)
         super().__init__(session, other.database)
-        self.sorts, self.sources = {}, {}
+        self.sorts, self.sources, self.shuffled = {}, {}, {}
 
     def _store(self, table, rows, write):
         def note_and_write(rows):
             self.sorts[table.name] = rows.sparkSession.conf.get(self.OPEN_FILES) == "0"
             self.sources[table.name] = rows.inputFiles()
+            self.shuffled[table.name] = shuffled_columns(rows)
             write(rows)
 
         super()._store(table, rows, note_and_write)
@@ -101,3 +105,19 @@ def test_a_stream_keeps_its_cells_compressed_and_only_for_the_batch(warehouse):
     Stream(watched, daily.maintain_layers, COUNTS).send(*ROWS)
     assert watched.came_from_staged_files(gold.PENDING_CELLS)
     assert set(tuples(watched.read(DETECTOR_HOURLY), "hourly_volume")) == {(None,), (0,), (120,)}
+
+
+def test_packed_readings_keep_every_slot_and_count(spark):
+    pairs = [(slot, count) for slot in (0, 95) for count in (None, 0, 128, -1, 2**31 - 1)]
+    rows = spark.createDataFrame(pairs, "hour int, volume int")
+    assert tuples(unpack_readings(pack_readings(rows))) == tuples(rows)
+
+
+def test_compaction_shuffles_one_number_per_fact_beside_its_day(warehouse):
+    watched = Watched(warehouse)
+    rows = facts(dated(frame(watched.spark, ROWS)))
+    for _ in range(2):
+        watched.append(FACT, rows)
+    assert compact(watched) == 3
+    assert watched.shuffled[FACT.name] & set(FACT.columns) == set(REGION_LANE_DAY)
+    assert tuples(watched.read(FACT)) == tuples(rows.union(rows))
