@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.functions.zorder import BUCKETS, RADIX, z_block, z_value
-from slotflow.operators.cleaning import label_facts
+from slotflow.operators.cleaning import PACKED_SLOT, label_facts, pack_readings, unpack_readings
 from slotflow.operators.relational import broadcast_calendar
 from slotflow.schema import DATE, DETECTOR, LANE, LANE_DAY, REGION, SITE, SLOT, SLOTS_PER_DAY
 from slotflow.sources.appends import finished_partitions, rewrite
@@ -78,7 +78,7 @@ def _bounds(lanes: DataFrame) -> dict[str, list[int]]:
     quantiles = (F.percentile_approx(column, shares) for column in LANE)
     found = lanes.select(*LANE).distinct().agg(*quantiles).first()
     bounds = {column: limits or [] for column, limits in zip(LANE, found)}
-    return {**bounds, SLOT: [round(share * SLOTS_PER_DAY) - 1 for share in shares]}
+    return {**bounds, PACKED_SLOT: [round(share * SLOTS_PER_DAY) - 1 for share in shares]}
 
 
 def zorder_facts(
@@ -102,15 +102,17 @@ def zorder_facts(
 
     # With the block first, a task that reaches into the next block is at other dates there, so no
     # file spans two. The input split lets the copies of one hot key spread over several tasks.
-    # Ids and labels follow from the keys, and making them again is cheaper than shuffling them.
+    # Ids, labels and z follow from the keys, and making them again is cheaper than shuffling them.
     is_cut = F.col("count") >= _MIN_FACTS_TO_CUT
-    places = {"z": F.when(is_cut, z_value(bounds)), "split": F.when(is_cut, F.spark_partition_id())}
-    ordered = (
-        facts.join(broadcast_calendar(sizes), DATE)
-        .withColumns(places)
-        .repartitionByRange(tasks, z_block(F.col("z"), len(bounds)), DATE, "z", "split")
-        .sortWithinPartitions(DATE, "z", *bounds)
+    z = F.when(is_cut, z_value(bounds))
+    placed = (
+        pack_readings(facts)
+        .join(broadcast_calendar(sizes), DATE)
+        .withColumn("split", F.when(is_cut, F.spark_partition_id()))
+        .repartitionByRange(tasks, z_block(z, len(bounds)), DATE, z, "split")
+        .withColumn("z", z)
     )
+    ordered = unpack_readings(placed).sortWithinPartitions(DATE, "z", *LANE, SLOT)
     rewrite(warehouse, FACT, old, label_facts(ordered))
 
 

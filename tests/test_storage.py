@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotflow.operators.cleaning import dated, facts, pack_readings, unpack_readings
-from slotflow.plans import gold, layers, silver
+from slotflow.plans import gold, layers, serving, silver
 from slotflow.plans.compaction import compact
 from slotflow.schema import REGION_LANE_DAY
 from slotflow.sources.datasets import COUNTS
@@ -121,3 +121,12 @@ def test_compaction_shuffles_one_number_per_fact_beside_its_day(warehouse):
     assert compact(watched) == 3
     assert watched.shuffled[FACT.name] & set(FACT.columns) == set(REGION_LANE_DAY)
     assert tuples(watched.read(FACT)) == tuples(rows.union(rows))
+
+
+def test_z_ordering_shuffles_one_number_per_fact_beside_its_day(warehouse):
+    watched = Watched(warehouse)
+    rows = dated(frame(watched.spark, ROWS))
+    silver.build_facts(watched, rows)
+    serving.zorder_facts(watched)
+    assert watched.shuffled[FACT.name] & {*FACT.columns, "z"} == set(REGION_LANE_DAY)
+    assert tuples(watched.read(FACT)) == tuples(facts(rows))
