@@ -83,6 +83,7 @@ DETECTOR_HOURLY = Table(
     "traffic_gold_detector_hourly",
     (*REGION_LANE_DAY, "time_label", "hourly_volume"),
     partition_by=(DATE, BUCKET),
+    presorted=True,
 )
 REGION_MONTHLY = Table(
     "traffic_gold_region_monthly",

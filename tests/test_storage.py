@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotflow.operators.cleaning import dated, facts, pack_readings, unpack_readings
+from slotflow.operators.days import arrange_by_date, cells
+from slotflow.operators.gold import detector_hourly
 from slotflow.plans import gold, layers, serving, silver
 from slotflow.plans.compaction import compact
 from slotflow.schema import REGION_LANE_DAY
@@ -130,3 +132,11 @@ def test_z_ordering_shuffles_one_number_per_fact_beside_its_day(warehouse):
     serving.zorder_facts(watched)
     assert watched.shuffled[FACT.name] & {*FACT.columns, "z"} == set(REGION_LANE_DAY)
     assert tuples(watched.read(FACT)) == tuples(facts(rows))
+
+
+def test_the_volumes_of_lanes_are_not_sorted_again(warehouse):
+    watched = Watched(warehouse)
+    rows = detector_hourly(arrange_by_date(cells(dated(frame(watched.spark, ROWS)))))
+    watched.overwrite(DETECTOR_HOURLY, rows)
+    assert watched.sorts == {DETECTOR_HOURLY.name: False}
+    assert tuples(watched.read(DETECTOR_HOURLY)) == tuples(rows)
