@@ -94,6 +94,7 @@ CONGESTION_FLAGS = Table(
     "traffic_gold_congestion_flags",
     (*DETECTOR_HOURLY.columns, "congestion_flag", "congestion_level"),
     partition_by=(DATE, BUCKET),
+    presorted=True,
 )
 GOLD = (REGION_HOURLY, DETECTOR_HOURLY, REGION_MONTHLY, CONGESTION_FLAGS)
 

@@ -9,7 +9,7 @@ import pytest
 
 from slotflow.operators.cleaning import dated, facts, pack_readings, unpack_readings
 from slotflow.operators.days import arrange_by_date, cells
-from slotflow.operators.gold import detector_hourly
+from slotflow.operators.gold import congestion_flags, detector_hourly
 from slotflow.plans import gold, layers, serving, silver
 from slotflow.plans.compaction import compact
 from slotflow.schema import REGION_LANE_DAY
@@ -140,3 +140,11 @@ def test_the_volumes_of_lanes_are_not_sorted_again(warehouse):
     watched.overwrite(DETECTOR_HOURLY, rows)
     assert watched.sorts == {DETECTOR_HOURLY.name: False}
     assert tuples(watched.read(DETECTOR_HOURLY)) == tuples(rows)
+
+
+def test_congestion_flags_are_not_sorted_again(warehouse):
+    watched = Watched(warehouse)
+    rows = congestion_flags(arrange_by_date(cells(dated(frame(watched.spark, ROWS)))))
+    watched.overwrite(CONGESTION_FLAGS, rows)
+    assert watched.sorts == {CONGESTION_FLAGS.name: False}
+    assert tuples(watched.read(CONGESTION_FLAGS)) == tuples(rows)
