@@ -4,7 +4,7 @@ import pytest
 
 from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.narrow import move_counts
-from slotflow.plans import checks
+from slotflow.plans import checks, serving, silver
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.tables import FACT, RAW, Table
 from tests.builders import day, frame, tuples
@@ -46,3 +46,11 @@ def test_a_silver_rebuild_shuffles_narrow_counts(warehouse):
     checks.rebuild_silver(watched)
     assert shuffled_counts(watched, FACT) == NARROW
     assert tuples(watched.read(FACT)) == tuples(facts(dated(frame(watched.spark, ROWS))))
+
+
+def test_the_star_behind_the_weekday_report_is_built_from_narrow_counts(warehouse):
+    watched = with_unordered_raw(warehouse)
+    silver.build_silver(watched)
+    report = tuples(serving.weekday_report(watched), "fact_rows", "total_volume")
+    assert shuffled_counts(watched, FACT) == NARROW
+    assert report == [(96, None), (96, 0), (2 * 96, 2 * 96 * 60)]
