@@ -7,7 +7,7 @@ from slotflow.operators.narrow import move_counts
 from slotflow.plans import checks, serving, silver
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.tables import FACT, RAW, Table
-from tests.builders import day, frame, tuples
+from tests.builders import MONDAY, day, frame, tuples
 from tests.test_storage import ROWS, Watched
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -54,3 +54,11 @@ def test_the_star_behind_the_weekday_report_is_built_from_narrow_counts(warehous
     report = tuples(serving.weekday_report(watched), "fact_rows", "total_volume")
     assert shuffled_counts(watched, FACT) == NARROW
     assert report == [(96, None), (96, 0), (2 * 96, 2 * 96 * 60)]
+
+
+def test_the_facts_behind_a_lookup_are_built_from_narrow_counts(warehouse):
+    watched = Watched(warehouse)
+    silver.build_facts(watched, dated(frame(watched.spark, [day(1), day(300), day(70_000)])))
+    found = tuples(serving.lookup_facts(watched, MONDAY, MONDAY, "NORTH"), "volume")
+    assert shuffled_counts(watched, FACT) == NARROW
+    assert found == [(1,)] * 96 + [(300,)] * 96 + [(70_000,)] * 96
