@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.arrays import array_total_if_complete
 from slotflow.functions.slots import per_slot, slot_sums
-from slotflow.operators.narrow import move_counts
+from slotflow.operators.narrow import move_counts, move_volumes
 from slotflow.operators.relational import broadcast_calendar, evaluate_once
 from slotflow.schema import (
     DATE,
@@ -52,11 +52,12 @@ def lane_bucket(buckets: int) -> Column:
 
 
 def in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add the `lane_bucket`, and bring the rows of each date and bucket together."""
+    """Add the `lane_bucket` to rows with ``volumes``, and bring each date and bucket together."""
     # Spark drops a constant from grouping keys but not from a partitioning. A later aggregate
     # would then shuffle again, and scatter each date over all tasks.
     keys = (DATE, BUCKET) if buckets > 1 else (DATE,)
-    return rows.withColumn(BUCKET, lane_bucket(buckets)).repartition(*keys)
+    bucketed = rows.withColumn(BUCKET, lane_bucket(buckets))
+    return move_volumes(bucketed, lambda days: days.repartition(*keys))
 
 
 def cells_from_facts(facts: DataFrame, buckets: int = 1) -> DataFrame:
@@ -69,9 +70,11 @@ def cells_from_facts(facts: DataFrame, buckets: int = 1) -> DataFrame:
     width = 3 * SLOTS_PER_HOUR
     sums = (F.sum(F.when(F.col(SLOT) % width == at, F.col("volume"))) for at in range(width))
     stretches = facts.groupBy(*REGION_LANE_DAY, F.floor(F.col(SLOT) / width).alias("stretch")).agg(
-        F.array(*sums).alias("sums")
+        F.array(*sums).alias("volumes")
+    )
+    day = per_slot(
+        f"max(volumes[{{slot}} % {width}]) FILTER (WHERE stretch = {{slot}} div {width})"
     )
-    day = per_slot(f"max(sums[{{slot}} % {width}]) FILTER (WHERE stretch = {{slot}} div {width})")
     placed = in_buckets(stretches, buckets)
     return placed.groupBy(*REGION_LANE_DAY, BUCKET).agg(day.alias("volumes")).drop(BUCKET)
 

@@ -4,9 +4,9 @@ import pytest
 
 from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.narrow import move_counts
-from slotflow.plans import checks, serving, silver
+from slotflow.plans import checks, gold, serving, silver
 from slotflow.schema import SITE, SLOT_COLUMNS
-from slotflow.tables import FACT, RAW, Table
+from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
 from tests.builders import MONDAY, day, frame, tuples
 from tests.test_storage import ROWS, Watched
 
@@ -15,11 +15,20 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 WIDE = {*SLOT_COLUMNS, "volumes", "sums"}
 NARROW = {"tinyint_volumes", "smallint_volumes"}
 
+# Sent twice, all days but the first add up to more than their own type holds.
+COUNTS_BY_SITE = {1: 1, 2: 127, 3: 2**15 - 1, 4: 2**31 - 1}
+EDGE_DAYS = [day(count, site=site) for site, count in COUNTS_BY_SITE.items()]
+DOUBLED = [(site, 2 * count) for site, count in COUNTS_BY_SITE.items() for _ in SLOT_COLUMNS]
+
 
 def shuffled_counts(watched, table):
     return watched.shuffled[table.name] & (WIDE | NARROW)
 
 
+def lane_volumes(warehouse):
+    return tuples(warehouse.read(DETECTOR_HOURLY), SITE, "hourly_volume")
+
+
 def with_unordered_raw(warehouse):
     watched = Watched(warehouse)
     watched.overwrite(Table(RAW.name), frame(watched.spark, ROWS))
@@ -62,3 +71,11 @@ def test_the_facts_behind_a_lookup_are_built_from_narrow_counts(warehouse):
     found = tuples(serving.lookup_facts(watched, MONDAY, MONDAY, "NORTH"), "volume")
     assert shuffled_counts(watched, FACT) == NARROW
     assert found == [(1,)] * 96 + [(300,)] * 96 + [(70_000,)] * 96
+
+
+def test_a_gold_rebuild_brings_narrow_sums_to_their_dates(warehouse):
+    watched = Watched(warehouse)
+    silver.build_facts(watched, dated(frame(watched.spark, EDGE_DAYS * 2)))
+    checks.rebuild_gold(watched)
+    assert shuffled_counts(watched, gold.STAGED_CELLS) == NARROW
+    assert lane_volumes(watched) == DOUBLED
