@@ -79,3 +79,13 @@ def test_a_gold_rebuild_brings_narrow_sums_to_their_dates(warehouse):
     checks.rebuild_gold(watched)
     assert shuffled_counts(watched, gold.STAGED_CELLS) == NARROW
     assert lane_volumes(watched) == DOUBLED
+
+
+def test_layers_that_were_built_from_narrow_counts_balance(warehouse):
+    watched = Watched(warehouse)
+    rows = dated(frame(watched.spark, [*EDGE_DAYS, *EDGE_DAYS, day(-129), day(None)]))
+    silver.build_facts(watched, rows)
+    gold.build_gold(watched)
+    assert shuffled_counts(watched, FACT) == shuffled_counts(watched, gold.STAGED_CELLS) == NARROW
+    total = sum(volume for _, volume in DOUBLED)
+    assert tuples(checks.reconcile(watched, rows), "detector_volume", "balanced") == [(total, True)]
