@@ -125,6 +125,11 @@ def arrange_by_date(days: DataFrame, *split_by: str) -> DataFrame:
     return balanced.sortWithinPartitions(DATE, *order)
 
 
+def order_by_date(rows: DataFrame) -> DataFrame:
+    """The order of `arrange_by_date`, without its shuffle, for raw rows that are stored by date."""
+    return move_counts(rows, lambda days: days.sortWithinPartitions(DATE, *REGION_LANE))
+
+
 def spread_by_date(
     rows: DataFrame, min_rows_per_piece: int = 10_000, sizes: DataFrame | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotflow.operators import dimensions, register
 from slotflow.operators.cleaning import conform, facts
-from slotflow.operators.days import spread_by_date
+from slotflow.operators.days import order_by_date, spread_by_date
 from slotflow.operators.relational import join_null_safe
 from slotflow.plans.bronze import admitted, quarantine_rest, require_dates
 from slotflow.plans.handover import due_dates, mark_done, mark_due
@@ -32,6 +32,12 @@ from slotflow.tables import (
 )
 
 
+def _facts_of_stored(rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+    """The facts of raw `partitions`. They are shuffled only to join several batches of a date."""
+    in_one_batch = len({partition[0] for partition in partitions}) == len(partitions)
+    return facts(rows, order_by_date if in_one_batch else spread_by_date)
+
+
 def build_facts(warehouse: Warehouse, rows: DataFrame) -> None:
     """Overwrite the fact table from dated raw rows. They are shuffled before they are unpivoted."""
     warehouse.overwrite(FACT, facts(rows, spread_by_date))
@@ -117,8 +123,10 @@ def refresh_silver(warehouse: Warehouse, dates: Collection[Partition]) -> None:
     """Replace the facts of the given dates from the raw table, and keep the dimensions in step."""
 
     def refresh_facts() -> None:
-        stored = {partition[:1] for partition in warehouse.partitions(RAW, dates)}
-        replace_days(warehouse, FACT, facts(warehouse.read(RAW, stored), spread_by_date), stored)
+        batches = warehouse.partitions(RAW, dates)
+        stored = {partition[:1] for partition in batches}
+        new_facts = _facts_of_stored(warehouse.read(RAW, stored), batches)
+        replace_days(warehouse, FACT, new_facts, stored)
 
     def refresh_dimensions() -> None:
         months = months_of(dates)

@@ -4,7 +4,8 @@ import pytest
 
 from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.narrow import move_counts
-from slotflow.plans import checks, gold, serving, silver
+from slotflow.plans import checks, gold, layers, serving, silver
+from slotflow.plans.retention import expire_before
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
 from tests.builders import MONDAY, day, frame, tuples
@@ -89,3 +90,13 @@ def test_layers_that_were_built_from_narrow_counts_balance(warehouse):
     assert shuffled_counts(watched, FACT) == shuffled_counts(watched, gold.STAGED_CELLS) == NARROW
     total = sum(volume for _, volume in DOUBLED)
     assert tuples(checks.reconcile(watched, rows), "detector_volume", "balanced") == [(total, True)]
+
+
+def test_a_history_is_shuffled_once_for_raw_and_facts_and_can_expire(warehouse):
+    watched = Watched(warehouse)
+    layers.load_days(watched, frame(watched.spark, [*EDGE_DAYS * 2, day(1, "1/1/2024")]), "first")
+    assert shuffled_counts(watched, RAW) == shuffled_counts(watched, gold.STAGED_CELLS) == NARROW
+    assert not watched.shuffled[FACT.name]
+    expire_before(watched, MONDAY)
+    assert tuples(watched.read(FACT)) == tuples(facts(dated(frame(watched.spark, EDGE_DAYS * 2))))
+    assert lane_volumes(watched) == DOUBLED
