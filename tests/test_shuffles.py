@@ -1,5 +1,6 @@
 """How often, and how wide, counts pass through a shuffle on their way into the tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotflow.operators.cleaning import dated, facts
@@ -8,7 +9,7 @@ from slotflow.plans import checks, gold, layers, serving, silver
 from slotflow.plans.retention import expire_before
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
-from tests.builders import MONDAY, day, frame, tuples
+from tests.builders import MONDAY, data_files, day, frame, tuples
 from tests.test_storage import ROWS, Watched
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -100,3 +101,13 @@ def test_a_history_is_shuffled_once_for_raw_and_facts_and_can_expire(warehouse):
     expire_before(watched, MONDAY)
     assert tuples(watched.read(FACT)) == tuples(facts(dated(frame(watched.spark, EDGE_DAYS * 2))))
     assert lane_volumes(watched) == DOUBLED
+
+
+def test_a_reloaded_day_becomes_one_ordered_file_of_facts_without_a_shuffle(warehouse):
+    watched = Watched(warehouse)
+    layers.load_days(watched, frame(watched.spark, [day(5)]), "first")
+    layers.load_days(watched, frame(watched.spark, EDGE_DAYS[::-1] * 2), "again")
+    assert not watched.shuffled[FACT.name]
+    (file,) = data_files(watched, FACT)
+    assert pq.ParquetFile(file).read()[SITE].to_pylist() == sorted([*COUNTS_BY_SITE] * 2 * 96)
+    assert lane_volumes(watched) == DOUBLED
