@@ -6,6 +6,7 @@ import pytest
 from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.narrow import move_counts
 from slotflow.plans import checks, gold, layers, serving, silver
+from slotflow.plans.replay import replay_quarantine
 from slotflow.plans.retention import expire_before
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
@@ -111,3 +112,12 @@ def test_a_reloaded_day_becomes_one_ordered_file_of_facts_without_a_shuffle(ware
     (file,) = data_files(watched, FACT)
     assert pq.ParquetFile(file).read()[SITE].to_pylist() == sorted([*COUNTS_BY_SITE] * 2 * 96)
     assert lane_volumes(watched) == DOUBLED
+
+
+def test_a_replay_adds_narrow_days_to_narrow_stored_ones(warehouse):
+    watched = Watched(warehouse)
+    respelt = [day(count, MONDAY.isoformat(), site) for site, count in COUNTS_BY_SITE.items()]
+    layers.load_days(watched, frame(watched.spark, EDGE_DAYS + respelt), "first")
+    assert replay_quarantine(watched) == len(respelt)
+    assert shuffled_counts(watched, gold.PENDING_CELLS) == NARROW
+    assert lane_volumes(watched) == DOUBLED
