@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from slotflow.operators.cleaning import dated, facts
+from slotflow.operators.cleaning import as_stored, dated, facts
 from slotflow.operators.narrow import move_counts
-from slotflow.plans import checks, gold, layers, serving, silver
+from slotflow.plans import bronze, checks, gold, layers, serving, silver
 from slotflow.plans.replay import replay_quarantine
 from slotflow.plans.retention import expire_before
 from slotflow.schema import SITE, SLOT_COLUMNS
+from slotflow.sources.appends import append_batch
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
 from tests.builders import MONDAY, data_files, day, frame, tuples
 from tests.test_storage import ROWS, Watched
@@ -121,3 +122,17 @@ def test_a_replay_adds_narrow_days_to_narrow_stored_ones(warehouse):
     assert replay_quarantine(watched) == len(respelt)
     assert shuffled_counts(watched, gold.PENDING_CELLS) == NARROW
     assert lane_volumes(watched) == DOUBLED
+
+
+def test_a_silver_run_shuffles_stored_days_only_to_join_their_batches(warehouse):
+    watched = Watched(warehouse)
+    raw = frame(watched.spark, EDGE_DAYS)
+    bronze.load_rows(watched, raw, "first")
+    layers.update_silver(watched)
+    assert not watched.shuffled[FACT.name]
+    assert tuples(watched.read(FACT)) == tuples(facts(dated(raw)))
+
+    append_batch(watched, RAW, as_stored(dated(raw)), 0)
+    silver.build_silver(watched)
+    assert len(data_files(watched, FACT)) == 1
+    assert tuples(watched.read(FACT)) == tuples(facts(dated(raw.union(raw))))
