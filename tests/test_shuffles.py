@@ -10,9 +10,12 @@ from slotflow.plans.replay import replay_quarantine
 from slotflow.plans.retention import expire_before
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.sources.appends import append_batch
+from slotflow.sources.datasets import COUNTS
+from slotflow.streaming import daily
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
 from tests.builders import MONDAY, data_files, day, frame, tuples
 from tests.test_storage import ROWS, Watched
+from tests.test_streaming import Stream
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -136,3 +139,10 @@ def test_a_silver_run_shuffles_stored_days_only_to_join_their_batches(warehouse)
     silver.build_silver(watched)
     assert len(data_files(watched, FACT)) == 1
     assert tuples(watched.read(FACT)) == tuples(facts(dated(raw.union(raw))))
+
+
+def test_a_stream_of_rows_brings_narrow_days_to_their_dates(warehouse):
+    watched = Watched(warehouse)
+    Stream(watched, daily.maintain_layers, COUNTS).send(*EDGE_DAYS * 2)
+    assert shuffled_counts(watched, FACT) == shuffled_counts(watched, gold.PENDING_CELLS) == NARROW
+    assert lane_volumes(watched) == DOUBLED
