@@ -4,16 +4,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotflow.operators.cleaning import as_stored, dated, facts
+from slotflow.operators.deliveries import archived_files
 from slotflow.operators.narrow import move_counts
 from slotflow.plans import bronze, checks, gold, layers, serving, silver
 from slotflow.plans.replay import replay_quarantine
 from slotflow.plans.retention import expire_before
 from slotflow.schema import SITE, SLOT_COLUMNS
 from slotflow.sources.appends import append_batch
+from slotflow.sources.csv_files import by_file
 from slotflow.sources.datasets import COUNTS
 from slotflow.streaming import daily
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
 from tests.builders import MONDAY, data_files, day, frame, tuples
+from tests.plans import shuffled_columns
 from tests.test_storage import ROWS, Watched
 from tests.test_streaming import Stream
 
@@ -146,3 +149,10 @@ def test_a_stream_of_rows_brings_narrow_days_to_their_dates(warehouse):
     Stream(watched, daily.maintain_layers, COUNTS).send(*EDGE_DAYS * 2)
     assert shuffled_counts(watched, FACT) == shuffled_counts(watched, gold.PENDING_CELLS) == NARROW
     assert lane_volumes(watched) == DOUBLED
+
+
+def test_archived_lines_are_shuffled_once_on_their_way_into_files(spark):
+    archive = spark.range(6).selectExpr("id % 2 file_id", "id line_no", "string(id) line_text")
+    files = by_file(archived_files(archive, lines_per_part=4))
+    assert shuffled_columns(files) & {"line_text", "buf", "body", "text"} == {"line_text"}
+    assert tuples(files, "text") == [("0\n2",), ("0\n4",), ("1\n3",), ("1\n5",)]
