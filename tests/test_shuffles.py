@@ -14,8 +14,9 @@ from slotflow.sources.appends import append_batch
 from slotflow.sources.csv_files import by_file
 from slotflow.sources.datasets import COUNTS
 from slotflow.streaming import daily
+from slotflow.streaming.batches import drain
 from slotflow.tables import DETECTOR_HOURLY, FACT, RAW, Table
-from tests.builders import MONDAY, data_files, day, frame, tuples
+from tests.builders import MONDAY, csv_lines, data_files, day, frame, tuples, write_csv
 from tests.plans import shuffled_columns
 from tests.test_storage import ROWS, Watched
 from tests.test_streaming import Stream
@@ -156,3 +157,12 @@ def test_archived_lines_are_shuffled_once_on_their_way_into_files(spark):
     files = by_file(archived_files(archive, lines_per_part=4))
     assert shuffled_columns(files) & {"line_text", "buf", "body", "text"} == {"line_text"}
     assert tuples(files, "text") == [("0\n2",), ("0\n4",), ("1\n3",), ("1\n5",)]
+
+
+def test_streamed_files_are_shuffled_once_for_raw_and_facts(warehouse, tmp_path):
+    watched = Watched(warehouse)
+    write_csv(tmp_path / "counts_1.csv", csv_lines(EDGE_DAYS * 2))
+    drain(daily.load_files(watched, str(tmp_path)))
+    assert shuffled_counts(watched, RAW) == NARROW and not watched.shuffled[FACT.name]
+    assert tuples(watched.read(FACT)) == tuples(facts(dated(frame(watched.spark, EDGE_DAYS * 2))))
+    assert lane_volumes(watched) == DOUBLED
