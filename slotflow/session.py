@@ -35,6 +35,9 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Without this, shuffle files stay on the executors' disks until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -50,12 +53,13 @@ def tuned(spark: SparkSession) -> SparkSession:
 def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
     """The same rows in a `tuned` copy of their session that has the `settings`.
 
-    Nothing is computed or copied, and the rows' own session stays as it is.
+    Nothing is computed or copied, and the rows' own session stays as it is. The rows are meant
+    for one action, whose shuffle files Spark frees as soon as it ends.
     """
     spark, view = rows.sparkSession, f"slotflow_{uuid.uuid4().hex}"
     own = spark.newSession()
     inherited = own.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in {**spark.conf.getAll, **_FREE_SHUFFLES, **settings}.items():
         if inherited.get(key) != value:
             # Spark refuses the settings that were fixed at the start, which all sessions share.
             with suppress(AnalysisException):
