@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from slotflow.operators.relational import join_null_safe
 from slotflow.plans.bronze import admitted, quarantine_rest, require_dates
 from slotflow.plans.handover import due_dates, mark_done, mark_due
 from slotflow.plans.retention import expired_rows, first_kept_day
-from slotflow.schema import LANE, MONTH
+from slotflow.plans.waves import in_waves, wave_starts
+from slotflow.schema import DATE, LANE, MONTH
 from slotflow.session import run_together
 from slotflow.sources.appends import replace_days, require_no_open_batch
 from slotflow.sources.partitions import Partition, dates_in, months_of
@@ -31,6 +33,9 @@ from slotflow.tables import (
     Table,
 )
 
+# Each wave scans the raw rows again. With three, its shuffle is half the size of the fact table.
+_FACT_WAVES = 3
+
 
 def _facts_of_stored(rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
     """The facts of raw `partitions`. They are shuffled only to join several batches of a date."""
@@ -40,7 +45,10 @@ def _facts_of_stored(rows: DataFrame, partitions: Collection[Partition]) -> Data
 
 def build_facts(warehouse: Warehouse, rows: DataFrame) -> None:
     """Overwrite the fact table from dated raw rows. They are shuffled before they are unpivoted."""
-    warehouse.overwrite(FACT, facts(rows, spread_by_date))
+    sizes = materialize(rows.groupBy(DATE).count())
+    waves = in_waves(rows, wave_starts(dict(sizes.collect()), _FACT_WAVES))
+    spread = partial(spread_by_date, sizes=sizes)
+    warehouse.overwrite(FACT, *(facts(wave, spread) for wave in waves))
 
 
 def build_silver(warehouse: Warehouse, raw_table: str = RAW.name, strict: bool = False) -> None:

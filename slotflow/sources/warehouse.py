@@ -232,12 +232,13 @@ class Warehouse:
         description["properties"] |= values
         self._descriptions.put(table.name, description)
 
-    def overwrite(self, table: Table, rows: DataFrame, **properties: Any) -> None:
+    def overwrite(self, table: Table, rows: DataFrame, *more: DataFrame, **properties: Any) -> None:
         """Replace the whole table, and its schema too unless the table's is fixed.
 
         The new version is built in a folder of its own. Only then does it take the old one's place,
         in one step with the `properties`. So a failed write loses nothing, and the rows may be
-        computed from the table itself.
+        computed from the table itself. `more` parts with the same columns are written one after
+        another into the same version.
         """
         rows = _laid_out(table, rows)
         if table.fixed_schema and self.exists(table):
@@ -261,10 +262,12 @@ class Warehouse:
         }
 
         def save(rows: DataFrame) -> None:
-            writer = rows.write.format(self.table_format).options(**options)
+            writer = rows.write.mode("append").format(self.table_format).options(**options)
             writer.partitionBy(*table.partition_by).save(self._folder(table.name, description))
 
         self._store(table, rows, save)
+        for part in more:
+            self._store(table, _laid_out(table, part).drop(*generated), save)
         with self._locks[table.name]:
             self._descriptions.put(table.name, description)
             self._drop(table.name)
