@@ -6,11 +6,13 @@ from unittest import mock
 import pytest
 
 from slotflow.operators.cleaning import dated, facts
-from slotflow.plans import serving, silver, waves
+from slotflow.operators.days import cells
+from slotflow.operators.gold import congestion_flags, detector_hourly, region_monthly
+from slotflow.plans import checks, gold, serving, silver, waves
 from slotflow.schema import DATE
 from slotflow.sources.partitions import partitions_of
 from slotflow.sources.warehouse import Warehouse
-from slotflow.tables import FACT
+from slotflow.tables import CONGESTION_FLAGS, DETECTOR_HOURLY, FACT, REGION_MONTHLY
 from tests.builders import MONDAY, Crash, crash_after_writing, day, days_after, frame, tuples
 
 pytestmark = pytest.mark.usefixtures("small_waves", "side_by_side")
@@ -40,6 +42,14 @@ class Noting(Warehouse):
         super()._store(table, rows, write)
 
 
+def assert_gold_holds(warehouse, days):
+    rows = dated(frame(warehouse.spark, days))
+    assert tuples(warehouse.read(DETECTOR_HOURLY)) == tuples(detector_hourly(cells(rows)))
+    assert tuples(warehouse.read(CONGESTION_FLAGS)) == tuples(congestion_flags(cells(rows)))
+    assert tuples(warehouse.read(REGION_MONTHLY)) == tuples(region_monthly(rows))
+    assert set(tuples(checks.reconcile(warehouse, rows), "balanced")) == {(True,)}
+
+
 def test_waves_are_even_and_few():
     dates = [days_after(MONDAY, count) for count in range(80)]
     assert waves.wave_starts(dict.fromkeys(dates, 10**9)) == dates[10::10]
@@ -63,3 +73,11 @@ def test_facts_are_shuffled_wave_by_wave_and_appear_at_once(spark, warehouse):
     with pytest.raises(Crash):
         silver.build_facts(noting, rows.union(rows))
     assert tuples(noting.read(FACT)) == tuples(facts(rows))
+
+
+def test_a_gold_build_folds_its_facts_wave_by_wave_and_balances(spark, warehouse):
+    noting = Noting(warehouse, gold.STAGED_CELLS)
+    silver.build_facts(noting, dated(frame(spark, ROWS)))
+    gold.build_gold(noting)
+    assert noting.dates[gold.STAGED_CELLS] == ONE_BY_ONE
+    assert_gold_holds(noting, ROWS)
