@@ -3,7 +3,7 @@
 import time
 from pathlib import Path
 
-from slotflow.plans import serving, silver
+from slotflow.plans import bronze, serving, silver
 from slotflow.schema import SLOT_COLUMNS
 from slotflow.tables import RAW, Table
 from tests.builders import tuples
@@ -36,3 +36,10 @@ def test_a_report_starts_without_the_shuffled_days_of_its_star(spark, warehouse)
     warehouse.overwrite(Table(RAW.name), noisy_days(spark))
     assert bytes_left_by(spark, lambda: silver.build_silver(warehouse)) < 24 * DAYS
     assert tuples(serving.weekday_report(warehouse), "site_count", "fact_rows") == [(5, 96 * DAYS)]
+
+
+def test_a_load_frees_its_shuffled_days_once_they_are_landed(spark, warehouse):
+    rows = noisy_days(spark)
+    assert bytes_left_by(spark, lambda: bronze.load_rows(warehouse, rows, "first")) < 24 * DAYS
+    assert bytes_left_by(spark, lambda: bronze.load_rows(warehouse, rows, "again")) < 24 * DAYS
+    assert warehouse.read(RAW).count() == DAYS

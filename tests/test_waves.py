@@ -8,7 +8,7 @@ import pytest
 from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.days import cells
 from slotflow.operators.gold import congestion_flags, detector_hourly, region_monthly
-from slotflow.plans import checks, gold, serving, silver, waves
+from slotflow.plans import checks, gold, layers, serving, silver, waves
 from slotflow.schema import DATE
 from slotflow.sources.partitions import partitions_of
 from slotflow.sources.warehouse import Warehouse
@@ -81,3 +81,12 @@ def test_a_gold_build_folds_its_facts_wave_by_wave_and_balances(spark, warehouse
     gold.build_gold(noting)
     assert noting.dates[gold.STAGED_CELLS] == ONE_BY_ONE
     assert_gold_holds(noting, ROWS)
+
+
+def test_a_load_reaches_gold_wave_by_wave_and_a_reload_keeps_the_other_dates(spark, warehouse):
+    noting = Noting(warehouse, gold.STAGED_CELLS)
+    layers.load_days(noting, frame(spark, ROWS), "first")
+    assert noting.dates[gold.STAGED_CELLS] == ONE_BY_ONE
+    resent = day(70, DATES[-1])
+    layers.load_days(noting, frame(spark, [resent]), "again")
+    assert_gold_holds(noting, [*ROWS[: -len(LANES)], resent])
