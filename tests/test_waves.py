@@ -4,16 +4,20 @@ from collections import defaultdict
 from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.days import cells
 from slotflow.operators.gold import congestion_flags, detector_hourly, region_monthly
 from slotflow.plans import checks, gold, layers, serving, silver, waves
 from slotflow.schema import DATE
+from slotflow.sources.datasets import COUNTS
 from slotflow.sources.partitions import partitions_of
 from slotflow.sources.warehouse import Warehouse
+from slotflow.streaming import daily
 from slotflow.tables import CONGESTION_FLAGS, DETECTOR_HOURLY, FACT, REGION_MONTHLY
 from tests.builders import MONDAY, Crash, crash_after_writing, day, days_after, frame, tuples
+from tests.test_streaming import Stream
 
 pytestmark = pytest.mark.usefixtures("small_waves", "side_by_side")
 
@@ -42,6 +46,15 @@ class Noting(Warehouse):
         super()._store(table, rows, write)
 
 
+class Stopping(Noting):
+    """A warehouse whose job ends after the second write of the volumes of lanes."""
+
+    def _store(self, table, rows, write):
+        super()._store(table, rows, write)
+        if table == DETECTOR_HOURLY and len(self.dates[table]) == 2:
+            raise Crash("stopped in the second wave")
+
+
 def assert_gold_holds(warehouse, days):
     rows = dated(frame(warehouse.spark, days))
     assert tuples(warehouse.read(DETECTOR_HOURLY)) == tuples(detector_hourly(cells(rows)))
@@ -90,3 +103,13 @@ def test_a_load_reaches_gold_wave_by_wave_and_a_reload_keeps_the_other_dates(spa
     resent = day(70, DATES[-1])
     layers.load_days(noting, frame(spark, [resent]), "again")
     assert_gold_holds(noting, [*ROWS[: -len(LANES)], resent])
+
+
+def test_a_stream_that_stops_in_a_later_wave_adds_every_row_once(warehouse):
+    stopping = Stopping(warehouse, gold.PENDING_CELLS, DETECTOR_HOURLY)
+    stream = Stream(stopping, daily.maintain_layers, COUNTS)
+    with pytest.raises(StreamingQueryException, match="stopped in the second wave"):
+        stream.send(*ROWS)
+    stream.run()
+    assert stopping.dates[gold.PENDING_CELLS] == ONE_BY_ONE
+    assert_gold_holds(stopping, ROWS)
