@@ -10,6 +10,7 @@ from slotflow.operators.cleaning import dated, facts
 from slotflow.operators.days import cells
 from slotflow.operators.gold import congestion_flags, detector_hourly, region_monthly
 from slotflow.plans import checks, gold, layers, serving, silver, waves
+from slotflow.plans.replay import replay_quarantine
 from slotflow.schema import DATE
 from slotflow.sources.datasets import COUNTS
 from slotflow.sources.partitions import partitions_of
@@ -113,3 +114,15 @@ def test_a_stream_that_stops_in_a_later_wave_adds_every_row_once(warehouse):
     stream.run()
     assert stopping.dates[gold.PENDING_CELLS] == ONE_BY_ONE
     assert_gold_holds(stopping, ROWS)
+
+
+def test_a_few_replayed_rows_rewrite_their_buckets_in_waves_and_leave_no_copy(spark, warehouse):
+    respelt = [day(5, date.isoformat(), 1) for date in DATES]
+    layers.load_days(warehouse, frame(spark, ROWS + respelt), "first")
+    stopping = Stopping(warehouse, gold.PENDING_CELLS, DETECTOR_HOURLY)
+    with pytest.raises(Crash):
+        replay_quarantine(stopping)
+    assert replay_quarantine(stopping) == len(respelt)
+    assert stopping.dates[gold.PENDING_CELLS] == ONE_BY_ONE
+    assert not stopping.exists(gold.PENDING_CELLS)
+    assert_gold_holds(stopping, ROWS + [day(5, date, 1) for date in DATES])
