@@ -228,7 +228,10 @@ def learn_lexicon(
     beliefs = _candidates(examples, max_terms) | dict.fromkeys(seed_terms, 1.0)
     terms = list(beliefs)
     evidence = _evidence(examples, terms, exceptions)
-    in_clean = evidence.where("label = 0").select(F.explode("found")).groupBy("key").sum("value")
+    # Below a plain explode, Spark would match each text once more to filter out empty maps. That
+    # takes a second Python worker per task, which stays and holds memory through all later jobs.
+    matches = evidence.where("label = 0").select(F.explode_outer("found")).dropna(subset="key")
+    in_clean = matches.groupBy("key").sum("value")
     clean_evidence = np.zeros(len(terms))
     for term, total in in_clean.collect():
         clean_evidence[term] = clean_weight * total

@@ -1,14 +1,17 @@
 """Toxicity and quality, on held-out rows. All insults, disguises and junk here are made up."""
 
 import math
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from slotflow.llm import quality, toxicity
 from slotflow.llm.folding import Folder
+from slotflow.llm.texts import map_texts
 from tests.llm.corpora import documents, odd_rows, prose
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -119,3 +122,18 @@ def test_the_quality_model_without_both_kinds_of_example(spark, marks, expected)
     docs = documents(spark, [(i, prose(i, 20)) for i, _ in marks])
     model = quality.fit_quality(docs, labels(spark, marks, "quality"))
     assert scores(spark, model, ["some text", None]) == [expected, 0]
+
+
+def test_learning_a_lexicon_takes_one_python_worker_per_task(spark, monkeypatch, tmp_path):
+    def noting_workers(text, compute, kind):
+        def noted(texts):
+            (tmp_path / f"{TaskContext.get().taskAttemptId()}.{os.getpid()}").touch()
+            return compute(texts)
+
+        return map_texts(text, noted, kind)
+
+    monkeypatch.setattr(toxicity, "map_texts", noting_workers)
+    docs = documents(spark, [(i, prose(i, 30) + " stupid" * (i % 3)) for i in range(12)])
+    toxicity.learn_lexicon(docs, labels(spark, [(i, i % 2) for i in range(12)], "toxic"))
+    tasks = [note.stem for note in tmp_path.iterdir()]
+    assert tasks and len(tasks) == len(set(tasks))
