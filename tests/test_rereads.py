@@ -5,13 +5,16 @@ from unittest import mock
 
 import pytest
 
-from slotflow.operators.cleaning import dated, facts
-from slotflow.plans import gold, silver, waves
+from slotflow.operators import dimensions
+from slotflow.operators.cleaning import as_stored, dated, facts
+from slotflow.plans import bronze, gold, layers, silver, waves
+from slotflow.plans.retention import expire_before
 from slotflow.schema import SLOTS_PER_DAY
 from slotflow.sources.appends import append_batch, rewrite
 from slotflow.sources.warehouse import FORMAT_OPTIONS, Warehouse
-from slotflow.tables import FACT, Table
-from tests.builders import MONDAY, Crash, crash_after_writing, day, days_after, frame
+from slotflow.tables import BAD_DATES, DIM_TIME, FACT, RAW, Table
+from tests.builders import MONDAY, Crash, crash_after_writing, day, days_after, frame, tuples
+from tests.test_storage import Watched
 from tests.test_waves import assert_gold_holds
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -19,6 +22,7 @@ pytestmark = pytest.mark.usefixtures("side_by_side")
 TUESDAY = days_after(MONDAY, 1)
 NAMELESS = day({0: -1, 1: 30}, TUESDAY, site=None, detector=None, region=None)
 ROWS = [day(30), day(30), NAMELESS, NAMELESS, day(None, "1/1/0001")]
+UNDATED = [day(date=None, site=7), day(date="31/2/2025", region="SOUTH")]
 
 
 def plan_of(rows):
@@ -76,3 +80,30 @@ def test_facts_that_are_not_stored_by_date_are_counted_too(spark, warehouse):
     for name in ("plain", "seen"):
         counted = warehouse.read_for_counting(FACT.named(name))
         assert waves.date_sizes(counted) == waves.date_sizes(rows)
+
+
+def test_a_gold_run_reads_no_changed_fact_to_size_its_dates(spark, warehouse, from_footers):
+    for rows in (ROWS, [day(70), day(70)], []):
+        bronze.load_rows(warehouse.reopened(), frame(spark, rows), "load")
+        layers.update_silver(warehouse.reopened())
+        layers.update_gold(warehouse.reopened())
+    assert from_footers(warehouse, FACT) == [True, True]
+    assert_gold_holds(warehouse.reopened(), [day(70), day(70), *ROWS[2:]])
+
+
+def test_a_silver_run_opens_no_raw_file_for_its_calendar_or_quarantine(warehouse):
+    watched = Watched(warehouse)
+    raw = frame(watched.spark, ROWS + UNDATED)
+    bronze.load_rows(watched, raw, "load")
+    layers.update_silver(watched)
+    assert watched.sources[DIM_TIME.name] == watched.sources[BAD_DATES.name] == []
+    assert tuples(watched.read(DIM_TIME)) == tuples(dimensions.times(dated(raw)))
+    assert tuples(watched.read(BAD_DATES), "reason") == [("impossible",), ("missing",)]
+
+
+def test_expired_days_of_a_stored_table_are_quarantined_and_get_no_calendar(spark, warehouse):
+    warehouse.overwrite(RAW.named("archive"), as_stored(dated(frame(spark, ROWS))))
+    expire_before(warehouse, TUESDAY)
+    silver.build_silver(warehouse, "archive")
+    assert tuples(warehouse.read(BAD_DATES), "reason") == [("expired",)] * 3
+    assert tuples(warehouse.read(DIM_TIME), "date") == [(TUESDAY,)] * SLOTS_PER_DAY
