stream_gold_refresh: reuse what a batch has already worked out

Symptom: Each table's job went through the micro-batch again for its dates or lanes, each wave looked up its buckets anew, and cells were summed a second time with nothing stored to add to them.
Evidence: On 62 MB of counts the plans held 16 scans of the batch, 52 exchanges and 84 hash aggregates, and three jobs raced to fill the cache, reading the source 1.6 times.
Fix: Date counts, the first roster and the touched buckets are computed once per batch and shared, and the cells of new dates are written as they are. extend_dimensions now takes its dates as a DataFrame.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4385 -> 3396 s, shuffle 4.07 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 23.71 -> 16.50 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 19780 -> 19336 s, shuffle 24.07 -> 24.00 GB, spill 0.53 -> 0.93 GB, read 142.41 -> 98.96 GB, longest task 60 -> 53 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 3871 -> 3683 s, shuffle 3.66 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 23.76 -> 16.40 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -18,7 +18,7 @@ from slotflow.plans.waves import in_waves, wave_starts
 from slotflow.schema import DATE, LANE, MONTH
 from slotflow.session import run_together
 from slotflow.sources.appends import replace_days, require_no_open_batch
-from slotflow.sources.partitions import Partition, dates_in, months_of
+from slotflow.sources.partitions import Partition, dates_in, months_of, partitions_of
 from slotflow.sources.scratch import materialize
 from slotflow.sources.warehouse import Warehouse
 from slotflow.tables import (
@@ -177,10 +177,11 @@ def add_detectors(warehouse: Warehouse, rows: DataFrame) -> int:
     return first_id
 
 
-def extend_dimensions(warehouse: Warehouse, raw: DataFrame, dates: Collection[Partition]) -> None:
-    """Add what is new in raw rows of the given dates. A dimension that has it all is not written.
+def extend_dimensions(warehouse: Warehouse, raw: DataFrame, dates: DataFrame) -> None:
+    """Add what is new in raw rows, whose admitted dates are those of the rows in `dates`.
 
-    The roster is extended last, so that a stopped run finds the same members new again.
+    A dimension that has it all is not written. The roster is extended last, so that a stopped run
+    finds the same members new again.
     """
 
     def complete(table: Table, rows: DataFrame) -> None:
@@ -188,8 +189,11 @@ def extend_dimensions(warehouse: Warehouse, raw: DataFrame, dates: Collection[Pa
             warehouse.append(table, new)
 
     def add_members() -> None:
-        months = months_of(dates) | {dimensions.UNDATED_MONTH}
-        if (members := _lacking(warehouse, ROSTER, dimensions.roster(raw), months)) is not None:
+        months = months_of(partitions_of(dates, DATE)) | {dimensions.UNDATED_MONTH}
+        roster = dimensions.roster(raw)
+        if not warehouse.exists(ROSTER):
+            roster = materialize(roster)
+        if (members := _lacking(warehouse, ROSTER, roster, months)) is not None:
             run_together(
                 warehouse.spark,
                 lambda: add_detectors(warehouse, _with_facts(members)),
@@ -198,7 +202,7 @@ def extend_dimensions(warehouse: Warehouse, raw: DataFrame, dates: Collection[Pa
             )
             warehouse.append(ROSTER, members)
 
-    times = dimensions.times(admitted(warehouse, raw))
+    times = dimensions.times(dates)
     run_together(warehouse.spark, add_members, lambda: complete(DIM_TIME, times))
 
 

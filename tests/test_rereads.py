@@ -11,10 +11,13 @@ from slotflow.plans import bronze, gold, layers, silver, waves
 from slotflow.plans.retention import expire_before
 from slotflow.schema import SLOTS_PER_DAY
 from slotflow.sources.appends import append_batch, rewrite
+from slotflow.sources.datasets import COUNTS
 from slotflow.sources.warehouse import FORMAT_OPTIONS, Warehouse
-from slotflow.tables import BAD_DATES, DIM_TIME, FACT, RAW, Table
+from slotflow.streaming import daily
+from slotflow.tables import BAD_DATES, DETECTOR_HOURLY, DIM_TIME, FACT, RAW, ROSTER, SILVER, Table
 from tests.builders import MONDAY, Crash, crash_after_writing, day, days_after, frame, tuples
 from tests.test_storage import Watched
+from tests.test_streaming import Stream
 from tests.test_waves import assert_gold_holds
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -30,6 +33,18 @@ def plan_of(rows):
     return explain(rows._jdf.queryExecution(), "formatted")
 
 
+class Planned(Warehouse):
+    """A warehouse that notes the plan of each table's last write."""
+
+    def __init__(self, other):
+        super().__init__(other.spark, other.database)
+        self.plans = {}
+
+    def _store(self, table, rows, write):
+        self.plans[table] = plan_of(rows)
+        super()._store(table, rows, write)
+
+
 @pytest.fixture(scope="module")
 def from_footers():
     """For each time that a stored table's dates were sized, whether footers gave the counts."""
@@ -107,3 +122,23 @@ def test_expired_days_of_a_stored_table_are_quarantined_and_get_no_calendar(spar
     silver.build_silver(warehouse, "archive")
     assert tuples(warehouse.read(BAD_DATES), "reason") == [("expired",)] * 3
     assert tuples(warehouse.read(DIM_TIME), "date") == [(TUESDAY,)] * SLOTS_PER_DAY
+
+
+def test_a_first_batch_is_not_gone_through_again_for_each_table(spark, warehouse):
+    planned, raw = Planned(warehouse), frame(spark, ROWS + UNDATED)
+    Stream(planned, daily.maintain_layers, COUNTS).send(*ROWS, *UNDATED)
+    assert planned.plans[FACT].count(") InMemoryRelation") == 1
+    assert not any("InMemoryRelation" in planned.plans[table] for table in (ROSTER, *SILVER[1:]))
+    assert "Aggregate" not in planned.plans[gold.PENDING_CELLS]
+    assert tuples(planned.read(ROSTER)) == tuples(dimensions.roster(raw))
+    assert tuples(planned.read(DIM_TIME)) == tuples(dimensions.times(dated(raw)))
+    assert_gold_holds(planned, ROWS)
+
+
+def test_a_late_batch_reads_no_stored_volume_to_size_its_buckets(warehouse, from_footers):
+    stream = Stream(warehouse, daily.maintain_layers, COUNTS, None, 3)
+    late = [NAMELESS, day(60, days_after(MONDAY, 30))]
+    for rows in (UNDATED, ROWS, late):
+        stream.send(*rows)
+    assert from_footers(warehouse, DETECTOR_HOURLY) == [True]
+    assert_gold_holds(warehouse, ROWS + late)
